@@ -30,7 +30,8 @@ def both_sides() -> Column:
 
 def pair_digest(seed: int, tag: str, repetition: Column | int = 1) -> Column:
     """A reproducible random place for each pair: hex MD5 of ``seed:tag:repetition:user:movie``."""
-    return F.md5(F.concat_ws(":", F.lit(f"{seed}:{tag}"), F.lit(repetition), *PAIR))
+    start = F.concat_ws(":", F.lit(f"{seed}:{tag}"), F.lit(repetition))
+    return F.md5(F.concat_ws(":", start, F.concat_ws(":", *PAIR)))
 
 
 def leading_digits(digest: Column, digits: int) -> Column:

@@ -24,25 +24,32 @@ class ColdStartFit(NamedTuple):
     coefficients: DataFrame  # kind, feature, coefficient
 
 
-def fit_cold_start(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_PENALTY) -> ColdStartFit:
+def fit_cold_start(
+    ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_PENALTY
+) -> ColdStartFit:
     """Ridge regression with one indicator per single genre, applied to the whole catalogue.
 
     Every rated movie is one example, whatever its number of ratings. The fit minimizes the sum of
-    squared errors plus ``lam`` times the sum of squared coefficients, the intercept excepted.
+    squared errors plus ``lam`` times the sum of squared coefficients, the intercept excepted. A
+    genre that no rated movie has gets the coefficient 0.
     """
     spark = movies.sparkSession
-    decades = (F.coalesce(release_year(), F.lit(BASE_YEAR)) - BASE_YEAR) / 10
     catalog = materialize(
-        movies.join(totals(ratings, "movie_id"), "movie_id", "left")
-        .select("movie_id", "n", avg_rating(), decades.alias("decades"), single_genres().alias("names"))
-        .fillna({"n": 0})
+        movies.join(totals(ratings, "movie_id"), "movie_id", "left").select(
+            "movie_id",
+            F.coalesce("n", F.lit(0)).alias("n"),
+            avg_rating(),
+            F.coalesce((release_year() - BASE_YEAR) / 10, F.lit(0)).alias("decades"),
+            single_genres().alias("names"),
+        )
     )
-    n_examples, spread = catalog.agg(F.count("avg_rating"), F.stddev_pop("avg_rating")).first()
+    examples = catalog.where("n > 0")
+    n_examples, spread = examples.agg(F.count("*"), F.stddev_pop("avg_rating")).first()
     if n_examples == 0:
         unknown = catalog.select("movie_id", "n", F.lit(None).cast("double").alias("pred"))
         return ColdStartFit(unknown, spark.createDataFrame([], COEFFICIENT_SCHEMA))
 
-    genres = CountVectorizer(inputCol="names", outputCol="flags", vocabSize=2**31 - 2).fit(catalog)
+    genres = CountVectorizer(inputCol="names", outputCol="flags", vocabSize=2**31 - 2).fit(examples)
     assembler = VectorAssembler(inputCols=["decades", "flags"], outputCol="features")
     featured = assembler.transform(genres.transform(catalog))
     # MLlib averages the errors and divides its penalty by the spread of the labels.
@@ -52,11 +59,17 @@ def fit_cold_start(ratings: DataFrame, movies: DataFrame, lam: float = DEFAULT_P
         regParam=lam * spread / n_examples,
         standardization=False,
         maxIter=1000,
-        tol=1e-12,
+        tol=1e-9,
     ).fit(featured.where("n > 0"))
-    features = [("year", "decades"), *(("genre", name) for name in genres.vocabulary)]
-    coefficients = [(*feature, float(value)) for feature, value in zip(features, model.coefficients)]
-    return ColdStartFit(
-        model.transform(featured).select("movie_id", "n", "pred"),
-        spark.createDataFrame([("intercept", None, model.intercept), *coefficients], COEFFICIENT_SCHEMA),
+
+    features = [("intercept", None), ("year", "decades")]
+    features += [("genre", name) for name in genres.vocabulary]
+    values = [model.intercept, *model.coefficients.toArray().tolist()]
+    fitted = [(*feature, value) for feature, value in zip(features, values)]
+    listed = catalog.selectExpr("'genre' AS kind", "explode(names) AS feature").distinct()
+    coefficients = (
+        spark.createDataFrame(fitted, COEFFICIENT_SCHEMA)
+        .join(listed, ["kind", "feature"], "full")
+        .fillna({"coefficient": 0.0})
     )
+    return ColdStartFit(model.transform(featured).select("movie_id", "n", "pred"), coefficients)

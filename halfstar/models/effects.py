@@ -93,7 +93,8 @@ class EffectsModel:
 
     def residuals(self, ratings: DataFrame, *extra: Lookup) -> DataFrame:
         """As ``predict``, with the ``residual`` that the model leaves of each rating."""
-        return self.predict(ratings, *extra).withColumn("residual", F.expr("rating - pred_fallback"))
+        residual = F.col("rating") - F.col("pred_fallback")
+        return self.predict(ratings, *extra).withColumn("residual", residual)
 
     def pair_residuals(self, ratings: DataFrame) -> DataFrame:
         """The residual matrix: per user and movie, the mean residual as ``value``."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel, fit_users
-from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.joins import attach
 from halfstar.operators.totals import totals
 from halfstar.sources.scratch import materialize
 
@@ -55,12 +55,14 @@ def fit_jointly(
             }
         ).drop("response")
         previous, (energy, error_bound) = energy, _progress(state, lam)
-        state = state.withColumn("move", F.expr("gap / diagonal") + energy / previous * F.col("move"))
+        momentum = energy / previous
+        state = state.withColumn("move", F.expr("gap / diagonal") + momentum * F.col("move"))
         iterations, last_change = iterations + 1, step * longest
 
     movies = start.movies.with_rows(state.select("movie_id", "n", "b_i"))
     users = start.users.with_rows(materialize(fit_users(pairs, start.mu, movies, lam)))
-    return JointFit(EffectsModel(start.mu, lam, movies, users), iterations, last_change, error_bound)
+    model = EffectsModel(start.mu, lam, movies, users)
+    return JointFit(model, iterations, last_change, error_bound)
 
 
 def _initial_state(pairs: DataFrame, start: EffectsModel) -> DataFrame:
@@ -82,7 +84,7 @@ def _initial_state(pairs: DataFrame, start: EffectsModel) -> DataFrame:
 
 def _with_response(pairs: DataFrame, state: DataFrame, start: EffectsModel) -> DataFrame:
     """Add how much each equation's gap closes if movies take their move and users follow."""
-    moves: Lookup = start.movies.with_rows(state.select("movie_id", "move"))
+    moves = start.movies.with_rows(state.select("movie_id", "move"))
     followed = (F.expr("sum(n * move)") / (F.sum("n") + start.lam)).alias("user_move")
     users = materialize(attach(pairs, moves).groupBy("user_id").agg(followed))
     absorbed = (
@@ -91,7 +93,8 @@ def _with_response(pairs: DataFrame, state: DataFrame, start: EffectsModel) -> D
         .agg(F.expr("sum(n * user_move) AS absorbed"))
     )
     response = (F.col("n") + start.lam) * F.col("move") - F.col("absorbed")
-    return materialize(state.join(absorbed, "movie_id").select(*state.columns, response.alias("response")))
+    responses = state.join(absorbed, "movie_id").withColumn("response", response)
+    return materialize(responses.drop("absorbed"))
 
 
 def _progress(state: DataFrame, lam: float) -> tuple[float, float]:

@@ -24,25 +24,31 @@ class Segments(NamedTuple):
     clusters: DataFrame  # cluster, n_users and the mean share of each genre
 
 
-def taste_profiles(ratings: DataFrame, movies: DataFrame, min_ratings: int = ACTIVE_FROM) -> DataFrame:
+def taste_profiles(
+    ratings: DataFrame, movies: DataFrame, min_ratings: int = ACTIVE_FROM
+) -> DataFrame:
     """Per active user, their ratings ``n`` and the share of them that mention each main genre."""
     flags = (mentions_genre(genre).alias(share) for genre, share in zip(MAIN_GENRES, SHARES))
     shares = ((F.count_if(share) / F.count("*")).alias(share) for share in SHARES)
     flagged = attach(ratings, Lookup.of_stored(movies.select("movie_id", *flags), "movie_id"))
-    return with_support(flagged.groupBy("user_id").agg(F.count("*").alias("n"), *shares), min_ratings)
+    profiles = flagged.groupBy("user_id").agg(F.count("*").alias("n"), *shares)
+    return with_support(profiles, min_ratings)
 
 
 def segment_users(profiles: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> Segments:
     """Cluster taste profiles by k-means; with fewer distinct profiles there are fewer clusters."""
     profiles = materialize(profiles).withColumn("features", array_to_vector(F.array(*SHARES)))
-    if profiles.isEmpty():
+    # MLlib cannot cluster fewer than two different points.
+    if profiles.select(*SHARES).distinct().limit(2).count() < 2:
         labelled = profiles.withColumn("cluster", F.lit(0))
     else:
         kmeans = KMeans(k=k, seed=seed, maxIter=60, tol=2e-3, predictionCol="cluster")
         labelled = kmeans.fit(profiles).transform(profiles)
     means = (F.avg(share).alias(share) for share in SHARES)
     clusters = materialize(labelled.groupBy("cluster").agg(F.count("*").alias("n_users"), *means))
-    centres = Lookup(clusters, ("cluster",), k).select(*(F.col(s).alias(f"mean_{s}") for s in SHARES))
+    centres = clusters.withColumnsRenamed({share: f"mean_{share}" for share in SHARES})
     distance = " + ".join(f"pow({share} - mean_{share}, 2)" for share in SHARES)
-    members = attach(labelled, centres).selectExpr("user_id", "n", "cluster", f"{distance} AS distance")
+    members = attach(labelled, Lookup(centres, ("cluster",), k)).select(
+        "user_id", "n", "cluster", F.expr(distance).alias("distance")
+    )
     return Segments(members, clusters)

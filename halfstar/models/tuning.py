@@ -26,6 +26,8 @@ GRID_PENALTIES = (0, 2, 3, 4, 5, 6, 7, 8)
 
 RULES = ("best_split", "mean")
 
+MAX_SHUFFLED_SUMS = 16
+
 
 def score_penalties(splits: Splits, penalties: Sequence[tuple[float, float]]) -> DataFrame:
     """Fit and test every pair of movie and user penalty on every split.
@@ -138,8 +140,10 @@ def _error_sums_by_user(splits: Splits, movie_penalties: Sequence[float]) -> Dat
         grouped = per_split.selectExpr("*", *errors).groupBy("split", "user_id")
         return grouped.agg(*map(F.expr, sums))
 
-    # The sums are far wider than the ratings, so ratings are brought together by user first. Hot
-    # users are the exception: their rows are summed where they lie.
+    if len(sums) * splits.n_splits <= MAX_SHUFFLED_SUMS:
+        return aggregate(attach(rows, movies))
+    # So many sums are far wider than the ratings, which are therefore brought together by user
+    # first. Hot users are the exception: their rows are summed where they lie.
     hot = hot_keys(rows, ["user_id"])
     if hot is None:
         return aggregate(attach(rows, movies).repartition("user_id"))

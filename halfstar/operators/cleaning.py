@@ -99,14 +99,14 @@ def upsert_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
     The newest rating of a pair wins; at equal times the greater event id does, and any event
     beats the history. That is a maximum, so order, batching and repeats make no difference.
     """
-    version = F.struct("ts_epoch", "event_id", "rating")
-    updates = Lookup.build(events.groupBy(*PAIR).agg(F.max(version).alias("update")), *PAIR)
-    merged = attach(current, updates).select(*PAIR, F.greatest(version, "update").alias("update"))
-    matched = attach(current.select(*PAIR), updates.select(), how="semi")
-    inserted = updates.rows.join(matched, list(PAIR), "anti")
-    return stack(merged, inserted).select(
-        *PAIR, "update.rating", "update.ts_epoch", "update.event_id"
+    named = Lookup.build(events.select(*PAIR).distinct(), *PAIR)
+    untouched, touched = (attach(current, named, how=how) for how in ("anti", "semi"))
+    winners = (
+        stack(touched, events.select(*current.columns))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct("ts_epoch", "event_id", "rating")).alias("winner"))
     )
+    return stack(untouched, winners.select(*PAIR, "winner.*"))
 
 
 def upsert_catalog(stored: DataFrame, release: DataFrame) -> DataFrame:

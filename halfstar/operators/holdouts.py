@@ -48,10 +48,6 @@ class Splits(NamedTuple):
         parts = (self.rows.where(part).select(*RATING_COLUMNS) for part in (~held_out, held_out))
         return Holdout(*parts)
 
-    def stored(self) -> "Splits":
-        """The same splits, computed once for use in several passes."""
-        return self._replace(rows=materialize(self.rows.select(*RATING_COLUMNS, "held_out")))
-
     def listed(self) -> DataFrame:
         """One row per rating and split, with ``rep`` from 1 and a boolean ``held_out``."""
         reps = F.explode(F.sequence(F.lit(1), F.lit(self.n_splits)))
@@ -76,7 +72,7 @@ def repair(rows: DataFrame) -> DataFrame:
     """Turn the bit mask ``drawn`` into ``held_out`` by returning rows with an unknown id.
 
     Ids are checked once, against the rows that were not drawn; a returned row makes none known.
-    Rows that no sample drew bypass the joins.
+    ``rows`` must be stored. Those that no sample drew are neither joined nor written again.
     """
     always_drawn = (
         rows.select(both_sides(), "drawn")
@@ -89,7 +85,7 @@ def repair(rows: DataFrame) -> DataFrame:
     users = unknown.side("user").select(F.col("unknown").alias("unknown_user"))
     kept = F.expr("drawn & ~(coalesce(unknown_movie, 0) | coalesce(unknown_user, 0))")
     checked = attach(rows.where("drawn != 0"), movies, users).withColumn("drawn", kept)
-    repaired = stack(rows.where("drawn = 0"), checked.select(*rows.columns))
+    repaired = stack(rows.where("drawn = 0"), materialize(checked.select(*rows.columns)))
     return repaired.withColumnRenamed("drawn", "held_out")
 
 
@@ -151,4 +147,4 @@ def folds(ratings: DataFrame, k: int = TUNING_SPLITS, seed: int = SEED) -> Split
         raise ValueError(f"k must be from 2 to {MAX_SAMPLES}")
     fold = (leading_digits(pair_digest(seed, "fold"), 8) % k).cast("int")
     held_out = F.call_function("shiftleft", F.lit(1).cast("bigint"), fold)
-    return Splits(ratings.withColumn("held_out", held_out), k)
+    return Splits(materialize(ratings.withColumn("held_out", held_out)), k)

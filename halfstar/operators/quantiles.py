@@ -6,7 +6,6 @@ wanted position. A column with few distinct values needs one pass; ids and times
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 

@@ -25,7 +25,7 @@ MAX_SAMPLES = 63
 MAX_STRATA = 4
 
 # A row's place is the start of its digest as a number. One pass tells so many places apart.
-PLACE_DIGITS = 15
+PLACE_DIGITS = 10
 CELLS = 1 << 20
 
 
@@ -91,7 +91,7 @@ def _find_cuts(rows: DataFrame, n_samples: int, share: Fraction) -> list[Row]:
         cuts = (
             _per_sample(rows, n_samples)
             .groupBy("sample", "stratum", cell)
-            .agg(F.count("*").alias("n"), F.min("place").alias("low"), F.max("place").alias("place"))
+            .agg(*map(F.expr, ("count(*) AS n", "min(place) AS low", "max(place) AS place")))
             .withColumn("size", F.sum("n").over(group))
             .withColumn("wanted", quota - F.sum("n").over(group.orderBy("cell")) + F.col("n"))
             .where("wanted BETWEEN 1 AND n")
@@ -128,14 +128,14 @@ def _break_ties(tied: DataFrame, n_samples: int, cuts: list[Row], digest: Column
         keys=group,
         largest_group=max(cut.n for cut in cuts),
     )
-    samples = range(n_samples)
-    taken = (F.expr(f"min(IF(sample = {i}, wanted - before, copies)) AS taken_{i}") for i in samples)
+    samples, chunk = range(n_samples), ROWS_PER_TASK
+    taken = (f"min(IF(sample = {i}, wanted - before, copies)) AS taken_{i}" for i in samples)
     copies = (
         ranked.groupBy(*distinct.columns)
-        .agg(*taken)
-        .selectExpr("*", f"explode(sequence(0, copies - 1, {ROWS_PER_TASK})) AS start")
+        .agg(*map(F.expr, taken))
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {chunk})) AS start")
         .repartition(tied.sparkSession.sparkContext.defaultParallelism, *RATING_COLUMNS, "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {ROWS_PER_TASK}, copies) - 1)) copy")
+        .selectExpr("*", f"explode(sequence(start, least(start + {chunk}, copies) - 1)) AS copy")
     )
     drawn = F.col("drawn").bitwiseAND(_mask([f"copy < taken_{i}" for i in samples]))
     return copies.withColumn("drawn", drawn).select(*tied.columns)

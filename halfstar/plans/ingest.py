@@ -18,19 +18,21 @@ def load_text(commit: Commit, ratings_path: str, movies_path: str) -> tuple[Data
     Returns the good ratings, which are parsed when they are read, and the stored catalogue.
     """
     spark = commit.store.spark
-    rating_lines = text.parse_rating_lines(text.read_lines(spark, ratings_path))
-    movie_lines = text.parse_movie_lines(text.read_lines(spark, movies_path))
+    rating_lines = text.read_lines(spark, ratings_path)
+    movie_lines = text.read_lines(spark, movies_path)
     stored = commit.write_all(
         {
             "movies": text.accepted_movies(movie_lines),
-            "rejected_rating_lines": text.rejected_lines(rating_lines),
-            "rejected_movie_lines": text.rejected_lines(movie_lines),
+            "rejected_rating_lines": text.rejected_rating_lines(rating_lines),
+            "rejected_movie_lines": text.rejected_movie_lines(movie_lines),
         }
     )
     return text.accepted_ratings(rating_lines), stored["movies"]
 
 
-def load_rated(spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str) -> DataFrame:
+def load_rated(
+    spark: SparkSession, ratings_path: str, movies_path: str, output_dir: str
+) -> DataFrame:
     """Write and return ``rated``: every good rating line with its movie's title and genres."""
     with Store(spark, output_dir).commit() as commit:
         ratings, movies = load_text(commit, ratings_path, movies_path)

@@ -17,7 +17,7 @@ from halfstar.sources.store import Store
 
 def tuning_scores(train: DataFrame, seed: int = SEED) -> DataFrame:
     """The score of every candidate penalty on every tuning holdout of the training set."""
-    return tuning.sweep(holdouts.tuning_splits(train, seed).stored())
+    return tuning.sweep(holdouts.tuning_splits(train, seed))
 
 
 def split_and_tune(

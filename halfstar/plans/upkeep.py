@@ -14,6 +14,11 @@ from halfstar.operators.totals import combine_totals, totals
 from halfstar.sources import text
 from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.store import Commit, Store, Table
+from halfstar.sources.tables import SCHEMAS
+
+REJECTED_EVENTS = Table(
+    "rejected_events", f"{SCHEMAS['rating_feed']}, reason string", appended=True
+)
 
 # What a refreshable model keeps besides its effects: enough to refit without the raw ratings.
 PAIR_TOTALS = Table(
@@ -31,12 +36,11 @@ def store_current_ratings(history: DataFrame, table_dir: str) -> DataFrame:
 
 
 def merge_feed(events: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert events into ``current`` and return it; invalid ones join ``rejected_events``."""
+    """Upsert events into ``current`` and return it; invalid ones join ``REJECTED_EVENTS``."""
     store = Store(events.sparkSession, table_dir)
-    rejected = cleaning.rejected_ratings(events)
-    quarantine = Table("rejected_events", rejected.schema.toDDL(), appended=True)
     with scratch_scope(store.spark), store.commit() as commit:
-        commit.write(quarantine, cleaning.first_deliveries(rejected, store.read(quarantine)))
+        rejected, earlier = cleaning.rejected_ratings(events), store.read(REJECTED_EVENTS)
+        commit.write(REJECTED_EVENTS, cleaning.first_deliveries(rejected, earlier))
         merged = cleaning.upsert_ratings(store.read("current"), events.where(has_valid_rating()))
         return commit.write("current", merged)
 
@@ -49,10 +53,10 @@ def store_catalog(movies: DataFrame, catalog_dir: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, release_path: str, catalog_dir: str) -> DataFrame:
     """Upsert a text release into ``movies`` and return it with each movie's ``status``."""
     store = Store(spark, catalog_dir)
-    lines = text.parse_movie_lines(text.read_lines(spark, release_path))
+    lines = text.read_lines(spark, release_path)
     return store.publish(
         movies=cleaning.upsert_catalog(store.read("movies"), text.accepted_movies(lines)),
-        rejected_lines=text.rejected_lines(lines),
+        rejected_lines=text.rejected_movie_lines(lines),
     )["movies"]
 
 
@@ -77,7 +81,8 @@ def refresh_model(events: DataFrame, model_dir: str) -> EffectsModel:
     if not store.has(MOVIE_TOTALS):
         raise ValueError(f"The model in {model_dir} was not saved by start_model")
     with scratch_scope(store.spark), store.commit() as commit:
-        new = cleaning.first_deliveries(events.where(has_valid_rating()), store.read(APPLIED_EVENTS))
+        valid = events.where(has_valid_rating())
+        new = cleaning.first_deliveries(valid, store.read(APPLIED_EVENTS))
         _absorb(commit, commit.write(APPLIED_EVENTS, new), lam)
     return EffectsModel.load(store.spark, model_dir)
 

@@ -14,9 +14,11 @@ from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_valid_ratings
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every table of the exploratory report on the development set; return its headline."""
-    split = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir)).stored()
+    split = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir))
     dev, movies = split.holdout().train, inputs.movies(spark, data_dir)
     return report.write_report(dev, movies, split.rows.count(), output_dir or scratch_path(spark))
 
@@ -179,7 +181,7 @@ def approx_distinct_users_movies(
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of each column of ``ratings`` from one pass; invalid ratings count too."""
+    """Estimated quartiles of each rating column from one pass; invalid ratings count too."""
     return sketches.estimate_quartiles(read_table(spark, data_dir, "ratings"), RATING_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Predictions of the effects models. "Reserved" ratings are the repaired ``probe_pairs`` holdout."""
+"""Predictions of the effects models. Reserved ratings are the repaired ``probe_pairs`` holdout."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

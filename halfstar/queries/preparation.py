@@ -18,8 +18,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TYPED_MOVIE_LINES_SQL = """
-SELECT line, CASE WHEN has_id THEN 'ok' ELSE 'bad_id' END AS status,
-       CASE WHEN has_id THEN trim(fields[1])::BIGINT END AS movie_id,
+SELECT line, CASE WHEN has_id THEN trim(fields[1])::BIGINT END AS movie_id,
        coalesce(fields[2], '') AS title, coalesce(array_to_string(fields[3:], '::'), '') AS genres
 FROM (SELECT line, string_split(line, '::') AS fields,
              regexp_full_match(trim(fields[1], ' '), '[0-9]{1,18}') AS has_id
@@ -29,7 +28,8 @@ FROM (SELECT line, string_split(line, '::') AS fields,
 
 def join_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings with their movie's title and genres, null if it is not in the catalogue."""
-    return cleaning.with_catalog(read_valid_ratings(spark, data_dir), inputs.movies(spark, data_dir))
+    ratings = read_valid_ratings(spark, data_dir)
+    return cleaning.with_catalog(ratings, inputs.movies(spark, data_dir))
 
 
 JOIN_CATALOG_SQL = f"WITH {sql.RATED} SELECT {sql.COLUMNS}, title, genres FROM rated"
@@ -130,7 +130,9 @@ QUALIFY row_number() OVER (
 """
 
 
-def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_rating_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the current ratings of the history, then upsert ``rating_feed`` into them."""
     table_dir = output_dir or scratch_path(spark)
     upkeep.store_current_ratings(read_table(spark, data_dir, "ratings"), table_dir)

@@ -49,7 +49,7 @@ UNION ALL
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 penalties under five-fold cross-validation of all ratings."""
     folds = holdouts.folds(inputs.ratings_to_split(spark, data_dir))
-    return tuning.average_scores(tuning.sweep(folds.stored()))
+    return tuning.average_scores(tuning.sweep(folds))
 
 
 CROSS_VALIDATION_SQL = f"""
@@ -81,31 +81,20 @@ SELECT lam_movie, lam_user, n, rmse FROM scores
 """
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split, tune and compare the models, ending with the final score on the validation set."""
     ratings = inputs.ratings_to_split(spark, data_dir)
     return training.compare_models(ratings, output_dir or scratch_path(spark))
 
 
-# Continues a WITH clause that defines ``valid``.
-LEADERBOARD_OF_VALID = f"""{sql.TUNED},
-{sql.fit("train", 0, "test", "plain")},
-{sql.fit("train", sql.CHOSEN, "test", "shrunken")},
-{sql.fit("dev", sql.CHOSEN, "validation", "refitted")}
-SELECT 1 AS step, 'basic model (train/test)' AS model, 0::DOUBLE AS lam, count(*) AS n,
-       {sql.rmse("mu")} AS rmse FROM plain
-UNION ALL SELECT 2, 'movie effect (train/test)', 0, count(*), {sql.rmse("mu + b_i")} FROM plain
-UNION ALL SELECT 3, 'movie-user effect (train/test)', 0, count(*),
-                 {sql.rmse("mu + b_i + b_u")} FROM plain
-UNION ALL SELECT 4, 'regularization (train/test)', {sql.CHOSEN}, count(*),
-                 {sql.rmse("mu + b_i + b_u")} FROM shrunken
-UNION ALL SELECT 5, 'regularization (dev/validation)', {sql.CHOSEN}, count(*),
-                 {sql.rmse("mu + b_i + b_u")} FROM refitted
-"""
-MODEL_LEADERBOARD_SQL = f"WITH {sql.VALID}, {LEADERBOARD_OF_VALID}"
+MODEL_LEADERBOARD_SQL = f"WITH {sql.VALID}, {sql.LEADERBOARD}"
 
 
-def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_final_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the tuned model of the development set and list its effects as loaded again."""
     ratings = inputs.ratings_to_split(spark, data_dir)
     model = training.train_final_model(ratings, output_dir or scratch_path(spark))

@@ -49,7 +49,7 @@ def holdout(name: str, source: str, tag: str, one_in: int, repetitions: int = 1)
 
 
 def fit(source: str, lam: float | str, scored: str | None = None, name: str = "fit") -> str:
-    """``<name>_movies`` and ``<name>_users``, and as ``name`` the scored rows with their effects."""
+    """``<name>_movies``, ``<name>_users`` and, as ``name``, the scored rows with their effects."""
     return f"""
 {name}_mean AS (SELECT avg(rating) AS mu FROM {source}),
 {name}_movies AS (
@@ -130,3 +130,19 @@ TUNED = f"""{TUNING_SPLITS}, {scores("tuning", PENALTY_GRID)},
 chosen AS (SELECT lam FROM scores ORDER BY rmse NULLS LAST, rep, lam LIMIT 1)
 """
 CHOSEN = "(SELECT lam FROM chosen)"
+
+# Completes a statement whose WITH clause defines ``valid``.
+LEADERBOARD = f"""{TUNED},
+{fit("train", 0, "test", "plain")},
+{fit("train", CHOSEN, "test", "shrunken")},
+{fit("dev", CHOSEN, "validation", "refitted")}
+SELECT 1 AS step, 'basic model (train/test)' AS model, 0::DOUBLE AS lam, count(*) AS n,
+       {rmse("mu")} AS rmse FROM plain
+UNION ALL SELECT 2, 'movie effect (train/test)', 0, count(*), {rmse("mu + b_i")} FROM plain
+UNION ALL SELECT 3, 'movie-user effect (train/test)', 0, count(*),
+                 {rmse("mu + b_i + b_u")} FROM plain
+UNION ALL SELECT 4, 'regularization (train/test)', {CHOSEN}, count(*),
+                 {rmse("mu + b_i + b_u")} FROM shrunken
+UNION ALL SELECT 5, 'regularization (dev/validation)', {CHOSEN}, count(*),
+                 {rmse("mu + b_i + b_u")} FROM refitted
+"""

@@ -24,6 +24,8 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.ui.enabled": "false",
             # Recording the Python call site of each column expression slows down wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Jobs of many steps would otherwise push their own generated code out of the cache.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -91,9 +91,9 @@ class Store:
     def commit(self) -> Iterator["Commit"]:
         """Make everything written inside the block visible at once, if the block finishes."""
         last = self.last_commit()
-        version = f"{0 if last is None else last + 1:012d}-{uuid.uuid4().hex[:12]}"
-        yield Commit(self, version)
-        Folder(self.spark, f"{self.path}/_commits/{version}").create()
+        commit = Commit(self, f"{0 if last is None else last + 1:012d}-{uuid.uuid4().hex[:12]}")
+        yield commit
+        commit.finish()
 
     def publish(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Replace the named tables in one commit and return them as stored."""
@@ -112,7 +112,7 @@ class Commit:
     version: str
 
     def write(self, table: Table | str, rows: DataFrame, clear: Iterable[date] = ()) -> DataFrame:
-        """Write the rows and return a scan of them; days in ``clear`` are replaced even if empty."""
+        """Write the rows and return a scan of them. Days in ``clear`` are replaced in any case."""
         table, spark = Table.of(table), self.store.spark
         folder = f"{self.store.path}/{table.name}"
         if not table.by_day:
@@ -128,3 +128,7 @@ class Commit:
         """Write independent tables side by side and return scans of them."""
         stored = map_concurrently(self.store.spark, lambda item: self.write(*item), tables.items())
         return dict(zip(tables, stored))
+
+    def finish(self) -> None:
+        """Set the marker that makes the writes visible; ``Store.commit`` does so on leaving."""
+        Folder(self.store.spark, f"{self.store.path}/_commits/{self.version}").create()

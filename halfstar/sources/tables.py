@@ -21,8 +21,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, stored as one file or a folder of files, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in a folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A file or a folder of files with the declared schema of the named table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

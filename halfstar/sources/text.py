@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.functions.ratings import RATING_COLUMNS, RATING_TYPES
+from halfstar.functions.ratings import RATING_TYPES
 from halfstar.sources.folders import Folder
 
 SEPARATOR = "::"
@@ -16,6 +16,7 @@ SEPARATOR = "::"
 # What a field may hold, with spaces around it: a number that fits 64 bits, or one from 0 to 5.
 WHOLE_NUMBER = r" *[0-9]{1,18} *"
 STARS = r" *0*(?:[0-4](?:\.[0-9]+)?|5(?:\.0+)?) *"
+RATING_LINE = SEPARATOR.join([WHOLE_NUMBER, WHOLE_NUMBER, STARS, WHOLE_NUMBER])
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -33,72 +34,89 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and, where that is ``ok``, the fields of ``user::movie::rating::time``."""
-    fields = F.split("line", SEPARATOR)
-    user, movie, rating, time = (F.get(fields, index) for index in range(4))
-    good_line = SEPARATOR.join([WHOLE_NUMBER, WHOLE_NUMBER, STARS, WHOLE_NUMBER])
-    status = (
-        F.when(_matches(F.col("line"), good_line), "ok")
-        .when(F.size(fields) != 4, "bad_field_count")
-        .when(~(_matches(user, WHOLE_NUMBER) & _matches(movie, WHOLE_NUMBER)), "bad_id")
-        .when(~_matches(rating, STARS), "bad_rating")
-        .otherwise("bad_time")
-    )
-    typed = [
-        F.get("fields", index).cast(kind).alias(name)
-        for index, (name, kind) in enumerate(RATING_TYPES.items())
-    ]
     return (
-        lines.withColumn("status", status)
-        .withColumn("fields", F.when(F.col("status") == "ok", fields))
-        .select(*lines.columns, "status", *typed)
+        lines.withColumn("status", F.when(_is_rating(), "ok").otherwise(_rating_fault()))
+        .withColumn("good_line", F.when(F.col("status") == "ok", F.col("line")))
+        .select(*lines.columns, "status", *_rating_fields("good_line"))
     )
 
 
+def accepted_ratings(lines: DataFrame) -> DataFrame:
+    """The typed ratings on the good lines."""
+    return lines.where(_is_rating()).select(*_rating_fields("line"))
+
+
+def rejected_rating_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold no rating, each with its ``reason``."""
+    return lines.where(~_is_rating()).withColumn("reason", _rating_fault())
+
+
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and the fields of ``id::title::genres``.
+    """Add the fields of ``id::title::genres``; ``movie_id`` is null if the id is not a number.
 
-    The genres keep any further separator and a missing field is empty. Without a numeric id the
-    status is ``bad_id`` and ``movie_id`` is null.
+    The genres keep any further separator, and a missing field is empty.
     """
     fields = F.split("line", SEPARATOR, 3)
-    raw_id, title, genres = (F.coalesce(F.get(fields, index), F.lit("")) for index in range(3))
-    has_id = _matches(raw_id, WHOLE_NUMBER)
-    return lines.withColumns(
-        {
-            "status": F.when(has_id, "ok").otherwise("bad_id"),
-            "movie_id": F.when(has_id, raw_id).cast("bigint"),
-            "title": title,
-            "genres": genres,
-        }
-    )
-
+    title, genres = (F.coalesce(F.get(fields, index), F.lit("")) for index in (1, 2))
+    return lines.withColumns({"movie_id": _movie_id(), "title": title, "genres": genres})
 
-def accepted_ratings(parsed: DataFrame) -> DataFrame:
-    """The typed ratings among parsed rating lines."""
-    return parsed.where(F.col("status") == "ok").select(*RATING_COLUMNS)
 
-
-def accepted_movies(parsed: DataFrame) -> DataFrame:
-    """One movie per id among parsed movie lines; the smallest title and genres win a conflict."""
+def accepted_movies(lines: DataFrame) -> DataFrame:
+    """One movie per numeric id; among its lines, the smallest title and genres win."""
     return (
-        parsed.where(F.col("status") == "ok")
+        parse_movie_lines(lines)
+        .where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(F.min(F.struct("title", "genres")).alias("winner"))
         .select("movie_id", "winner.*")
     )
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines of either kind that cannot be used, each with its ``reason``."""
-    return parsed.where(F.col("status") != "ok").select(
-        "file_name", "line", F.col("status").alias("reason")
-    )
+def rejected_movie_lines(lines: DataFrame) -> DataFrame:
+    """The lines that name no movie, each with its ``reason``."""
+    return lines.where(_movie_id().isNull()).withColumn("reason", F.lit("bad_id"))
 
 
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     if Folder(spark, path).names("file_name="):
         return reader.schema("line string, file_name string").text(path).select("file_name", "line")
-    return reader.schema("line string").text(path).select("_metadata.file_name", "line")
+    # Spark gives the name as part of a URI, where a plus sign stands for itself.
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    file_name = F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
+    return reader.schema("line string").text(path).select(file_name, "line")
+
+
+def _is_rating() -> Column:
+    return _matches(F.col("line"), RATING_LINE)
+
+
+def _rating_fault() -> Column:
+    """The first thing wrong with a line that is known to be bad."""
+    fields = F.split("line", SEPARATOR)
+    user, movie, rating = (F.get(fields, index) for index in range(3))
+    return (
+        F.when(F.size(fields) != len(RATING_TYPES), "bad_field_count")
+        .when(~(_matches(user, WHOLE_NUMBER) & _matches(movie, WHOLE_NUMBER)), "bad_id")
+        .when(~_matches(rating, STARS), "bad_rating")
+        .otherwise("bad_time")
+    )
+
+
+def _rating_fields(line: str) -> list[Column]:
+    return [
+        _field(line, number).cast(kind).alias(name)
+        for number, (name, kind) in enumerate(RATING_TYPES.items(), 1)
+    ]
+
+
+def _movie_id() -> Column:
+    return F.when(_matches(_field("line", 1), WHOLE_NUMBER), _field("line", 1)).cast("bigint")
+
+
+def _field(line: str, number: int) -> Column:
+    """A field that is known to exist; far cheaper than ``split``, which compiles a pattern."""
+    return F.substring_index(F.substring_index(line, SEPARATOR, number), SEPARATOR, -1)
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -8,7 +8,6 @@ from halfstar.functions.ratings import RATING_COLUMNS, has_valid_rating
 from halfstar.operators import cleaning
 from halfstar.operators.joins import stack
 from halfstar.sources import text
-from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Commit, Table
 from halfstar.sources.tables import RATING_SCHEMA
 from halfstar.streaming.batches import start_batches
@@ -33,36 +32,37 @@ PREPARED = Table(
 REJECTED_EVENTS = Table("rejected_events", f"{EVENT_SCHEMA}, reason string", appended=True)
 
 
-def load_rating_files(lines: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
+def load_rating_files(
+    lines: DataFrame, output_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Sort a stream of text lines into ``RATINGS`` and ``REJECTED_LINES``, keeping ``LEDGER``."""
 
     def handle(batch: DataFrame, commit: Commit) -> None:
-        only_if_bad = F.when(F.col("status") != "ok", F.col("line"))
-        parsed = materialize(text.parse_rating_lines(batch).withColumn("line", only_if_bad))
-        counted = parsed.selectExpr(
+        counted = text.parse_rating_lines(batch).selectExpr(
             "file_name", "1L AS n_lines", "bigint(status = 'ok') AS n_loaded", "rating AS total"
         )
         ledger = (
             stack(counted, commit.store.read(LEDGER).select(*counted.columns))
             .groupBy("file_name")
             .agg(*(F.sum(name).alias(name) for name in ("n_lines", "n_loaded", "total")))
-            .selectExpr("*", "n_lines - n_loaded AS n_rejected", "try_divide(total, n_loaded) AS avg_rating")
+            .withColumn("n_rejected", F.col("n_lines") - F.col("n_loaded"))
+            .withColumn("avg_rating", F.try_divide("total", "n_loaded"))
         )
         commit.write_all(
             {
-                RATINGS: text.accepted_ratings(parsed),
-                REJECTED_LINES: text.rejected_lines(parsed),
+                RATINGS: text.accepted_ratings(batch),
+                REJECTED_LINES: text.rejected_rating_lines(batch),
                 LEDGER: ledger,
             }
         )
 
-    return start_batches(lines, output_dir, handle, every)
+    return start_batches("load_rating_files", lines, output_dir, handle, every)
 
 
 def prepare_events(
     feed: DataFrame, movies: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each event once, however late: to ``PREPARED`` if valid, else to ``REJECTED_EVENTS``."""
+    """Append each event once, however late, to ``PREPARED`` or else to ``REJECTED_EVENTS``."""
     catalog = cleaning.prepared_catalog(movies)
 
     def handle(batch: DataFrame, commit: Commit) -> None:
@@ -75,4 +75,4 @@ def prepare_events(
             }
         )
 
-    return start_batches(feed, output_dir, handle, every)
+    return start_batches("prepare_events", feed, output_dir, handle, every)

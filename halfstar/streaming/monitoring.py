@@ -65,7 +65,7 @@ def track_daily_errors(
         )
         commit.write(DAILY_ERRORS, daily)
 
-    return start_batches(feed, output_dir, handle, every, begin)
+    return start_batches("track_daily_errors", feed, output_dir, handle, every, begin)
 
 
 def track_request_outcomes(
@@ -84,11 +84,12 @@ def track_request_outcomes(
         asked = materialize(asked.withColumn("day", utc_date(F.unix_seconds("requested_at"))))
         revised = days_in(asked) | _with_neighbors(days_in(events), -1)
         answers = store.read(EVENTS, _with_neighbors(revised, 1)).where(has_valid_rating())
-        outcomes = first_answers(stack(asked, store.read(REQUESTS, revised)), stack(events, answers))
+        reopened = stack(asked, store.read(REQUESTS, revised))
+        outcomes = first_answers(reopened, stack(events, answers))
         commit.write_all({REQUESTS: asked, OUTCOMES: outcomes.drop("requested_at")})
 
     both = requests.unionByName(feed, allowMissingColumns=True)
-    return start_batches(both, output_dir, handle, every)
+    return start_batches("track_request_outcomes", both, output_dir, handle, every)
 
 
 def first_answers(requests: DataFrame, events: DataFrame) -> DataFrame:
@@ -107,9 +108,8 @@ def first_answers(requests: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.min("answer").alias("answer"), F.bool_or(F.col("answer").isNull()).alias("is_asked"))
     )
     rest_of_minute = Window.partitionBy(*PAIR, "minute").orderBy(F.desc("at"))
-    later_minutes = (
-        Window.partitionBy(*PAIR).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    backwards = Window.partitionBy(*PAIR).orderBy(F.desc("minute"))
+    later_minutes = backwards.rowsBetween(Window.unboundedPreceding, -1)
     later = (
         timeline.groupBy(*PAIR, "minute")
         .agg(F.min("answer").alias("first"))

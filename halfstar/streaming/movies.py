@@ -19,7 +19,9 @@ MOVIE_EFFECTS = Table(
     "movie_effects",
     "movie_id bigint, n bigint, n_new bigint, total double, avg_rating double, b_i double",
 )
-DAILY_TOTALS = Table("daily_totals", "day date, movie_id bigint, n bigint, total double", by_day=True)
+DAILY_TOTALS = Table(
+    "daily_totals", "day date, movie_id bigint, n bigint, total double", by_day=True
+)
 DAILY_LEADERS = Table(
     "daily_leaders",
     "day date, position int, movie_id bigint, n bigint, avg_rating double",
@@ -53,7 +55,7 @@ def track_movie_effects(
         sums = (F.sum(name).alias(name) for name in ("n", "n_new", "total"))
         write(commit, both.groupBy("movie_id").agg(*sums))
 
-    return start_batches(feed, output_dir, handle, every, begin)
+    return start_batches("track_movie_effects", feed, output_dir, handle, every, begin)
 
 
 def track_daily_leaders(
@@ -74,4 +76,4 @@ def track_daily_leaders(
             }
         )
 
-    return start_batches(feed, output_dir, handle, every)
+    return start_batches("track_daily_leaders", feed, output_dir, handle, every)

@@ -33,7 +33,11 @@ def track_sessions(
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         spans = new_timely_events(batch, commit).selectExpr(
-            "user_id", "ts_epoch AS start_epoch", "ts_epoch AS end_epoch", "1L AS n", "rating AS total"
+            "user_id",
+            "ts_epoch AS start_epoch",
+            "ts_epoch AS end_epoch",
+            "1L AS n",
+            "rating AS total",
         )
         (first_day,) = spans.agg(utc_date(F.min("start_epoch") - max_gap)).first()
         if first_day is None:
@@ -45,7 +49,7 @@ def track_sessions(
         )
         commit.write(SESSIONS, sessions, clear=reopened)
 
-    return start_batches(feed, output_dir, handle, every)
+    return start_batches("track_sessions", feed, output_dir, handle, every)
 
 
 def merge_spans(spans: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
