@@ -1,5 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance for floating-point columns."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -39,7 +41,19 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, optionally of some columns only."""
     table = table.select(*columns) if columns else table
-    return [tuple(row) for row in table.orderBy(*table.columns).collect()]
+    return [tuple(row) for row in table.orderBy(*range(1, len(table.columns) + 1)).collect()]
+
+
+def values_of(table: DataFrame, column: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(table, column)]
+
+
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain(mode=mode)
+    return printed.getvalue()
 
 
 def _sorted(table: DataFrame | pa.Table) -> pa.Table:
