@@ -1,8 +1,12 @@
-"""Estimates from summaries of fixed size, for tables where exact answers cost too much."""
+"""Estimates from summaries of fixed size, for tables where exact answers cost too much.
+
+Every task sketches its own rows. A large table has so many tasks that their sketches would swamp
+the one task that merges them, so they are merged within shards first.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import is_missing
@@ -11,32 +15,33 @@ from halfstar.operators.joins import stack
 from halfstar.operators.quantiles import QUARTILES
 from halfstar.operators.totals import summary_rows
 
+SHARDS = 512
+
 # 2^15 registers take at most 32 KiB and give a standard error of 0.6%.
 SKETCH_BITS = 15
 
+# A KLL sketch of this size misses a rank by less than 0.02% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 16_384
+
+# With this many counters for each movie that can be heavy, a count is too high by at most a third
+# of the threshold, and it is never too low.
+COUNTERS_PER_HEAVY_MOVIE = 8
+
 
 def yearly_sketches(ratings: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Per UTC year, or ``unknown``: the ratings and HyperLogLog sketches of users and movies."""
-    return (
-        ratings.groupBy(F.year(rated_on()).alias("period"))
-        .agg(
-            F.count("*").alias("n"),
-            F.hll_sketch_agg("user_id", bits).alias("users"),
-            F.hll_sketch_agg("movie_id", bits).alias("movies"),
-        )
-        .withColumn("period", F.coalesce(F.col("period").cast("string"), F.lit("unknown")))
+    by_shard = ratings.groupBy(F.year(rated_on()).alias("year"), _shard()).agg(
+        F.count("*").alias("n"),
+        F.hll_sketch_agg("user_id", bits).alias("users"),
+        F.hll_sketch_agg("movie_id", bits).alias("movies"),
     )
+    period = F.coalesce(F.col("year").cast("string"), F.lit("unknown")).alias("period")
+    return _merge_sketches(by_shard, period)
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct users and movies per period and, by merging the sketches, for period ``all``."""
-    merged = sketches.agg(
-        F.lit("all").alias("period"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-        F.hll_union_agg("users").alias("users"),
-        F.hll_union_agg("movies").alias("movies"),
-    )
-    return stack(sketches, merged).select(
+    return stack(sketches, _merge_sketches(sketches).withColumn("period", F.lit("all"))).select(
         "period",
         "n",
         F.hll_sketch_estimate("users").alias("approx_users"),
@@ -45,35 +50,67 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_quartiles(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0002
+    rows: DataFrame, columns: Sequence[str], size: int = QUANTILE_SKETCH_SIZE
 ) -> DataFrame:
-    """Per column, in one pass: exact extremes and quartiles within ``rank_error`` of their rank."""
+    """Per column, in one pass: exact extremes, and values whose ranks are near the quartiles."""
 
-    def summary(name: str) -> Column:
+    def sketched(name: str) -> Column:
         value = F.when(~is_missing(name), F.col(name)).cast("double")
-        quartiles = F.percentile_approx(value, list(QUARTILES), int(1 / rank_error))
         return F.struct(
-            F.lit(name).alias("column_name"),
             F.count(value).alias("n"),
             F.min(value).alias("min"),
-            *(quartiles[index].alias(q) for index, q in enumerate(("q1", "median", "q3"))),
             F.max(value).alias("max"),
+            F.kll_sketch_agg_double(value, size).alias("sketch"),
+        ).alias(name)
+
+    def merged(name: str) -> Column:
+        shard = F.col(name)
+        n, sketch = F.sum(shard["n"]), F.kll_merge_agg_double(shard["sketch"], size)
+        quartiles = F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(list(QUARTILES))))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.zeroifnull(n).alias("n"),
+            F.min(shard["min"]).alias("min"),
+            *(quartiles[index].alias(q) for index, q in enumerate(("q1", "median", "q3"))),
+            F.max(shard["max"]).alias("max"),
         )
 
-    return summary_rows(rows, map(summary, columns))
+    return summary_rows(rows.groupBy(_shard()).agg(*map(sketched, columns)), map(merged, columns))
 
 
 def heavy_movies(ratings: DataFrame, one_in: int = 500) -> DataFrame:
     """The movies that hold at least one rating in ``one_in``, without grouping by all movies.
 
-    A frequent-items summary names at most ``2 * one_in`` suspects and misses no heavy movie. A
+    A frequent-items sketch names at most ``2 * one_in`` suspects and misses no heavy movie. A
     second pass counts just those, so the reported numbers happen to be exact.
     """
-    (suspects,) = ratings.freqItems(["movie_id"], support=1 / (2 * one_in)).first()
-    suspect = F.when(F.col("movie_id").isin(suspects), F.col("movie_id"))
-    counts = ratings.groupBy(suspect.alias("movie_id")).agg(F.count("*").alias("approx_n"))
+    counters = COUNTERS_PER_HEAVY_MOVIE * one_in
+    suspects = (
+        ratings.groupBy(_shard())
+        .agg(F.expr(f"approx_top_k_accumulate(movie_id, {counters}) AS sketch"))
+        # Spark cannot combine no sketches at all; with a group, it is not asked to.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        .collect()
+    )
+    listed = ", ".join([*(f"{suspect.item}L" for suspect in suspects), "NULL"])
     return (
-        counts.withColumn("n_total", counts.agg(F.sum("approx_n")).scalar())
+        ratings.groupBy(F.expr(f"IF(movie_id IN ({listed}), movie_id, NULL) AS movie_id"))
+        .agg(F.count("*").alias("approx_n"))
+        .withColumn("n_total", F.sum("approx_n").over(Window.partitionBy()))
         .where(F.col("approx_n") * one_in >= F.col("n_total"))
         .dropna()
     )
+
+
+def _shard() -> Column:
+    return (F.spark_partition_id() % SHARDS).alias("shard")
+
+
+def _merge_sketches(sketches: DataFrame, *keys: Column) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.zeroifnull(F.sum("n")).alias("n"),
+        F.hll_union_agg("users").alias("users"),
+        F.hll_union_agg("movies").alias("movies"),
+    )

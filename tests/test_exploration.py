@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import cleaning, density, distributions, rankings, totals
+from halfstar.operators import cleaning, density, distributions, rankings, sketches, totals
 from halfstar.queries import overview
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_valid_ratings
@@ -117,3 +117,18 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, small_dir):
     plan = plan_of(totals.totals(read_valid_ratings(spark, small_dir), "movie_id"), "formatted")
     assert "ReadSchema: struct<movie_id:bigint,rating:double>" in plan
     assert "LessThanOrEqual(rating,5.0)" in plan
+
+
+def test_heavy_movies_are_found_among_far_more_movies_than_counters(spark):
+    movie = "IF(id % 20 = 0, -1, IF(id >= 95000, -2, IF(id < 5200, -3, id)))"
+    ratings = spark.range(100_264, numPartitions=6).selectExpr(f"{movie} AS movie_id")
+    assert rows_of(sketches.heavy_movies(ratings, 20)) == [(-1, 5014, 100_264)]
+    assert rows_of(sketches.heavy_movies(ratings, 21), "movie_id") == [(-3,), (-2,), (-1,)]
+
+
+def test_estimates_of_no_rows(odd_ratings):
+    nothing = odd_ratings.where("rating * rating < 0")
+    assert rows_of(sketches.heavy_movies(nothing)) == []
+    assert rows_of(sketches.estimate_quartiles(nothing, ["rating"])) == [("rating", 0, *[None] * 5)]
+    yearly = sketches.yearly_sketches(nothing)
+    assert rows_of(sketches.distinct_estimates(yearly)) == [("all", 0, 0, 0)]
