@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS
-from halfstar.functions.times import SECONDS_PER_DAY, has_usable_time, rated_on
+from halfstar.functions.times import has_usable_time, rated_on
 from halfstar.models.effects import DEFAULT_PENALTY, shrunken_effect
+from halfstar.operators.history import with_earlier_totals
 from halfstar.operators.joins import Lookup, attach
-from halfstar.operators.ordering import running_sums
-from halfstar.operators.totals import avg_rating, combine_totals, totals
+from halfstar.operators.totals import combine_totals, totals
+from halfstar.session import side_by_side
 from halfstar.sources.scratch import materialize
 
-PERIOD_SECONDS = 28 * SECONDS_PER_DAY
-
 
 def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """Score each UTC year but the first with an effects model of all earlier years.
@@ -21,40 +20,30 @@ def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> Data
     a rating is repeated for those years alone and not for every later one.
     """
     rows = ratings.where(has_usable_time()).withColumn("rated_in", F.year(rated_on()))
-    by_movie = materialize(totals(rows, "movie_id", "rated_in"))
-    earlier = Window.orderBy("rated_in").rowsBetween(Window.unboundedPreceding, -1)
-    fits = Lookup.build(
-        combine_totals(by_movie, "rated_in")
-        .select(
-            F.col("rated_in").alias("year"),
-            F.sum("n").over(earlier).alias("n_train"),
-            (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("mu"),
-        )
-        .dropna(),
-        "year",
+    active_years = rows.groupBy("user_id").agg(F.collect_set("rated_in").alias("years"))
+    (means, movies), users = side_by_side(
+        ratings.sparkSession,
+        lambda: _movie_fits(rows, lam),
+        lambda: Lookup.build(active_years, "user_id"),
     )
-    years = F.lit([fit.year for fit in fits.rows.collect()]).cast("array<int>")
-    history = by_movie.withColumn("year", F.explode(years)).where("rated_in < year")
-    movies = Lookup.build(combine_totals(history, "movie_id", "year"), "movie_id", "year")
-    active = rows.groupBy("user_id").agg(F.collect_set("rated_in").alias("years"))
     repeated = (
-        attach(rows, Lookup.build(active, "user_id"))
+        attach(rows, users)
         .select("user_id", "movie_id", "rating", "rated_in", F.explode("years").alias("year"))
         .where("rated_in <= year")
     )
 
     gap = F.col("rating") - F.col("mu")
-    error = gap - F.coalesce(shrunken_effect(F.col("mu"), lam), F.lit(0.0))
+    error = gap - F.coalesce("b_i", F.lit(0.0))
     tested = F.col("rated_in") == F.col("year")
     by_user = (
-        attach(repeated, fits, movies)
+        attach(repeated, means, movies)
         .where("mu IS NOT NULL")
         .groupBy("year", "n_train", "user_id")
         .agg(
             F.count_if(~tested).alias("n_earlier"),
             (F.sum(F.when(~tested, error)) / (F.count_if(~tested) + lam)).alias("b_u"),
             F.count_if(tested).alias("n"),
-            F.count_if(tested & F.col("n").isNull()).alias("n_new_movie"),
+            F.count_if(tested & F.col("b_i").isNull()).alias("n_new_movie"),
             F.sum(F.when(tested, gap * gap)).alias("gap_squares"),
             F.sum(F.when(tested, error)).alias("excess"),
             F.sum(F.when(tested, error * error)).alias("squares"),
@@ -70,21 +59,36 @@ def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> Data
 
 
 def replay(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
-    """Predict each rating from the mean and its movie's effect over strictly earlier seconds.
+    """Predict each rating from the mean and its movie's effect over strictly earlier seconds."""
+    mu, n = F.col("mu_before"), F.col("n_before")
+    pred = F.when(n > 0, (F.col("total_before") + lam * mu) / (n + lam)).otherwise(mu)
+    return (
+        with_earlier_totals(ratings.where(has_usable_time()), "movie_id")
+        .withColumn("mu_before", F.try_divide("total_all", "n_all"))
+        .select(*RATING_COLUMNS, mu, n, pred.alias("pred"))
+    )
 
-    The running sums are taken over totals per second and joined back, so neither a hot movie nor
-    a hot second ends up in one task.
-    """
-    rows = ratings.where(has_usable_time())
-    seconds = materialize(totals(rows, "movie_id", "ts_epoch"))
 
-    def before(points: DataFrame, *keys: str) -> Lookup:
-        sums = running_sums(points, keys, "ts_epoch", PERIOD_SECONDS, ["n", "total"])
-        return Lookup.build(sums, *keys, "ts_epoch")
+def _movie_fits(rows: DataFrame, lam: float) -> tuple[Lookup, Lookup]:
+    """For each ``year`` to score, ``n_train`` and ``mu``, and the ``b_i`` of all earlier movies."""
+    by_movie = materialize(totals(rows, "movie_id", "rated_in"))
+    earlier = Window.orderBy("rated_in").rowsBetween(Window.unboundedPreceding, -1)
+    by_year = combine_totals(by_movie, "rated_in").select(
+        F.col("rated_in").alias("year"),
+        F.sum("n").over(earlier).alias("n_train"),
+        (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("mu"),
+    )
+    means = Lookup.build(by_year.dropna(), "year")
+    years = F.lit([fit.year for fit in means.rows.collect()]).cast("array<int>")
 
-    overall = before(combine_totals(seconds, "ts_epoch")).select(avg_rating().alias("mu_before"))
-    mu = F.col("mu_before")
-    pred = mu + F.when(F.col("n") > 0, shrunken_effect(mu, lam)).otherwise(0)
-    return attach(rows, overall, before(seconds, "movie_id")).select(
-        *RATING_COLUMNS, mu, F.col("n").alias("n_before"), pred.alias("pred")
+    # A movie's totals so far serve every later year up to the next one in which it is rated.
+    so_far = Window.partitionBy("movie_id").orderBy("rated_in")
+    history = (
+        by_movie.withColumns({name: F.sum(name).over(so_far) for name in ("n", "total")})
+        .withColumn("until", F.lead("rated_in").over(so_far))
+        .withColumn("year", F.explode(years))
+        .where("rated_in < year AND (until IS NULL OR year <= until)")
     )
+    b_i = shrunken_effect(F.col("mu"), lam).alias("b_i")
+    movies = attach(history, means).select("movie_id", "year", b_i)
+    return means, Lookup.build(movies, "movie_id", "year")

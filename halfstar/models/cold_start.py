@@ -12,6 +12,7 @@ from halfstar.functions.titles import release_year
 from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.operators.totals import avg_rating, totals
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import small_table
 
 # The year enters in decades from this one, which also stands in for a missing year.
 BASE_YEAR = 2000
@@ -47,7 +48,7 @@ def fit_cold_start(
     n_examples, spread = examples.agg(F.count("*"), F.stddev_pop("avg_rating")).first()
     if n_examples == 0:
         unknown = catalog.select("movie_id", "n", F.lit(None).cast("double").alias("pred"))
-        return ColdStartFit(unknown, spark.createDataFrame([], COEFFICIENT_SCHEMA))
+        return ColdStartFit(unknown, small_table(spark, [], COEFFICIENT_SCHEMA))
 
     genres = CountVectorizer(inputCol="names", outputCol="flags", vocabSize=2**31 - 2).fit(examples)
     assembler = VectorAssembler(inputCols=["decades", "flags"], outputCol="features")
@@ -68,7 +69,7 @@ def fit_cold_start(
     fitted = [(*feature, value) for feature, value in zip(features, values)]
     listed = catalog.selectExpr("'genre' AS kind", "explode(names) AS feature").distinct()
     coefficients = (
-        spark.createDataFrame(fitted, COEFFICIENT_SCHEMA)
+        small_table(spark, fitted, COEFFICIENT_SCHEMA)
         .join(listed, ["kind", "feature"], "full")
         .fillna({"coefficient": 0.0})
     )

@@ -16,6 +16,7 @@ from halfstar.operators.holdouts import Holdout, Splits, Subsets
 from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.sampling import SEED
 from halfstar.operators.totals import summary_rows
+from halfstar.session import side_by_side
 
 MODELS = ("mean", "movie", "movie_user", "regularized")
 
@@ -162,11 +163,10 @@ def bootstrap_intervals(
 def leaderboard(subsets: Subsets, lam: float) -> DataFrame:
     """The models of ``LEADERBOARD`` by ``step``, with their ``lam``, scored rows and ``rmse``."""
     off = math.inf
-    on_test = score_penalties(
-        Splits.of(Holdout(subsets.train, subsets.test)), [(off, off), (0, off), (0, 0), (lam, lam)]
-    )
-    on_validation = score_penalties(
-        Splits.of(Holdout(subsets.dev, subsets.validation)), [(lam, lam)]
+    on_test, on_validation = side_by_side(
+        subsets.validation.sparkSession,
+        lambda: score_penalties(subsets.development, [(off, off), (0, off), (0, 0), (lam, lam)]),
+        lambda: score_penalties(Splits.of(Holdout(subsets.dev, subsets.validation)), [(lam, lam)]),
     )
     step = F.col("step")
     return stack(

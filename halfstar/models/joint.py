@@ -5,6 +5,7 @@ follow from movie effects, which leaves one linear equation per movie. These are
 conjugate gradients, because simply alternating crawls where a few ids mostly rate each other.
 """
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel, fit_users
-from halfstar.operators.joins import attach
+from halfstar.operators.joins import RepeatedJoins
 from halfstar.operators.totals import totals
 from halfstar.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 class JointFit(NamedTuple):
     model: EffectsModel
@@ -37,8 +40,12 @@ def fit_jointly(
     """
     if not lam > 0:
         raise ValueError("The joint fit is unique only with a positive penalty")
-    pairs = materialize(totals(ratings, *PAIR))
-    start = EffectsModel.fit_totals(pairs, lam)
+    with RepeatedJoins(materialize(totals(ratings, *PAIR))) as pairs:
+        return _iterate(pairs, lam, tolerance, max_iterations)
+
+
+def _iterate(pairs: RepeatedJoins, lam: float, tolerance: float, max_iterations: int) -> JointFit:
+    start = EffectsModel.fit_totals(pairs.rows, lam)
     state = _initial_state(pairs, start)
     energy, error_bound = _progress(state, lam)
     iterations, last_change = 0, 0.0
@@ -58,20 +65,21 @@ def fit_jointly(
         momentum = energy / previous
         state = state.withColumn("move", F.expr("gap / diagonal") + momentum * F.col("move"))
         iterations, last_change = iterations + 1, step * longest
+        log.info("After step %d the effects are at most %.2g stars off", iterations, error_bound)
 
     movies = start.movies.with_rows(state.select("movie_id", "n", "b_i"))
-    users = start.users.with_rows(materialize(fit_users(pairs, start.mu, movies, lam)))
+    users = start.users.with_rows(materialize(fit_users(pairs.rows, start.mu, movies, lam)))
     model = EffectsModel(start.mu, lam, movies, users)
     return JointFit(model, iterations, last_change, error_bound)
 
 
-def _initial_state(pairs: DataFrame, start: EffectsModel) -> DataFrame:
+def _initial_state(pairs: RepeatedJoins, start: EffectsModel) -> DataFrame:
     """Per movie: its effect, its equation's ``diagonal`` and ``gap``, and the first ``move``."""
     lam, n = start.lam, F.col("n")
     users = start.users.select("b_u", (n + lam).alias("user_weight"))
     # The one-pass movie effects balance their equations except for the user effects.
     equations = (
-        attach(pairs, users)
+        pairs.attach(users)
         .groupBy("movie_id")
         .agg(
             F.expr("-sum(n * b_u)").alias("gap"),
@@ -82,13 +90,13 @@ def _initial_state(pairs: DataFrame, start: EffectsModel) -> DataFrame:
     return state.withColumn("move", F.expr("gap / diagonal"))
 
 
-def _with_response(pairs: DataFrame, state: DataFrame, start: EffectsModel) -> DataFrame:
+def _with_response(pairs: RepeatedJoins, state: DataFrame, start: EffectsModel) -> DataFrame:
     """Add how much each equation's gap closes if movies take their move and users follow."""
     moves = start.movies.with_rows(state.select("movie_id", "move"))
     followed = (F.expr("sum(n * move)") / (F.sum("n") + start.lam)).alias("user_move")
-    users = materialize(attach(pairs, moves).groupBy("user_id").agg(followed))
+    users = materialize(pairs.attach(moves).groupBy("user_id").agg(followed))
     absorbed = (
-        attach(pairs, start.users.with_rows(users))
+        pairs.attach(start.users.with_rows(users))
         .groupBy("movie_id")
         .agg(F.expr("sum(n * user_move) AS absorbed"))
     )

@@ -144,7 +144,7 @@ def _error_sums_by_user(splits: Splits, movie_penalties: Sequence[float]) -> Dat
         return aggregate(attach(rows, movies))
     # So many sums are far wider than the ratings, which are therefore brought together by user
     # first. Hot users are the exception: their rows are summed where they lie.
-    hot = hot_keys(rows, ["user_id"])
+    hot = hot_keys(splits.ratings, ["user_id"])
     if hot is None:
         return aggregate(attach(rows, movies).repartition("user_id"))
     usual, busy = (rows.join(F.broadcast(hot), "user_id", how) for how in ("anti", "semi"))
@@ -166,7 +166,7 @@ def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Column, Lookup]:
     n_movies, *means = by_movie.selectExpr(
         "count(*)", *(f"try_divide(sum(totals[{i}]), sum(counts[{i}]))" for i in range(n_splits))
     ).first()
-    movies = Lookup(by_movie, ("movie_id",), n_movies, n_movies * 2 * (8 * n_splits + 16))
+    movies = Lookup(by_movie, ("movie_id",), n_movies).with_arrays(n_splits, n_splits)
     return F.lit(means).cast("array<double>"), movies
 
 

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS, both_sides, leading_digits, pair_digest
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, leading_digits, pair_digest
 from halfstar.operators.joins import Lookup, attach, stack
-from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample
+from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample, sample_bit
+from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize
 
 # A tenth of the ratings validates, a fifth of the rest tests, and tuning draws five times a fifth
@@ -30,8 +31,12 @@ class Holdout(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """Several divisions of the same ratings; bit i of ``held_out`` marks split i's test rows."""
+    """Several divisions of the same ``ratings``.
 
+    ``rows`` are these ratings with a mask ``held_out``, whose bit i marks split i's test rows.
+    """
+
+    ratings: DataFrame
     rows: DataFrame
     n_splits: int
 
@@ -41,59 +46,72 @@ class Splits(NamedTuple):
             rows.select(*PAIR, "rating", F.lit(flag).cast("bigint").alias("held_out"))
             for flag, rows in enumerate(holdout)
         )
-        return cls(stack(*flagged), 1)
+        rows = stack(*flagged)
+        return cls(rows.drop("held_out"), rows, 1)
 
     def holdout(self, index: int = 0) -> Holdout:
         held_out = in_sample("held_out", index)
-        parts = (self.rows.where(part).select(*RATING_COLUMNS) for part in (~held_out, held_out))
-        return Holdout(*parts)
+        parts = (self.rows.where(part) for part in (~held_out, held_out))
+        return Holdout(*(rows.select(*self.ratings.columns) for rows in parts))
+
+    def labelled(self, train: str, test: str, index: int = 0) -> DataFrame:
+        """The ratings with ``subset``, the given name of the part that one split puts them in."""
+        subset = F.when(in_sample("held_out", index), test).otherwise(train)
+        return self.rows.select(*self.ratings.columns, subset.alias("subset"))
 
     def listed(self) -> DataFrame:
         """One row per rating and split, with ``rep`` from 1 and a boolean ``held_out``."""
         reps = F.explode(F.sequence(F.lit(1), F.lit(self.n_splits)))
         return self.rows.withColumn("rep", reps).select(
-            "rep", *RATING_COLUMNS, in_sample("held_out", F.col("rep") - 1).alias("held_out")
+            "rep", *self.ratings.columns, in_sample("held_out", F.col("rep") - 1).alias("held_out")
         )
 
 
 class Subsets(NamedTuple):
-    """The three sets of the analysis. Training and test rows together are the development set."""
+    """The sets of the analysis: validation rows, and development rows that are split again."""
 
-    train: DataFrame
-    test: DataFrame
+    development: Splits
     validation: DataFrame
 
     @property
     def dev(self) -> DataFrame:
-        return stack(self.train, self.test)
+        return self.development.ratings
 
+    @property
+    def train(self) -> DataFrame:
+        return self.development.holdout().train
 
-def repair(rows: DataFrame) -> DataFrame:
-    """Turn the bit mask ``drawn`` into ``held_out`` by returning rows with an unknown id.
+    @property
+    def test(self) -> DataFrame:
+        return self.development.holdout().test
+
+
+def repair(rows: DataFrame, n_splits: int = 1) -> Splits:
+    """Turn the bit mask ``drawn`` of stored rows into ``held_out`` by returning unknown ids' rows.
 
     Ids are checked once, against the rows that were not drawn; a returned row makes none known.
-    ``rows`` must be stored. Those that no sample drew are neither joined nor written again.
     """
-    always_drawn = (
-        rows.select(both_sides(), "drawn")
-        .groupBy("side", "id")
-        .agg(F.bit_and("drawn").alias("unknown"))
-        .where(F.col("unknown") != 0)
-    )
-    unknown = Lookup.build(always_drawn, "side", "id")
-    movies = unknown.side("movie").select(F.col("unknown").alias("unknown_movie"))
-    users = unknown.side("user").select(F.col("unknown").alias("unknown_user"))
-    kept = F.expr("drawn & ~(coalesce(unknown_movie, 0) | coalesce(unknown_user, 0))")
-    checked = attach(rows.where("drawn != 0"), movies, users).withColumn("drawn", kept)
-    repaired = stack(rows.where("drawn = 0"), materialize(checked.select(*rows.columns)))
-    return repaired.withColumnRenamed("drawn", "held_out")
+    users, movies = map_concurrently(rows.sparkSession, lambda key: _unknown_ids(rows, key), PAIR)
+    kept = F.expr("drawn & ~(coalesce(unknown_movie_id, 0) | coalesce(unknown_user_id, 0))")
+
+    def checked(part: DataFrame) -> DataFrame:
+        return attach(part, movies, users).withColumn("drawn", kept).select(*rows.columns)
+
+    # Probing two small tables on every read is cheaper than writing the rows again. A shuffle is
+    # not, so then only the drawn rows are joined, and just once.
+    if movies.is_small and users.is_small:
+        repaired = checked(rows)
+    else:
+        repaired = stack(rows.where("drawn = 0"), materialize(checked(rows.where("drawn != 0"))))
+    ratings = rows.select(*RATING_COLUMNS)
+    return Splits(ratings, repaired.withColumnRenamed("drawn", "held_out"), n_splits)
 
 
 def stratified_holdouts(
     ratings: DataFrame, share: float, tag: str, n_splits: int = 1, seed: int = SEED
 ) -> Splits:
     """Independent stratified holdouts, each repaired on its own. They may overlap."""
-    return Splits(repair(draw_stratified(ratings, share, tag, n_splits, seed)), n_splits)
+    return repair(draw_stratified(ratings, share, tag, n_splits, seed), n_splits)
 
 
 def validation_split(ratings: DataFrame, seed: int = SEED) -> Splits:
@@ -114,7 +132,7 @@ def tuning_splits(train: DataFrame, seed: int = SEED) -> Splits:
 def split_three_ways(ratings: DataFrame, seed: int = SEED) -> Subsets:
     """Hold out the validation set, and then the test set from what remains."""
     dev, validation = validation_split(ratings, seed).holdout()
-    return Subsets(*development_split(dev, seed).holdout(), validation)
+    return Subsets(development_split(dev, seed), validation)
 
 
 def labelled(**subsets: DataFrame) -> DataFrame:
@@ -132,7 +150,7 @@ def mark_listed(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
 def reserved_split(ratings: DataFrame, pairs: DataFrame) -> Splits:
     """Hold out the ratings of the given pairs, as far as the repair allows."""
     marked = mark_listed(ratings, pairs)
-    return Splits(repair(marked.withColumn("drawn", F.col("listed").cast("bigint"))), 1)
+    return repair(marked.withColumn("drawn", F.col("listed").cast("bigint")))
 
 
 def unrepaired_holdout(ratings: DataFrame, pairs: DataFrame) -> Holdout:
@@ -145,6 +163,13 @@ def folds(ratings: DataFrame, k: int = TUNING_SPLITS, seed: int = SEED) -> Split
     """Splits that test every rating exactly once. A pair stays in one fold; there is no repair."""
     if not 2 <= k <= MAX_SAMPLES:
         raise ValueError(f"k must be from 2 to {MAX_SAMPLES}")
-    fold = (leading_digits(pair_digest(seed, "fold"), 8) % k).cast("int")
-    held_out = F.call_function("shiftleft", F.lit(1).cast("bigint"), fold)
-    return Splits(materialize(ratings.withColumn("held_out", held_out)), k)
+    fold = leading_digits(pair_digest(seed, "fold"), 8) % k
+    rows = materialize(ratings.withColumn("held_out", sample_bit(fold)))
+    return Splits(rows.drop("held_out"), rows, k)
+
+
+def _unknown_ids(rows: DataFrame, key: str) -> Lookup:
+    """The ids of which some sample drew every row, each with the mask of those samples."""
+    mask = f"unknown_{key}"
+    always_drawn = rows.groupBy(key).agg(F.bit_and("drawn").alias(mask))
+    return Lookup.build(always_drawn.where(F.col(mask) != 0), key)

@@ -5,6 +5,7 @@ small table is broadcast. A large one is shuffled, with the rows of hot keys spr
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
@@ -54,6 +56,10 @@ class Lookup:
         """New values for the same keys, with no more text or array elements than before."""
         return replace(self, rows=rows)
 
+    def with_arrays(self, *lengths: int) -> "Lookup":
+        """The size worked out for rows whose only variable parts are arrays of these lengths."""
+        return replace(self, variable_bytes=self.n_rows * sum(map(_array_bytes, lengths)))
+
     def extended(self, rows: DataFrame, added: "Lookup") -> "Lookup":
         """Rows that are drawn from this lookup and another."""
         n_rows, n_bytes = self.n_rows + added.n_rows, self.variable_bytes + added.variable_bytes
@@ -71,6 +77,11 @@ class Lookup:
     def n_bytes(self) -> int:
         return self.n_rows * 8 * (len(self.rows.columns) + 1) + self.variable_bytes
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
+
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup on its keys; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
@@ -80,11 +91,44 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """
     joined = rows
     for lookup in lookups:
-        if lookup.n_bytes <= _broadcast_limit(rows.sparkSession):
+        if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
         else:
-            joined = _shuffled_join(joined, lookup, hot_keys(rows, lookup.keys), how)
-    return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
+            salting = _Salting(rows, lookup.keys)
+            joined = salting.join(salting.salted(joined), lookup, how)
+    return _own_columns_first(rows, joined)
+
+
+class RepeatedJoins(AbstractContextManager):
+    """Stored rows that an iteration joins to new values for the same keys, step after step.
+
+    For lookups too large to broadcast, the rows are salted and shuffled once per key and cached
+    until the ``with`` block ends, so that a step shuffles only the lookup. What a lost executor
+    held is rebuilt from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._partitioned: dict[tuple[str, ...], tuple[_Salting, DataFrame]] = {}
+
+    def attach(self, lookup: Lookup, how: str = "left") -> DataFrame:
+        """The same rows as ``attach(rows, lookup, how=how)`` gives."""
+        if lookup.is_small:
+            return attach(self.rows, lookup, how=how)
+        if lookup.keys not in self._partitioned:
+            salting = _Salting(self.rows, lookup.keys)
+            n_tasks = shuffle_partitions(self.rows.sparkSession)
+            rows = salting.salted(self.rows).repartition(n_tasks, *salting.join_keys)
+            self._partitioned[lookup.keys] = salting, rows.persist()
+            # Spark relies on the partitioning of a cache only once that is filled.
+            rows.count()
+        salting, rows = self._partitioned[lookup.keys]
+        return _own_columns_first(self.rows, salting.join(rows, lookup, how))
+
+    def __exit__(self, *error) -> None:
+        while self._partitioned:
+            _, (_, rows) = self._partitioned.popitem()
+            rows.unpersist()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -93,7 +137,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Each comes with ``n_slices``, the number of tasks to spread it over. Shares add up to one, so
     the result has at most two rows per shuffle partition and is safe to broadcast.
     """
-    partitions = _shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     sightings = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count()
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = (
@@ -123,26 +167,37 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _shuffled_join(rows: DataFrame, lookup: Lookup, hot: DataFrame | None, how: str) -> DataFrame:
-    keys = list(lookup.keys)
-    # Hashing saves sorting the rows, but unlike sorting it cannot spill.
-    fits = lookup.n_bytes <= HASH_JOIN_BYTES_PER_TASK * _shuffle_partitions(rows.sparkSession)
-    method = "shuffle_hash" if fits else "merge"
-    if hot is None:
-        return rows.join(lookup.rows.hint(method), keys, how)
+class _Salting:
+    """A shuffled join in which a hot key's rows get different salts and its lookup row all."""
 
-    def with_slices(side: DataFrame) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys, self._hot = keys, hot_keys(rows, keys)
+        self.join_keys = list(keys) if self._hot is None else [*keys, "salt"]
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        # Salting by input partition also spreads identical rows, and unlike a random salt it gives
+        # every row the same value again when a lost task is rerun.
+        return self._with_salt(rows, F.spark_partition_id() % F.col("n_slices"))
+
+    def join(self, salted: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+        copies = self._with_salt(lookup.rows, F.expr("explode(sequence(0, n_slices - 1))"))
+        # Hashing saves sorting the rows, but unlike sorting it cannot spill.
+        fits = lookup.n_bytes <= HASH_JOIN_BYTES_PER_TASK * shuffle_partitions(salted.sparkSession)
+        joined = salted.join(copies.hint("shuffle_hash" if fits else "merge"), self.join_keys, how)
+        return joined.drop("salt")
+
+    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
+        if self._hot is None:
+            return side
         # Keys are compared as structs so that a null key can be hot too.
-        slices = F.broadcast(hot.select(F.struct(*keys).alias("hot_key"), "n_slices"))
-        marked = side.join(slices, F.struct(*keys) == F.col("hot_key"), "left")
-        return marked.drop("hot_key").fillna({"n_slices": 1})
+        key = F.struct(*self._keys)
+        slices = F.broadcast(self._hot.select(key.alias("hot_key"), "n_slices"))
+        marked = side.join(slices, key == F.col("hot_key"), "left").fillna({"n_slices": 1})
+        return marked.withColumn("salt", salt).drop("hot_key", "n_slices")
+
 
-    # Salting by input partition also spreads identical rows, and unlike a random salt it gives
-    # every row the same value again when a lost task is rerun.
-    salted = with_slices(rows).withColumn("salt", F.spark_partition_id() % F.col("n_slices"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    copies = with_slices(lookup.rows).withColumn("salt", every_salt).drop("n_slices")
-    return salted.join(copies.hint(method), [*keys, "salt"], how).drop("salt", "n_slices")
+def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
 def _variable_bytes(field: T.StructField) -> Column:
@@ -151,18 +206,18 @@ def _variable_bytes(field: T.StructField) -> Column:
     if isinstance(kind, _FIXED_WIDTH):
         return F.lit(0)
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _FIXED_WIDTH):
-        size = F.array_size(value) * 8 + 16
+        size = _array_bytes(F.array_size(value))
     else:
         slots = len(kind) + 1 if isinstance(kind, T.StructType) else 1
         size = F.octet_length(value.cast("string")) + 8 * slots
     return F.coalesce(size, F.lit(0)).cast("bigint")
 
 
+def _array_bytes(length: Column | int) -> Column | int:
+    return length * 8 + 16
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

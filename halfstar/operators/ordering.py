@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 # The most rows that one task is asked to put in order.
 ROWS_PER_TASK = 100_000
 
+# Spark finds the first k rows by having one task sift through the first k of every partition.
+MAX_SIFTED_ROWS = 10_000_000
+
 Order = Sequence[Column | str]
 
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of a total order, with their ``position`` from 1 in front."""
-    if k <= ROWS_PER_TASK:
+    if k <= ROWS_PER_TASK and k * shuffle_partitions(rows.sparkSession) <= MAX_SIFTED_ROWS:
         position = F.row_number().over(Window.orderBy(*order))
         return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
     numbered = weight_before(rows, order, F.lit(1)).where(F.col("before") < k)
@@ -60,29 +64,3 @@ def weight_before(
     )
     before = F.col("offset") + earlier(weight, [*keys, "range"], order)
     return ranged.join(offsets, [*keys, "range"]).select(*rows.columns, before.alias("before"))
-
-
-def running_sums(
-    points: DataFrame, keys: Sequence[str], time: str, span: int, columns: Sequence[str]
-) -> DataFrame:
-    """For each key and time, the sums of ``columns`` over strictly earlier times of the key.
-
-    ``points`` has one row per key and whole-numbered time. Time is cut into periods of ``span``
-    units, so one window sees at most ``span`` rows and the other one row per period.
-    """
-    in_periods = points.withColumn("period", F.floor(F.col(time) / span))
-    scope = [*keys, "period"]
-
-    def sums(window: Window, suffix: str) -> list[Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c + suffix) for c in columns]
-
-    within = in_periods.select(*scope, time, *sums(Window.partitionBy(*scope).orderBy(time), ""))
-    carried = (
-        in_periods.groupBy(*scope)
-        .agg(*(F.sum(column).alias(column) for column in columns))
-        .select(*scope, *sums(Window.partitionBy(*keys).orderBy("period"), "_carried"))
-    )
-    return within.join(carried, scope).select(
-        *keys, time, *((F.col(c) + F.col(f"{c}_carried")).alias(c) for c in columns)
-    )

@@ -14,6 +14,7 @@ from halfstar.functions.titles import release_year
 from halfstar.operators.ordering import top_rows
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
 from halfstar.operators.totals import movie_stats, ratings_where, summary_rows
+from halfstar.sources.scratch import materialize
 
 PREVIEW_ROWS = 6
 
@@ -74,7 +75,7 @@ def summarize_columns(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def preview(ratings: DataFrame, movies: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame:
     """The first ratings in the order of their columns, with title and genres."""
-    first = top_rows(ratings.select(*RATING_COLUMNS), RATING_COLUMNS, k)
+    first = materialize(top_rows(ratings.select(*RATING_COLUMNS), RATING_COLUMNS, k))
     return first.join(movies.join(first, "movie_id", "semi"), "movie_id", "left").select(
         "position", *RATING_COLUMNS, "title", "genres"
     )

@@ -3,37 +3,60 @@
 Each stratum gives its first rows in the order of a hash of the pair. There are at most four
 strata, so ranking their rows would squeeze the table through four tasks. Instead, counting finds
 the hash at which each quota runs out, and every row is compared with that hash where it lies.
-Only if a quota ends among rows with the same hash are those few rows put in order.
+Only if a quota ends among rows with the same hash are those rows put in order.
 
 Several samples of one table are drawn together and kept as the bits of one number.
 """
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import RATING_COLUMNS, leading_digits, pair_digest
 from halfstar.operators.joins import stack
-from halfstar.operators.ordering import ROWS_PER_TASK, weight_before
+from halfstar.operators.ordering import weight_before
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.session import side_by_side
 from halfstar.sources.scratch import materialize
 
 SEED = 1
 MAX_SAMPLES = 63
-MAX_STRATA = 4
+STRATA = (1, 2, 3, 4)
 
 # A row's place is the start of its digest as a number. One pass tells so many places apart.
 PLACE_DIGITS = 10
 CELLS = 1 << 20
 
 
+class _Cut(NamedTuple):
+    """The places in which a quota runs out. They hold ``n`` rows, of which some are ``wanted``."""
+
+    sample: int
+    stratum: int
+    low: int
+    high: int
+    n: int
+    wanted: int
+
+    def holds_row(self) -> Column:
+        return (F.col("stratum") == self.stratum) & (_place(self.sample) == self.high)
+
+
 def in_sample(mask: str, index: Column | int = 0) -> Column:
     """Whether a row belongs to the sample with this index, counted from 0."""
     return F.bit_get(mask, F.lit(index)) == 1
 
 
+def sample_bit(index: Column) -> Column:
+    """The mask of a row that belongs to the sample with this index and to no other."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), index.cast("int"))
+
+
 def draw_stratified(
     ratings: DataFrame, share: float, tag: str, n_samples: int = 1, seed: int = SEED
 ) -> DataFrame:
@@ -41,120 +64,113 @@ def draw_stratified(
 
     Strata are the right-closed intervals between the distinct quartiles of the rating, and each
     sample takes ``ceil(rows * share)`` rows of every stratum, ordered by digest and then by their
-    columns. Samples under different tags or seeds are independent. The input is read once.
+    columns. Samples under different tags or seeds are independent. The input is read once, and
+    the result is a scan of stored rows.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be above 0 and at most 1")
     if not 1 <= n_samples <= MAX_SAMPLES:
         raise ValueError(f"n_samples must be from 1 to {MAX_SAMPLES}")
-    samples = range(n_samples)
     places = {
-        f"place_{i}": leading_digits(pair_digest(seed, tag, i + 1), PLACE_DIGITS) for i in samples
+        f"place_{sample}": leading_digits(pair_digest(seed, tag, sample + 1), PLACE_DIGITS)
+        for sample in range(n_samples)
     }
-    rows = materialize(ratings.select(*RATING_COLUMNS).withColumns(places))
-    rows = rows.withColumn("stratum", _stratum(rows))
-    cuts = _find_cuts(rows, n_samples, Fraction(str(share)))
+    stored = materialize(ratings.select(*RATING_COLUMNS).withColumns(places))
+    stratum, n_rows = side_by_side(stored.sparkSession, lambda: _stratum(stored), stored.count)
+    rows = stored.withColumn("stratum", stratum)
 
-    drawn = _mask([f"place_{i} <= {_by_stratum(cuts, i)}" for i in samples])
-    result = rows.withColumn("drawn", drawn)
+    cuts = _find_cuts(rows, n_rows, n_samples, Fraction(str(share)))
+    rows = rows.withColumn("drawn", _up_to(cuts, n_samples))
     if divided := [cut for cut in cuts if cut.wanted < cut.n]:
-        tied = F.expr(" OR ".join(f"place_{i} = {_by_stratum(divided, i)}" for i in samples))
+        tied = reduce(or_, (cut.holds_row() for cut in divided))
         digest = pair_digest(seed, tag, F.col("sample") + 1)
-        ties = _break_ties(result.where(tied), n_samples, divided, digest)
-        result = stack(result.where(~tied), materialize(ties))
-    return result.select(*RATING_COLUMNS, "stratum", "drawn")
+        rows = stack(rows.where(~tied), _break_ties(rows.where(tied), divided, digest))
+    return rows.select(*RATING_COLUMNS, "stratum", "drawn")
 
 
 def _stratum(rows: DataFrame) -> Column:
+    """One more than the number of inner breaks that lie below the rating."""
     breaks = exact_quantiles(rows, ["rating"], (0, *QUARTILES, 1))["rating"]
     inner = sorted(set(breaks))[1:-1]
-    cases = "".join(f"WHEN rating <= {edge!r}D THEN {i + 1} " for i, edge in enumerate(inner))
-    return F.expr(f"CASE {cases}ELSE {len(inner) + 1} END" if inner else "1")
+    return sum(((F.col("rating") > edge).cast("int") for edge in inner), F.lit(1))
 
 
-def _find_cuts(rows: DataFrame, n_samples: int, share: Fraction) -> list[Row]:
-    """Per sample and stratum, the last ``place`` drawn, its ``n`` rows and how many are ``wanted``.
+def _find_cuts(rows: DataFrame, n_rows: int, n_samples: int, share: Fraction) -> list[_Cut]:
+    """Per sample and stratum that has rows, the single place at which the quota runs out.
 
     Hashes are uniform, so the first pass looks closely at the places where the cut is expected.
     If it lies elsewhere, as with a pair repeated very often, further passes close in on it.
     """
-    margin = 4 / math.sqrt(rows.count() + 1)
+    margin = 4 / math.sqrt(n_rows + 1)
     expected = tuple(int((share + side * margin) * 16**PLACE_DIGITS) for side in (-1, 1))
-    bounds = [expected] * (n_samples * MAX_STRATA)
-    group = Window.partitionBy("sample", "stratum")
-    quota = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    searched = {(sample, stratum): expected for sample in range(n_samples) for stratum in STRATA}
+    all_places = F.array(*map(_place, range(n_samples)))
+    places = rows.select("stratum", F.posexplode(all_places).alias("sample", "place"))
     while True:
-        slot = f"sample * {MAX_STRATA} + stratum - 1"
-        low = _element([low for low, _ in bounds], slot)
-        step = _element([(high - low) // CELLS + 1 for low, high in bounds], slot)
-        cell = F.expr(f"greatest(-1, least((place - {low}) div {step}, {CELLS})) AS cell")
-        cuts = (
-            _per_sample(rows, n_samples)
-            .groupBy("sample", "stratum", cell)
-            .agg(*map(F.expr, ("count(*) AS n", "min(place) AS low", "max(place) AS place")))
-            .withColumn("size", F.sum("n").over(group))
-            .withColumn("wanted", quota - F.sum("n").over(group.orderBy("cell")) + F.col("n"))
-            .where("wanted BETWEEN 1 AND n")
-            .collect()
-        )
-        if all(cut.low == cut.place for cut in cuts):
+        cuts = _quota_cells(places.withColumn("cell", _cell(list(searched.values()))), share)
+        if all(cut.low == cut.high for cut in cuts):
             return cuts
-        for cut in cuts:
-            bounds[cut.sample * MAX_STRATA + cut.stratum - 1] = (cut.low, cut.place)
+        searched |= {(cut.sample, cut.stratum): (cut.low, cut.high) for cut in cuts}
 
 
-def _break_ties(tied: DataFrame, n_samples: int, cuts: list[Row], digest: Column) -> DataFrame:
-    """Clear ``drawn`` for the rows at a cut's place that come after the quota is full.
+def _cell(ranges: list[tuple[int, int]]) -> Column:
+    """A place's cell in the range of its sample and stratum, with one more cell on either side."""
+    index = F.col("sample") * len(STRATA) + F.col("stratum")
+    low = _pick([low for low, _ in ranges], index)
+    width = _pick([(high - low) // CELLS + 1 for low, high in ranges], index)
+    return F.greatest(F.lit(-1), F.least(F.floor((F.col("place") - low) / width), F.lit(CELLS)))
 
-    Identical rows are interchangeable, so they are ranked as one row with a count and written out
-    again afterwards. However many there are, no task has to number them all.
-    """
-    group = ["sample", "stratum"]
-    wanted = F.coalesce(
-        *(
-            F.expr(
-                f"IF(sample = {cut.sample} AND stratum = {cut.stratum} AND place = {cut.place},"
-                f" {cut.wanted}L, NULL)"
-            )
-            for cut in cuts
-        )
-    )
-    distinct = tied.groupBy(*tied.columns).agg(F.count("*").alias("copies"))
-    at_cut = _per_sample(distinct, n_samples).withColumns({"wanted": wanted, "digest": digest})
-    ranked = weight_before(
-        at_cut.where("wanted IS NOT NULL"),
-        order=["digest", *RATING_COLUMNS],
-        weight=F.col("copies"),
-        keys=group,
-        largest_group=max(cut.n for cut in cuts),
-    )
-    samples, chunk = range(n_samples), ROWS_PER_TASK
-    taken = (f"min(IF(sample = {i}, wanted - before, copies)) AS taken_{i}" for i in samples)
-    copies = (
-        ranked.groupBy(*distinct.columns)
-        .agg(*map(F.expr, taken))
-        .selectExpr("*", f"explode(sequence(0, copies - 1, {chunk})) AS start")
-        .repartition(tied.sparkSession.sparkContext.defaultParallelism, *RATING_COLUMNS, "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {chunk}, copies) - 1)) AS copy")
+
+def _quota_cells(places: DataFrame, share: Fraction) -> list[_Cut]:
+    """Per sample and stratum, the cell in which the running count reaches the quota."""
+    group = Window.partitionBy("sample", "stratum")
+    quota = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
+    cells = (
+        places.groupBy("sample", "stratum", "cell")
+        .agg(F.count("*").alias("n"), F.min("place").alias("low"), F.max("place").alias("high"))
+        .withColumn("size", F.sum("n").over(group).cast("decimal(19)"))
+        .withColumn("wanted", quota - F.sum("n").over(group.orderBy("cell")) + F.col("n"))
+        .where("wanted BETWEEN 1 AND n")
     )
-    drawn = F.col("drawn").bitwiseAND(_mask([f"copy < taken_{i}" for i in samples]))
-    return copies.withColumn("drawn", drawn).select(*tied.columns)
+    return [_Cut(*cell) for cell in cells.select(*_Cut._fields).collect()]
+
+
+def _up_to(cuts: list[_Cut], n_samples: int) -> Column:
+    """The mask of the samples in which a row's place is not beyond the cut of its stratum."""
+    last = {(cut.sample, cut.stratum): cut.high for cut in cuts}
 
+    def bit(sample: int) -> Column:
+        limit = _pick([last.get((sample, stratum), -1) for stratum in STRATA], F.col("stratum"))
+        return F.shiftleft((_place(sample) <= limit).cast("bigint"), sample)
 
-def _per_sample(rows: DataFrame, n_samples: int) -> DataFrame:
-    places = ", ".join(f"place_{i}" for i in range(n_samples))
-    return rows.selectExpr("*", f"posexplode(array({places})) AS (sample, place)")
+    return sum(map(bit, range(1, n_samples)), bit(0))
 
 
-def _by_stratum(cuts: list[Row], sample: int) -> str:
-    """SQL for the place of a sample's cut in the row's stratum, or -1 if none is given."""
-    places = {cut.stratum: cut.place for cut in cuts if cut.sample == sample}
-    return _element([places.get(stratum, -1) for stratum in range(MAX_STRATA + 1)], "stratum")
+def _break_ties(tied: DataFrame, cuts: list[_Cut], digest: Column) -> DataFrame:
+    """Clear ``drawn`` for the rows at a cut's place that come after the quota is full.
+
+    A serial number tells identical rows apart, so that any number of them can be ranked by many
+    tasks. It is stored first, because a task that is rerun could number its rows differently.
+    """
+    numbered = materialize(tied.withColumn("serial", F.monotonically_increasing_id()))
+    claims = (F.when(cut.holds_row(), F.expr(f"({cut.sample}, {cut.wanted}L)")) for cut in cuts)
+    per_cut = F.inline(F.array_compact(F.array(*claims))).alias("sample", "wanted")
+    ranked = weight_before(
+        numbered.select("*", per_cut).withColumn("digest", digest),
+        order=["digest", *RATING_COLUMNS, "serial"],
+        weight=F.lit(1),
+        keys=["sample", "stratum"],
+        largest_group=max(cut.n for cut in cuts),
+    )
+    surplus = F.when(F.col("before") >= F.col("wanted"), sample_bit(F.col("sample"))).otherwise(0)
+    settled = ranked.groupBy(*numbered.columns).agg(F.sum(surplus).alias("surplus"))
+    return materialize(settled.withColumn("drawn", F.expr("drawn - surplus")).select(*tied.columns))
 
 
-def _element(numbers: list[int], index: str) -> str:
-    return f"get(array({', '.join(f'{number}L' for number in numbers)}), {index})"
+def _place(sample: int) -> Column:
+    return F.col(f"place_{sample}")
 
 
-def _mask(conditions: list[str]) -> Column:
-    return F.expr(" | ".join(f"IF({test}, {1 << i}L, 0L)" for i, test in enumerate(conditions)))
+def _pick(numbers: list[int], position: Column) -> Column:
+    """The number at a position counted from 1."""
+    return F.element_at(F.lit(numbers).cast("array<bigint>"), position)

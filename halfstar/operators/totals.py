@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, both_sides
+from halfstar.sources.scratch import materialize
 
 
 def totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
@@ -74,4 +75,5 @@ def with_support(groups: DataFrame, at_least: int) -> DataFrame:
 
 def if_large_enough(rows: DataFrame, at_least: int) -> DataFrame:
     """The whole table if it has at least so many rows, and otherwise none of it."""
-    return rows.where(rows.agg(F.count("*")).scalar() >= at_least)
+    stored = materialize(rows)
+    return stored if stored.count() >= at_least else stored.limit(0)

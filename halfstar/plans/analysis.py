@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS
+from halfstar.functions.ratings import RATING_COLUMNS
 from halfstar.models import evaluation, tuning
 from halfstar.models.effects import EffectsModel
 from halfstar.operators import cleaning, holdouts
@@ -89,7 +89,7 @@ class Analysis:
         catalog = cleaning.prepared_catalog(movies)
         store.publish(
             validation=cleaning.with_catalog(subsets.validation, movies),
-            dev=holdouts.labelled(train=subsets.train, test=subsets.test),
+            dev=subsets.development.labelled("train", "test"),
             train=cleaning.prepare(subsets.train, catalog),
             test=cleaning.prepare(subsets.test, catalog),
         )
@@ -107,8 +107,8 @@ class Analysis:
         EffectsModel.fit(self._dev(), self._penalty()).save(store.path)
 
     def _compare(self, store: Store) -> None:
-        sets = (self.stage("split").read(name) for name in holdouts.Subsets._fields)
-        subsets = holdouts.Subsets(*(rows.select(*PAIR, "rating") for rows in sets))
+        train, test, validation = map(self.stage("split").read, ("train", "test", "validation"))
+        subsets = holdouts.Subsets(holdouts.Splits.of(holdouts.Holdout(train, test)), validation)
         store.publish(leaderboard=evaluation.leaderboard(subsets, self._penalty()))
 
     def _dev(self, subset: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from halfstar.operators import density, distributions, trends
 from halfstar.operators.totals import avg_rating, counts_by_id, overall_mean, totals
 from halfstar.queries import inputs, sql
 from halfstar.queries.overview import USER_MEANS_IF_ENOUGH_SQL, filter_table_size
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import read_valid_ratings
 
 
@@ -53,7 +54,7 @@ USER_ACTIVITY_HISTOGRAM_SQL = _histogram_sql(
 
 def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies by how far their mean rating lies from the overall mean, in 40 bins."""
-    by_movie = totals(read_valid_ratings(spark, data_dir), "movie_id")
+    by_movie = materialize(totals(read_valid_ratings(spark, data_dir), "movie_id"))
     return distributions.histogram(by_movie, avg_rating() - overall_mean(by_movie))
 
 

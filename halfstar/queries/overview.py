@@ -9,7 +9,7 @@ from halfstar.operators.rankings import MOVIE_SUPPORT
 from halfstar.plans import report
 from halfstar.queries import inputs, sql
 from halfstar.queries.preparation import join_catalog
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_valid_ratings
 
@@ -19,8 +19,9 @@ def exploration_report(
 ) -> DataFrame:
     """Store every table of the exploratory report on the development set; return its headline."""
     split = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir))
-    dev, movies = split.holdout().train, inputs.movies(spark, data_dir)
-    return report.write_report(dev, movies, split.rows.count(), output_dir or scratch_path(spark))
+    dev, movies = materialize(split.holdout().train), inputs.movies(spark, data_dir)
+    folder = output_dir or scratch_path(spark)
+    return report.write_report(dev, movies, split.ratings.count(), folder)
 
 
 REPORT_HEADLINE_SQL = f"""

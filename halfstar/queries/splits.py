@@ -62,8 +62,8 @@ SELECT {sql.COLUMNS}, stratum, drawn AS held_out FROM outer_split
 
 def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with its subset: ``validation`` for a repaired tenth, else ``dev``."""
-    dev, validation = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir)).holdout()
-    return holdouts.labelled(dev=dev, validation=validation)
+    split = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir))
+    return split.labelled("dev", "validation")
 
 
 VALIDATION_HOLDOUT_SQL = f"""
@@ -74,8 +74,8 @@ SELECT *, 'dev' AS subset FROM dev UNION ALL SELECT *, 'validation' FROM validat
 
 def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating with its subset: ``validation``, then of the rest ``test`` or ``train``."""
-    subsets = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
-    return holdouts.labelled(**subsets._asdict())
+    dev, validation = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
+    return joins.stack(dev.labelled("train", "test"), holdouts.labelled(validation=validation))
 
 
 TRAIN_TEST_HOLDOUT_SQL = f"""

@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A folder on any file system that the session can reach, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,7 +22,15 @@ class Folder:
 
     def create(self) -> None:
         if not self._files.mkdirs(self._path):
-            raise OSError(f"Cannot create {self._path}")
+            raise OSError(f"Cannot create {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A folder made just now, under a random name. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/halfstar-{uuid.uuid4().hex}")
+        self.create()
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

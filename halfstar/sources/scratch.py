@@ -15,9 +15,10 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.sources.folders import Folder
+from halfstar.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DICTIONARY = "parquet.enable.dictionary"
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _creating = Lock()
@@ -28,7 +29,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space now and return a scan of what was written."""
     spark = rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    # Numbers here are mostly ids, hashes and sums, and trying a dictionary on them slows the write.
+    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    rows.write.option(_DICTIONARY, False).options(**texts).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -43,13 +46,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     For work whose results are stored elsewhere by then, such as one batch of a stream.
     """
-    path = scratch_path(spark)
-    token = _scope.set(path)
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    token = _scope.set(folder.path)
     try:
         yield
     finally:
         _scope.reset(token)
-        Folder(spark, path).remove()
+        folder.remove()
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -57,11 +60,9 @@ def _application_folder(spark: SparkSession) -> str:
         shared = _shared_folder(spark)
         folders = _application_folders.setdefault(spark.sparkContext, {})
         if shared not in folders:
-            path = f"{shared}/halfstar-{uuid.uuid4().hex}"
-            folder = Folder(spark, path)
-            folder.create()
+            folder = TemporaryFolder(spark, shared)
             folder.remove_on_exit()
-            folders[shared] = path
+            folders[shared] = folder.path
         return folders[shared]
 
 

@@ -1,7 +1,11 @@
 """The Parquet tables of a rating service, each stored as ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions.ratings import RATING_TYPES, has_valid_rating
 
@@ -19,6 +23,8 @@ SCHEMAS = {
     ),
 }
 
+ROWS_PER_RUN = 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in a folder."""
@@ -35,12 +41,17 @@ def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").where(has_valid_rating())
 
 
-def on_all_cores(ratings: DataFrame) -> DataFrame:
-    """Spread a scan too small to occupy every core, before costly work on each of its rows."""
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    if 2 * ratings.rdd.getNumPartitions() > cores:
-        return ratings
-    return ratings.repartition(cores, "user_id")
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan too small to occupy every core, before costly work on each of its rows.
+
+    Runs of consecutive rows are dealt out in turn, so no key can overload a task. A scan always
+    gives its rows in the same order, so a task that is rerun deals them out as before.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    turn = F.expr(f"int(monotonically_increasing_id() div {ROWS_PER_RUN} % {cores})")
+    return scan.withColumn("turn", turn).repartitionById(cores, "turn").drop("turn")
 
 
 def one_row(spark: SparkSession, **values: Column | float | str) -> DataFrame:
@@ -49,6 +60,13 @@ def one_row(spark: SparkSession, **values: Column | float | str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*columns)
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed rows as a table. Given through Arrow, it is read without Python workers."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import joins, ordering, quantiles
+from halfstar.operators import history, joins, ordering, quantiles
 from halfstar.operators.joins import Lookup, attach
 from tests.comparison import assert_same_rows, plan_of, rows_of
-from tests.data import frame
+from tests.data import frame, ratings_frame
 
 
 @pytest.fixture(scope="module")
@@ -66,14 +66,39 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):
     assert rows_of(top, "id") == [(98,), (99,)]
 
 
-def test_running_sums_carry_over_periods(spark):
-    points = [(key, time, key + abs(time)) for key in (1, 2) for time in (-11, -1, 0, 3, 9, 10, 95)]
-    table = frame(spark, points, "key bigint, time bigint, n bigint")
-    expected = [
-        (key, time, sum(n for k, t, n in points if k == key and t < time))
-        for key, time, _ in points
-    ]
-    assert rows_of(ordering.running_sums(table, ["key"], "time", 10, ["n"])) == expected
+@pytest.mark.parametrize("border_sample", [0.0, 1.0], ids=["one slice", "many slices"])
+def test_earlier_totals_carry_over_slices(spark, monkeypatch, border_sample):
+    monkeypatch.setattr(history, "BORDER_SAMPLE", border_sample)
+    times = [-11, -1, 0, 0, 3, 9, 10, 11, *[50] * 9, 51, 95]
+    rows = [(i, movie, (i + movie) % 5, time) for movie in (1, 2) for i, time in enumerate(times)]
+
+    def earlier(time, movies):
+        stars = [rating for _, movie, rating, at in rows if movie in movies and at < time]
+        return len(stars), sum(stars)
+
+    expected = [(*row, *earlier(row[3], (1, 2)), *earlier(row[3], [row[1]])) for row in rows]
+    found = history.with_earlier_totals(ratings_frame(spark, rows), "movie_id")
+    assert rows_of(found) == sorted(expected)
+
+
+def test_a_hot_second_and_a_hot_movie_are_summed_by_many_tasks(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 7, id) AS movie_id", "1D AS rating", "IF(id % 2 = 0, 999, id) AS ts_epoch"
+    )
+    summed = history.with_earlier_totals(rows, "movie_id")
+    loads = summed.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("n_before <= n_all")))
+    assert max(load for _, load in rows_of(loads)) <= 15_000
+
+
+def test_repeated_joins_shuffle_the_rows_only_once(spark, skewed, names, no_broadcasts):
+    lengths = names.select(F.length("name").alias("length"))
+    with joins.RepeatedJoins(skewed) as repeated:
+        for lookup in (names, lengths):
+            joined = repeated.attach(lookup)
+            above_the_rows = plan_of(joined).partition("InMemoryTableScan")[0]
+            assert "Join" in above_the_rows and "Exchange" not in above_the_rows
+            assert_same_rows(joined, skewed.join(lookup.rows, "key", "left"))
+    assert "InMemoryTableScan" not in plan_of(joined.select("key"))
 
 
 def test_quantiles_are_exact_on_awkward_distributions(spark):

@@ -74,7 +74,6 @@ def test_several_samples_at_once(spark):
 @pytest.mark.parametrize("rows_per_task", [100_000, 50])
 def test_a_quota_may_end_inside_a_hot_pair_and_among_copies(spark, monkeypatch, rows_per_task):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", rows_per_task)
-    monkeypatch.setattr(sampling, "ROWS_PER_TASK", rows_per_task)
     pairs = ((-user, 1) for user in range(1, 10_000))
     early = next(pair for pair in pairs if max(digest(pair, 1), digest(pair, 2)) < "2")
     hot = [(*early, 4.0, None)] * 900 + [(*early, 2.0, time % 400) for time in range(800)]
