@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
+from halfstar.functions.ratings import has_valid_rating
+from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.models.tuning import RULES
 from halfstar.operators.sampling import SEED
 from halfstar.plans import ingest, serving, upkeep
@@ -24,6 +26,8 @@ from halfstar.streaming.ingest import LEDGER, load_rating_files
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     args = _parser().parse_args(arguments)
+    if args.run is _describe:
+        return _describe(args)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
     args.run(start_session(args.master), args).show(args.rows, truncate=60)
@@ -64,8 +68,12 @@ def _parser() -> argparse.ArgumentParser:
     split = command("split", _split, "ratings_path", "movies_path", "output_dir")
     split.add_argument("--seed", type=int, default=SEED, help="chooses the holdout")
     command("score", _score, "requests_path", "model_dir", "output_dir")
+    command("store-ratings", _store_ratings, "history_path", "table_dir")
     command("merge-feed", _merge_feed, "events_path", "table_dir")
+    command("store-catalog", _store_catalog, "catalog_path", "catalog_dir")
     command("refresh-catalog", _refresh_catalog, "movies_path", "catalog_dir")
+    start = command("start-model", _start_model, "history_path", "model_dir")
+    start.add_argument("--penalty", type=float, default=DEFAULT_PENALTY, help="shrinks the effects")
     command("refresh-model", _refresh_model, "events_path", "model_dir")
     follow = command("follow-files", _follow_files, "landing_dir", "output_dir")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -78,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=known, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="keep the result, and all that the query stores, here")
+    query.add_argument("--every", help="keep a stream running at this interval, such as '1 minute'")
+    command("describe", _describe).add_argument("name", choices=known, metavar="name")
     return parser
 
 
@@ -104,17 +114,34 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return serving.score_requests(requests, args.model_dir, args.output_dir)
 
 
+def _store_ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start the stored current ratings from a Parquet table of the history."""
+    history = read_parquet(spark, args.history_path, "ratings")
+    return upkeep.store_current_ratings(history, args.table_dir)
+
+
 def _merge_feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert a Parquet table of events into the stored current ratings."""
     return upkeep.merge_feed(read_parquet(spark, args.events_path, "rating_feed"), args.table_dir)
 
 
+def _store_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start the stored catalogue from a Parquet table of movies."""
+    return upkeep.store_catalog(read_parquet(spark, args.catalog_path, "movies"), args.catalog_dir)
+
+
 def _refresh_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Upsert a text release of the catalogue into the stored one."""
     movies = upkeep.refresh_catalog(spark, args.movies_path, args.catalog_dir)
     return movies.groupBy("status").count()
 
 
+def _start_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit a Parquet table of ratings and save a model that can be refreshed."""
+    ratings = read_parquet(spark, args.history_path, "ratings").where(has_valid_rating())
+    return upkeep.start_model(ratings, args.model_dir, args.penalty).effects()
+
+
 def _refresh_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a saved model up to date with a Parquet table of events."""
     events = read_parquet(spark, args.events_path, "rating_feed")
@@ -131,8 +158,16 @@ def _follow_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of Parquet tables."""
     query = available_queries()[args.name]
+    accepted = inspect.signature(query).parameters
+    if args.every and not ("every" in accepted and args.output_dir):
+        raise SystemExit("--every needs a stream and an --output-dir")
+    options = {name: getattr(args, name) for name in ("output_dir", "every") if name in accepted}
+    result = query(spark, args.data_dir, **options)
     if args.output_dir is None:
-        return query(spark, args.data_dir)
-    stores = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, **({"output_dir": args.output_dir} if stores else {}))
+        return result
     return Store(spark, f"{args.output_dir}/results").publish(**{args.name: result})[args.name]
+
+
+def _describe(args: argparse.Namespace) -> None:
+    """Tell what a ready-made query is for and what it returns."""
+    print(inspect.getdoc(available_queries()[args.name]))

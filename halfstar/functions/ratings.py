@@ -23,6 +23,11 @@ def is_missing(column: str) -> Column:
     return F.col(column).isNull() | F.isnan(column)
 
 
+def half_stars(value: Column) -> Column:
+    """The nearest whole number of half stars; a value midway between two goes up."""
+    return F.floor(value * 2 + 0.5)
+
+
 def both_sides() -> Column:
     """A generator of two rows, ``side`` and ``id``, so one pass can group by movie and by user."""
     return F.expr("stack(2, 'movie', movie_id, 'user', user_id) AS (side, id)")

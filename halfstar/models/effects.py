@@ -91,6 +91,12 @@ class EffectsModel:
             }
         )
 
+    def predict_corrected(self, rows: DataFrame, corrections: DataFrame) -> DataFrame:
+        """Add the prediction as ``pred_base``, and as ``pred`` with its pair's ``correction``."""
+        return self.predict(rows, Lookup.build(corrections, *PAIR)).selectExpr(
+            *rows.columns, "pred AS pred_base", "pred + coalesce(correction, 0) AS pred"
+        )
+
     def residuals(self, ratings: DataFrame, *extra: Lookup) -> DataFrame:
         """As ``predict``, with the ``residual`` that the model leaves of each rating."""
         residual = F.col("rating") - F.col("pred_fallback")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.genres import single_genres
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS, has_valid_rating, is_missing
 from halfstar.functions.times import has_usable_time, rated_at, rated_on
 from halfstar.functions.titles import bare_title, release_year
@@ -27,6 +28,11 @@ def prepared_catalog(movies: DataFrame) -> Lookup:
     )
 
 
+def genre_lists(movies: DataFrame) -> Lookup:
+    """Each movie's single genres as the array ``names``, split once instead of per rating."""
+    return Lookup.build(movies.select("movie_id", single_genres().alias("names")), "movie_id")
+
+
 def prepare(ratings: DataFrame, catalog: Lookup) -> DataFrame:
     """Ratings with a UTC time and the columns of ``prepared_catalog``, after any extra columns."""
     extra = [name for name in ratings.columns if name not in RATING_COLUMNS]
@@ -88,9 +94,14 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
 def first_deliveries(events: DataFrame, seen: DataFrame) -> DataFrame:
     """Each event once, leaving out those whose ``event_id`` is in ``seen``.
 
-    Deliveries of one event are identical rows, and ``seen`` holds each id once.
+    Deliveries of one event are identical rows, and ``seen`` holds each id once. It can be far
+    larger than a batch, so it is scanned for the batch's ids instead of being shuffled.
     """
-    return events.distinct().join(seen.select("event_id"), "event_id", "anti")
+    if seen.isEmpty():
+        return events.distinct()
+    delivered = Lookup.build(events.select("event_id").distinct(), "event_id")
+    repeats = attach(seen.select("event_id"), delivered, how="semi")
+    return events.distinct().join(repeats, "event_id", "anti")
 
 
 def upsert_ratings(current: DataFrame, events: DataFrame) -> DataFrame:

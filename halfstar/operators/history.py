@@ -13,6 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.spreading import scan_turn
 from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.totals import combine_totals, totals
 from halfstar.session import shuffle_partitions, side_by_side
@@ -26,7 +27,7 @@ def with_earlier_totals(ratings: DataFrame, key: str) -> DataFrame:
     """Add the number and the sum of the ratings with a strictly smaller ``ts_epoch``.
 
     ``n_before`` and ``total_before`` cover the ratings with the same ``key``, and ``n_all`` and
-    ``total_all`` those with any. Neither the key nor the time may be null.
+    ``total_all`` those with any. ``ratings`` must be stored, with no null key or time.
     """
     spark = ratings.sparkSession
     n_tasks = shuffle_partitions(spark)
@@ -37,11 +38,10 @@ def with_earlier_totals(ratings: DataFrame, key: str) -> DataFrame:
         lambda: _earlier_slices(combine_totals(by_key, "slice"), "all"),
         lambda: _earlier_slices(by_key, "before", key),
     )
-    spread = F.when(F.col("slice") % 2 == 1, F.spark_partition_id()).otherwise(0)
+    spread = F.when(F.col("slice") % 2 == 1, scan_turn(n_tasks)).otherwise(0)
     task = (F.shiftright("slice", 1) + spread) % n_tasks
     return (
-        attach(sliced, *carried)
-        .withColumn("task", task)
+        attach(sliced.withColumn("task", task), *carried)
         .repartitionById(n_tasks, "task")
         .withColumns(_plus_own_slice("all") | _plus_own_slice("before", key))
         .drop("slice", "task")

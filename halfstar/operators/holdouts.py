@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR, RATING_COLUMNS, leading_digits, pair_digest
+from halfstar.functions.times import has_usable_time
 from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample, sample_bit
 from halfstar.session import map_concurrently
@@ -159,6 +160,14 @@ def unrepaired_holdout(ratings: DataFrame, pairs: DataFrame) -> Holdout:
     return Holdout(*(marked.where(part).drop("listed") for part in ("NOT listed", "listed")))
 
 
+def latest_split(ratings: DataFrame) -> Splits:
+    """Hold out what each user rated in their last usable second, as far as the repair allows."""
+    last = ratings.where(has_usable_time()).groupBy("user_id").agg(F.max("ts_epoch").alias("last"))
+    drawn = F.zeroifnull((F.col("ts_epoch") == F.col("last")).cast("bigint")).alias("drawn")
+    marked = attach(ratings, Lookup.build(last, "user_id")).select(*RATING_COLUMNS, drawn)
+    return repair(materialize(marked))
+
+
 def folds(ratings: DataFrame, k: int = TUNING_SPLITS, seed: int = SEED) -> Splits:
     """Splits that test every rating exactly once. A pair stays in one fold; there is no repair."""
     if not 2 <= k <= MAX_SAMPLES:

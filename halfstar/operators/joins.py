@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from halfstar.functions.spreading import content_salt
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
@@ -175,9 +176,7 @@ class _Salting:
         self.join_keys = list(keys) if self._hot is None else [*keys, "salt"]
 
     def salted(self, rows: DataFrame) -> DataFrame:
-        # Salting by input partition also spreads identical rows, and unlike a random salt it gives
-        # every row the same value again when a lost task is rerun.
-        return self._with_salt(rows, F.spark_partition_id() % F.col("n_slices"))
+        return self._with_salt(rows, content_salt(rows.schema, F.col("n_slices")))
 
     def join(self, salted: DataFrame, lookup: Lookup, how: str) -> DataFrame:
         copies = self._with_salt(lookup.rows, F.expr("explode(sequence(0, n_slices - 1))"))

@@ -1,9 +1,10 @@
-"""How ratings change over time. Ratings without a usable time are left out."""
+"""How ratings change over time. Trends by time of rating leave out those without a usable one."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.times import has_usable_time, rated_on
+from halfstar.functions.ratings import MAX_RATING, MIN_RATING, half_stars
+from halfstar.functions.times import has_usable_time, rated_on, utc_date
 from halfstar.functions.titles import release_year
 from halfstar.operators.totals import avg_rating, totals
 
@@ -43,3 +44,23 @@ def by_movie_age(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_movies"), F.sum("total").alias("total"))
         .select("age_years", "n", "n_movies", avg_rating())
     )
+
+
+def daily_drift(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Per UTC day of receipt, how far valid events depart from the valid ratings of the history.
+
+    ``distance`` is the share of the day's events that would need another half star for the two
+    distributions to agree. It and ``mean_shift`` are null without a history.
+    """
+    steps = range(int(2 * MIN_RATING), int(2 * MAX_RATING) + 1)
+    shares = (F.avg((half_stars(F.col("rating")) == step).cast("int")) for step in steps)
+    profile = [F.avg("rating").alias("avg_rating"), F.array(*shares).alias("shares")]
+    usual = history.agg(F.struct(*profile)).scalar()
+    distance = sum(F.abs(F.col("shares")[i] - F.col("usual.shares")[i]) for i in range(len(steps)))
+    return (
+        events.groupBy(utc_date(F.unix_seconds("received_at")).alias("day"))
+        .agg(F.count("*").alias("n"), *profile)
+        .withColumn("usual", usual)
+        .withColumn("mean_shift", F.col("avg_rating") - F.col("usual.avg_rating"))
+        .select("day", "n", "avg_rating", "mean_shift", (distance / 2).alias("distance"))
+    )

@@ -2,21 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators import holdouts
+from halfstar.operators import cleaning, holdouts
+from halfstar.operators.joins import Lookup
 from halfstar.operators.totals import movie_stats
 from halfstar.sources.tables import on_all_cores, read_table, read_valid_ratings
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue."""
     return read_table(spark, data_dir, "movies")
 
 
+def genre_lists(spark: SparkSession, data_dir: str) -> Lookup:
+    """Every listed movie's single genres."""
+    return cleaning.genre_lists(movies(spark, data_dir))
+
+
 def stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals, title and genres of every rated movie."""
     return movie_stats(read_valid_ratings(spark, data_dir), movies(spark, data_dir))
 
 
 def ratings_to_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid ratings, spread for the hashing and writing that a split begins with."""
     return on_all_cores(read_valid_ratings(spark, data_dir))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
-from halfstar.models import backtests, effects
+from halfstar.models import backtests, effects, extensions
 from halfstar.models.effects import EffectsModel
 from halfstar.operators import holdouts
 from halfstar.operators.joins import attach
@@ -69,6 +69,27 @@ SELECT user_id, movie_id, rating, mu + b_i + b_u AS pred FROM fit
 """
 
 
+def genre_taste_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reserved ratings, predicted with the help of the user's taste for the movie's genres."""
+    holdout, catalog = inputs.reserved(spark, data_dir), inputs.genre_lists(spark, data_dir)
+    return extensions.predict_with_tastes(EffectsModel.fit(holdout.train), holdout, catalog)
+
+
+GENRE_TASTE_PREDICTIONS_SQL = f"""
+WITH {sql.VALID}, {sql.RESERVED}, {sql.SINGLE_GENRES}, {sql.fit("train", 5, "reserved")},
+tastes AS (
+    SELECT user_id, genre, sum(rating - mu - b_i - b_u) / (count(*) + 5) AS b_ug
+    FROM fit JOIN single_genres USING (movie_id) WHERE NOT held_out GROUP BY ALL),
+corrections AS (
+    SELECT user_id, movie_id, avg(coalesce(b_ug, 0)) AS correction
+    FROM (SELECT DISTINCT user_id, movie_id FROM test)
+    JOIN single_genres USING (movie_id) LEFT JOIN tastes USING (user_id, genre) GROUP BY ALL)
+SELECT user_id, movie_id, rating, mu + b_i + b_u AS pred_base,
+       pred_base + coalesce(correction, 0) AS pred
+FROM fit LEFT JOIN corrections USING (user_id, movie_id) WHERE held_out
+"""
+
+
 def score_requested_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -82,10 +82,7 @@ train AS (SELECT {COLUMNS} FROM inner_split WHERE NOT held_out),
 test AS (SELECT {COLUMNS} FROM inner_split WHERE held_out)
 """
 TUNING_SPLITS = f"{THREE_WAYS}, {holdout('tuning', 'train', 'tune', 5, repetitions=5)}"
-RESERVED = f"""
-marked AS (
-    SELECT valid.*, p.user_id IS NOT NULL AS listed
-    FROM valid LEFT JOIN (SELECT DISTINCT * FROM probe_pairs) AS p USING (user_id, movie_id)),
+REPAIRED = f"""
 reserved AS MATERIALIZED (
     SELECT *, listed AND bool_or(NOT listed) OVER (PARTITION BY user_id)
                      AND bool_or(NOT listed) OVER (PARTITION BY movie_id) AS held_out
@@ -93,6 +90,12 @@ reserved AS MATERIALIZED (
 train AS (SELECT {COLUMNS} FROM reserved WHERE NOT held_out),
 test AS (SELECT {COLUMNS} FROM reserved WHERE held_out)
 """
+RESERVED = f"""
+marked AS (
+    SELECT valid.*, p.user_id IS NOT NULL AS listed
+    FROM valid LEFT JOIN (SELECT DISTINCT * FROM probe_pairs) AS p USING (user_id, movie_id)),
+{REPAIRED}
+"""
 
 
 def scores(splits: str, grid: str) -> str:

@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
+ROWS_PER_PARTITION = 20_000_000
 
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -37,6 +38,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share so many rows: one per core at least."""
+    return max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.functions.ratings import RATING_TYPES, has_valid_rating
+from halfstar.functions.spreading import scan_turn
 
 RATING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RATING_TYPES.items())
 
@@ -23,8 +24,6 @@ SCHEMAS = {
     ),
 }
 
-ROWS_PER_RUN = 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in a folder."""
@@ -42,16 +41,11 @@ def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a file scan too small to occupy every core, before costly work on each of its rows.
-
-    Runs of consecutive rows are dealt out in turn, so no key can overload a task. A scan always
-    gives its rows in the same order, so a task that is rerun deals them out as before.
-    """
+    """Spread a file scan too small to occupy every core, before costly work on each of its rows."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if 2 * scan.rdd.getNumPartitions() > cores:
         return scan
-    turn = F.expr(f"int(monotonically_increasing_id() div {ROWS_PER_RUN} % {cores})")
-    return scan.withColumn("turn", turn).repartitionById(cores, "turn").drop("turn")
+    return scan.withColumn("turn", scan_turn(cores)).repartitionById(cores, "turn").drop("turn")
 
 
 def one_row(spark: SparkSession, **values: Column | float | str) -> DataFrame:
