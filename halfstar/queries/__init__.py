@@ -1,7 +1,11 @@
 """Ready-made analyses of a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
 Unless a docstring says otherwise, "ratings" are the rows of ``ratings`` with a rating from 0 to 5,
-repeats included. Functions that store something take an ``output_dir`` and use scratch space
-without one. Where plain SQL can state a result, a DuckDB statement follows the function; it says
-what is computed in the most direct way, and the tests hold the function to it.
+repeats included. "Reserved ratings" are those of the pairs in ``probe_pairs`` whose user and movie
+also occur in other pairs; models that predict them are fitted on all the rest. A column ``side``
+holds ``movie`` or ``user``.
+
+Functions that store something take an ``output_dir`` and use scratch space without one. Where
+plain SQL can state a result, a DuckDB statement follows the function; it says what is computed in
+the most direct way, and the tests hold the function to it.
 """

@@ -10,7 +10,11 @@ from halfstar.sources.tables import read_valid_ratings
 
 
 def global_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of always predicting the training mean, which other models must beat."""
+    """The error of always predicting the training mean, which other models must beat.
+
+    One row: the training rows ``n_train`` and their mean ``mu``, and the test rows ``n`` with their
+    ``rmse``.
+    """
     return evaluation.score_mean(inputs.reserved(spark, data_dir))
 
 
@@ -21,7 +25,11 @@ SELECT * FROM mean, (SELECT count(*) AS n, {sql.rmse("mu")} AS rmse FROM test, m
 
 
 def regularized_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of the regularized model, with the rows tested and the rows it could score."""
+    """The error of the regularized model, with the rows tested and the rows it could score.
+
+    This is the figure to watch when the data changes. One row of ``n``, ``n_scored`` and ``rmse``,
+    which is null unless every test row got a prediction.
+    """
     return evaluation.score(predict_regularized(spark, data_dir)).select("n", "n_scored", "rmse")
 
 
@@ -32,7 +40,12 @@ FROM ({REGULARIZED_PREDICTIONS_SQL})
 
 
 def rmse_without_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plain models on all listed ratings, showing how many each of them cannot score."""
+    """The plain models on all listed ratings, showing how many each of them cannot score.
+
+    In service nobody repairs the holdout, and a model meets users and movies that it has never
+    seen. Per ``model``: the test rows ``n``, the ``n_scored`` that got a prediction and their
+    ``rmse_scored``. ``rmse`` is null unless those are all.
+    """
     predictions = evaluation.predict_with_each_model(inputs.unrepaired(spark, data_dir))
     return evaluation.score(predictions, ["mean", "movie", "movie_user"])
 
@@ -52,7 +65,12 @@ FROM fit
 
 
 def rmse_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors with and without shrinkage, by how many training ratings a movie or user has."""
+    """Errors with and without shrinkage, by how many training ratings a movie or user has.
+
+    Shrinkage should help the rarely rated and leave the others alone. Per ``side`` and ``support``,
+    the number of training ratings rounded down to a power of two: the test rows ``n``,
+    ``rmse_plain`` and ``rmse_regularized``.
+    """
     predictions = evaluation.predict_with_each_model(inputs.reserved(spark, data_dir))
     return evaluation.errors_by_support(predictions)
 
@@ -70,13 +88,21 @@ GROUP BY side, support
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's error with a 95% bootstrap interval."""
+    """Each model's error with a 95% bootstrap interval.
+
+    The interval shows how much of a score is owed to the luck of the test rows. Per ``model``: the
+    test rows ``n``, the exact ``rmse``, and the interval from ``ci_low`` to ``ci_high``.
+    """
     predictions = evaluation.predict_with_each_model(inputs.reserved(spark, data_dir))
     return evaluation.bootstrap_intervals(predictions)
 
 
 def extended_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error as movie, user, genres, release-year and month effects are added in turn."""
+    """The error as movie, user, genres, release-year and month effects are added in turn.
+
+    This tells whether a richer model would repay its upkeep. Per ``step`` and its ``effect``: the
+    ``n_groups`` fitted, the test rows ``n`` and the ``rmse`` with all effects so far.
+    """
     holdout = inputs.reserved(spark, data_dir)
     model = EffectsModel.fit(holdout.train)
     return extensions.compare_added_effects(model, holdout, inputs.movies(spark, data_dir))
@@ -113,7 +139,12 @@ FROM step_{step} WHERE held_out
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's error under a model fitted on all earlier years."""
+    """Each year's error under a model fitted on all earlier years.
+
+    A random holdout lets a model learn from the future; this does not. Per UTC ``year``: the fitted
+    rows ``n_train``, the scored rows ``n``, the ``n_cold`` with a new user or movie, the mean's
+    error ``rmse_mean`` and the model's ``rmse``.
+    """
     return backtests.score_year_by_year(read_valid_ratings(spark, data_dir))
 
 

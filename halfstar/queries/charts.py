@@ -25,7 +25,11 @@ FROM bins, axis
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rating value is given."""
+    """How often each rating value is given.
+
+    This shows how raters use the scale, such as their liking for whole stars. One row per
+    ``rating`` that occurs, with its count ``n``.
+    """
     return distributions.rating_frequencies(read_valid_ratings(spark, data_dir))
 
 
@@ -33,7 +37,11 @@ RATING_DISTRIBUTION_SQL = f"WITH {sql.VALID} SELECT rating, count(*) AS n FROM v
 
 
 def movie_popularity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies by their number of ratings, in 40 bins on a logarithmic scale."""
+    """Movies by their number of ratings, in 40 bins on a logarithmic scale.
+
+    The long tail that this reveals is why movie effects need shrinking. Each ``bin`` holds the
+    ``n`` movies with more than ``lower`` and at most ``upper`` ratings.
+    """
     return distributions.count_histogram(totals(read_valid_ratings(spark, data_dir), "movie_id"))
 
 
@@ -43,7 +51,11 @@ MOVIE_POPULARITY_HISTOGRAM_SQL = _histogram_sql(
 
 
 def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by their number of ratings, in 40 bins on a logarithmic scale."""
+    """Users by their number of ratings, in 40 bins on a logarithmic scale.
+
+    This shows how many users give too few ratings for a reliable effect. Each ``bin`` holds the
+    ``n`` users with more than ``lower`` and at most ``upper`` ratings.
+    """
     return distributions.count_histogram(totals(read_valid_ratings(spark, data_dir), "user_id"))
 
 
@@ -53,7 +65,11 @@ USER_ACTIVITY_HISTOGRAM_SQL = _histogram_sql(
 
 
 def movie_effect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Movies by how far their mean rating lies from the overall mean, in 40 bins."""
+    """Movies by how far their mean rating lies from the overall mean, in 40 bins.
+
+    The wider the spread, the more a movie effect can explain. Each ``bin`` holds the ``n`` movies
+    above ``lower`` and up to ``upper``.
+    """
     by_movie = materialize(totals(read_valid_ratings(spark, data_dir), "movie_id"))
     return distributions.histogram(by_movie, avg_rating() - overall_mean(by_movie))
 
@@ -64,7 +80,11 @@ MOVIE_EFFECT_HISTOGRAM_SQL = _histogram_sql(
 
 
 def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users by their mean rating in 40 bins, provided that there are at least 100 users."""
+    """Users by their mean rating in 40 bins, provided that there are at least 100 users.
+
+    The wider the spread, the more a user effect can explain. Each ``bin`` holds the ``n`` users
+    above ``lower`` and up to ``upper``.
+    """
     return distributions.histogram(filter_table_size(spark, data_dir), F.col("avg_rating"))
 
 
@@ -72,7 +92,11 @@ USER_MEAN_HISTOGRAM_SQL = _histogram_sql(f"SELECT avg_rating FROM ({USER_MEANS_I
 
 
 def movie_counts_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The release year and number of ratings of each rated movie from after 1970."""
+    """The release year and number of ratings of each rated movie from after 1970.
+
+    This relates popularity to age. Columns: ``movie_id``, ``year`` and ``n``. Movies whose title
+    names no year are left out.
+    """
     return distributions.counts_with_year(inputs.stats(spark, data_dir))
 
 
@@ -82,7 +106,12 @@ WITH {sql.MOVIE_STATS} SELECT movie_id, {sql.YEAR} AS year, n FROM stats WHERE y
 
 
 def yearly_count_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot statistics of the ratings per movie, for each release year after 1970."""
+    """Box-plot statistics of the ratings per movie, for each release year after 1970.
+
+    This shows how little time new movies have had to gather ratings. Per ``year``: ``n_movies``,
+    the exact ``q1``, ``median`` and ``q3``, the furthest counts within 1.5 box lengths as
+    ``whisker_low`` and ``whisker_high``, and the ``n_outliers`` beyond them.
+    """
     return distributions.yearly_boxes(movie_counts_with_year(spark, data_dir))
 
 
@@ -101,7 +130,11 @@ GROUP BY ALL
 
 
 def rating_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of all ratings held by each percentile of movies and of users, busiest first."""
+    """The share of all ratings held by each percentile of movies and of users, busiest first.
+
+    This measures how far a few ids dominate any average. Per ``side`` and ``percentile``:
+    ``n_ids``, their ratings ``n`` and the ``cumulative_share`` up to there.
+    """
     return distributions.concentration(counts_by_id(read_valid_ratings(spark, data_dir)))
 
 
@@ -122,12 +155,21 @@ FROM ranked GROUP BY side, part
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and movies that keep at least ten pairs each when all others are taken away."""
+    """The users and movies that keep at least ten pairs each when all others are taken away.
+
+    Similarities and factors can be learned well in this part of the matrix. One row per ``side``
+    and ``id`` in it, with its pairs ``n`` inside the core.
+    """
     return density.dense_core(read_valid_ratings(spark, data_dir))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings, active and new users and mean ratings by UTC month."""
+    """Ratings, active and new users and mean ratings by UTC month.
+
+    This follows the growth of the service and the mood of its raters. Per ``month``: ``n``,
+    ``n_users``, the ``n_new_users`` who rated for the first time, ``avg_rating``, and
+    ``avg_rating_12m`` over the twelve calendar months that end with it.
+    """
     return trends.by_month(read_valid_ratings(spark, data_dir))
 
 
@@ -146,7 +188,11 @@ WINDOW twelve AS (ORDER BY month RANGE BETWEEN INTERVAL 11 MONTHS PRECEDING AND
 
 
 def rating_by_movie_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings, movies and the mean rating by years between a movie's release and its rating."""
+    """Ratings, movies and the mean rating by years between a movie's release and its rating.
+
+    This shows whether old movies are judged differently. Per ``age_years``: ``n``, ``n_movies`` and
+    ``avg_rating``. Negative ages are kept, since they point to faults in the data.
+    """
     return trends.by_movie_age(read_valid_ratings(spark, data_dir), inputs.movies(spark, data_dir))
 
 

@@ -23,7 +23,12 @@ predicted AS (SELECT *, mu + b_i + b_u AS regularized FROM fit)
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the reserved ratings turned out to be, for each half star that was predicted."""
+    """What the reserved ratings turned out to be, for each half star that was predicted.
+
+    A model can rank well and still be too bold or too timid. Per ``predicted`` half star: the test
+    rows ``n``, ``avg_pred`` beside ``avg_rating``, the ``rmse``, and ``rmse_clipped`` with
+    predictions kept on the scale.
+    """
     return diagnostics.calibration(predict_regularized(spark, data_dir))
 
 
@@ -36,7 +41,12 @@ FROM ({REGULARIZED_PREDICTIONS_SQL}) GROUP BY predicted
 
 
 def model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each model gains over the next simpler one on the reserved ratings, and how surely."""
+    """What each model gains over the next simpler one on the reserved ratings, and how surely.
+
+    Two models' intervals can overlap although one is better on nearly every row, so they are
+    compared row by row. Per ``model`` and its ``baseline``: the test rows ``n`` of ``n_users``
+    users, the fall in mean squared error ``mse_gain`` and its ``std_error``.
+    """
     predictions = evaluation.predict_with_each_model(inputs.reserved(spark, data_dir))
     return diagnostics.paired_gains(predictions)
 
@@ -62,7 +72,11 @@ FROM by_user GROUP BY ALL
 
 
 def rmse_on_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four effects models, each tested on the last thing that every user rated."""
+    """The four effects models, each tested on the last thing that every user rated.
+
+    A random holdout is filled by the most active users; here every returning user counts about
+    equally. Per ``model``: the test rows ``n`` and their ``rmse``.
+    """
     holdout = holdouts.latest_split(read_valid_ratings(spark, data_dir)).holdout()
     predictions = evaluation.predict_with_each_model(holdout)
     return evaluation.score(predictions, evaluation.MODELS).select("model", "n", "rmse")
@@ -82,7 +96,11 @@ marked AS (
 
 
 def implied_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalties for movies and for users that follow from the variance of the ratings."""
+    """The penalties for movies and for users that follow from the variance of the ratings.
+
+    This takes two passes and no holdout, and tells whether tuning searches the right range. Per
+    ``side``: ``n_ids``, ``noise_variance``, ``effect_variance`` and their ratio ``lam``.
+    """
     return diagnostics.variance_penalties(read_valid_ratings(spark, data_dir))
 
 
@@ -104,7 +122,12 @@ FROM (VALUES ('movie'), ('user')) AS sides(side) LEFT JOIN observed USING (side)
 
 
 def unusual_movie_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weeks in which a movie was rated far above or below its other ratings."""
+    """The weeks in which a movie was rated far above or below its other ratings.
+
+    Voting campaigns and mixed-up ids distort a movie's effect, and they show up here. Per
+    ``movie_id`` and ``week`` with ``n`` of ten or more: the ``shift`` in stars, and as ``z`` in
+    standard errors, at least three. About one such week in 370 is listed by chance.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return diagnostics.unusual_weeks(EffectsModel.fit(ratings), ratings)
 
@@ -127,7 +150,12 @@ FROM compared WHERE abs(round(z, 9)) >= 3
 
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's ratings in ``rating_feed`` depart from those of the history."""
+    """How far each day's ratings in ``rating_feed`` depart from those of the history.
+
+    A lasting change means that models of the history need refitting. Per UTC ``day`` of receipt:
+    the distinct valid events ``n``, their ``avg_rating``, its ``mean_shift`` from the history's,
+    and the ``distance`` between the distributions, from 0 to 1.
+    """
     events = read_table(spark, data_dir, "rating_feed").where(has_valid_rating())
     once = events.select("event_id", "rating", "received_at").distinct()
     return trends.daily_drift(once, read_valid_ratings(spark, data_dir))

@@ -17,7 +17,12 @@ from halfstar.sources.tables import read_table, read_valid_ratings
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every table of the exploratory report on the development set; return its headline."""
+    """Store every table of the exploratory report on the development set; return its headline.
+
+    Validation rows stay out, so that they cannot sway the choice of a model. The one row has
+    ``n_total`` for all ratings and, for the development set, ``n_rows``, ``n_cols``, ``n_users``,
+    ``n_movies``, ``n_genre_combinations``, ``avg_rating`` and ``n_titles_with_year``.
+    """
     split = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir))
     dev, movies = materialize(split.holdout().train), inputs.movies(spark, data_dir)
     folder = output_dir or scratch_path(spark)
@@ -35,7 +40,11 @@ FROM dev LEFT JOIN movies USING (movie_id)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of rows and columns of the ratings joined to the catalogue."""
+    """The numbers of rows and columns of the ratings joined to the catalogue.
+
+    This is the first check that a load and its join lost and doubled nothing. One row of ``n_rows``
+    and ``n_cols``.
+    """
     return profile.shape(join_catalog(spark, data_dir))
 
 
@@ -43,7 +52,11 @@ TABLE_SHAPE_SQL = f"WITH {sql.RATED} SELECT count(*) AS n_rows, 6 AS n_cols FROM
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first six ratings by user, movie, rating and time, with title and genres."""
+    """The first six ratings by user, movie, rating and time, with title and genres.
+
+    The order is fixed, so the preview is the same however the files are laid out. Columns:
+    ``position``, ``user_id``, ``movie_id``, ``rating``, ``ts_epoch``, ``title`` and ``genres``.
+    """
     return profile.preview(read_valid_ratings(spark, data_dir), inputs.movies(spark, data_dir))
 
 
@@ -56,7 +69,12 @@ FROM rated QUALIFY position <= 6
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type, nulls, extremes, mean and exact quartiles per column; invalid ratings count too."""
+    """Type, nulls, extremes, mean and exact quartiles per column; invalid ratings count too.
+
+    Impossible values show up here first. Per ``column_name`` of the joined table: ``dtype``, all
+    rows ``n``, the missing values ``n_null`` and, for numbers, ``min``, ``q1``, ``median``,
+    ``mean``, ``q3`` and ``max``.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     return profile.summarize_columns(ratings, inputs.movies(spark, data_dir))
 
@@ -78,7 +96,10 @@ FROM (SELECT *, {"NULL" if dtype == "string" else name}::DOUBLE AS number,
 
 
 def distinct_users_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact numbers of users and of movies with a rating."""
+    """The exact numbers of users and of movies with a rating.
+
+    These are the sides of the rating matrix. One row of ``users`` and ``movies``.
+    """
     return profile.count_ids(read_valid_ratings(spark, data_dir))
 
 
@@ -89,7 +110,10 @@ SELECT count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies FROM
 
 
 def distinct_genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of different ``genres`` texts among rated movies, null counting as one."""
+    """The number of different ``genres`` texts among rated movies, null counting as one.
+
+    So many groups would an effect per combination have to estimate. One row of ``genres``.
+    """
     return inputs.stats(spark, data_dir).agg(profile.n_distinct("genres").alias("genres"))
 
 
@@ -99,7 +123,11 @@ WITH {sql.RATED} SELECT count(*) AS genres FROM (SELECT DISTINCT genres FROM rat
 
 
 def genre_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of ratings under each of the six main genres."""
+    """The number of ratings under each of the six main genres.
+
+    This shows where the audience spends its attention. Per ``genre``: the ratings ``n`` of movies
+    whose genres text contains the word, so one rating can count for several.
+    """
     return profile.count_by_genre(inputs.stats(spark, data_dir))
 
 
@@ -111,7 +139,10 @@ FROM unnest(['Drama', 'Comedy', 'Thriller', 'Romance', 'Horror', 'Action']) AS m
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated movie's number of ratings."""
+    """Every rated movie's number of ratings.
+
+    This is the measure of popularity. Columns: ``movie_id`` and ``n``.
+    """
     return totals.totals(read_valid_ratings(spark, data_dir), "movie_id").drop("total")
 
 
@@ -119,7 +150,10 @@ RATINGS_PER_MOVIE_SQL = f"WITH {sql.VALID} SELECT movie_id, count(*) AS n FROM v
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's number of ratings."""
+    """Every user's number of ratings.
+
+    This is the measure of activity. Columns: ``user_id`` and ``n``.
+    """
     return totals.totals(read_valid_ratings(spark, data_dir), "user_id").drop("total")
 
 
@@ -127,7 +161,11 @@ RATINGS_PER_USER_SQL = f"WITH {sql.VALID} SELECT user_id, count(*) AS n FROM val
 
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated movie's title, number of ratings and mean rating."""
+    """Every rated movie's title, number of ratings and mean rating.
+
+    The rankings are drawn from this table. Columns: ``movie_id``, ``title``, which is null for an
+    unlisted movie, ``n`` and ``avg_rating``.
+    """
     return inputs.stats(spark, data_dir).select("movie_id", "title", "n", totals.avg_rating())
 
 
@@ -135,7 +173,11 @@ MOVIE_RATING_STATS_SQL = f"WITH {sql.MOVIE_STATS} SELECT * FROM stats"
 
 
 def filter_group_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``movie_rating_stats`` of movies rated more than 100 times."""
+    """The ``movie_rating_stats`` of movies rated more than 100 times.
+
+    Only their means are steady enough to compare. Columns: ``movie_id``, ``title``, ``n`` and
+    ``avg_rating``.
+    """
     return totals.with_support(movie_rating_stats(spark, data_dir), MOVIE_SUPPORT)
 
 
@@ -143,7 +185,11 @@ WELL_SUPPORTED_MOVIES_SQL = f"{MOVIE_RATING_STATS_SQL} WHERE n > 100"
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's number of ratings, number of distinct movies and mean rating."""
+    """Every user's number of ratings, number of distinct movies and mean rating.
+
+    Columns: ``user_id``, ``n``, ``n_movies`` and ``avg_rating``. A wide gap between the two counts
+    marks a user who rates the same movies again and again.
+    """
     return totals.user_stats(read_valid_ratings(spark, data_dir))
 
 
@@ -155,7 +201,11 @@ FROM valid GROUP BY user_id
 
 
 def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's plain mean rating."""
+    """Every user's plain mean rating.
+
+    This is the first sign that some users are harsher than others. Columns: ``user_id`` and
+    ``avg_rating``.
+    """
     return totals.user_means(read_valid_ratings(spark, data_dir))
 
 
@@ -165,7 +215,10 @@ WITH {sql.VALID} SELECT user_id, avg(rating) AS avg_rating FROM valid GROUP BY u
 
 
 def filter_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All users' mean ratings if there are at least 100 users, and otherwise no rows."""
+    """All users' mean ratings if there are at least 100 users, and otherwise no rows.
+
+    A distribution of fewer users is not worth drawing. Columns: ``user_id`` and ``avg_rating``.
+    """
     return totals.if_large_enough(user_mean_rating(spark, data_dir), MIN_USERS_TO_PLOT)
 
 
@@ -175,19 +228,31 @@ USER_MEANS_IF_ENOUGH_SQL = f"{USER_MEAN_RATING_SQL} QUALIFY count(*) OVER () >=
 def approx_distinct_users_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each year's users and movies, and estimate their numbers from those."""
+    """Store a sketch of each year's users and movies, and estimate their numbers from those.
+
+    Unlike counts, the stored ``sketches`` can be merged for any set of years. Per ``period``, a UTC
+    year, ``unknown`` or ``all``: the exact ``n``, ``approx_users`` and ``approx_movies``.
+    """
     yearly = sketches.yearly_sketches(read_valid_ratings(spark, data_dir))
     stored = Store(spark, output_dir or scratch_path(spark)).publish(sketches=yearly)
     return sketches.distinct_estimates(stored["sketches"])
 
 
 def approx_column_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of each rating column from one pass; invalid ratings count too."""
+    """Estimated quartiles of each rating column from one pass; invalid ratings count too.
+
+    Exact quartiles take about three passes. Per ``column_name``: the values ``n`` that are present,
+    the exact ``min`` and ``max``, and estimates of ``q1``, ``median`` and ``q3``.
+    """
     return sketches.estimate_quartiles(read_table(spark, data_dir, "ratings"), RATING_COLUMNS)
 
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies with at least 0.2% of all ratings, found in memory of a fixed size."""
+    """The movies with at least 0.2% of all ratings, found in memory of a fixed size.
+
+    These are the keys that skew joins. Per ``movie_id``: its ratings ``approx_n`` beside the
+    ``n_total`` of all movies.
+    """
     return sketches.heavy_movies(read_valid_ratings(spark, data_dir))
 
 

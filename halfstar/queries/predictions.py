@@ -15,7 +15,11 @@ from halfstar.sources.tables import read_table, read_valid_ratings
 
 
 def predict_movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test set of the three-way split, predicted by the mean and plain movie effects."""
+    """The test set of the three-way split, predicted by the mean and plain movie effects.
+
+    These are the rows behind step 2 of the leaderboard: ``user_id``, ``movie_id``, ``rating`` and
+    ``pred``.
+    """
     train, test, _ = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
     mu, movies = effects.fit_movies(effects.as_totals(train), lam=0)
     return attach(test, movies).select(*PAIR, "rating", (F.lit(mu) + F.col("b_i")).alias("pred"))
@@ -28,7 +32,11 @@ SELECT user_id, movie_id, rating, mu + b_i AS pred FROM fit
 
 
 def predict_movie_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test set of the three-way split, predicted with plain movie and user effects."""
+    """The test set of the three-way split, predicted with plain movie and user effects.
+
+    These are the rows behind step 3 of the leaderboard: ``user_id``, ``movie_id``, ``rating`` and
+    ``pred``.
+    """
     train, test, _ = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
     return EffectsModel.fit(train, lam=0).predict(test).select(*PAIR, "rating", "pred")
 
@@ -40,7 +48,11 @@ SELECT user_id, movie_id, rating, mu + b_i + b_u AS pred FROM fit
 
 
 def predict_plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reserved ratings, predicted without shrinkage from movies alone and with users."""
+    """The reserved ratings, predicted without shrinkage from movies alone and with users.
+
+    Side by side, they show what knowing the user adds. Columns: ``user_id``, ``movie_id``,
+    ``rating``, ``pred_movie`` and ``pred_movie_user``.
+    """
     train, test = inputs.reserved(spark, data_dir)
     model = EffectsModel.fit(train, lam=0)
     return model.predict(test).select(
@@ -58,7 +70,11 @@ SELECT user_id, movie_id, rating, mu + b_i AS pred_movie, mu + b_i + b_u AS pred
 
 
 def predict_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reserved ratings, predicted from shrunken movie and user effects."""
+    """The reserved ratings, predicted from shrunken movie and user effects.
+
+    Richer models are measured against these predictions. Columns: ``user_id``, ``movie_id``,
+    ``rating`` and ``pred``.
+    """
     train, test = inputs.reserved(spark, data_dir)
     return EffectsModel.fit(train).predict(test).select(*PAIR, "rating", "pred")
 
@@ -70,7 +86,11 @@ SELECT user_id, movie_id, rating, mu + b_i + b_u AS pred FROM fit
 
 
 def genre_taste_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reserved ratings, predicted with the help of the user's taste for the movie's genres."""
+    """The reserved ratings, predicted with the help of the user's taste for the movie's genres.
+
+    This is the simplest model whose order of movies differs between users. Columns: ``user_id``,
+    ``movie_id``, ``rating``, ``pred_base`` from the effects alone, and ``pred``.
+    """
     holdout, catalog = inputs.reserved(spark, data_dir), inputs.genre_lists(spark, data_dir)
     return extensions.predict_with_tastes(EffectsModel.fit(holdout.train), holdout, catalog)
 
@@ -93,7 +113,11 @@ FROM fit LEFT JOIN corrections USING (user_id, movie_id) WHERE held_out
 def score_requested_pairs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save a model of all ratings, then answer ``score_requests`` from the saved copy."""
+    """Save a model of all ratings, then answer ``score_requests`` from the saved copy.
+
+    Per ``request_id``, with its ``user_id`` and ``movie_id``: ``user_known``, ``movie_known``, a
+    ``pred`` that is null unless both are, and a ``pred_fallback`` from whatever is known.
+    """
     folder = output_dir or scratch_path(spark)
     EffectsModel.fit(read_valid_ratings(spark, data_dir)).save(f"{folder}/model")
     requests = read_table(spark, data_dir, "score_requests")
@@ -109,7 +133,12 @@ FROM fit
 
 
 def replay_movie_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating, predicted from the shrunken movie effect as it stood just before it."""
+    """Each rating, predicted from the shrunken movie effect as it stood just before it.
+
+    This is what a model that learns from every rating at once would have shown. ``user_id``,
+    ``movie_id``, ``rating`` and ``ts_epoch`` come with the overall mean so far ``mu_before``, the
+    movie's ratings so far ``n_before``, and ``pred``.
+    """
     return backtests.replay(read_valid_ratings(spark, data_dir))
 
 

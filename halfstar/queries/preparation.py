@@ -13,7 +13,11 @@ from halfstar.sources.tables import read_table, read_valid_ratings
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line of ``movie_lines`` beside its typed fields; an id that is no number gives null."""
+    """Each line of ``movie_lines`` beside its typed fields; an id that is no number gives null.
+
+    This shows how a release will be read before it is merged. Columns: ``line``, ``movie_id``,
+    ``title`` and ``genres``.
+    """
     return text.parse_movie_lines(read_table(spark, data_dir, "movie_lines").select("line"))
 
 
@@ -27,7 +31,11 @@ FROM (SELECT line, string_split(line, '::') AS fields,
 
 
 def join_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings with their movie's title and genres, null if it is not in the catalogue."""
+    """The ratings with their movie's title and genres, null if it is not in the catalogue.
+
+    No rating is lost for want of a listing. Columns: ``user_id``, ``movie_id``, ``rating``,
+    ``ts_epoch``, ``title`` and ``genres``.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return cleaning.with_catalog(ratings, inputs.movies(spark, data_dir))
 
@@ -36,7 +44,11 @@ JOIN_CATALOG_SQL = f"WITH {sql.RATED} SELECT {sql.COLUMNS}, title, genres FROM r
 
 
 def extract_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's title and the year at its end, if there is one."""
+    """Every movie's title and the year at its end, if there is one.
+
+    The title is the only place where the catalogue gives a date. Columns: ``movie_id``, ``title``
+    and ``year``.
+    """
     return inputs.movies(spark, data_dir).select("movie_id", "title", release_year().alias("year"))
 
 
@@ -44,7 +56,11 @@ RELEASE_YEARS_SQL = f"SELECT movie_id, title, {sql.YEAR} AS year FROM movies"
 
 
 def strip_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every movie's title without the year at its end."""
+    """Every movie's title without the year at its end.
+
+    Nothing else changes, so the space before the bracket stays. Columns: ``movie_id`` and
+    ``title``.
+    """
     return inputs.movies(spark, data_dir).select("movie_id", bare_title().alias("title"))
 
 
@@ -52,7 +68,11 @@ BARE_TITLES_SQL = f"SELECT movie_id, {sql.BARE_TITLE} AS title FROM movies"
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings with their time as a UTC timestamp, null if it is not usable."""
+    """The ratings with their time as a UTC timestamp, null if it is not usable.
+
+    The session's time zone plays no part. Columns: ``user_id``, ``movie_id``, ``rating``,
+    ``ts_epoch`` and ``rated_at``.
+    """
     return read_valid_ratings(spark, data_dir).withColumn("rated_at", rated_at())
 
 
@@ -60,7 +80,12 @@ RATING_TIMESTAMPS_SQL = f"WITH {sql.VALID} SELECT *, {sql.RATED_AT} AS rated_at
 
 
 def prepare_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the ratings with a UTC time, genres, release year and bare title."""
+    """Store the ratings with a UTC time, genres, release year and bare title.
+
+    The table ``prepared`` spares analysts all joins and parsing: ``user_id``, ``movie_id``,
+    ``rating``, ``rated_at``, ``genres``, ``year`` and ``title``. Invalid rows go to
+    ``rejected_ratings``, and ``title_check`` counts the titles without a year.
+    """
     ratings, movies = read_table(spark, data_dir, "ratings"), inputs.movies(spark, data_dir)
     return ingest.build_prepared(ratings, movies, output_dir or scratch_path(spark))
 
@@ -74,7 +99,11 @@ FROM rated
 
 
 def filter_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared ratings of movies released after 1970."""
+    """The prepared ratings of movies released after 1970.
+
+    Earlier years have too few movies to compare. Columns: ``user_id``, ``movie_id``, ``rating``,
+    ``rated_at``, ``genres``, ``year`` and ``title``.
+    """
     catalog = cleaning.prepared_catalog(inputs.movies(spark, data_dir))
     return cleaning.released_after(cleaning.prepare(read_valid_ratings(spark, data_dir), catalog))
 
@@ -83,7 +112,11 @@ RATINGS_OF_LATER_MOVIES_SQL = f"SELECT * FROM ({PREPARED_RATINGS_SQL}) WHERE yea
 
 
 def title_format_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the title of every rating ends in a bracketed year, and how many do."""
+    """Whether the title of every rating ends in a bracketed year, and how many do.
+
+    The others will have no release year. One row: all ratings ``n``, the ``n_matching``, the
+    ``n_failing_movies`` behind the rest, and ``all_match``.
+    """
     return profile.check_titles(inputs.stats(spark, data_dir))
 
 
@@ -97,7 +130,11 @@ FROM (SELECT movie_id, {sql.YEAR} AS year FROM rated)
 
 
 def ratings_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of all rows have a bad rating, a bad time or an unlisted movie, or are repeats."""
+    """How many of all rows have a bad rating, a bad time or an unlisted movie, or are repeats.
+
+    Run it on a new history before trusting a model of it. Per ``check_name``: the ``n_failed`` of
+    all ``n_rows``. A row can fail several checks.
+    """
     return cleaning.audit(read_table(spark, data_dir, "ratings"), inputs.movies(spark, data_dir))
 
 
@@ -118,7 +155,11 @@ SELECT check_name, n_failed, n_rows FROM (UNPIVOT (
 
 
 def latest_rating_per_pair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rating of each user and movie, and how many versions it has had."""
+    """The current rating of each user and movie, and how many versions it has had.
+
+    People change their minds, and a matrix has one cell per pair. The newest rating wins, then the
+    highest. Columns: ``user_id``, ``movie_id``, ``rating``, ``ts_epoch`` and ``n_versions``.
+    """
     return cleaning.latest_per_pair(read_valid_ratings(spark, data_dir))
 
 
@@ -133,7 +174,11 @@ QUALIFY row_number() OVER (
 def merge_rating_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the current ratings of the history, then upsert ``rating_feed`` into them."""
+    """Store the current ratings of the history, then upsert ``rating_feed`` into them.
+
+    A late event never replaces a newer rating. The table ``current`` has ``user_id``, ``movie_id``,
+    ``rating``, ``ts_epoch`` and the winning ``event_id``, which is null for the history.
+    """
     table_dir = output_dir or scratch_path(spark)
     upkeep.store_current_ratings(read_table(spark, data_dir, "ratings"), table_dir)
     return upkeep.merge_feed(read_table(spark, data_dir, "rating_feed"), table_dir)

@@ -11,7 +11,11 @@ from halfstar.sources.scratch import scratch_path
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of 25 penalties on each of the five tuning holdouts of the training set."""
+    """The error of 25 penalties on each of the five tuning holdouts of the training set.
+
+    Test and validation rows play no part, so their scores stay honest. Per holdout ``rep`` and
+    penalty ``lam``: the scored rows ``n`` and their ``rmse``.
+    """
     subsets = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
     return training.tuning_scores(subsets.train)
 
@@ -20,7 +24,10 @@ PENALTY_SCORES_SQL = f"WITH {sql.VALID}, {sql.TUNED} SELECT rep, lam, n, rmse FR
 
 
 def best_lambda_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best penalty on each tuning holdout, which shows how stable the choice is."""
+    """The best penalty on each tuning holdout, which shows how stable the choice is.
+
+    Per ``rep``: the ``lam`` with the lowest ``rmse``, or the smaller one in a tie.
+    """
     return tuning.best_per_split(lambda_sweep(spark, data_dir))
 
 
@@ -32,7 +39,11 @@ QUALIFY row_number() OVER (PARTITION BY rep ORDER BY rmse, lam) = 1
 
 
 def select_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The penalty with the single best tuning score, beside that with the best mean score."""
+    """The penalty with the single best tuning score, beside that with the best mean score.
+
+    Per ``rule``: ``lam`` and its ``rmse``. The final model follows ``best_split``, whose row also
+    names the winning ``rep``.
+    """
     return tuning.choices(lambda_sweep(spark, data_dir))
 
 
@@ -47,7 +58,11 @@ UNION ALL
 
 
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 penalties under five-fold cross-validation of all ratings."""
+    """The 25 penalties under five-fold cross-validation of all ratings.
+
+    Unlike repeated holdouts, this tests every rating, those of rare users and movies too. Per
+    ``lam``: ``mean_rmse`` and ``sd_rmse`` over ``n_folds`` folds.
+    """
     folds = holdouts.folds(inputs.ratings_to_split(spark, data_dir))
     return tuning.average_scores(tuning.sweep(folds))
 
@@ -65,7 +80,11 @@ FROM scores GROUP BY lam
 
 
 def separate_penalty_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error on the reserved ratings for 64 combinations of movie and user penalty."""
+    """The error on the reserved ratings for 64 combinations of movie and user penalty.
+
+    A minimum far from the diagonal means that one shared penalty costs accuracy. Per ``lam_movie``
+    and ``lam_user``: the test rows ``n`` and their ``rmse``.
+    """
     scores = tuning.two_way_grid(holdouts.Splits.of(inputs.reserved(spark, data_dir)))
     return scores.select("lam_movie", "lam_user", "n", "rmse")
 
@@ -84,7 +103,11 @@ SELECT lam_movie, lam_user, n, rmse FROM scores
 def model_leaderboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split, tune and compare the models, ending with the final score on the validation set."""
+    """Split, tune and compare the models, ending with the final score on the validation set.
+
+    Each ``step`` adds one idea to the ``model`` before it, with the penalty ``lam``, the scored
+    rows ``n`` and their ``rmse``. The table is stored as ``leaderboard``.
+    """
     ratings = inputs.ratings_to_split(spark, data_dir)
     return training.compare_models(ratings, output_dir or scratch_path(spark))
 
@@ -95,7 +118,11 @@ MODEL_LEADERBOARD_SQL = f"WITH {sql.VALID}, {sql.LEADERBOARD}"
 def train_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the tuned model of the development set and list its effects as loaded again."""
+    """Save the tuned model of the development set and list its effects as loaded again.
+
+    Scoring jobs need only the saved folder. Per ``side`` and ``id``: the ratings ``n`` and the
+    ``effect``, with the model's mean ``mu`` and penalty ``lam``.
+    """
     ratings = inputs.ratings_to_split(spark, data_dir)
     model = training.train_final_model(ratings, output_dir or scratch_path(spark))
     return model.effects().withColumns({"mu": model.mean, "lam": F.lit(model.lam)})
@@ -108,7 +135,11 @@ FINAL_MODEL_SQL = f"{_FINAL_FIT} SELECT * FROM {sql.both_effects()}, fit_mean, c
 def score_validation_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The final model's prediction for each rating of the validation set."""
+    """The final model's prediction for each rating of the validation set.
+
+    No fit or choice has seen these rows. ``predictions`` has ``user_id``, ``movie_id``, ``rating``
+    and ``pred``, and their error is stored as ``score``.
+    """
     ratings = inputs.ratings_to_split(spark, data_dir)
     return training.score_validation_set(ratings, output_dir or scratch_path(spark))["predictions"]
 
@@ -121,7 +152,10 @@ VALIDATION_PREDICTIONS_SQL = f"""
 def final_validation_rmse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The tuned penalty, the size of the validation set and the final model's error on it."""
+    """The tuned penalty, the size of the validation set and the final model's error on it.
+
+    This is the figure that the whole analysis leads to. One row of ``lam``, ``n`` and ``rmse``.
+    """
     ratings = inputs.ratings_to_split(spark, data_dir)
     return training.score_validation_set(ratings, output_dir or scratch_path(spark))["score"]
 

@@ -10,7 +10,12 @@ from halfstar.sources.tables import read_table
 
 
 def split_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating with whether ``probe_pairs`` lists it and whether it stays held out."""
+    """Each rating with whether ``probe_pairs`` lists it and whether it stays held out.
+
+    A fixed list lets different models be tested on the same rows. ``user_id``, ``movie_id``,
+    ``rating`` and ``ts_epoch`` come with ``listed`` and ``held_out``, which also needs user and
+    movie to occur in unlisted rows.
+    """
     pairs = read_table(spark, data_dir, "probe_pairs")
     split = holdouts.reserved_split(inputs.ratings_to_split(spark, data_dir), pairs)
     return split.rows.withColumn("held_out", in_sample("held_out"))
@@ -20,7 +25,11 @@ SPLIT_BY_KEYS_SQL = f"WITH {sql.VALID}, {sql.RESERVED} SELECT * FROM reserved"
 
 
 def semi_join_known(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed ratings whose user and movie both occur in unlisted ones."""
+    """The listed ratings whose user and movie both occur in unlisted ones.
+
+    A model of the unlisted ratings can predict these. Columns: ``user_id``, ``movie_id``,
+    ``rating`` and ``ts_epoch``.
+    """
     unlisted, listed = inputs.unrepaired(spark, data_dir)
     return joins.with_known_ids(listed, unlisted, PAIR)
 
@@ -29,7 +38,11 @@ KNOWN_LISTED_RATINGS_SQL = f"WITH {sql.VALID}, {sql.RESERVED} SELECT * FROM test
 
 
 def anti_join_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed ratings that cannot be tested, because their user or movie would be unknown."""
+    """The listed ratings that cannot be tested, because their user or movie would be unknown.
+
+    These are the rows that a repair moves. Columns: ``user_id``, ``movie_id``, ``rating`` and
+    ``ts_epoch``.
+    """
     return _untestable(inputs.unrepaired(spark, data_dir))
 
 
@@ -39,7 +52,11 @@ WITH {sql.VALID}, {sql.RESERVED} SELECT {sql.COLUMNS} FROM reserved WHERE listed
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unlisted ratings with the untestable listed ones put back: the repaired training set."""
+    """The unlisted ratings with the untestable listed ones put back: the repaired training set.
+
+    So every rating either trains or tests. Columns: ``user_id``, ``movie_id``, ``rating`` and
+    ``ts_epoch``.
+    """
     holdout = inputs.unrepaired(spark, data_dir)
     return joins.stack(holdout.train, _untestable(holdout))
 
@@ -48,7 +65,11 @@ REPAIRED_TRAINING_SET_SQL = f"WITH {sql.VALID}, {sql.RESERVED} SELECT * FROM tra
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating with its stratum and whether it is in an exact, unrepaired 10% sample."""
+    """Each rating with its stratum and whether it is in an exact, unrepaired 10% sample.
+
+    The sample has the same mix of low and high ratings as the whole. ``user_id``, ``movie_id``,
+    ``rating`` and ``ts_epoch`` come with ``stratum`` and ``held_out``.
+    """
     ratings = inputs.ratings_to_split(spark, data_dir)
     drawn = draw_stratified(ratings, holdouts.VALIDATION_SHARE, "validation")
     return drawn.withColumn("held_out", in_sample("drawn")).drop("drawn")
@@ -61,7 +82,11 @@ SELECT {sql.COLUMNS}, stratum, drawn AS held_out FROM outer_split
 
 
 def validation_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating with its subset: ``validation`` for a repaired tenth, else ``dev``."""
+    """Each rating with its subset: ``validation`` for a repaired tenth, else ``dev``.
+
+    The validation set is kept for the final score alone. Columns: ``user_id``, ``movie_id``,
+    ``rating``, ``ts_epoch`` and ``subset``.
+    """
     split = holdouts.validation_split(inputs.ratings_to_split(spark, data_dir))
     return split.labelled("dev", "validation")
 
@@ -73,7 +98,11 @@ SELECT *, 'dev' AS subset FROM dev UNION ALL SELECT *, 'validation' FROM validat
 
 
 def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rating with its subset: ``validation``, then of the rest ``test`` or ``train``."""
+    """Each rating with its subset: ``validation``, then of the rest ``test`` or ``train``.
+
+    Models are compared on the test set, so that the validation set stays unseen. Columns:
+    ``user_id``, ``movie_id``, ``rating``, ``ts_epoch`` and ``subset``.
+    """
     dev, validation = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
     return joins.stack(dev.labelled("train", "test"), holdouts.labelled(validation=validation))
 
@@ -87,7 +116,11 @@ UNION ALL SELECT *, 'validation' FROM validation
 
 
 def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set five times over, each time with another repaired fifth held out."""
+    """The training set five times over, each time with another repaired fifth held out.
+
+    Settings are tuned on these. They are drawn independently and may overlap. Columns: ``rep``,
+    ``user_id``, ``movie_id``, ``rating``, ``ts_epoch`` and ``held_out``.
+    """
     subsets = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
     return holdouts.tuning_splits(subsets.train).listed()
 

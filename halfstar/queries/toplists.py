@@ -16,7 +16,11 @@ FROM stats WHERE {condition} QUALIFY position <= 6
 
 
 def most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six movies with the most ratings."""
+    """The six movies with the most ratings.
+
+    These weigh most in every overall figure. Columns: ``position``, ``movie_id``, ``title`` and
+    ``n``.
+    """
     return rankings.most_rated(inputs.stats(spark, data_dir))
 
 
@@ -24,7 +28,11 @@ MOST_RATED_MOVIES_SQL = _top_six_sql("movie_id, title, n", "n")
 
 
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six movies with the highest mean rating, however few ratings they have."""
+    """The six movies with the highest mean rating, however few ratings they have.
+
+    Movies with one or two ratings usually lead, which shows why a plain mean misleads. Columns:
+    ``position``, ``movie_id``, ``title``, ``avg_rating`` and ``n``.
+    """
     return rankings.best_rated(inputs.stats(spark, data_dir))
 
 
@@ -32,7 +40,11 @@ TOP_RATED_MOVIES_SQL = _top_six_sql("movie_id, title, avg_rating, n", "avg_ratin
 
 
 def top_rated_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six movies with the highest mean rating among those rated more than 100 times."""
+    """The six movies with the highest mean rating among those rated more than 100 times.
+
+    This is the list of favourites that can be believed. Columns: ``position``, ``movie_id``,
+    ``title``, ``avg_rating`` and ``n``.
+    """
     return rankings.best_rated(inputs.stats(spark, data_dir), rankings.MOVIE_SUPPORT)
 
 
@@ -40,7 +52,11 @@ TOP_RATED_MIN_SUPPORT_SQL = _top_six_sql("movie_id, title, avg_rating, n", "avg_
 
 
 def genre_average_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-supported genre combinations by mean rating, lowest first."""
+    """The well-supported genre combinations by mean rating, lowest first.
+
+    The gap between the ends is the evidence for a genre effect. A combination needs 40,000 ratings
+    or one in 250 of all. Columns: ``position``, ``genres``, ``n`` and ``avg_rating``.
+    """
     return rankings.rank_genre_combinations(inputs.stats(spark, data_dir))
 
 
@@ -53,7 +69,11 @@ FROM rated GROUP BY genres HAVING n >= 40000 OR 250 * n >= (SELECT count(*) FROM
 
 
 def single_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each single genre's ratings, movies, users, mean rating and that mean's standard error."""
+    """Each single genre's ratings, movies, users, mean rating and that mean's standard error.
+
+    This compares genres however they are combined. Per ``genre``: ``n``, ``n_movies``, ``n_users``,
+    ``avg_rating`` and ``std_error``.
+    """
     ratings = read_valid_ratings(spark, data_dir)
     return rankings.describe_single_genres(ratings, inputs.movies(spark, data_dir))
 

@@ -115,6 +115,12 @@ def test_the_joint_fit_reaches_the_least_squares_optimum(spark, odd_dir, odd_rat
     assert convergence.iterations > 1
 
 
+def test_the_joint_fit_is_the_same_when_no_side_can_be_broadcast(example, configure):
+    broadcast = joint.fit_jointly(example.train).model.effects()
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_same_rows(joint.fit_jointly(example.train).model.effects(), broadcast)
+
+
 def test_a_joint_fit_that_does_not_settle_says_so(odd_ratings):
     with pytest.raises(RuntimeError, match="after 1 steps"):
         joint.fit_jointly(odd_ratings, max_iterations=1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import history, joins, ordering, quantiles
 from halfstar.operators.joins import Lookup, attach
+from halfstar.sources.scratch import materialize
 from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.data import frame, ratings_frame
 
@@ -37,6 +38,13 @@ def test_hot_keys_are_spread_over_tasks(skewed, names, no_broadcasts, configure)
     assert loads.agg(F.max("count")).first()[0] <= 10_000
 
 
+def test_a_hot_key_is_spread_even_if_one_file_holds_it(spark, names, no_broadcasts, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(40_000, numPartitions=1).withColumn("key", F.lit(7).cast("bigint"))
+    loads = attach(materialize(rows), names).groupBy(F.spark_partition_id()).count()
+    assert loads.agg(F.max("count")).first()[0] <= 15_000
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, names):
     long_texts = spark.range(100).selectExpr("id AS key", "repeat('x', 1000000) AS name")
     even = spark.range(10).toDF("key")
@@ -82,7 +90,7 @@ def test_earlier_totals_carry_over_slices(spark, monkeypatch, border_sample):
 
 
 def test_a_hot_second_and_a_hot_movie_are_summed_by_many_tasks(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr(
+    rows = spark.range(60_000, numPartitions=1).selectExpr(
         "IF(id % 3 = 0, 7, id) AS movie_id", "1D AS rating", "IF(id % 2 = 0, 999, id) AS ts_epoch"
     )
     summed = history.with_earlier_totals(rows, "movie_id")

@@ -17,6 +17,12 @@ def test_no_statement_is_left_out():
     assert defined == set(STATEMENTS.values())
 
 
+def test_every_query_explains_its_columns(odd_dir):
+    for name, statement in STATEMENTS.items():
+        columns = run_sql(f"DESCRIBE {statement}", odd_dir)["column_name"].to_pylist()
+        assert not [c for c in columns if f"``{c}``" not in QUERIES[name].__doc__], name
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_tables(spark, odd_dir, name):
     check(spark, name, odd_dir)
@@ -51,6 +57,7 @@ def test_on_sample_tables(spark, small_dir, name):
         "rolling_backtest",
         "score_requested_pairs",
         "top_n_recommendations",
+        "train_test_holdout",
     ],
 )
 def test_without_broadcasts(spark, odd_dir, no_broadcasts, name):
@@ -62,12 +69,15 @@ def test_without_broadcasts(spark, odd_dir, no_broadcasts, name):
     [
         "column_summary",
         "exploration_report",
+        "feed_drift",
         "genre_rating_counts",
+        "implied_penalties",
         "kfold_cross_validation",
         "model_leaderboard",
         "movie_effect_histogram",
         "ratings_quality_audit",
         "recommendation_quality",
+        "replay_movie_predictions",
         "score_requested_pairs",
     ],
 )
