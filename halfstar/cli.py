@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return _describe(args)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    args.run(start_session(args.master), args).show(args.rows, truncate=60)
+    args.run(start_session(args.master, dict(args.conf)), args).show(args.rows, truncate=60)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -51,6 +51,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="halfstar", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -91,6 +92,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(argument: str) -> tuple[str, str]:
+    key, equals, value = argument.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("a Spark setting is given as KEY=VALUE")
+    return key, value
+
+
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole analysis on text files, resuming an unfinished run."""
     paths = (args.ratings_path, args.movies_path, args.output_dir)

@@ -3,14 +3,15 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.ratings import PAIR, has_valid_rating
+from halfstar.functions.ratings import has_valid_rating
 from halfstar.functions.times import SECONDS_PER_DAY, utc_date
 from halfstar.models.effects import EffectsModel
-from halfstar.operators.joins import Lookup, attach, stack
+from halfstar.operators.joins import stack
+from halfstar.operators.matching import first_answers
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Commit, Table
 from halfstar.sources.tables import SCHEMAS
@@ -28,9 +29,6 @@ OUTCOMES = Table(
     by_day=True,
 )
 
-MICROS_PER_MINUTE = 60_000_000
-WAIT_MICROS = SECONDS_PER_DAY * 1_000_000
-
 
 def track_daily_errors(
     feed: DataFrame,
@@ -85,46 +83,12 @@ def track_request_outcomes(
         revised = days_in(asked) | _with_neighbors(days_in(events), -1)
         answers = store.read(EVENTS, _with_neighbors(revised, 1)).where(has_valid_rating())
         reopened = stack(asked, store.read(REQUESTS, revised))
-        outcomes = first_answers(reopened, stack(events, answers))
+        outcomes = first_answers(reopened, stack(events, answers), SECONDS_PER_DAY)
         commit.write_all({REQUESTS: asked, OUTCOMES: outcomes.drop("requested_at")})
 
     both = requests.unionByName(feed, allowMissingColumns=True)
     return start_batches("track_request_outcomes", both, output_dir, handle, every)
 
 
-def first_answers(requests: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``event_id`` and ``rating`` of the pair's earliest event from the request to a day later.
-
-    A range join would pair every request with every event of a hot pair. Instead both go on one
-    timeline per pair and the next event is carried backwards, within each minute and then from
-    minute to minute.
-    """
-    asked = requests.withColumn("at", F.unix_micros("requested_at"))
-    answered = events.withColumn("at", F.unix_micros("received_at"))
-    answers = answered.select(*PAIR, "at", F.struct("at", "event_id", "rating").alias("answer"))
-    timeline = (
-        answers.unionByName(asked.select(*PAIR, "at").dropna(), allowMissingColumns=True)
-        .groupBy(*PAIR, F.floor(F.col("at") / MICROS_PER_MINUTE).alias("minute"), "at")
-        .agg(F.min("answer").alias("answer"), F.bool_or(F.col("answer").isNull()).alias("is_asked"))
-    )
-    rest_of_minute = Window.partitionBy(*PAIR, "minute").orderBy(F.desc("at"))
-    backwards = Window.partitionBy(*PAIR).orderBy(F.desc("minute"))
-    later_minutes = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    later = (
-        timeline.groupBy(*PAIR, "minute")
-        .agg(F.min("answer").alias("first"))
-        .select(*PAIR, "minute", F.min("first").over(later_minutes).alias("later"))
-    )
-    matches = (
-        timeline.withColumn("answer", F.min("answer").over(rest_of_minute))
-        .where("is_asked")
-        .join(later, [*PAIR, "minute"])
-        .withColumn("answer", F.coalesce("answer", "later"))
-        .where(F.col("answer.at") - F.col("at") <= WAIT_MICROS)
-        .select(*PAIR, "at", "answer.event_id", "answer.rating")
-    )
-    return attach(asked, Lookup.build(matches, *PAIR, "at")).drop("at")
-
-
 def _with_neighbors(days: set[date], shift: int) -> set[date]:
     return days | {day + timedelta(shift) for day in days}

@@ -2,16 +2,18 @@
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators import history, joins, ordering, quantiles
+from halfstar.operators import history, joins, matching, ordering, quantiles
 from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import SCHEMAS
 from tests.comparison import assert_same_rows, plan_of, rows_of
-from tests.data import frame, ratings_frame
+from tests.data import NEW_YEAR, event, frame, ratings_frame
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +136,20 @@ def test_quantiles_interpolate_and_allow_infinite_or_no_values(spark):
         "wild": [-math.inf, math.inf, math.inf],
         "empty": [None, None, None],
     }
+
+
+def test_requests_of_one_pair_each_get_their_first_answer(spark):
+    draw = random.Random(5)
+    events = [event(i, 1, i % 2, i % 5, draw.randrange(-900, 900, 30)) for i in range(40)]
+    times = [NEW_YEAR + timedelta(seconds=second) for second in range(-1200, 1200, 15)]
+    requests = [(i, None if i % 9 == 0 else 1, 0, time) for i, time in enumerate(times)]
+
+    def first_answer(_, user, movie, time):
+        own = [(e[5], e[0], e[3]) for e in events if e[1:3] == (user, movie)]
+        timely = [answer for answer in own if 0 <= (answer[0] - time).total_seconds() <= 90]
+        return min(timely, default=(None, None, None))[1:]
+
+    asked = frame(spark, requests, SCHEMAS["score_requests"])
+    found = matching.first_answers(asked, frame(spark, events, SCHEMAS["rating_feed"]), 90)
+    expected = [(request[0], *first_answer(*request)) for request in requests]
+    assert rows_of(found, "request_id", "event_id", "rating") == expected
