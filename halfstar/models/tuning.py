@@ -61,6 +61,8 @@ def score_penalties(splits: Splits, penalties: Sequence[tuple[float, float]]) ->
         .withColumns({"rep": F.col("split") + 1, "rmse": rmse})
         .select("rep", "candidate", "lam_movie", "lam_user", "n", "rmse")
         .fillna({"n": 0})
+        # With the few scores in one partition, comparing them takes no further shuffle.
+        .coalesce(1)
     )
 
 

@@ -13,7 +13,6 @@ from halfstar.functions.ratings import PAIR, RATING_COLUMNS, leading_digits, pai
 from halfstar.functions.times import has_usable_time
 from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample, sample_bit
-from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize
 
 # A tenth of the ratings validates, a fifth of the rest tests, and tuning draws five times a fifth
@@ -92,8 +91,8 @@ def repair(rows: DataFrame, n_splits: int = 1) -> Splits:
 
     Ids are checked once, against the rows that were not drawn; a returned row makes none known.
     """
-    users, movies = map_concurrently(rows.sparkSession, lambda key: _unknown_ids(rows, key), PAIR)
-    kept = F.expr("drawn & ~(coalesce(unknown_movie_id, 0) | coalesce(unknown_user_id, 0))")
+    movies, users = _unknown_ids(rows)
+    kept = F.expr("drawn & ~(coalesce(unknown_movie, 0) | coalesce(unknown_user, 0))")
 
     def checked(part: DataFrame) -> DataFrame:
         return attach(part, movies, users).withColumn("drawn", kept).select(*rows.columns)
@@ -177,8 +176,14 @@ def folds(ratings: DataFrame, k: int = TUNING_SPLITS, seed: int = SEED) -> Split
     return Splits(rows.drop("held_out"), rows, k)
 
 
-def _unknown_ids(rows: DataFrame, key: str) -> Lookup:
-    """The ids of which some sample drew every row, each with the mask of those samples."""
-    mask = f"unknown_{key}"
-    always_drawn = rows.groupBy(key).agg(F.bit_and("drawn").alias(mask))
-    return Lookup.build(always_drawn.where(F.col(mask) != 0), key)
+def _unknown_ids(rows: DataFrame) -> list[Lookup]:
+    """The movies and the users of which some sample drew every row, with those samples' mask."""
+    sides = ("movie", "user")
+    always_drawn = (
+        rows.groupBy(F.expr(f"{side}_id AS id"))
+        .agg(F.expr("bit_and(drawn) AS mask"), F.expr(f"'{side}' AS side"))
+        .where("mask != 0")
+        for side in sides
+    )
+    unknown = Lookup.build(stack(*always_drawn), "side", "id")
+    return [unknown.side(side).select(F.expr(f"mask AS unknown_{side}")) for side in sides]

@@ -33,13 +33,19 @@ def exact_quantiles(
 
     Nulls and NaN are left out. A column without any other value gives None throughout.
     """
+    counted = counts_and_quantiles(rows, columns, probabilities)
+    return {name: quantiles for name, (_, quantiles) in counted.items()}
+
+
+def counts_and_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, tuple[int, list[float | None]]]:
+    """As ``exact_quantiles``, each time with the number of values, which costs no further pass."""
     numbers = F.array(*(F.col(name).cast("double") for name in columns))
     values = rows.select(F.posexplode(numbers).alias("column", "value")).dropna()
     cells = _count_cells(values, F.col("column"), _magnitude(F.col("value")))
-    positions = {
-        column: [(int(counts["n"].sum()) - 1) * p for p in probabilities]
-        for column, counts in cells.items()
-    }
+    sizes = {column: int(counts["n"].sum()) for column, counts in cells.items()}
+    positions = {column: [(size - 1) * p for p in probabilities] for column, size in sizes.items()}
     searches = {
         (column, rank): _narrow(column, cells[column], rank)
         for column, wanted in positions.items()
@@ -58,9 +64,9 @@ def exact_quantiles(
         return below if below == above else below * (1 - fraction) + above * fraction
 
     return {
-        name: [interpolate(column, position) for position in positions[column]]
-        if column in positions
-        else [None] * len(probabilities)
+        name: (sizes[column], [interpolate(column, position) for position in positions[column]])
+        if column in sizes
+        else (0, [None] * len(probabilities))
         for column, name in enumerate(columns)
     }
 

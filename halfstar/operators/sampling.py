@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import RATING_COLUMNS, leading_digits, pair_digest
 from halfstar.operators.joins import stack
 from halfstar.operators.ordering import weight_before
-from halfstar.operators.quantiles import QUARTILES, exact_quantiles
-from halfstar.session import side_by_side
+from halfstar.operators.quantiles import QUARTILES, counts_and_quantiles
 from halfstar.sources.scratch import materialize
 
 SEED = 1
@@ -76,8 +75,8 @@ def draw_stratified(
         for sample in range(n_samples)
     }
     stored = materialize(ratings.select(*RATING_COLUMNS).withColumns(places))
-    stratum, n_rows = side_by_side(stored.sparkSession, lambda: _stratum(stored), stored.count)
-    rows = stored.withColumn("stratum", stratum)
+    n_rows, breaks = counts_and_quantiles(stored, ["rating"], (0, *QUARTILES, 1))["rating"]
+    rows = stored.withColumn("stratum", _stratum(breaks))
 
     cuts = _find_cuts(rows, n_rows, n_samples, Fraction(str(share)))
     rows = rows.withColumn("drawn", _up_to(cuts, n_samples))
@@ -88,9 +87,8 @@ def draw_stratified(
     return rows.select(*RATING_COLUMNS, "stratum", "drawn")
 
 
-def _stratum(rows: DataFrame) -> Column:
+def _stratum(breaks: list[float | None]) -> Column:
     """One more than the number of inner breaks that lie below the rating."""
-    breaks = exact_quantiles(rows, ["rating"], (0, *QUARTILES, 1))["rating"]
     inner = sorted(set(breaks))[1:-1]
     return sum(((F.col("rating") > edge).cast("int") for edge in inner), F.lit(1))
 
@@ -173,4 +171,4 @@ def _place(sample: int) -> Column:
 
 def _pick(numbers: list[int], position: Column) -> Column:
     """The number at a position counted from 1."""
-    return F.element_at(F.lit(numbers).cast("array<bigint>"), position)
+    return F.element_at(F.expr(f"array({', '.join(f'{n}L' for n in numbers)})"), position)

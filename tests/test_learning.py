@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import MAIN_GENRES
-from halfstar.models import components, evaluation, factors, personal, segments
+from halfstar.models import components, evaluation, factors, personal, segments, tuning
 from halfstar.models.cold_start import fit_cold_start
 from halfstar.models.effects import EffectsModel
 from halfstar.models.factors import FactorModel, FactorSettings
+from halfstar.operators.holdouts import folds
 from halfstar.plans.factor_training import tune_factor_model
 from halfstar.queries import inputs, learning, preparation
 from halfstar.sources.store import Store
@@ -66,6 +67,13 @@ def test_tuning_picks_the_setting_that_can_learn(spark, two_camps, tmp_path):
     assert FactorModel.load(spark, str(tmp_path)).settings == grid[1]
 
 
+def test_splits_that_are_fitted_together_do_not_mix(odd_ratings):
+    splits = folds(odd_ratings, k=3)
+    without_factors = factors.score_settings(splits, [FactorSettings(1, 1e9, iterations=2)])
+    effects_alone = tuning.sweep(splits, [5])
+    assert_same_rows(without_factors.select("rep", "rmse"), effects_alone.select("rep", "rmse"))
+
+
 @pytest.mark.parametrize("first_batch", [2048, 3])
 def test_personal_lists_equal_scoring_every_pair(odd_model, odd_ratings, monkeypatch, first_batch):
     monkeypatch.setattr(personal, "FIRST_BATCH", first_batch)
