@@ -9,16 +9,14 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halfstar.functions.spreading import content_salt
-from halfstar.session import shuffle_partitions
+from halfstar.session import broadcast_limit, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
-BROADCAST_SETTING = "spark.halfstar.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
 HASH_JOIN_BYTES_PER_TASK = 64 << 20
 
 # Hot keys are spotted in a sample; a key seen less often in it is never worth spreading.
@@ -81,7 +79,7 @@ class Lookup:
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        return self.n_bytes <= _broadcast_limit(self.rows.sparkSession)
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
 
 def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
@@ -214,9 +212,3 @@ def _variable_bytes(field: T.StructField) -> Column:
 
 def _array_bytes(length: Column | int) -> Column | int:
     return length * 8 + 16
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -28,6 +28,11 @@ def ratings_to_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_valid_ratings(spark, data_dir))
 
 
+def three_ways(spark: SparkSession, data_dir: str) -> holdouts.Subsets:
+    """The training, test and validation sets of the ratings."""
+    return holdouts.split_three_ways(ratings_to_split(spark, data_dir))
+
+
 def reserved(spark: SparkSession, data_dir: str) -> holdouts.Holdout:
     """The repaired holdout of the pairs in ``probe_pairs``."""
     pairs = read_table(spark, data_dir, "probe_pairs")

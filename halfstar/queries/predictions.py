@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import PAIR
 from halfstar.models import backtests, effects, extensions
 from halfstar.models.effects import EffectsModel
-from halfstar.operators import holdouts
 from halfstar.operators.joins import attach
 from halfstar.plans import serving
 from halfstar.queries import inputs, sql
@@ -20,7 +19,7 @@ def predict_movie_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the rows behind step 2 of the leaderboard: ``user_id``, ``movie_id``, ``rating`` and
     ``pred``.
     """
-    train, test, _ = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
+    train, test = inputs.three_ways(spark, data_dir).development.holdout()
     mu, movies = effects.fit_movies(effects.as_totals(train), lam=0)
     return attach(test, movies).select(*PAIR, "rating", (F.lit(mu) + F.col("b_i")).alias("pred"))
 
@@ -37,7 +36,7 @@ def predict_movie_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the rows behind step 3 of the leaderboard: ``user_id``, ``movie_id``, ``rating`` and
     ``pred``.
     """
-    train, test, _ = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
+    train, test = inputs.three_ways(spark, data_dir).development.holdout()
     return EffectsModel.fit(train, lam=0).predict(test).select(*PAIR, "rating", "pred")
 
 

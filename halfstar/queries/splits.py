@@ -103,7 +103,7 @@ def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     Models are compared on the test set, so that the validation set stays unseen. Columns:
     ``user_id``, ``movie_id``, ``rating``, ``ts_epoch`` and ``subset``.
     """
-    dev, validation = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
+    dev, validation = inputs.three_ways(spark, data_dir)
     return joins.stack(dev.labelled("train", "test"), holdouts.labelled(validation=validation))
 
 
@@ -121,8 +121,7 @@ def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     Settings are tuned on these. They are drawn independently and may overlap. Columns: ``rep``,
     ``user_id``, ``movie_id``, ``rating``, ``ts_epoch`` and ``held_out``.
     """
-    subsets = holdouts.split_three_ways(inputs.ratings_to_split(spark, data_dir))
-    return holdouts.tuning_splits(subsets.train).listed()
+    return holdouts.tuning_splits(inputs.three_ways(spark, data_dir).train).listed()
 
 
 REPEATED_HOLDOUTS_SQL = f"""

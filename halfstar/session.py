@@ -1,5 +1,6 @@
-"""Starting a Spark session and running independent jobs in it side by side."""
+"""Starting a Spark session, reading its limits and running independent jobs in it side by side."""
 
+import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -12,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
+DEFAULT_BROADCAST_LIMIT = "64m"
 ROWS_PER_PARTITION = 20_000_000
 
 
@@ -33,6 +35,16 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which a measured table is broadcast: the session's threshold, if it sets one.
+
+    Spark's own default is lower than ours because it is meant for estimated sizes.
+    """
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT)
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -54,6 +54,14 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, names):
     assert "BroadcastHashJoin" not in plan_of(attach(even, Lookup.of_stored(long_texts, "key")))
 
 
+@pytest.mark.parametrize(
+    ("threshold", "is_small"), [("-1", False), ("1000", False), ("100k", False), ("1MB", True)]
+)
+def test_the_sessions_own_broadcast_threshold_is_heeded(names, configure, threshold, is_small):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert names.is_small == is_small
+
+
 def test_whole_rows_match_on_nulls_too(spark):
     rows = frame(spark, [(1, None), (1, None), (1, "a"), (2, None)], "id bigint, name string")
     other = frame(spark, [(1, None, 0)], "id bigint, name string, extra int")

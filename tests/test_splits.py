@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from halfstar.operators import holdouts, ordering, sampling
 from halfstar.operators.sampling import draw_stratified, in_sample
 from halfstar.plans.ingest import require_known_ids
+from halfstar.sources.scratch import CHECKPOINT_SETTING
 from halfstar.sources.tables import RATING_SCHEMA
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.data import arrow_table, frame, ratings_frame
 
 
@@ -114,6 +115,12 @@ def test_three_sets_lose_no_row_and_hold_out_only_known_ids(odd_ratings):
     require_known_ids(holdouts.Holdout(subsets.dev, subsets.validation))
 
 
+def test_a_holdout_is_read_from_the_shared_folder_and_so_outlives_executors(spark, odd_ratings):
+    rows = holdouts.validation_split(odd_ratings).rows
+    assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in rows.inputFiles())
+    assert not any(step in plan_of(rows) for step in ("hashpartitioning", "RDD", "InMemoryTable"))
+
+
 def test_folds_test_every_rating_once(odd_ratings):
     tested = holdouts.folds(odd_ratings, k=3).listed().where("held_out")
     assert_same_rows(tested.select(*odd_ratings.columns), odd_ratings)
