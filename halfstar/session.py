@@ -16,23 +16,33 @@ CONCURRENT_JOBS = 4
 DEFAULT_BROADCAST_LIMIT = "64m"
 ROWS_PER_PARTITION = 20_000_000
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of each column expression slows down wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps would otherwise push their own generated code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# A run on one machine is short, so it helps to grow the heap and compile generated code sooner.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseTransparentHugePages -XX:CICompilerCount=9 -XX:MetaspaceSize=512m"
+    ),
+}
+
 
 def start_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """A session for the jobs of this library; without ``master``, spark-submit decides.
 
     Any other session works too: no result depends on its time zone or partition counts.
     """
-    builder = SparkSession.builder.appName("halfstar").config(
-        map={
-            "spark.ui.enabled": "false",
-            # Recording the Python call site of each column expression slows down wide plans.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            # Jobs of many steps would otherwise push their own generated code out of the cache.
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("halfstar").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
