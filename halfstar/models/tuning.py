@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.holdouts import Splits
 from halfstar.operators.joins import Lookup, attach, hot_keys, stack
 from halfstar.operators.sampling import in_sample
+from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize
 
 # The candidate penalties: 2 to 8 in steps of 0.25, and a coarser set for the two-way grid.
@@ -117,7 +118,7 @@ def chosen_penalty(choice: DataFrame, rule: str = "best_split") -> float:
 def _error_sums_by_user(splits: Splits, movie_penalties: Sequence[float]) -> DataFrame:
     """Per split and user: row counts and, for each movie penalty, three sums of ``e``."""
     rows = splits.rows.select("user_id", "movie_id", "rating", "held_out")
-    means, movies = _training_totals(rows, splits.n_splits)
+    means, movies, n_train = _training_totals(rows, splits.n_splits)
     sums = ["sum(1 - tested) AS n_train", "sum(tested) AS n"]
     for i in range(len(movie_penalties)):
         sums += [
@@ -142,21 +143,30 @@ def _error_sums_by_user(splits: Splits, movie_penalties: Sequence[float]) -> Dat
         grouped = per_split.selectExpr("*", *errors).groupBy("split", "user_id")
         return grouped.agg(*map(F.expr, sums))
 
-    if len(sums) * splits.n_splits <= MAX_SHUFFLED_SUMS:
+    n_sums = len(sums) * splits.n_splits
+    if n_sums <= MAX_SHUFFLED_SUMS:
         return aggregate(attach(rows, movies))
     # So many sums are far wider than the ratings, which are therefore brought together by user
     # first. Hot users are the exception: their rows are summed where they lie.
+    n_tasks = tasks_for(rows.sparkSession, n_train * n_sums * 8)
     hot = hot_keys(splits.ratings, ["user_id"])
     if hot is None:
-        return aggregate(attach(rows, movies).repartition("user_id"))
+        return aggregate(_gathered_by_user(rows, movies, n_tasks))
     usual, busy = (rows.join(F.broadcast(hot), "user_id", how) for how in ("anti", "semi"))
     return stack(
-        aggregate(attach(usual, movies).repartition("user_id")), aggregate(attach(busy, movies))
+        aggregate(_gathered_by_user(usual, movies, n_tasks)), aggregate(attach(busy, movies))
     )
 
 
-def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Column, Lookup]:
-    """Arrays with one element per split: the training means, and each movie's totals."""
+def _gathered_by_user(rows: DataFrame, movies: Lookup, n_tasks: int) -> DataFrame:
+    """The rows with their movie's totals, which are kept out of the shuffle where possible."""
+    if movies.is_small:
+        return attach(rows.repartition(n_tasks, "user_id"), movies)
+    return attach(rows, movies).repartition(n_tasks, "user_id")
+
+
+def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Column, Lookup, int]:
+    """The training means and each movie's totals as arrays by split, and one split's rows."""
     trains = [~in_sample("held_out", index) for index in range(n_splits)]
     counts = (F.count_if(train) for train in trains)
     totals = (F.sum(F.when(train, F.col("rating")).otherwise(0)) for train in trains)
@@ -165,11 +175,13 @@ def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Column, Lookup]:
             F.array(*counts).alias("counts"), F.array(*totals).alias("totals")
         )
     )
-    n_movies, *means = by_movie.selectExpr(
-        "count(*)", *(f"try_divide(sum(totals[{i}]), sum(counts[{i}]))" for i in range(n_splits))
+    n_movies, n_train, *means = by_movie.selectExpr(
+        "count(*)",
+        "coalesce(sum(counts[0]), 0)",
+        *(f"try_divide(sum(totals[{i}]), sum(counts[{i}]))" for i in range(n_splits)),
     ).first()
     movies = Lookup(by_movie, ("movie_id",), n_movies).with_arrays(n_splits, n_splits)
-    return F.lit(means).cast("array<double>"), movies
+    return F.lit(means).cast("array<double>"), movies, n_train
 
 
 def _double(value: float) -> str:

@@ -14,7 +14,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 4
 DEFAULT_BROADCAST_LIMIT = "64m"
-ROWS_PER_PARTITION = 20_000_000
+BYTES_PER_TASK = 256 << 20
+MAX_TASKS_PER_PARTITION = 16
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,9 +61,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks should share so many rows: one per core at least."""
-    return max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_PARTITION)
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should share work that swells to so many bytes after its shuffle.
+
+    Spark sizes tasks by the shuffled bytes alone. The result is a multiple of the cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    needed = min(n_bytes // BYTES_PER_TASK, MAX_TASKS_PER_PARTITION * shuffle_partitions(spark))
+    return cores * max(1, round(needed / cores))
 
 
 def map_concurrently(
