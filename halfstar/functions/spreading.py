@@ -4,21 +4,30 @@ A random number would not do: when a lost task is rerun, each of its rows has to
 the first time, or rows are lost and doubled.
 """
 
-from pyspark.sql import Column
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_RUN = 256
 
 
-def content_salt(schema: T.StructType, n_salts: Column) -> Column:
-    """A number below ``n_salts`` from a row's values and partition, for rows in any order.
+def row_hash(rows: DataFrame) -> Column:
+    """A hash that tells rows apart as far as it can without relying on their order.
 
-    Only whole numbers are hashed, since a recomputed sum of fractions can differ in its last bits.
-    Identical rows stay together only if they came in the same partition.
+    Of a row's values it takes the whole numbers, since a recomputed sum of fractions can differ in
+    its last bits. Identical rows differ by their partition and, if they come straight from a
+    Parquet table, by their place in the file.
     """
-    whole = (field.name for field in schema if isinstance(field.dataType, T.IntegralType))
-    return (F.pmod(F.hash(F.lit(0), *whole), n_salts) + F.spark_partition_id()) % n_salts
+    parts = [F.spark_partition_id()]
+    parts += [F.col(f.name) for f in rows.schema if isinstance(f.dataType, T.IntegralType)]
+    with suppress(AnalysisException):
+        source = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(source).schema[0].dataType.names:
+            parts.append(source["row_index"])
+    return F.hash(*parts)
 
 
 def scan_turn(n_turns: int) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstar.functions.spreading import content_salt
+from halfstar.functions.spreading import row_hash
 from halfstar.session import broadcast_limit, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
@@ -23,6 +23,9 @@ HASH_JOIN_BYTES_PER_TASK = 64 << 20
 HOT_KEY_SAMPLE = 0.02
 MIN_HOT_SIGHTINGS = 20
 
+# Slices are hashed to tasks, so they must be small for a few in one task to do no harm.
+SLICES_PER_PARTITION = 16
+
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
@@ -133,16 +136,16 @@ class RepeatedJoins(AbstractContextManager):
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill over half a shuffle partition, or None if there are none.
 
-    Each comes with ``n_slices``, the number of tasks to spread it over. Shares add up to one, so
+    Each comes with ``n_slices``, the number of parts to cut it into. Shares add up to one, so
     the result has at most two rows per shuffle partition and is safe to broadcast.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sightings = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count()
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = (
         sightings.where(F.col("count") >= MIN_HOT_SIGHTINGS)
-        .select(*keys, F.ceil(share * 2 * partitions).cast("int").alias("n_slices"))
-        .where(F.col("n_slices") > 1)
+        .select(*keys, F.ceil(share * n_slices).cast("int").alias("n_slices"))
+        .where(F.col("n_slices") > SLICES_PER_PARTITION / 2)
         .toArrow()
     )
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
@@ -174,23 +177,25 @@ class _Salting:
         self.join_keys = list(keys) if self._hot is None else [*keys, "salt"]
 
     def salted(self, rows: DataFrame) -> DataFrame:
-        return self._with_salt(rows, content_salt(rows.schema, F.col("n_slices")))
+        if self._hot is None:
+            return rows
+        return self._with_salt(rows.withColumn("salt", row_hash(rows)), "pmod(salt, n_slices)")
 
     def join(self, salted: DataFrame, lookup: Lookup, how: str) -> DataFrame:
-        copies = self._with_salt(lookup.rows, F.expr("explode(sequence(0, n_slices - 1))"))
+        copies = lookup.rows
+        if self._hot is not None:
+            copies = self._with_salt(copies, "explode(sequence(0, n_slices - 1))")
         # Hashing saves sorting the rows, but unlike sorting it cannot spill.
         fits = lookup.n_bytes <= HASH_JOIN_BYTES_PER_TASK * shuffle_partitions(salted.sparkSession)
         joined = salted.join(copies.hint("shuffle_hash" if fits else "merge"), self.join_keys, how)
         return joined.drop("salt")
 
-    def _with_salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        if self._hot is None:
-            return side
+    def _with_salt(self, side: DataFrame, salt: str) -> DataFrame:
         # Keys are compared as structs so that a null key can be hot too.
         key = F.struct(*self._keys)
         slices = F.broadcast(self._hot.select(key.alias("hot_key"), "n_slices"))
         marked = side.join(slices, key == F.col("hot_key"), "left").fillna({"n_slices": 1})
-        return marked.withColumn("salt", salt).drop("hot_key", "n_slices")
+        return marked.withColumn("salt", F.expr(salt)).drop("hot_key", "n_slices")
 
 
 def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:

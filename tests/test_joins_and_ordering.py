@@ -40,10 +40,12 @@ def test_hot_keys_are_spread_over_tasks(skewed, names, no_broadcasts, configure)
     assert loads.agg(F.max("count")).first()[0] <= 10_000
 
 
-def test_a_hot_key_is_spread_even_if_one_file_holds_it(spark, names, no_broadcasts, configure):
+@pytest.mark.parametrize("columns", [["id", "key"], ["key"]], ids=["different rows", "copies"])
+def test_a_hot_key_is_spread_even_from_one_file(spark, names, no_broadcasts, configure, columns):
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(40_000, numPartitions=1).withColumn("key", F.lit(7).cast("bigint"))
-    loads = attach(materialize(rows), names).groupBy(F.spark_partition_id()).count()
+    stored = materialize(rows.select(*columns))
+    loads = attach(stored, names).groupBy(F.spark_partition_id()).count()
     assert loads.agg(F.max("count")).first()[0] <= 15_000
 
 
