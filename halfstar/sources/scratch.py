@@ -6,7 +6,7 @@ executor. Each application works in a folder of its own making, which goes when
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -21,18 +21,31 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DICTIONARY = "parquet.enable.dictionary"
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _creating = Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space now and return a scan of what was written."""
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    # Numbers here are mostly ids, hashes and sums, and trying a dictionary on them slows the write.
-    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.option(_DICTIONARY, False).options(**texts).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, _table_folder(rows.sparkSession))
+
+
+def materialize_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove the scratch tables that it made on the way."""
+    folder = _table_folder(spark)
+    with scratch_scope(spark):
+        return _write(steps(), folder)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of materialized tables that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop can release its state without knowing its origin.
+    """
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -55,6 +68,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _table_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, _scope.get() or _application_folder(spark))
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    # Numbers here are mostly ids, hashes and sums, and trying a dictionary on them slows the write.
+    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
+    rows.write.option(_DICTIONARY, False).options(**texts).parquet(folder.path, "append")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
 def _application_folder(spark: SparkSession) -> str:
     with _creating:
         shared = _shared_folder(spark)
