@@ -68,7 +68,8 @@ class Encoder:
         data, borders = bytes_of(self._library.prepare(texts))
         done = 0
         for low in range(0, len(data), BATCH_BYTES):
-            cuts = np.append(done, self._cuts(data, borders, low, min(low + BATCH_BYTES, len(data))))
+            high = min(low + BATCH_BYTES, len(data))
+            cuts = np.append(done, self._cuts(data, borders, low, high))
             buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
             coded = pc.dictionary_encode(
                 pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
@@ -103,8 +104,9 @@ class Encoder:
         sources[wanted_as[hits]] = np.arange(len(hits))
         missing = np.flatnonzero(sources < 0)
         sources[missing] = len(hits) + np.arange(len(missing))
+        known_ids = self._known_ids.take(hits)
         new_ids = self._encode_new(fragments.take(missing))
-        return pa.concat_arrays([self._known_ids.take(hits), new_ids]).take(sources)
+        return pa.concat_arrays([known_ids, new_ids]).take(sources)
 
     def _encode_new(self, fragments: pa.Array) -> pa.Array:
         sizes, parts = pc.binary_length(fragments).to_numpy(), [self._known_ids[:0]]
@@ -138,7 +140,7 @@ class _TokenizersFile:
             and splitter.get("type") == "ByteLevel"
             and splitter["use_regex"]
             and not splitter["add_prefix_space"]
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
         )
         reserved = "".join(token["content"] for token in added)
         allowed = _WHITE_SPACE + _PUNCTUATION if is_plain else ""
@@ -153,7 +155,7 @@ class _TokenizersFile:
 
 
 class _SentencePieceFile:
-    """A ``.model`` tokenizer. If it keeps all spaces and no piece spans two words, they are safe."""
+    """A ``.model`` tokenizer. Spaces are safe if it keeps them all and no piece spans one."""
 
     def __init__(self, path: str):
         self._model = SentencePieceProcessor(model_file=path)
