@@ -39,7 +39,9 @@ class Graph:
                 wave = np.arange(start, min(start + WAVE, len(layer)))
                 graph._insert(layers[: level + 1], wave, beam)
             # The last place closes a ring, so that no pruning can cut a node off.
-            layer[:, -1] = np.roll(np.arange(len(layer)), -1)
+            following = np.roll(np.arange(len(layer)), -1)
+            layer[:, -1] = np.where((layer == following[:, None]).any(axis=1), -1, following)
+            above = layer
         return graph
 
     def layers(self) -> list[np.ndarray]:
@@ -106,7 +108,8 @@ class Graph:
         starts, counts = runs(targets[order])
         targets, counts = targets[order[starts]], np.minimum(counts, self.degree)
         offers = np.full((len(targets), counts.max(initial=0)), -1)
-        offers[np.arange(offers.shape[1]) < counts[:, None]] = sources[order[ranges(starts, counts)]]
+        is_offered = np.arange(offers.shape[1]) < counts[:, None]
+        offers[is_offered] = sources[order[ranges(starts, counts)]]
         offers = -np.sort(-np.hstack([links[targets], offers]), axis=1)
         links[targets] = offers[:, : links.shape[1]]
         is_full = (offers[:, links.shape[1] :] >= 0).any(axis=1)
