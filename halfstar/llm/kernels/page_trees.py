@@ -21,15 +21,16 @@ PARAGRAPHS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p p
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _NEVER_CONTENT = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template "
+    "video".split()
 )
 
 # Words in a class, id or role that usually mark something other than the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies disqus footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies share sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "navbar navigation newsletter notice pager pagination popup promo related replies share "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
 # Containers nested deeper than this give their text to the last one that is not.
@@ -131,7 +132,7 @@ class _Builder:
                 self.end_block()
             return
         is_block = tag in CONTAINERS or tag in PARAGRAPHS
-        names, is_suspect, is_hidden = _read_attributes(attributes) if attributes else ("", False, False)
+        names, is_suspect, is_hidden = _read_attributes(attributes)
         if is_block:
             self.end_block()
             self._close_implied(tag)
@@ -189,7 +190,7 @@ class _Builder:
             self.close(tag)
 
     def _innermost(self, tag: str) -> _Element:
-        """The nearest open element that has this tag or is a block, if it is not buried too deep."""
+        """The nearest open element that has this tag or is a block, unless it lies too deep."""
         for element in self._stack[:-MAX_DEPTH:-1]:
             if element.tag == tag or element.tag in CONTAINERS or element.tag in PARAGRAPHS:
                 return element
@@ -198,7 +199,7 @@ class _Builder:
 
 @lru_cache(maxsize=1024)
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
-    """The words that name an element, whether they mark it as furniture, and whether it is hidden."""
+    """The words that name an element, if they mark it as furniture, and if it is hidden."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     words = _LETTERS.findall(" ".join(values.get(name, "") for name in ("id", "class", "role")))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
@@ -212,7 +213,7 @@ def _drop_suspects(container: Node, page_chars: int) -> None:
         if not child.is_suspect or _wraps_the_article(child, page_chars):
             _drop_suspects(child, page_chars)
             kept.append(child)
-        elif "header" in child.label and any(n.tag in ("article", "main") for n in container.lineage()):
+        elif "header" in child.label and {"article", "main"} & {n.tag for n in container.lineage()}:
             for headline in (node for node in child.walk() if node.tag == "h1"):
                 headline.parent = container
                 kept.append(headline)
@@ -220,5 +221,6 @@ def _drop_suspects(container: Node, page_chars: int) -> None:
 
 
 def _wraps_the_article(container: Node, page_chars: int) -> bool:
-    has_landmark = any(node.tag in ("main", "h1") for node in container.walk())
-    return has_landmark and container.tag != "header" and 2 * container.n_chars() > page_chars
+    tags = {node.tag for node in container.walk()}
+    holds_most = container.tag != "header" and 2 * container.n_chars() > page_chars
+    return "main" in tags or ("h1" in tags and (holds_most or "article" in tags))

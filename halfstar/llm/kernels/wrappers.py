@@ -6,6 +6,7 @@ slot from page to page is template. The part of the tree where most text varies
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from halfstar.llm.kernels.page_trees import Node, parse_page
@@ -14,6 +15,9 @@ from halfstar.llm.kernels.page_trees import Node, parse_page
 # two. Three are needed to take it from the edge of a run whose other blocks vary.
 CONSTANT_SHARE = 0.9
 
+# Up to this share of some text is a minor part of it.
+MINOR_SHARE = 1 / 3
+
 # A container of which more than this share is link text is a menu.
 MENU_SHARE = 0.7
 
@@ -31,6 +35,7 @@ class Slot:
     label: str
     children: list["Slot"] = field(default_factory=list)
     n_pages: int = 0
+    n_chars: int = 0
     blocks: Counter = field(default_factory=Counter)
 
 
@@ -40,16 +45,12 @@ Matching = list[tuple[Slot, Node]]
 def extract_main_texts(pages: list[str]) -> list[str]:
     """The main text of each of some pages of one host, with a line for each block."""
     trees, wrapper, slots = [parse_page(html) for html in pages], Slot("body"), {}
-    articles = set()
     for tree in trees:
         slots.update(_absorb(wrapper, tree))
-        # Copies of one article must not make its text look constant.
-        longest = max((block for node in tree.walk() for block in node.blocks), key=len, default="")
-        if longest not in articles:
-            articles.add(longest)
-            for node in tree.walk():
-                slots[node].n_pages += 1
-                slots[node].blocks.update(set(node.blocks))
+    for node in (node for tree in _one_per_article(trees) for node in tree.walk()):
+        slots[node].n_pages += 1
+        slots[node].blocks.update(set(node.blocks))
+        slots[node].n_chars += sum(map(len, node.blocks))
 
     varying = {node: _varying_blocks(node, slot) for node, slot in slots.items() if node.blocks}
     mass, n_filled = Counter(), Counter(slots.values())
@@ -67,7 +68,7 @@ def extract_main_texts(pages: list[str]) -> list[str]:
 
 
 def match_trees(slot: Slot, node: Node) -> Matching:
-    """The largest matching of nodes with equal labels that keeps parents and the order of siblings."""
+    """The largest matching of equal labels that keeps parents and the order of siblings."""
     if slot.label != node.label:
         return []
     if len(slot.children) * len(node.children) > MAX_TABLE_CELLS:
@@ -112,22 +113,47 @@ def _absorb(wrapper: Slot, tree: Node) -> dict[Node, Slot]:
     return slots
 
 
+def _one_per_article(trees: list[Node]) -> Iterator[Node]:
+    """The pages that are no copies of earlier ones, which would make their article look constant.
+
+    A copy has the same headlines and longest block, and little text that has not been seen.
+    """
+    signs, seen = set(), set()
+    for tree in trees:
+        runs = [node for node in tree.walk() if node.blocks and not _is_menu(node)]
+        blocks = [block for run in runs for block in run.blocks]
+        headlines = (block for run in runs if run.tag == "h1" for block in run.blocks)
+        sign = (max(blocks, key=len, default=""), *headlines)
+        n_new = sum(len(block) for block in blocks if block not in seen)
+        if sign not in signs or n_new > MINOR_SHARE * sum(map(len, blocks)):
+            signs.add(sign)
+            seen.update(blocks)
+            yield tree
+
+
 def _varying_blocks(run: Node, slot: Slot) -> list[str]:
-    """The blocks of a run that are not template. An article's own headline never is."""
+    """The blocks of a run that are not template."""
 
     def is_constant(block: str, at_least: int) -> bool:
         return slot.blocks[block] >= max(at_least, CONSTANT_SHARE * slot.n_pages)
 
-    if run.tag == "h1" and any(node.tag == "article" for node in run.lineage()):
-        return run.blocks
     if all(is_constant(block, 2) for block in run.blocks):
-        return []
+        return run.blocks if _is_declared_content(run) else []
     places = [place for place, block in enumerate(run.blocks) if not is_constant(block, 3)]
     inner = run.blocks[places[0] : places[-1] + 1]
-    # If most of a run is constant, its pages are versions of one article.
-    total = sum(len(block) * count for block, count in slot.blocks.items()) if inner != run.blocks else 0
-    trimmed = sum(map(len, run.blocks)) - sum(map(len, inner))
-    return inner if 3 * trimmed * slot.n_pages <= total else run.blocks
+    # If much of a run is constant, its pages are versions of one article.
+    n_trimmed = run.n_chars() - sum(map(len, inner))
+    return inner if n_trimmed <= MINOR_SHARE * slot.n_chars / max(slot.n_pages, 1) else run.blocks
+
+
+def _is_declared_content(run: Node) -> bool:
+    """Whether a run is the headline of an ``article`` element, or at least half of its text."""
+    article = _article_around(run)
+    return bool(article) and (run.tag == "h1" or 2 * run.n_chars() >= article.n_chars())
+
+
+def _article_around(node: Node) -> Node | None:
+    return next((outer for outer in node.lineage() if outer.tag == "article"), None)
 
 
 def _holder(run: Node) -> Node:
@@ -145,7 +171,7 @@ def _landmark(tree: Node) -> Node:
 
 def _content_runs(tree: Node, core: Node) -> list[Node]:
     """The runs of the article around the container with the most varying text, in page order."""
-    article = next((node for node in core.lineage() if node.tag == "article"), None)
+    article = _article_around(core)
     regions = [article or core]
     if not article and core.parent:
         regions = [node for node in core.parent.children if node is core or _continues(core, node)]
