@@ -13,6 +13,7 @@ Everything here is built from Spark's own functions, and the log is shuffled onc
 """
 
 import re
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ TURN_MARKS = {
 ROLE_MARK, TEXT_MARK, END_MARK = "[ROLE]", "[TEXT]", "[/ROLE]"
 TRAINED_ROLE = "assistant"
 
-_MARKS = (START, *(mark for pair in TURN_MARKS.values() for mark in pair), ROLE_MARK, TEXT_MARK, END_MARK)
+_MARKS = (START, *chain(*TURN_MARKS.values()), ROLE_MARK, TEXT_MARK, END_MARK)
 
 # In a text, the first character of a mark is escaped, and so is an ampersand that looks like this.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
@@ -143,7 +144,8 @@ def read_turns(formatted: Column) -> Column:
         role, text = unescape(spelled), F.substring_index(turn, TEXT_MARK, -1)
         for name, (before, _) in TURN_MARKS.items():
             role = F.when(turn.startswith(before), name).otherwise(role)
-            text = F.when(turn.startswith(before), F.substr(turn, F.lit(len(before) + 1))).otherwise(text)
+            body = F.substr(turn, F.lit(len(before) + 1))
+            text = F.when(turn.startswith(before), body).otherwise(text)
         return F.struct(role.alias("role"), unescape(text).alias("text"))
 
     closings = _any_of([END_MARK, *(after for _, after in TURN_MARKS.values())])
@@ -153,10 +155,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_masked(formatted: Column, loss_spans: Column) -> Column:
     """The original text under the loss mask, span after span."""
-    texts = F.transform(
-        loss_spans,
-        lambda span: F.substr(formatted, (span["start"] + 1).cast("int"), span["length"].cast("int")),
-    )
+    texts = F.transform(loss_spans, lambda span: F.substr(formatted, span.start + 1, span.length))
     return F.array_join(F.transform(texts, unescape), "")
 
 

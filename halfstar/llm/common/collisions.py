@@ -69,7 +69,8 @@ def colliding_entries(table: DataFrame, entry: np.dtype, passive: str | None = N
     packed = map_partitions(
         table.select("owner", "entries", "n_entries"), pack, "bucket bigint, block binary"
     )
-    return map_partitions(packed.repartition("bucket").sortWithinPartitions("bucket"), unpack, fields)
+    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return map_partitions(by_bucket, unpack, fields)
 
 
 def _with_owners(batch: pa.RecordBatch, entry: np.dtype, owned: np.dtype) -> np.ndarray:
@@ -86,7 +87,7 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _sift(entries: np.ndarray, passive: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The entries that collide; and by key, the others together with a stand-in for each of those."""
+    """The entries that collide; and, sorted, the others with a stand-in per colliding key."""
     entries = entries.take(np.argsort(entries["key"].copy()))
     starts, sizes = runs(entries["key"])
     collides = sizes > 1

@@ -35,8 +35,9 @@ def label_components(links: DataFrame, level: int = 0) -> Lookup:
     )
     if n_tasks == 1:
         return store_lookup(local.drop("turn"), "node")
-    labels = store_lookup(local.groupBy("node").agg(F.min_by("label", "turn").alias("label")), "node")
-    half = store(attach(links, labels).select(F.col("other").alias("node"), F.col("label").alias("other")))
+    earliest = local.groupBy("node").agg(F.min_by("label", "turn").alias("label"))
+    labels = store_lookup(earliest, "node")
+    half = store(attach(links, labels).selectExpr("other AS node", "label AS other"))
     ends = F.greatest("label", "other").alias("node"), F.least("label", "other").alias("other")
     smaller = store(attach(half, labels).where("label != other").select(*ends).distinct())
     release(half)

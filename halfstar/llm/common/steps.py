@@ -25,7 +25,8 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def store_lookup(rows: DataFrame, *keys: str) -> Lookup:
     """Store and measure a table with unique keys, for joins that bear skew."""
-    return Lookup.of_stored(store(rows), *keys)
+    with _freeing_shuffles(rows.sparkSession):
+        return Lookup.build(rows, *keys)
 
 
 def store_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ are summed where they are found and pairs never become rows. A crowded leaf is c
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,8 +101,8 @@ def _count_and_centre(nodes: DataFrame) -> tuple[int, np.ndarray]:
         grains = np.rint(unit_vectors(matrix_of(batch["embedding"], width)) / _CENTRE_GRAIN)
         yield {"axis": np.arange(width), "grains": grains.astype(np.int64).sum(axis=0)}
 
-    partial = map_batches(nodes.select("embedding"), add, "axis int, grains bigint")
-    totals = sorted(partial.groupBy("axis").sum("grains").collect())
+    sums = map_batches(nodes.select("embedding"), add, "axis int, grains bigint")
+    totals = sorted(sums.groupBy("axis").sum("grains").collect())
     return n_nodes, np.array([grains for _, grains in totals]) * _CENTRE_GRAIN / n_nodes
 
 
@@ -117,12 +118,13 @@ def _links(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     members = routed.withColumn("leaf", F.explode("leaves"))
     n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n_blocks")
     crowded = store_lookup(members.groupBy("leaf").agg(n_blocks).where("n_blocks > 1"), "leaf")
+    compare = partial(_compare, width=width, threshold=threshold)
 
     def search(first_tree: int) -> DataFrame:
         tree = F.shiftright("leaf", TREE_SHIFT)
-        tiles = _tiles(members.where(tree.between(first_tree, first_tree + TREES_AT_ONCE - 1)), crowded)
+        chosen = members.where(tree.between(first_tree, first_tree + TREES_AT_ONCE - 1))
         schema = "node bigint, n_links bigint, other bigint"
-        return store(map_groups(tiles, "tile", lambda batch: _compare(batch, width, threshold), schema))
+        return store(map_groups(_tiles(chosen, crowded), "tile", compare, schema))
 
     return stack(*map(search, range(0, forest.n_trees, TREES_AT_ONCE)))
 

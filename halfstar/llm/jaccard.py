@@ -61,7 +61,7 @@ def similar_components(
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
-    """Exactly one row of each component, the one with the smallest ``doc_id``, with all its columns.
+    """Exactly one row of each component, with the smallest ``doc_id`` and with all its columns.
 
     Rows that agree in ``doc_id`` and ``text`` count as one, even without words.
     """
@@ -93,7 +93,8 @@ class _Join:
 
     def _steps(self, documents: DataFrame) -> DataFrame:
         rows, contested = self._screen(documents)
-        texts = store(attach(documents, contested, how="inner").select("node", "text").dropDuplicates(["node"]))
+        texts = attach(documents, contested, how="inner").select("node", "text")
+        texts = store(texts.dropDuplicates(["node"]))
         labels = self._verify(self._cells(self._probes(texts)), texts)
         classes = with_first_member(contested.rows.select("digest", "node", "first_id"), labels)
         is_first = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("first_id"))
@@ -106,7 +107,7 @@ class _Join:
         )
 
     def _screen(self, documents: DataFrame) -> tuple[DataFrame, Lookup]:
-        """The size and digest of every row, and a ``node`` for each text that may have a partner."""
+        """Every row's size and digest, and a ``node`` for each text that may have a partner."""
 
         def index(batch: pa.RecordBatch) -> Iterator[Columns]:
             segments = self._segments(batch)
@@ -121,8 +122,8 @@ class _Join:
             }
 
         identity = (*DOCUMENT_KEY, "doc_id", "digest")
-        schema = """doc_order bigint, variant bigint, doc_id bigint, digest binary, n_shingles bigint,
-            in_own_band boolean, n_spare bigint, entries binary, n_entries bigint"""
+        schema = """doc_order bigint, variant bigint, doc_id bigint, digest binary,
+            n_shingles bigint, in_own_band boolean, n_spare bigint, entries binary, n_entries int"""
         digested = documents.withColumn("digest", F.unhex(F.sha2("text", 256)))
         sets = store_numbered(map_batches(digested, index, schema), "owner")
         shared = colliding_entries(sets, _KEY_ONLY).groupBy("owner").count()
@@ -155,7 +156,12 @@ class _Join:
             # A set whose probes are all free has no partner, so nobody needs to find it.
             paying = costs > 0
             kept = batch.filter(paying)
-            yield {"key": kept["key"], "node": kept["node"], "probes": probes[paying], "cost": costs[paying]}
+            yield {
+                "key": kept["key"],
+                "node": kept["node"],
+                "probes": probes[paying],
+                "cost": costs[paying],
+            }
 
         schema = "node bigint, n_spare bigint, entries binary, n_entries bigint"
         sets = store_numbered(map_batches(texts, index, schema), "owner")
@@ -179,24 +185,27 @@ class _Join:
         """
         probed = probes.where("probes").groupBy("key")
         leaders = probed.agg(F.min("node").alias("leader"), F.min("cost").alias("least_cost"))
-        found = attach(probes, store_lookup(leaders, "key"), how="inner").where("cost >= least_cost")
-        members = store(found.select("leader", "node").distinct())
-        homes = members.groupBy("node").agg(F.min("leader").alias("cell"), F.bool_or(F.expr("leader = node")).alias("leads"))
+        found = attach(probes, store_lookup(leaders, "key"), how="inner")
+        members = store(found.where("cost >= least_cost").select("leader", "node").distinct())
+        leads = F.expr("bool_or(leader = node) AS leads")
+        homes = members.groupBy("node").agg(F.min("leader").alias("cell"), leads)
         homes = homes.where("leads").select(F.col("node").alias("leader"), "cell")
-        return store(attach(members, store_lookup(homes, "leader")).select("cell", "node").distinct())
+        cells = attach(members, store_lookup(homes, "leader"))
+        return store(cells.select("cell", "node").distinct())
 
     def _verify(self, cells: DataFrame, texts: DataFrame) -> Lookup:
         """The components of all links within cells.
 
         A large cell is first dealt twice into random blocks, which takes linear work and unites
-        most of a group of near copies. Only texts outside its largest component then meet all others.
+        most of a group of near copies. Then only texts outside its largest component meet all.
         """
         weight = F.greatest(F.octet_length("text"), F.lit(SMALLEST_WEIGHT)).alias("weight")
         members = store(cells.join(texts, "node").select("*", weight))
         large = store_lookup(_blocks(members, "n_blocks").where("n_blocks > 1"), "cell")
         dealt = attach(members, large).fillna({"n_blocks": 1})
         two_blocks = F.array_distinct(F.array(_block("n_blocks", 0), _block("n_blocks", 1)))
-        labels = label_components(store(self._links(_in_tiles(dealt, two_blocks, F.array(F.lit(0))))))
+        blocks = _in_tiles(dealt, two_blocks, F.array(F.lit(0)))
+        labels = label_components(store(self._links(blocks)))
         if not large.n_rows:
             return labels
 
@@ -214,7 +223,7 @@ class _Join:
         return label_components(store(known.union(self._links(tiles))))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
-        """Within each tile, a link from every text to the first that similar pairs connect it with."""
+        """Within each tile, a link from every text to the first that similar pairs lead to."""
 
         def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
             elements, sizes = shingles.exact_sets(batch["text"], self.shingle_words)

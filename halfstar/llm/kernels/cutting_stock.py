@@ -137,7 +137,7 @@ def _length_classes(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _best_fit(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> np.ndarray:
-    """Patterns for the few pieces that rounding leaves: the longest first, each where it is tightest."""
+    """Patterns for the few pieces that rounding leaves: longest first, each in the tightest gap."""
     patterns, room = [], np.empty(0, np.int64)
     for index in reversed(range(len(sizes))):
         left = demands[index]

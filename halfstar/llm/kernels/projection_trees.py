@@ -36,7 +36,13 @@ class Forest:
 
     @classmethod
     def design(
-        cls, n_vectors: int, centre: np.ndarray, threshold: float, recall: float, leaf_rows: int, seed: int
+        cls,
+        n_vectors: int,
+        centre: np.ndarray,
+        threshold: float,
+        recall: float,
+        leaf_rows: int,
+        seed: int,
     ) -> "Forest":
         """Deep enough for leaves of ``leaf_rows``, and with enough trees to reach ``recall``.
 

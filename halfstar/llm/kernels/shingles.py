@@ -54,7 +54,7 @@ def overlaps(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _spaced(words: Words, values: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """Word values with zeros after each text, where the shingles start, and their number per text."""
+    """Word values with zeros after each text, the shingles' starts, and their number per text."""
     firsts = offsets_of(words.counts + width)
     spaced = np.zeros(firsts[-1], values.dtype)
     spaced[ranges(firsts[:-1], words.counts)] = values

@@ -59,7 +59,7 @@ def deep_branchings(suffixes: pa.RecordBatch, window: int) -> Iterator[Branching
 
 
 def merged_spans(suffixes: pa.RecordBatch, lengths: np.ndarray) -> dict[str, np.ndarray]:
-    """The positions and ends of the repeats at suffixes in corpus order, joined where they touch."""
+    """The spans of the repeats at suffixes in corpus order, joined where they touch."""
     spans = {name: suffixes[name].to_numpy()[lengths > 0] for name in POSITION}
     shifts = owners_of(runs(spans["doc_order"], spans["variant"])[1]) << 32
     reached = np.maximum.accumulate(shifts + spans["start"] + lengths[lengths > 0])

@@ -19,8 +19,9 @@ class Words:
     """The words of all texts, numbered through. ``counts`` tells how many each text has."""
 
     def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.string()).fill_null("")
         # Trailing spaces part the texts and let a chunk be read past the end of the last word.
-        padded = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " " * _CHUNK)
+        padded = pc.binary_join_element_wise(texts, "", " " * _CHUNK)
         self.data, self.borders = bytes_of(padded)
         in_word = np.zeros(len(self.data) + 1, bool)
         in_word[1:] = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)

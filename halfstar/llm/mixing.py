@@ -115,7 +115,7 @@ def _pareto_rank() -> Column:
 
 
 def _sources(rows: DataFrame, recipe: Recipe) -> Lookup:
-    """Per source: its target, its ``certain`` copies and how to sample the ``rest`` of the words."""
+    """Per source: its target, its ``certain`` copies and how to sample the ``rest``."""
     by_measure = store(rows.groupBy("stratum", "measure").agg(F.sum("size").alias("words")))
     sizes = by_measure.groupBy("stratum").agg(F.sum("words").alias("source_size"))
     certain = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
@@ -132,11 +132,12 @@ def _sources(rows: DataFrame, recipe: Recipe) -> Lookup:
         F.sum(F.col("words") * F.col("measure")).over(ascending).alias("open_mass"),
     )
     scale = F.max(F.try_divide(F.col("rest") - F.col("sure_words"), "open_mass")).alias("scale")
-    return store_lookup(sources.join(guesses, "stratum").groupBy(*sources.columns).agg(scale), "stratum")
+    scaled = sources.join(guesses, "stratum").groupBy(*sources.columns).agg(scale)
+    return store_lookup(scaled, "stratum")
 
 
 def _with_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Raise the words per unit of weight until the uncapped sources absorb what the capped cannot."""
+    """Raise the words per unit of weight until the uncapped sources absorb the others' excess."""
     n_sources, n_words = sizes.agg(F.count("*"), F.sum("source_size")).first()
     name = F.col("stratum.source")
     ordered = weight_before(sizes, [name.asc_nulls_last()], F.lit(1), largest_group=n_sources)

@@ -38,6 +38,7 @@ SEARCH_BEAM = 128
 # Copies of a vector are one node; ``ids`` lists each node's ``n_ids`` ids in ascending order.
 INDEX_SCHEMA = """shard int, width int, degree int, ids array<bigint>, n_ids array<int>,
     vectors array<double>, links array<int>"""
+_BLOCK_SCHEMA = "block int, query_ids array<bigint>, queries array<double>"
 
 
 @dataclass(frozen=True)
@@ -99,12 +100,13 @@ class NeighborIndex:
 
         n_shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
         _, dealt, n_blocks = _deal(queries, block_rows)
-        blocks = map_partitions(dealt, pack, "block int, query_ids array<bigint>, queries array<double>")
+        blocks = map_partitions(dealt, pack, _BLOCK_SCHEMA)
         visit = (F.col("shard").cast("bigint") * n_blocks + F.col("block")).alias("visit")
         shards = _for_each(self.shards, "block", n_blocks).select("*", visit)
         blocks = _for_each(blocks, "shard", n_shards).select("query_ids", "queries", visit)
         # A visit is little data and much work, so Spark must not size these tasks by their bytes.
-        n_tasks = min(n_shards * n_blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_tasks = min(n_shards * n_blocks, 16 * cores)
         visits = shards.repartition(n_tasks, "visit").join(blocks.hint("merge"), "visit")
         found = map_partitions(visits, answer, "query_id bigint, vec_id bigint, score double")
         nearest = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -112,7 +114,7 @@ class NeighborIndex:
 
 
 def _deal(embeddings: DataFrame, rows_per_part: int) -> tuple[DataFrame, DataFrame, int]:
-    """The stored usable vectors, these with each ``part`` in its own task, and the parts' number."""
+    """The stored usable vectors, the same with a task per ``part``, and the number of parts."""
     usable = embeddings.where(F.isnotnull("vec_id") & is_usable("embedding"))
     vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
     vectors = store(usable.groupBy(vec_id).agg(F.min("embedding").alias("embedding")))

@@ -69,7 +69,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: ``n_tokens``, the ``offsets`` of its pieces and its ``ids`` for training.
+    """Per ``sequence_id``: ``n_tokens``, the ``offsets`` of its pieces and all its ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two already.
     """

@@ -42,7 +42,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     n_cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, by_size)).alias("n_cohorts")
     large_hosts = store_lookup(rows.groupBy("host").agg(n_cohorts).where("n_cohorts > 1"), "host")
     turn = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_cohorts"))
-    dealt = attach(rows, large_hosts).select(F.xxhash64("host", turn).alias("cohort"), *rows.columns)
+    dealt = attach(rows, large_hosts).withColumn("cohort", F.xxhash64("host", turn))
     texts = map_groups(dealt, "cohort", _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 

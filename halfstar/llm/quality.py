@@ -94,7 +94,7 @@ class QualityModel:
         return np.exp(good - np.logaddexp(good, bad))
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Per row: ``doc_id``, its ``score`` from 0 to 1, and ``predicted``, 1 from the threshold on.
+        """Per row: ``doc_id``, a ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on.
 
         Only the text is an input, and all of it. A null text is scored as an empty one, and equal
         texts tie. Repeated rows and rows without ``doc_id`` are scored like any other. An empty

@@ -1,5 +1,7 @@
 """The operators with their production settings, each on its whole table in a folder."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's links and component at a cosine of 0.9, and whether it is the one to keep."""
+    """Each embedding's links and component at a cosine of 0.9, and whether it is kept."""
     return forest.near_duplicate_vectors(read_corpus(spark, data_dir, "embeddings"))
 
 
@@ -58,7 +60,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, from a model that never saw the labels of a quarter of them."""
+    """Each document's quality score, from a model that never saw a quarter of the labels."""
     documents = read_corpus(spark, data_dir, "documents")
     scores = QualityModel.fit(documents, training_labels(spark, data_dir)).score(documents)
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
@@ -71,3 +73,46 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
+
+
+# Plain DuckDB statements of the two queries whose result SQL can give exactly.
+_WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
+_LOWER_CASE = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+SIMILAR_DOCUMENTS_SQL = f"""
+WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(_LOWER_CASE)} AS words FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[i:i + 4], ' ')
+        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
+    FROM split),
+elements AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM elements AS a JOIN elements AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT r.doc_id, l.other FROM reached AS r JOIN links AS l ON l.doc_id = r.other)
+SELECT doc_id, len(shingles) AS n_shingles, component_id
+FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY ALL) USING (doc_id)
+"""
+
+REPEATED_PASSAGES_SQL = f"""
+WITH split AS (SELECT doc_id, {_WORDS.format("text")} AS words FROM documents),
+places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+           unnest([array_to_string(words[i:i + 19], ' ')
+                   FOR i IN generate_series(1, len(words) - 19)]) AS passage
+    FROM split),
+judged AS (
+    SELECT *, passage IS NOT NULL
+              AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM places),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes
+    FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""

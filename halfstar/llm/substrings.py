@@ -50,14 +50,15 @@ _SPAN = "doc_order bigint, variant bigint, start int, end int"
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW) -> Lookup:
-    """By document key, the ``spans`` of words (``start`` from 0, ``end`` excluded) to be removed."""
+    """By document key, the ``spans`` of words to remove: ``start`` from 0, ``end`` excluded."""
     if window < 1:
         raise ValueError("A window has at least one word")
     keyed = with_document_key(documents.select("doc_id", "text")).drop("doc_id")
 
     def steps() -> DataFrame:
         spans = _spans(_suffixes(keyed, _stretches(keyed, window), window), window)
-        return spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        span = F.struct("start", "end")
+        return spans.groupBy(*DOCUMENT_KEY).agg(F.collect_set(span).alias("spans"))
 
     return Lookup.of_stored(store_last(documents.sparkSession, steps), *DOCUMENT_KEY)
 
@@ -181,20 +182,24 @@ def _later_windows(suffixes: DataFrame, window: int) -> DataFrame:
 def _cut(documents: DataFrame, window: int, keep_layout: bool) -> DataFrame:
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         words = Words(texts)
-        starts, ends = (words.offsets[_list_owners(spans)] + np.asarray(field) for field in spans.flatten().flatten())
-        size = len(words) + 1
-        covering = np.cumsum(np.bincount(starts, minlength=size) - np.bincount(ends, minlength=size))
-        is_kept = covering[:-1] == 0
+        shifts = words.offsets[_list_owners(spans)]
+        opened, closed = (
+            np.bincount(shifts + field.to_numpy(), minlength=len(words) + 1)
+            for field in spans.flatten().flatten()
+        )
+        is_kept = np.cumsum(opened - closed)[:-1] == 0
         n_removed = sums_of(~is_kept, words.counts)
         if keep_layout:
             is_kept &= np.repeat(n_removed > 0, words.counts)
-            shortened = words.join_with_gaps(np.flatnonzero(is_kept), sums_of(is_kept, words.counts))
+            n_kept = sums_of(is_kept, words.counts)
+            shortened = words.join_with_gaps(np.flatnonzero(is_kept), n_kept)
             kept = pc.if_else(n_removed > 0, shortened, texts)
         else:
             kept = words.join(np.flatnonzero(is_kept), words.counts - n_removed)
-        return pa.StructArray.from_arrays([words.counts, n_removed, kept], ["n_words", "n_removed", "kept"])
+        return pc.make_struct(words.counts, n_removed, kept, field_names=list(fields))
 
-    result = "struct<n_words: bigint, n_removed: bigint, kept: string>"
+    fields = {"n_words": "bigint", "n_removed": "bigint", "kept": "string"}
+    result = ", ".join(f"{name} {kind}" for name, kind in fields.items())
     # Marked so, the function is not called a second time for a filter on its result.
     function = column_function(documents.sparkSession, cut, result).asNondeterministic()
     marked = attach(with_document_key(documents), repeated_spans(documents, window))

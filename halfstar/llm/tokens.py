@@ -38,7 +38,8 @@ def count_tokens(
 def token_count(spark: SparkSession, text: Column | str, tokenizer: str | None = None) -> Column:
     """The number of tokens in a text column, without begin or end tokens, truncation or padding."""
     encoder = share_tokenizer(spark, tokenizer)
-    return column_function(spark, lambda texts: encoder().lengths(texts), "bigint", BATCH_BYTES)(text)
+    count = column_function(spark, lambda texts: encoder().lengths(texts), "bigint", BATCH_BYTES)
+    return count(text)
 
 
 def share_tokenizer(spark: SparkSession, path: str | None) -> Callable[[], Encoder]:

@@ -81,4 +81,5 @@ def vector_components(vectors, threshold=0.9):
     linked = units @ units.T >= threshold
     np.fill_diagonal(linked, False)
     first = components(range(len(vectors)), np.argwhere(linked).tolist())
-    return [(row, int(n), first[row], first[row] == row) for row, n in enumerate(linked.sum(axis=1))]
+    n_links = linked.sum(axis=1).tolist()
+    return [(row, n, first[row], first[row] == row) for row, n in enumerate(n_links)]
