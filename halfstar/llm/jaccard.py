@@ -7,11 +7,13 @@
 2. The distinct texts among the rest also index their one-deletion neighbourhoods. From the length
    of every list in that index, each works out the cheapest way to spend its units.
 3. The members of the probed lists meet in cells, where their real shingles are compared.
-4. Links are joined into components. Pairs never become rows: a task reports one link per text.
+4. Links are joined into components. A task reports one link per text, so pairs become rows only
+   if ``similar_pairs`` asks for them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,23 @@ def similar_components(
     return join.components(documents).select("doc_id", "n_shingles", "component_id")
 
 
+class SimilarPairs(NamedTuple):
+    """The whole join, with each group of exact copies under its smallest id."""
+
+    pairs: DataFrame  # doc_id, other_id, jaccard
+    members: DataFrame  # doc_id, representative_id
+
+
+def similar_pairs(
+    documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> SimilarPairs:
+    """Every link of ``similar_components`` between different texts, once and smaller id first.
+
+    Odd rows are treated as there. Unlike components, pairs can outnumber the documents by far.
+    """
+    return _Join(Bands(threshold), shingle_words).pairs(documents)
+
+
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
@@ -91,10 +110,33 @@ class _Join:
         keyed = with_document_key(documents.select("doc_id", "text"))
         return store_last(documents.sparkSession, lambda: self._steps(keyed))
 
+    def pairs(self, documents: DataFrame) -> SimilarPairs:
+        def report(batch: pa.RecordBatch) -> Iterator[Columns]:
+            nodes = batch["node"].to_numpy()
+            for first, second, jaccard in self._compare(batch):
+                node, other = np.sort([nodes[first], nodes[second]], axis=0)
+                yield {"node": node, "other": other, "jaccard": jaccard}
+
+        rows, contested, texts = self._screen(with_document_key(documents.select("doc_id", "text")))
+        members, large = _with_texts(self._cells(self._probes(texts)), texts)
+        dealt = attach(members, large).fillna({"n_blocks": 1})
+        tiles = _all_tiles(dealt, "n_blocks", dealt, "n_blocks")
+        found = map_groups(tiles, "tile", report, "node bigint, other bigint, jaccard double")
+        pairs = found.where("node != other").distinct()
+        names = contested.keyed_by("node").select("first_id")
+        for _ in range(2):
+            named = attach(store(pairs), names)
+            pairs = named.selectExpr("other AS node", "first_id AS other", "jaccard")
+        copies = attach(rows, contested.keyed_by("digest").select("first_id"))
+        return SimilarPairs(
+            pairs.withColumn("ids", F.array_sort(F.array("node", "other"))).selectExpr(
+                "ids[0] AS doc_id", "ids[1] AS other_id", "jaccard"
+            ),
+            copies.selectExpr("doc_id", "coalesce(first_id, doc_id) AS representative_id"),
+        )
+
     def _steps(self, documents: DataFrame) -> DataFrame:
-        rows, contested = self._screen(documents)
-        texts = attach(documents, contested, how="inner").select("node", "text")
-        texts = store(texts.dropDuplicates(["node"]))
+        rows, contested, texts = self._screen(documents)
         labels = self._verify(self._cells(self._probes(texts)), texts)
         classes = with_first_member(contested.rows.select("digest", "node", "first_id"), labels)
         is_first = F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("first_id"))
@@ -106,8 +148,8 @@ class _Join:
             (F.isnull("node") | is_first).alias("is_first"),
         )
 
-    def _screen(self, documents: DataFrame) -> tuple[DataFrame, Lookup]:
-        """Every row's size and digest, and a ``node`` for each text that may have a partner."""
+    def _screen(self, documents: DataFrame) -> tuple[DataFrame, Lookup, DataFrame]:
+        """Every row's size and digest; and of the texts that may have partners, nodes and texts."""
 
         def index(batch: pa.RecordBatch) -> Iterator[Columns]:
             segments = self._segments(batch)
@@ -135,7 +177,8 @@ class _Join:
         contested = Lookup.of_stored(store_numbered(distinct, "node"), *DOCUMENT_KEY)
         rows = store(sets.where("in_own_band").select(*identity, "n_shingles"))
         release(sets)
-        return rows, contested
+        texts = attach(documents, contested, how="inner").select("node", "text")
+        return rows, contested, store(texts.dropDuplicates(["node"]))
 
     def _probes(self, texts: DataFrame) -> DataFrame:
         """Rows of ``key``, ``node``, whether it ``probes`` that list, and its whole ``cost``."""
@@ -199,9 +242,7 @@ class _Join:
         A large cell is first dealt twice into random blocks, which takes linear work and unites
         most of a group of near copies. Then only texts outside its largest component meet all.
         """
-        weight = F.greatest(F.octet_length("text"), F.lit(SMALLEST_WEIGHT)).alias("weight")
-        members = store(cells.join(texts, "node").select("*", weight))
-        large = store_lookup(_blocks(members, "n_blocks").where("n_blocks > 1"), "cell")
+        members, large = _with_texts(cells, texts)
         dealt = attach(members, large).fillna({"n_blocks": 1})
         two_blocks = F.array_distinct(F.array(_block("n_blocks", 0), _block("n_blocks", 1)))
         blocks = _in_tiles(dealt, two_blocks, F.array(F.lit(0)))
@@ -216,33 +257,43 @@ class _Join:
         strays = attach(crowded, store_lookup(cores, "cell", "label"), how="anti")
         stray_blocks = store_lookup(_blocks(strays, "n_stray_blocks"), "cell")
         strays, others = (attach(side, stray_blocks, how="inner") for side in (strays, crowded))
-        tiles = _in_tiles(strays, F.array(_block("n_stray_blocks", 2)), _every("n_blocks")).union(
-            _in_tiles(others, _every("n_stray_blocks"), F.array(_block("n_blocks", 3)))
-        )
+        tiles = _all_tiles(strays, "n_stray_blocks", others, "n_blocks")
         known = labels.rows.select("node", F.col("label").alias("other"))
         return label_components(store(known.union(self._links(tiles))))
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Within each tile, a link from every text to the first that similar pairs lead to."""
 
-        def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
-            elements, sizes = shingles.exact_sets(batch["text"], self.shingle_words)
-            offsets, roots = offsets_of(sizes), np.arange(len(batch))
-            for start, count in zip(*runs(batch["tile"].to_numpy())):
-                own = sizes[start : start + count]
-                common = shingles.overlaps(elements[offsets[start] : offsets[start + count]], own)
-                pairs = np.nonzero(self.bands.are_similar(common, own[:, None] + own))
-                roots[start : start + count] = start + smallest_reachable(count, *pairs)
+        def connect(batch: pa.RecordBatch) -> Iterator[Columns]:
+            first, second, _ = map(np.concatenate, zip(*self._compare(batch)))
             nodes = batch["node"].to_numpy()
-            linked = nodes != nodes[roots]
-            yield {"node": nodes[linked], "other": nodes[roots[linked]]}
-
-        return map_groups(tiles, "tile", compare, "node bigint, other bigint")
+            roots = nodes[smallest_reachable(len(nodes), first, second)]
+            yield {"node": nodes[nodes != roots], "other": roots[nodes != roots]}
+
+        return map_groups(tiles, "tile", connect, "node bigint, other bigint")
+
+    def _compare(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per tile, the two rows and the Jaccard similarity of each similar pair."""
+        elements, sizes = shingles.exact_sets(batch["text"], self.shingle_words)
+        offsets = offsets_of(sizes)
+        for start, count in zip(*runs(batch["tile"].to_numpy())):
+            own = sizes[start : start + count]
+            common = shingles.overlaps(elements[offsets[start] : offsets[start + count]], own)
+            first, second = np.nonzero(self.bands.are_similar(common, own[:, None] + own))
+            common = common[first, second]
+            yield start + first, start + second, common / (own[first] + own[second] - common)
 
     def _segments(self, batch: pa.RecordBatch) -> Segments:
         return Segments(self.bands, *shingles.hashed_sets(batch["text"], self.shingle_words))
 
 
+def _with_texts(cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, Lookup]:
+    """All cells' members with their texts, and the ``n_blocks`` of cells that need several."""
+    weight = F.greatest(F.octet_length("text"), F.lit(SMALLEST_WEIGHT)).alias("weight")
+    members = store(cells.join(texts, "node").select("*", weight))
+    return members, store_lookup(_blocks(members, "n_blocks").where("n_blocks > 1"), "cell")
+
+
 def _blocks(members: DataFrame, name: str) -> DataFrame:
     needed = F.least(F.ceil(F.sum("weight") / BLOCK_BYTES), F.ceil(F.count("*") / 2))
     return members.groupBy("cell").agg(needed.cast("int").alias(name))
@@ -256,6 +307,12 @@ def _every(n_blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
 
+def _all_tiles(left: DataFrame, n_left: str, right: DataFrame, n_right: str) -> DataFrame:
+    """Every block of a cell's left texts together with every block of its right texts."""
+    across = _in_tiles(left, F.array(_block(n_left, 2)), _every(n_right))
+    return across.union(_in_tiles(right, _every(n_left), F.array(_block(n_right, 3))))
+
+
 def _in_tiles(members: DataFrame, rows: Column, columns: Column) -> DataFrame:
     """A copy of each text for the given rows and columns of its cell's grid."""
     placed = members.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))

@@ -1,6 +1,7 @@
 """The similarity join against the overlaps of all pairs."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -44,6 +45,17 @@ def test_a_large_group_is_verified_in_blocks(spark, monkeypatch, no_broadcasts):
     assert rows_of(found) == brute_force.similar_components(documents)
 
 
+def test_the_whole_join_has_every_pair_of_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_BYTES", 10 * jaccard.SMALLEST_WEIGHT)
+    documents = families()
+    firsts = {text: doc_id for doc_id, text in reversed(documents)}
+    sets = sorted((doc_id, brute_force.shingles_of(text)) for text, doc_id in firsts.items())
+    scored = [(i, j, len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(sets, 2)]
+    pairs, members = jaccard.similar_pairs(table(spark, documents))
+    assert rows_of(pairs) == [pair for pair in scored if pair[2] >= 0.8]
+    assert rows_of(members) == [(doc_id, firsts[text]) for doc_id, text in documents]
+
+
 LONG = prose(5, 250_000)
 ODD_ROWS = [
     (1, None),
