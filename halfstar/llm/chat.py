@@ -43,6 +43,7 @@ _MARKS = (START, *chain(*TURN_MARKS.values()), ROLE_MARK, TEXT_MARK, END_MARK)
 # In a text, the first character of a mark is escaped, and so is an ampersand that looks like this.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
+_PART_WITHOUT_TURN = 2**62
 _PART = ("conv_id", "part", "is_whole")
 _MESSAGE = (*_PART, "turn", "message_id")
 
@@ -67,7 +68,7 @@ def fold_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Da
     A null ``seq`` comes first; on a tie, deltas come last, then kind and text decide. The role is
     the first that an event names. A null role or text is empty. Other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1))
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_PART_WITHOUT_TURN))
     log = events.where(F.col("kind").isin(DELTA, *RESETS)).select(
         # Inside a struct, a null id joins like any other.
         F.struct("conv_id").alias("conversation"),
@@ -80,12 +81,15 @@ def fold_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Da
         "role",
         "text",
     )
-    in_parts = log.where("part != 0").select("conversation", F.lit(False).alias("is_whole"))
-    log = attach(log, store_lookup(in_parts.distinct(), "conversation")).fillna({"is_whole": True})
+    extents = log.groupBy("conversation").agg(F.expr("min(part) low"), F.expr("max(part) high"))
+    unusual = store_lookup(extents.where("low != 0 OR high != 0"), "conversation")
+    log = attach(log, unusual).withColumns(
+        {"part": F.expr("part - coalesce(low, 0)"), "is_whole": F.expr("low <=> high")}
+    )
 
     event = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", "text", "role")
     histories = (
-        log.drop("conversation")
+        log.drop("conversation", "low", "high")
         .repartition(*_PART)
         .groupBy(*_MESSAGE)
         .agg(F.sort_array(F.collect_set(event)).alias("events"))
@@ -104,8 +108,8 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     """Per ``conv_id`` and ``part``: the ``formatted`` text and the ``loss_spans`` to train on.
 
     Most conversations have one part, which ``is_whole``; the text of any other is that of its parts
-    in ascending order. A span gives the ``start`` (from 0, within the part) and ``length`` in code
-    points of one assistant text, without its marks.
+    in ascending order from 0. A span gives the ``start`` (from 0, within the part) and ``length``
+    in code points of one assistant text, without its marks.
 
     Messages are ordered by turn, null last, and then by role and text. Texts are never shortened,
     and an empty one still makes a turn. A null ``conv_id`` names a conversation like any other,
