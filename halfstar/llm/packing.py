@@ -26,8 +26,7 @@ from halfstar.sources.tables import small_table
 CAPACITY = 2048
 END_ID = 1
 MAX_PADDING = 0.02
-
-_ID_BYTES = 4
+ID_BYTES = 4
 
 
 def pack_documents(
@@ -36,12 +35,13 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
     max_padding: float = MAX_PADDING,
+    id_bytes: int = ID_BYTES,
     ids_as: Callable[[Column], Column] = lambda ids: ids,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` ids.
 
     A document is its token ids followed by ``end_id``. The columns are ``doc_id``, ``start`` (the
-    document's ids before the piece), ``length``, ``ids`` (little-endian unsigned 32-bit numbers),
+    document's ids before the piece), ``length``, ``ids`` (little-endian, ``id_bytes`` each),
     ``doc_tokens``, ``sequence_id`` (from 0) and ``offset`` (there, gapless from 0). ``ids_as``
     converts the ids before they are stored and moved, for example to a checksum.
 
@@ -56,7 +56,7 @@ def pack_documents(
     encoder = share_tokenizer(spark, tokenizer)
 
     def stored_pieces(longest: int) -> DataFrame:
-        pieces = _cut(documents, encoder, longest, end_id)
+        pieces = _cut(documents, encoder, longest, end_id, id_bytes)
         return store_numbered(pieces.withColumn("ids", ids_as(F.col("ids"))), "piece")
 
     pieces = stored_pieces(capacity)
@@ -68,7 +68,9 @@ def pack_documents(
     return pieces.join(places, "piece").drop("piece")
 
 
-def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0, id_bytes: int = ID_BYTES
+) -> DataFrame:
     """Per ``sequence_id``: ``n_tokens``, the ``offsets`` of its pieces and all its ``ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two already.
@@ -79,21 +81,23 @@ def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int
     )
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
-    padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    padding = F.lit(pad_id.to_bytes(id_bytes, "little"))
     return sequences.select(
         "sequence_id",
         "n_tokens",
         F.col("pieces.offset").alias("offsets"),
-        F.rpad(joined, (width * _ID_BYTES).cast("int"), padding).alias("ids"),
+        F.rpad(joined, (width * id_bytes).cast("int"), padding).alias("ids"),
     )
 
 
 def _cut(
-    documents: DataFrame, encoder: Callable[[], Encoder], longest: int, end_id: int
+    documents: DataFrame, encoder: Callable[[], Encoder], longest: int, end_id: int, id_bytes: int
 ) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> Iterator[Columns]:
         ids, counts = encoder().ids(batch["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        if int(ids.max()) >= 256**id_bytes:
+            raise ValueError(f"The id {ids.max()} does not fit {id_bytes} bytes")
         n_pieces = -(-counts // longest)
         document, starts = owners_of(n_pieces), ranges(0, n_pieces) * longest
         lengths = np.minimum(counts[document] - starts, longest)
@@ -101,7 +105,7 @@ def _cut(
             "doc_id": batch["doc_id"].take(document),
             "start": starts,
             "length": lengths,
-            "ids": packed_array(ids.astype("<u4", copy=False), lengths),
+            "ids": packed_array(ids.astype(f"<u{id_bytes}", copy=False), lengths),
             "doc_tokens": counts[document],
         }
 

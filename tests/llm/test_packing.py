@@ -13,8 +13,8 @@ from tests.llm.data import prose, table, with_clashing_columns
 from tests.llm.test_tokens import library_encoder
 
 
-def ids_of(packed):
-    return np.frombuffer(packed, "<u4").tolist()
+def ids_of(packed, id_bytes=4):
+    return np.frombuffer(packed, f"<u{id_bytes}").tolist()
 
 
 def sequences_of(pieces, capacity):
@@ -22,7 +22,7 @@ def sequences_of(pieces, capacity):
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == len(sequences[piece.sequence_id])
-        sequences[piece.sequence_id] += ids_of(piece.ids)
+        sequences[piece.sequence_id] += ids_of(piece.ids, len(piece.ids) // piece.length)
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) <= capacity
     return sequences
