@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the tables.
 All but the last return documents with the columns that they were given.
+
+As a script, ``corpus_pipeline.py DATA_DIR OUTPUT_DIR`` stores ``pieces`` and ``sequences``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +16,11 @@ from halfstar.llm.common.steps import store_last
 from halfstar.llm.common.tables import read_corpus
 from halfstar.llm.quality import QualityModel
 from halfstar.llm.queries import RECIPE, training_labels
+from halfstar.session import start_session
 from halfstar.sources.scratch import release
+from halfstar.sources.store import Store
+
+ID_BYTES = 2
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents and give each piece, with its ids, a place in a sequence."""
-    return packing.pack_documents(docs)
+    """Encode the documents and give each piece, with its 16-bit ids, a place in a sequence."""
+    return packing.pack_documents(docs, id_bytes=ID_BYTES)
 
 
 STAGES = [
@@ -60,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir")
+    args, spark = parser.parse_args(), start_session()
+    pieces = run(spark, args.data_dir)
+    sequences = packing.assemble_sequences(pieces, id_bytes=ID_BYTES)
+    Store(spark, args.output_dir).publish(pieces=pieces, sequences=sequences)
+
+
+if __name__ == "__main__":
+    main()
