@@ -10,6 +10,7 @@ RATING_COLUMNS = tuple(RATING_TYPES)
 # The rating scale, in stars.
 MIN_RATING = 0.0
 MAX_RATING = 5.0
+HALF_STARS = tuple(step / 2 for step in range(int(2 * MIN_RATING), int(2 * MAX_RATING) + 1))
 
 
 def has_valid_rating() -> Column:

@@ -12,7 +12,7 @@ So user effects are never stored or joined back, and a further candidate adds co
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from halfstar.operators.holdouts import Splits
@@ -170,16 +170,17 @@ def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Column, Lookup, in
     trains = [~in_sample("held_out", index) for index in range(n_splits)]
     counts = (F.count_if(train) for train in trains)
     totals = (F.sum(F.when(train, F.col("rating")).otherwise(0)) for train in trains)
-    by_movie = materialize(
-        rows.groupBy("movie_id").agg(
-            F.array(*counts).alias("counts"), F.array(*totals).alias("totals")
-        )
+    by_movie = rows.groupBy("movie_id").agg(
+        F.array(*counts).alias("counts"), F.array(*totals).alias("totals")
+    )
+    figures = (
+        "count(*) AS n_movies",
+        "coalesce(sum(counts[0]), 0) AS n_train",
+        *(f"try_divide(sum(totals[{i}]), sum(counts[{i}])) AS mean_{i}" for i in range(n_splits)),
     )
-    n_movies, n_train, *means = by_movie.selectExpr(
-        "count(*)",
-        "coalesce(sum(counts[0]), 0)",
-        *(f"try_divide(sum(totals[{i}]), sum(counts[{i}]))" for i in range(n_splits)),
-    ).first()
+    measured = Observation()
+    by_movie = materialize(by_movie.observe(measured, *map(F.expr, figures)))
+    n_movies, n_train, *means = measured.get.values()
     movies = Lookup(by_movie, ("movie_id",), n_movies).with_arrays(n_splits, n_splits)
     return F.lit(means).cast("array<double>"), movies, n_train
 

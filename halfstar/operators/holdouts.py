@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS, leading_digits, pair_digest
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS, both_sides, leading_digits, pair_digest
 from halfstar.functions.times import has_usable_time
 from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample, sample_bit
@@ -179,11 +179,7 @@ def folds(ratings: DataFrame, k: int = TUNING_SPLITS, seed: int = SEED) -> Split
 def _unknown_ids(rows: DataFrame) -> list[Lookup]:
     """The movies and the users of which some sample drew every row, with those samples' mask."""
     sides = ("movie", "user")
-    always_drawn = (
-        rows.groupBy(F.expr(f"{side}_id AS id"))
-        .agg(F.expr("bit_and(drawn) AS mask"), F.expr(f"'{side}' AS side"))
-        .where("mask != 0")
-        for side in sides
-    )
-    unknown = Lookup.build(stack(*always_drawn), "side", "id")
+    masks = rows.select(both_sides(), "drawn").groupBy("side", "id")
+    always_drawn = masks.agg(F.bit_and("drawn").alias("mask")).where("mask != 0")
+    unknown = Lookup.build(always_drawn, "side", "id")
     return [unknown.side(side).select(F.expr(f"mask AS unknown_{side}")) for side in sides]

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,24 +31,32 @@ _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.Tim
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table to join on ``keys`` that is cheap to read again and whose size is known."""
+    """A table to join on ``keys`` that is cheap to read again and whose size is known.
+
+    ``demand``, if known, has the ``count`` of each key among the rows that will be joined.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     n_rows: int
     variable_bytes: int = 0
+    demand: DataFrame | None = None
 
     @classmethod
     def build(cls, rows: DataFrame, *keys: str) -> "Lookup":
-        """Compute the rows once, store them and measure them."""
-        return cls.of_stored(materialize(rows), *keys)
+        """Compute the rows once, and measure them while they are stored."""
+        measured = Observation()
+        stored = materialize(rows.observe(measured, *_measures(rows)))
+        return cls(stored, keys, **measured.get)
 
     @classmethod
     def of_stored(cls, rows: DataFrame, *keys: str) -> "Lookup":
         """Measure rows that are already a scan of files."""
-        variable = sum((_variable_bytes(field) for field in rows.schema), F.lit(0))
-        n_rows, variable_bytes = rows.agg(F.count("*"), F.sum(variable)).first()
-        return cls(rows, keys, n_rows, variable_bytes or 0)
+        return cls(rows, keys, *rows.agg(*_measures(rows)).first())
+
+    def demanded(self, count: Column) -> "Lookup":
+        """For joining the very rows that ``count`` counts, which then need not be sampled."""
+        return replace(self, demand=self.rows.select(*self.keys, count.alias("count")))
 
     def select(self, *columns: Column | str) -> "Lookup":
         """The keys with other columns, which must not add text or arrays."""
@@ -89,14 +97,14 @@ def attach(rows: DataFrame, *lookups: Lookup, how: str = "left") -> DataFrame:
     """Join each lookup on its keys; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
     The columns of ``rows`` stay first. For a lookup too large to broadcast, ``rows`` is read once
-    more to find its hot keys.
+    more to find its hot keys, unless the lookup knows its demand.
     """
     joined = rows
     for lookup in lookups:
         if lookup.is_small:
             joined = joined.join(F.broadcast(lookup.rows), list(lookup.keys), how)
         else:
-            salting = _Salting(rows, lookup.keys)
+            salting = _Salting(rows, lookup)
             joined = salting.join(salting.salted(joined), lookup, how)
     return _own_columns_first(rows, joined)
 
@@ -118,7 +126,7 @@ class RepeatedJoins(AbstractContextManager):
         if lookup.is_small:
             return attach(self.rows, lookup, how=how)
         if lookup.keys not in self._partitioned:
-            salting = _Salting(self.rows, lookup.keys)
+            salting = _Salting(self.rows, lookup)
             n_tasks = shuffle_partitions(self.rows.sparkSession)
             rows = salting.salted(self.rows).repartition(n_tasks, *salting.join_keys)
             self._partitioned[lookup.keys] = salting, rows.persist()
@@ -139,8 +147,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     Each comes with ``n_slices``, the number of parts to cut it into. Shares add up to one, so
     the result has at most two rows per shuffle partition and is safe to broadcast.
     """
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sightings = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count()
+    return _hottest(rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1).groupBy(*keys).count(), keys)
+
+
+def _hottest(sightings: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(sightings.sparkSession)
     share = F.col("count") / sightings.agg(F.sum("count")).scalar()
     hot = (
         sightings.where(F.col("count") >= MIN_HOT_SIGHTINGS)
@@ -148,7 +159,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where(F.col("n_slices") > SLICES_PER_PARTITION / 2)
         .toArrow()
     )
-    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
+    return sightings.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
 def with_known_ids(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -164,6 +175,11 @@ def without_rows(rows: DataFrame, other: DataFrame) -> DataFrame:
     return attach(rows.select("*", shared), lookup, how="anti").drop("shared")
 
 
+def with_replacements(rows: DataFrame, newer: Lookup) -> DataFrame:
+    """A table with unique keys, in which ``newer`` replaces or adds rows."""
+    return stack(attach(rows, newer.select(), how="anti"), newer.rows)
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)
@@ -172,8 +188,9 @@ def stack(*tables: DataFrame) -> DataFrame:
 class _Salting:
     """A shuffled join in which a hot key's rows get different salts and its lookup row all."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._keys, self._hot = keys, hot_keys(rows, keys)
+    def __init__(self, rows: DataFrame, lookup: Lookup):
+        self._keys = keys = lookup.keys
+        self._hot = hot_keys(rows, keys) if lookup.demand is None else _hottest(lookup.demand, keys)
         self.join_keys = list(keys) if self._hot is None else [*keys, "salt"]
 
     def salted(self, rows: DataFrame) -> DataFrame:
@@ -202,6 +219,11 @@ def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.select(*dict.fromkeys(rows.columns + joined.columns))
 
 
+def _measures(rows: DataFrame) -> list[Column]:
+    variable = sum((_variable_bytes(field) for field in rows.schema), F.lit(0))
+    return [F.count("*").alias("n_rows"), F.zeroifnull(F.sum(variable)).alias("variable_bytes")]
+
+
 def _variable_bytes(field: T.StructField) -> Column:
     """Bytes that a value takes beyond its eight-byte slot in a row."""
     kind, value = field.dataType, F.col(field.name)

@@ -23,7 +23,7 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
         position = F.row_number().over(Window.orderBy(*order))
         return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
     numbered = weight_before(rows, order, F.lit(1)).where(F.col("before") < k)
-    return numbered.select((F.col("before") + 1).alias("position"), *rows.columns)
+    return numbered.select((F.col("before") + 1).cast("int").alias("position"), *rows.columns)
 
 
 def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -13,15 +13,19 @@ from halfstar.functions.ratings import RATING_COLUMNS, RATING_TYPES, is_missing
 from halfstar.functions.titles import release_year
 from halfstar.operators.ordering import top_rows
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
-from halfstar.operators.totals import movie_stats, ratings_where, summary_rows
+from halfstar.operators.totals import movie_stats, movie_stats, ratings_where, summary_rows
 from halfstar.sources.scratch import materialize
 
 PREVIEW_ROWS = 6
 
 
-def shape(rows: DataFrame) -> DataFrame:
-    """One row with the numbers of rows and columns."""
-    return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_cols"))
+def joined_shape(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row with the numbers of rows and columns of the ratings joined to the catalogue.
+
+    Joining each movie's count instead of its ratings shows a doubled key just as well.
+    """
+    n_cols = F.lit(len({*ratings.columns, *movies.columns})).alias("n_cols")
+    return movie_stats(ratings, movies).agg(ratings_where(F.lit(True)).alias("n_rows"), n_cols)
 
 
 def n_distinct(column: str) -> Column:

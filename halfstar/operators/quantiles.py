@@ -60,8 +60,7 @@ def counts_and_quantiles(
     def interpolate(column: int, position: float) -> float:
         below = searches[column, math.floor(position)][0].low
         above = searches[column, math.ceil(position)][0].low
-        fraction = position % 1
-        return below if below == above else below * (1 - fraction) + above * fraction
+        return _between(below, above, position % 1)
 
     return {
         name: (sizes[column], [interpolate(column, position) for position in positions[column]])
@@ -71,6 +70,23 @@ def counts_and_quantiles(
     }
 
 
+def quantiles_of_counts(
+    values: Sequence[float], counts: Sequence[int], probabilities: Sequence[float]
+) -> list[float]:
+    """The same quantiles, from how often each of some ascending values occurs."""
+    ends = np.cumsum(counts)
+
+    def at(rank: int) -> float:
+        return values[np.searchsorted(ends, rank, side="right")]
+
+    positions = ((sum(counts) - 1) * p for p in probabilities)
+    return [_between(at(math.floor(x)), at(math.ceil(x)), x % 1) for x in positions]
+
+
+def _between(below: float, above: float, fraction: float) -> float:
+    return below if below == above else below * (1 - fraction) + above * fraction
+
+
 def _magnitude(value: Column) -> Column:
     """A cell number that rises with the value and needs no knowledge of the column's range."""
     # Doubles span the exponents -1074 to 1024; infinity takes the next one.

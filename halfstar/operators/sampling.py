@@ -14,13 +14,13 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import RATING_COLUMNS, leading_digits, pair_digest
+from halfstar.functions.ratings import HALF_STARS, RATING_COLUMNS, leading_digits, pair_digest
 from halfstar.operators.joins import stack
 from halfstar.operators.ordering import weight_before
-from halfstar.operators.quantiles import QUARTILES, counts_and_quantiles
+from halfstar.operators.quantiles import QUARTILES, counts_and_quantiles, quantiles_of_counts
 from halfstar.sources.scratch import materialize
 
 SEED = 1
@@ -74,8 +74,7 @@ def draw_stratified(
         f"place_{sample}": leading_digits(pair_digest(seed, tag, sample + 1), PLACE_DIGITS)
         for sample in range(n_samples)
     }
-    stored = materialize(ratings.select(*RATING_COLUMNS).withColumns(places))
-    n_rows, breaks = counts_and_quantiles(stored, ["rating"], (0, *QUARTILES, 1))["rating"]
+    stored, n_rows, breaks = _store_with_breaks(ratings.select(*RATING_COLUMNS).withColumns(places))
     rows = stored.withColumn("stratum", _stratum(breaks))
 
     cuts = _find_cuts(rows, n_rows, n_samples, Fraction(str(share)))
@@ -87,6 +86,20 @@ def draw_stratified(
     return rows.select(*RATING_COLUMNS, "stratum", "drawn")
 
 
+def _store_with_breaks(rows: DataFrame) -> tuple[DataFrame, int, list[float | None]]:
+    """The stored rows, their number, and the extremes and quartiles of their ratings.
+
+    Half stars are counted during the write. Only other ratings make further passes necessary.
+    """
+    probabilities, counted = (0, *QUARTILES, 1), Observation()
+    counters = (F.expr(f"count_if(rating = {x}D) AS n_{i}") for i, x in enumerate(HALF_STARS))
+    stored = materialize(rows.observe(counted, F.count("*").alias("n"), *counters))
+    n_rows, *counts = counted.get.values()
+    if 0 < n_rows == sum(counts):
+        return stored, n_rows, quantiles_of_counts(HALF_STARS, counts, probabilities)
+    return stored, *counts_and_quantiles(stored, ["rating"], probabilities)["rating"]
+
+
 def _stratum(breaks: list[float | None]) -> Column:
     """One more than the number of inner breaks that lie below the rating."""
     inner = sorted(set(breaks))[1:-1]

@@ -8,7 +8,6 @@ from halfstar.operators.distributions import MIN_USERS_TO_PLOT
 from halfstar.operators.rankings import MOVIE_SUPPORT
 from halfstar.plans import report
 from halfstar.queries import inputs, sql
-from halfstar.queries.preparation import join_catalog
 from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_valid_ratings
@@ -45,7 +44,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the first check that a load and its join lost and doubled nothing. One row of ``n_rows``
     and ``n_cols``.
     """
-    return profile.shape(join_catalog(spark, data_dir))
+    return profile.joined_shape(read_valid_ratings(spark, data_dir), inputs.movies(spark, data_dir))
 
 
 TABLE_SHAPE_SQL = f"WITH {sql.RATED} SELECT count(*) AS n_rows, 6 AS n_cols FROM rated"
