@@ -1,11 +1,14 @@
 """Factor models, components, segments and cold starts, against dense NumPy or held-out ratings."""
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.genres import MAIN_GENRES
+from halfstar.functions.vectors import times_matrix
 from halfstar.models import components, evaluation, factors, personal, segments, tuning
 from halfstar.models.cold_start import fit_cold_start
 from halfstar.models.effects import EffectsModel
@@ -47,17 +50,34 @@ def test_factors_beat_the_effects_on_reserved_ratings(spark, medium_dir, tmp_pat
     assert_same_rows(loaded.predict(predictions.drop("pred", "pred_base")), predictions)
 
 
-@pytest.mark.parametrize(
-    ("setting", "value"),
-    [("RATINGS_PER_SLOT", 30), ("MAX_SLOTS", 10)],
-    ids=["hot ids dealt over slots", "too many ids for 32 bits"],
-)
-def test_factors_are_learned_on_the_large_scale_paths(two_camps, monkeypatch, setting, value):
-    monkeypatch.setattr(factors, setting, value)
+def test_factors_are_learned_for_ids_of_64_bits(two_camps):
     model = FactorModel.fit(two_camps.where("ts_epoch != 3"), FactorSettings(2, 0.1, iterations=4))
     assert gain(model.predict(two_camps.where("ts_epoch = 3"))) > 0.7
 
 
+def test_the_fit_does_not_depend_on_partitions_or_broadcasts(
+    odd_model, odd_ratings, configure, no_broadcasts
+):
+    configure("spark.sql.shuffle.partitions", "3")
+    other = FactorModel.fit(odd_ratings.repartition(5), odd_model.settings)
+    assert_same_rows(other.predict(odd_ratings), odd_model.predict(odd_ratings))
+
+
+def test_a_hot_ids_factors_solve_its_whole_normal_equations(spark):
+    movie = F.col("id") % 60_000
+    stars = (1 + movie % 4 * (F.col("id") / 60_000).cast("int") % 3).cast("double")
+    user = F.when(F.col("id") < 60_000, -1).otherwise(F.col("id") % 7)
+    ratings = spark.range(70_000).select(user, movie, stars).toDF("user_id", "movie_id", "rating")
+    model = FactorModel.fit(ratings, FactorSettings(rank=2, iterations=1))
+
+    entries = model.effects.pair_residuals(ratings.where("user_id = -1"))
+    own = entries.join(model.effects.movies.rows, "movie_id").toArrow()
+    partners = np.array(own["movie_factors"].to_pylist())
+    system = partners.T @ partners + model.settings.penalty * 60_000 * np.eye(2)
+    found = model.effects.users.rows.where("user_id = -1").first().user_factors
+    np.testing.assert_allclose(found, np.linalg.solve(system, partners.T @ own["value"].to_numpy()))
+
+
 def test_tuning_picks_the_setting_that_can_learn(spark, two_camps, tmp_path):
     grid = [FactorSettings(2, 50.0, iterations=1), FactorSettings(2, 0.1, iterations=4)]
     good, stiff = tune_factor_model(two_camps, str(tmp_path), grid).orderBy("penalty").collect()
@@ -74,9 +94,10 @@ def test_splits_that_are_fitted_together_do_not_mix(odd_ratings):
     assert_same_rows(without_factors.select("rep", "rmse"), effects_alone.select("rep", "rmse"))
 
 
-@pytest.mark.parametrize("first_batch", [2048, 3])
-def test_personal_lists_equal_scoring_every_pair(odd_model, odd_ratings, monkeypatch, first_batch):
-    monkeypatch.setattr(personal, "FIRST_BATCH", first_batch)
+@pytest.mark.parametrize("block", [2048, 3])
+def test_personal_lists_equal_scoring_every_pair(odd_model, odd_ratings, monkeypatch, block):
+    monkeypatch.setattr(personal, "BLOCK_MOVIES", block * 2)
+    monkeypatch.setattr(personal, "USERS_PER_TASK", block * 20)
     rated = set(rows_of(odd_ratings, "user_id", "movie_id"))
     candidates = odd_model.effects.movies.rows.where("n >= 5").collect()
     expected = []
@@ -131,7 +152,26 @@ def test_components_are_the_leading_singular_vectors(spark, small_dir):
     ],
     ids=["rank two", "repeated values", "all zero"],
 )
-def test_components_of_degenerate_matrices(spark, entries, strengths):
+@pytest.mark.parametrize(
+    ("partitions", "batch_rows", "noise"),
+    [(8, 10_000, 0), (1, 7, 2e-16), (5, 1, 2e-16)],
+    ids=["plain", "one noisy partition", "noisy single rows"],
+)
+def test_components_of_degenerate_matrices(
+    spark, configure, monkeypatch, entries, strengths, partitions, batch_rows, noise
+):
+    def noisy_product(vector, matrix):
+        """Every product gets its own errors in the last bits."""
+        call = F.lit(next(calls))
+        return F.transform(
+            times_matrix(vector, matrix),
+            lambda x, i: x + noise * F.hash("movie_id", i, call) / 2**31 * (F.abs(x) + 0.1),
+        )
+
+    calls = count()
+    configure("spark.sql.shuffle.partitions", partitions)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    monkeypatch.setattr(components, "times_matrix", noisy_product)
     found = components.leading_components(frame(spark, entries, ENTRIES))
     distinct = rows_of(found.select("component", "singular_value").distinct())
     assert [value for _, value in distinct] == pytest.approx(strengths, rel=0.005)
