@@ -15,7 +15,7 @@ from halfstar.functions.ratings import PAIR
 from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel, fit_users
 from halfstar.operators.joins import RepeatedJoins
 from halfstar.operators.totals import totals
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +48,13 @@ def _iterate(pairs: RepeatedJoins, lam: float, tolerance: float, max_iterations:
     start = EffectsModel.fit_totals(pairs.rows, lam)
     state = _initial_state(pairs, start)
     energy, error_bound = _progress(state, lam)
-    iterations, last_change = 0, 0.0
+    iterations, last_change, stored = 0, 0.0, state
     while error_bound > tolerance:
         if iterations == max_iterations:
             raise RuntimeError(f"Effects may still be {error_bound} off after {iterations} steps")
         state = _with_response(pairs, state, start)
+        release(stored)
+        stored = state
         curvature, longest = state.selectExpr("sum(move * response)", "max(abs(move))").first()
         step = energy / curvature
         state = state.withColumns(
@@ -102,7 +104,9 @@ def _with_response(pairs: RepeatedJoins, state: DataFrame, start: EffectsModel)
     )
     response = (F.col("n") + start.lam) * F.col("move") - F.col("absorbed")
     responses = state.join(absorbed, "movie_id").withColumn("response", response)
-    return materialize(responses.drop("absorbed"))
+    stored = materialize(responses.drop("absorbed"))
+    release(users)
+    return stored
 
 
 def _progress(state: DataFrame, lam: float) -> tuple[float, float]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.ratings import PAIR
 from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.totals import counts_by_id
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, release
 
 MIN_PAIRS = 10
 
@@ -15,27 +15,35 @@ def dense_core(ratings: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """The largest set of users and movies that each have ``min_pairs`` distinct pairs within it.
 
     Returns ``side``, ``id`` and the pairs ``n`` inside the core. Weak ids are peeled off until
-    none is left. The pairs are written once: a pass only subtracts those of the ids just removed,
-    which soon become few enough to broadcast.
+    none is left. A pass only subtracts the pairs of the ids just removed, which soon become few
+    enough to broadcast. The pairs are written anew whenever half of them have gone.
     """
-    pairs = materialize(ratings.select(*PAIR).distinct())
-    degrees = counts_by_id(pairs)
+    pairs = Lookup.build(ratings.select(*PAIR).distinct(), *PAIR)
+    degrees = materialize(counts_by_id(pairs.rows))
     is_weak = F.col("n") < min_pairs
     while True:
-        degrees = materialize(degrees)
-        weak = Lookup.of_stored(degrees.where(is_weak).drop("n"), "side", "id")
-        if weak.n_rows == 0:
+        n_ids, n_weak, n_ends = degrees.agg(F.count("*"), F.count_if(is_weak), F.sum("n")).first()
+        if n_weak == 0:
+            release(pairs.rows)
             return degrees
+        if n_ends <= pairs.n_rows:
+            left, spent = Lookup(degrees.drop("n"), ("side", "id"), n_ids), pairs.rows
+            within = attach(spent, left.side("user"), left.side("movie"), how="semi")
+            pairs = Lookup.build(within, *PAIR)
+            release(spent)
+        weak = Lookup(degrees.where(is_weak).drop("n"), ("side", "id"), n_weak)
         losses = (
-            attach(pairs, weak.side(side), how="semi").selectExpr(
+            attach(pairs.rows, weak.side(side), how="semi").selectExpr(
                 f"'{other}' AS side", f"{other}_id AS id", "-1L AS n", "false AS alive"
             )
             for side, other in (("user", "movie"), ("movie", "user"))
         )
-        degrees = (
+        remaining = materialize(
             stack(degrees.where(~is_weak).withColumn("alive", F.lit(True)), *losses)
             .groupBy("side", "id")
             .agg(F.sum("n").alias("n"), F.bool_or("alive").alias("alive"))
             .where("alive")
             .drop("alive")
         )
+        release(degrees)
+        degrees = remaining
