@@ -13,12 +13,13 @@ ratings towards zero; with 0 they are plain means. Predictions are not clipped t
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
-from halfstar.operators.joins import Lookup, attach, stack
+from halfstar.operators.joins import Lookup, attach, stack, with_replacements
 from halfstar.operators.totals import combine_totals, overall_mean
+from halfstar.sources.layers import Layered
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import one_row
@@ -52,8 +53,8 @@ class EffectsModel:
         """The newest model that was saved completely."""
         store = Store(spark, model_dir)
         saved = store.read("parameters").first()
-        movies = Lookup.of_stored(store.read("movies"), "movie_id")
-        users = Lookup.of_stored(store.read("users"), "user_id")
+        movies = Lookup.of_stored(saved_side("movie").read(store), "movie_id")
+        users = Lookup.of_stored(saved_side("user").read(store), "user_id")
         return cls(saved.mu, saved.lam, movies, users)
 
     def save(self, model_dir: str) -> None:
@@ -114,6 +115,15 @@ class EffectsModel:
         )
 
 
+def saved_side(side: str) -> Layered:
+    """The movies or the users of a saved model, in which single ids can be updated."""
+
+    def replace_ids(older: DataFrame, newer: DataFrame) -> DataFrame:
+        return with_replacements(older, Lookup.of_stored(newer, f"{side}_id"))
+
+    return Layered(f"{side}s", replace_ids)
+
+
 def as_totals(ratings: DataFrame) -> DataFrame:
     """Ratings as totals of one rating each."""
     return ratings.selectExpr("user_id", "movie_id", "1L AS n", "rating AS total")
@@ -132,21 +142,32 @@ def with_movie_effect(movie_totals: DataFrame, lam: float = DEFAULT_PENALTY) ->
 
 def fit_movies(pair_totals: DataFrame, lam: float) -> tuple[float | None, Lookup]:
     """The overall mean and the movie effects, from one pass over the ratings."""
-    return movie_effects(materialize(combine_totals(pair_totals, "movie_id")), lam)
+    measured = Observation()
+    by_movie = materialize(combine_totals(pair_totals, "movie_id").observe(measured, *_overall()))
+    return _with_effects(by_movie, lam, **measured.get)
 
 
 def movie_effects(by_movie: DataFrame, lam: float) -> tuple[float | None, Lookup]:
     """The overall mean and the movie effects, from the stored totals of all movies."""
+    return _with_effects(by_movie, lam, *by_movie.agg(*_overall()).first())
+
+
+def _overall() -> list[Column]:
+    return [F.count("*").alias("n_movies"), (F.sum("total") / F.sum("n")).alias("mu")]
+
+
+def _with_effects(
+    by_movie: DataFrame, lam: float, n_movies: int, mu: float | None
+) -> tuple[float | None, Lookup]:
     if not lam >= 0:
         raise ValueError("The penalty must not be negative")
-    n_movies, mu = by_movie.agg(F.count("*"), F.sum("total") / F.sum("n")).first()
     b_i = shrunken_effect(F.lit(mu).cast("double"), lam).alias("b_i")
     return mu, Lookup(by_movie.select("movie_id", "n", b_i), ("movie_id",), n_movies)
 
 
 def fit_users(pair_totals: DataFrame, mu: float | None, movies: Lookup, lam: float) -> DataFrame:
     """The user effects, from what the mean and the movie effects leave unexplained."""
-    unexplained = attach(pair_totals, movies.select("b_i")).withColumn(
+    unexplained = attach(pair_totals, movies.demanded(F.col("n")).select("b_i")).withColumn(
         "total", F.col("total") - F.col("n") * F.col("b_i")
     )
     b_u = shrunken_effect(F.lit(mu).cast("double"), lam).alias("b_u")

@@ -112,12 +112,14 @@ def upsert_ratings(current: DataFrame, events: DataFrame) -> DataFrame:
     """
     named = Lookup.build(events.select(*PAIR).distinct(), *PAIR)
     untouched, touched = (attach(current, named, how=how) for how in ("anti", "semi"))
-    winners = (
-        stack(touched, events.select(*current.columns))
-        .groupBy(*PAIR)
-        .agg(F.max(F.struct("ts_epoch", "event_id", "rating")).alias("winner"))
-    )
-    return stack(untouched, winners.select(*PAIR, "winner.*"))
+    return stack(untouched, winning_events(stack(touched, events.select(*current.columns))))
+
+
+def winning_events(events: DataFrame) -> DataFrame:
+    """Per pair, the row that ``upsert_ratings`` would keep."""
+    winner = F.max(F.struct("ts_epoch", "event_id", "rating")).alias("winner")
+    winners = events.groupBy(*PAIR).agg(winner)
+    return winners.select(*PAIR, "winner.rating", "winner.ts_epoch", "winner.event_id")
 
 
 def upsert_catalog(stored: DataFrame, release: DataFrame) -> DataFrame:

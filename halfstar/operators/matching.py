@@ -19,12 +19,13 @@ def first_answers(requests: DataFrame, events: DataFrame, wait_seconds: int) ->
     """Add ``event_id`` and ``rating`` of the pair's earliest event in the wait after a request.
 
     Both ends of the wait count, and a tie goes to the lower event id. ``requests`` must be stored.
+    ``answered_at`` is added too: when that event was received, in epoch microseconds.
     """
     asked = requests.withColumn("at", F.unix_micros("requested_at"))
     matches = (
         _next_answers(_timeline(asked.select(*PAIR, "at").dropna(), events))
         .where(F.col("answer.at") - F.col("at") <= wait_seconds * MICROS_PER_SECOND)
-        .select(*PAIR, "at", "answer.event_id", "answer.rating")
+        .selectExpr(*PAIR, "at", "answer.at AS answered_at", "answer.event_id", "answer.rating")
     )
     return attach(asked, Lookup.build(matches, *PAIR, "at")).drop("at")
 

@@ -12,10 +12,12 @@ from halfstar.operators import cleaning
 from halfstar.operators.joins import Lookup, stack
 from halfstar.operators.totals import combine_totals, totals
 from halfstar.sources import text
+from halfstar.sources.layers import Layered
 from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.store import Commit, Store, Table
 from halfstar.sources.tables import SCHEMAS
 
+CURRENT = Layered("current", cleaning.upsert_ratings)
 REJECTED_EVENTS = Table(
     "rejected_events", f"{SCHEMAS['rating_feed']}, reason string", appended=True
 )
@@ -29,20 +31,23 @@ APPLIED_EVENTS = Table("applied_events", "event_id bigint", appended=True)
 
 
 def store_current_ratings(history: DataFrame, table_dir: str) -> DataFrame:
-    """Start the table ``current`` with the latest valid rating of each user and movie."""
+    """Start the table ``CURRENT`` with the latest valid rating of each user and movie."""
     latest = cleaning.latest_per_pair(history.where(has_valid_rating())).drop("n_versions")
     current = latest.withColumn("event_id", F.lit(None).cast("bigint"))
     return Store(history.sparkSession, table_dir).publish(current=current)["current"]
 
 
 def merge_feed(events: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert events into ``current`` and return it; invalid ones join ``REJECTED_EVENTS``."""
+    """Upsert events into ``CURRENT`` and return it; invalid ones join ``REJECTED_EVENTS``.
+
+    The newest rating is a maximum, so the merge itself does not have to read the stored ratings.
+    """
     store = Store(events.sparkSession, table_dir)
     with scratch_scope(store.spark), store.commit() as commit:
         rejected, earlier = cleaning.rejected_ratings(events), store.read(REJECTED_EVENTS)
         commit.write(REJECTED_EVENTS, cleaning.first_deliveries(rejected, earlier))
-        merged = cleaning.upsert_ratings(store.read("current"), events.where(has_valid_rating()))
-        return commit.write("current", merged)
+        CURRENT.update(commit, cleaning.winning_events(events.where(has_valid_rating())))
+    return CURRENT.read(store)
 
 
 def store_catalog(movies: DataFrame, catalog_dir: str) -> DataFrame:

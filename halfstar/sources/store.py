@@ -2,12 +2,13 @@
 
 A job writes new files beside the old ones and then sets a marker::
 
-    <folder>/<table>/version=<version>/part-*.parquet
-    <folder>/<table>/date=<day>/version=<version>/part-*.parquet
-    <folder>/_commits/<version>
+    <folder>/<table>/era=<era>/version=<version>/part-*.parquet
+    <folder>/<table>/date=<day>/era=<era>/version=<version>/part-*.parquet
+    <folder>/_commits/era=<era>/version=<version>
 
 Readers see marked versions only. So a stopped job leaves the earlier tables readable, a rerun
 doubles nothing, and no file is ever overwritten or removed. One job writes to a folder at a time.
+An era is a hundred commits, so finding the newest version does not list all earlier ones.
 """
 
 import uuid
@@ -15,6 +16,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,20 +54,16 @@ class Store:
 
     def read(self, table: Table | str, days: Iterable[date] | None = None) -> DataFrame:
         """The table as of the last commit; for one kept by day, optionally only some days."""
-        return self.read_versions(Table.of(table), set(self._versions()), days)
-
-    def read_versions(
-        self, table: Table, versions: set[str], days: Iterable[date] | None = None
-    ) -> DataFrame:
-        """The table as the given versions alone make it up."""
+        table = Table.of(table)
         folders = [f"{self.path}/{table.name}"]
         if table.by_day:
             wanted = self.days(table) if days is None else sorted(set(days))
             folders = [f"{self.path}/{table.name}/date={day}" for day in wanted]
-        paths = []
-        for folder in folders:
-            present = [v for v in Folder(self.spark, folder).names("version=") if v in versions]
-            paths += [f"{folder}/version={v}" for v in present[0 if table.appended else -1 :]]
+        paths = [
+            _place(folder, version)
+            for folder, versions in zip(folders, self._committed(*folders))
+            for version in islice(versions, None if table.appended else 1)
+        ]
         if paths:
             reader = self.spark.read.schema(table.schema) if table.schema else self.spark.read
             return reader.parquet(*paths)
@@ -74,8 +73,12 @@ class Store:
 
     def has(self, table: Table | str) -> bool:
         """Whether a table that is not kept by day has ever been committed."""
-        present = Folder(self.spark, f"{self.path}/{Table.of(table).name}").names("version=")
-        return not set(present).isdisjoint(self._versions())
+        return bool(self.version_of(table))
+
+    def version_of(self, table: Table | str) -> str:
+        """The newest version of a table that is not kept by day, or "". Later ones sort higher."""
+        (versions,) = self._committed(f"{self.path}/{Table.of(table).name}")
+        return next(versions, "")
 
     def days(self, table: Table) -> list[date]:
         """The days under which a table is filed."""
@@ -84,8 +87,8 @@ class Store:
 
     def last_commit(self) -> int | None:
         """The number of the newest commit, or None before the first."""
-        versions = self._versions()
-        return int(versions[-1].partition("-")[0]) if versions else None
+        version = self.version_of("_commits")
+        return commit_number(version) if version else None
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -100,8 +103,19 @@ class Store:
         with self.commit() as commit:
             return commit.write_all(tables)
 
-    def _versions(self) -> list[str]:
-        return Folder(self.spark, f"{self.path}/_commits").names()
+    def _committed(self, *folders: str) -> list[Iterator[str]]:
+        """For each folder, its marked versions from the newest back, listed only as needed."""
+
+        @cache
+        def versions(folder: str, era: str) -> set[str]:
+            return set(Folder(self.spark, f"{folder}/era={era}").names("version="))
+
+        def newest_first(folder: str) -> Iterator[str]:
+            for era in reversed(Folder(self.spark, folder).names("era=")):
+                marked = versions(folder, era) & versions(f"{self.path}/_commits", era)
+                yield from sorted(marked, reverse=True)
+
+        return [newest_first(folder) for folder in folders]
 
 
 @dataclass(frozen=True)
@@ -112,17 +126,21 @@ class Commit:
     version: str
 
     def write(self, table: Table | str, rows: DataFrame, clear: Iterable[date] = ()) -> DataFrame:
-        """Write the rows and return a scan of them. Days in ``clear`` are replaced in any case."""
+        """Write the rows and return them: as a scan, unless the table is kept by day.
+
+        Days in ``clear`` are replaced in any case.
+        """
         table, spark = Table.of(table), self.store.spark
         folder = f"{self.store.path}/{table.name}"
         if not table.by_day:
-            rows.write.parquet(f"{folder}/version={self.version}")
-            return spark.read.schema(rows.schema).parquet(f"{folder}/version={self.version}")
-        filed = rows.withColumns({"date": F.col("day"), "version": F.lit(self.version)})
-        filed.hint("rebalance", "date").write.parquet(folder, "append", ["date", "version"])
+            rows.write.parquet(_place(folder, self.version))
+            return spark.read.schema(rows.schema).parquet(_place(folder, self.version))
+        levels = {"date": F.col("day"), "era": _era(self.version), "version": self.version}
+        filed = rows.withColumns({name: F.lit(value) for name, value in levels.items()})
+        filed.hint("rebalance", "date").write.parquet(folder, "append", list(levels))
         for day in clear:
-            Folder(spark, f"{folder}/date={day}/version={self.version}").create()
-        return self.store.read_versions(table, {self.version})
+            Folder(spark, _place(f"{folder}/date={day}", self.version)).create()
+        return rows
 
     def write_all(self, tables: dict[Table | str, DataFrame]) -> dict[Table | str, DataFrame]:
         """Write independent tables side by side and return scans of them."""
@@ -131,4 +149,17 @@ class Commit:
 
     def finish(self) -> None:
         """Set the marker that makes the writes visible; ``Store.commit`` does so on leaving."""
-        Folder(self.store.spark, f"{self.store.path}/_commits/{self.version}").create()
+        Folder(self.store.spark, _place(f"{self.store.path}/_commits", self.version)).create()
+
+
+def commit_number(version: str) -> int:
+    """The number, from 0, of the commit that made a version."""
+    return int(version.partition("-")[0])
+
+
+def _era(version: str) -> str:
+    return f"{commit_number(version) // 100:010d}"
+
+
+def _place(folder: str, version: str) -> str:
+    return f"{folder}/era={_era(version)}/version={version}"

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.functions.ratings import has_valid_rating
+from halfstar.functions.ratings import PAIR, has_valid_rating
 from halfstar.functions.times import SECONDS_PER_DAY, utc_date
 from halfstar.models.effects import EffectsModel
-from halfstar.operators.joins import stack
+from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.matching import first_answers
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Commit, Table
@@ -22,12 +23,15 @@ DAILY_ERRORS = Table(
     "daily_errors",
     "day date, n bigint, n_cold bigint, mae double, rmse double, absolute double, squares double",
 )
-REQUESTS = Table("requests", f"{SCHEMAS['score_requests']}, day date", appended=True, by_day=True)
-OUTCOMES = Table(
+
+# Every request, and again whenever it gets an earlier answer, under the day of the request.
+OUTCOME_LOG = Table(
     "outcomes",
-    "request_id bigint, user_id bigint, movie_id bigint, event_id bigint, rating double, day date",
+    f"{SCHEMAS['score_requests']}, day date, answered_at bigint, event_id bigint, rating double",
+    appended=True,
     by_day=True,
 )
+_ANSWER = ("answered_at", "event_id", "rating")
 
 
 def track_daily_errors(
@@ -46,9 +50,12 @@ def track_daily_errors(
     def begin(commit: Commit) -> None:
         commit.write_all(get_model().tables())
 
+    @cache
+    def frozen_model() -> EffectsModel:
+        return EffectsModel.load(feed.sparkSession, output_dir)
+
     def handle(batch: DataFrame, commit: Commit) -> None:
-        model = EffectsModel.load(batch.sparkSession, output_dir)
-        errors = model.residuals(new_valid_events(batch, commit)).selectExpr(
+        errors = frozen_model().residuals(new_valid_events(batch, commit)).selectExpr(
             "day",
             "1L AS n",
             "bigint(pred IS NULL) AS n_cold",
@@ -69,10 +76,11 @@ def track_daily_errors(
 def track_request_outcomes(
     requests: DataFrame, feed: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``OUTCOMES``: every request with the first valid rating of its pair within a day.
+    """Keep ``OUTCOME_LOG``: every request with the first valid rating of its pair within a day.
 
     A request is listed at once and its outcome is revised whenever an earlier answer turns up, so
-    it does not matter which of the two streams is ahead.
+    it does not matter which of the two streams is ahead. A batch reopens only the requests for the
+    pairs that it rates, and writes only what changes. Read the log through ``current_outcomes``.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
@@ -80,15 +88,35 @@ def track_request_outcomes(
         events = new_valid_events(batch.where(~is_request).select(*feed.columns), commit)
         asked = batch.where(is_request).select(*requests.columns)
         asked = materialize(asked.withColumn("day", utc_date(F.unix_seconds("requested_at"))))
-        revised = days_in(asked) | _with_neighbors(days_in(events), -1)
-        answers = store.read(EVENTS, _with_neighbors(revised, 1)).where(has_valid_rating())
-        reopened = stack(asked, store.read(REQUESTS, revised))
-        outcomes = first_answers(reopened, stack(events, answers), SECONDS_PER_DAY)
-        commit.write_all({REQUESTS: asked, OUTCOMES: outcomes.drop("requested_at")})
+        stored = store.read(EVENTS, _with_neighbors(days_in(asked), 1)).where(has_valid_rating())
+        written = first_answers(asked, stack(events, stored), SECONDS_PER_DAY)
+        log = store.read(OUTCOME_LOG, _with_neighbors(days_in(events), -1))
+        if not log.isEmpty():
+            written = stack(written, _revisions(log, events))
+        commit.write(OUTCOME_LOG, written)
 
     both = requests.unionByName(feed, allowMissingColumns=True)
     return start_batches("track_request_outcomes", both, output_dir, handle, every)
 
 
+def current_outcomes(log: DataFrame) -> DataFrame:
+    """Each request of ``OUTCOME_LOG`` once, with its earliest answer."""
+    request = log.drop(*_ANSWER).columns
+    return log.groupBy(*request).agg(F.min(_answer()).alias("answer")).select(*request, "answer.*")
+
+
+def _revisions(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The logged requests to which new events give a first or an earlier answer."""
+    rated = Lookup.build(events.select(*PAIR).distinct(), *PAIR)
+    reopened = current_outcomes(attach(log, rated, how="semi")).withColumn("so_far", _answer())
+    answered = first_answers(materialize(reopened.drop(*_ANSWER)), events, SECONDS_PER_DAY)
+    is_earlier = F.coalesce(_answer() < F.col("so_far"), _answer().isNotNull())
+    return answered.where(is_earlier).drop("so_far")
+
+
+def _answer() -> Column:
+    return F.when(F.isnotnull("event_id"), F.struct(*_ANSWER))
+
+
 def _with_neighbors(days: set[date], shift: int) -> set[date]:
     return days | {day + timedelta(shift) for day in days}

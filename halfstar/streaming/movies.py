@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.times import utc_date
 from halfstar.models.effects import DEFAULT_PENALTY, with_movie_effect
-from halfstar.operators.joins import stack
+from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.ordering import top_rows_per_group
 from halfstar.operators.rankings import LIST_LENGTH
 from halfstar.operators.totals import avg_rating, combine_totals, totals
@@ -39,7 +39,8 @@ def track_movie_effects(
     """Keep ``MOVIE_EFFECTS`` equal to a fit on the valid ratings in ``history`` and in the feed.
 
     The history is read only on the first start. Each batch moves the overall mean and with it
-    every effect, so it rewrites the table, which has one row per movie.
+    every effect, so it rewrites the table, which has one row per movie. Only the movies that it
+    rates are shuffled.
     """
 
     def write(commit: Commit, by_movie: DataFrame) -> None:
@@ -51,9 +52,11 @@ def track_movie_effects(
 
     def handle(batch: DataFrame, commit: Commit) -> None:
         added = totals(new_valid_events(batch, commit), "movie_id").withColumn("n_new", F.col("n"))
-        both = stack(added, commit.store.read(MOVIE_EFFECTS).select(*added.columns))
+        added, stored = Lookup.build(added, "movie_id"), commit.store.read(MOVIE_EFFECTS)
+        stored = stored.select(*added.rows.columns)
+        touched, untouched = (attach(stored, added.select(), how=how) for how in ("semi", "anti"))
         sums = (F.sum(name).alias(name) for name in ("n", "n_new", "total"))
-        write(commit, both.groupBy("movie_id").agg(*sums))
+        write(commit, stack(untouched, stack(touched, added.rows).groupBy("movie_id").agg(*sums)))
 
     return start_batches("track_movie_effects", feed, output_dir, handle, every, begin)
 

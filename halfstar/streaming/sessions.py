@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.functions.times import utc_date
-from halfstar.operators.joins import stack
+from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.totals import avg_rating
 from halfstar.sources.store import Commit, Table
 from halfstar.streaming.batches import start_batches
 from halfstar.streaming.feed import new_timely_events
 
-# Sessions are filed under the day on which they end.
-SESSIONS = Table(
+# A session is logged with ``change`` 1, and with -1 once it has become part of a longer one. Both
+# rows are filed under the day on which it ends.
+SESSION_LOG = Table(
     "sessions",
     "user_id bigint, start_epoch bigint, end_epoch bigint, n bigint, total double,"
-    " avg_rating double, day date",
+    " change bigint, day date",
+    appended=True,
     by_day=True,
 )
+_SESSION = ("user_id", "start_epoch", "end_epoch", "n", "total")
 
 MAX_GAP_SECONDS = 1800
 
@@ -25,10 +28,11 @@ MAX_GAP_SECONDS = 1800
 def track_sessions(
     feed: DataFrame, output_dir: str, max_gap: int = MAX_GAP_SECONDS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``SESSIONS``: runs of a user's on-time events with no gap above ``max_gap`` seconds.
+    """Keep ``SESSION_LOG``: runs of a user's on-time events with no gap above ``max_gap`` seconds.
 
     Open sessions are included. An event can extend or join only sessions that end no more than
-    ``max_gap`` before it, so earlier days stay closed.
+    ``max_gap`` before it, so earlier days stay closed. A batch reopens only its own users' sessions
+    and writes only what changes. Read the log through ``current_sessions``.
     """
 
     def handle(batch: DataFrame, commit: Commit) -> None:
@@ -42,16 +46,27 @@ def track_sessions(
         (first_day,) = spans.agg(utc_date(F.min("start_epoch") - max_gap)).first()
         if first_day is None:
             return
-        reopened = [day for day in commit.store.days(SESSIONS) if day >= first_day]
-        earlier = commit.store.read(SESSIONS, reopened).select(*spans.columns)
-        sessions = merge_spans(stack(spans, earlier), max_gap).withColumns(
-            {"avg_rating": avg_rating(), "day": utc_date(F.col("end_epoch"))}
-        )
-        commit.write(SESSIONS, sessions, clear=reopened)
+        reopened = [day for day in commit.store.days(SESSION_LOG) if day >= first_day]
+        log = commit.store.read(SESSION_LOG, reopened)
+        users = Lookup.build(spans.select("user_id").distinct(), "user_id")
+        earlier = _net_changes(attach(log, users, how="semi")).drop("change")
+        merged = merge_spans(stack(spans, earlier), max_gap)
+        added, removed = merged.selectExpr("*", "1 change"), earlier.selectExpr("*", "-1 change")
+        changes = _net_changes(stack(added, removed))
+        commit.write(SESSION_LOG, changes.withColumn("day", utc_date(F.col("end_epoch"))))
 
     return start_batches("track_sessions", feed, output_dir, handle, every)
 
 
+def current_sessions(log: DataFrame) -> DataFrame:
+    """The sessions of ``SESSION_LOG`` that still stand, each with its ``avg_rating``."""
+    return _net_changes(log).select(*_SESSION, avg_rating()).drop("total")
+
+
+def _net_changes(log: DataFrame) -> DataFrame:
+    return log.groupBy(*_SESSION).agg(F.sum("change").alias("change")).where("change != 0")
+
+
 def merge_spans(spans: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """Join each user's spans of time that overlap or lie at most ``max_gap`` apart.
 

@@ -4,6 +4,7 @@ import pytest
 
 from halfstar import cli
 from halfstar.models.effects import EffectsModel
+from halfstar.plans import upkeep
 from halfstar.sources.store import Store
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.data import write_lines
@@ -13,7 +14,7 @@ from tests.statements import STATEMENTS
 def test_ratings_are_stored_and_then_merged(spark, odd_dir, tmp_path):
     cli.main(["store-ratings", f"{odd_dir}/ratings.parquet", str(tmp_path)])
     cli.main(["merge-feed", f"{odd_dir}/rating_feed.parquet", str(tmp_path)])
-    current = Store(spark, str(tmp_path)).read("current")
+    current = upkeep.CURRENT.read(Store(spark, str(tmp_path)))
     assert_same_rows(current, run_sql(STATEMENTS["merge_rating_feed"], odd_dir))
 
 

@@ -7,7 +7,16 @@ from urllib.parse import urlparse
 
 import pytest
 
-from halfstar.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
+from halfstar.sources.folders import Folder
+from halfstar.sources.layers import Layered
+from halfstar.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_last,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 from halfstar.sources.store import Store, Table
 from tests.comparison import rows_of
 
@@ -70,6 +79,43 @@ def test_scratch_tables_go_to_the_configured_folder_and_leave_with_their_scope(s
     assert first_file(kept).is_relative_to(spark.conf.get(CHECKPOINT_SETTING))
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    published = Store(spark, str(tmp_path)).publish(numbers=spark.range(2))["numbers"]
+    steps = []
+
+    def two_steps():
+        steps.append(first_file(step := materialize(published)))
+        return step
+
+    last = materialize_last(spark, two_steps)
+    assert last.count() == 2 and not steps[0].exists()
+    file = first_file(last)
+    release(last, published)
+    assert published.count() == 2 and not file.exists()
+
+
+def test_a_read_lists_only_recent_versions(spark, tmp_path, monkeypatch):
+    store, listed, names = Store(spark, str(tmp_path)), [], Folder.names
+    for number in range(1005):
+        marker = f"_commits/era={number // 100:010d}/version={number:012d}-x"
+        (tmp_path / marker).mkdir(parents=True)
+    store.publish(numbers=spark.range(1))
+    monkeypatch.setattr(Folder, "names", lambda *args: listed.extend(names(*args)) or names(*args))
+    assert (store.last_commit(), store.read("numbers").count()) == (1005, 1)
+    assert len(listed) < 40
+
+
+def test_changes_are_folded_into_their_table_when_they_have_cost_as_much(spark, tmp_path):
+    store, numbers = Store(spark, str(tmp_path)), Layered("numbers", lambda a, b: a.union(b))
+    store.publish(numbers=spark.range(6))
+    sizes = []
+    for start in (6, 9, 12):
+        with store.commit() as commit:
+            numbers.update(commit, spark.range(start, start + 3))
+        sizes.append((store.read("numbers").count(), numbers.read(store).count()))
+    assert sizes == [(6, 9), (12, 12), (12, 15)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
