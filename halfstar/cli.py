@@ -10,14 +10,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar import queries
-from halfstar.functions.ratings import has_valid_rating
+from halfstar.functions.ratings import MAX_RATING, MIN_RATING, has_valid_rating
 from halfstar.models.effects import DEFAULT_PENALTY
 from halfstar.models.tuning import RULES
 from halfstar.operators.sampling import SEED
-from halfstar.plans import ingest, serving, upkeep
+from halfstar.plans import ingest, promotion, serving, training, upkeep
 from halfstar.plans.analysis import Analysis
 from halfstar.session import start_session
 from halfstar.sources import text
+from halfstar.sources.mapping import ColumnMapping
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_parquet
 from halfstar.streaming.ingest import LEDGER, load_rating_files
@@ -65,6 +66,9 @@ def _parser() -> argparse.ArgumentParser:
     analyze = command("analyze", _analyze, "ratings_path", "movies_path", "output_dir")
     analyze.add_argument("--seed", type=int, default=SEED, help="chooses the holdouts")
     analyze.add_argument("--rule", choices=RULES, default=RULES[0], help="chooses the penalty")
+    compare = command("compare", _compare, "table_path", "output_dir", "user", "item", "score")
+    compare.add_argument("--time", help="the column that orders repeated scores")
+    compare.add_argument("--range", type=float, nargs=2, default=(MIN_RATING, MAX_RATING))
     command("load", _load, "ratings_path", "movies_path", "output_dir")
     split = command("split", _split, "ratings_path", "movies_path", "output_dir")
     split.add_argument("--seed", type=int, default=SEED, help="chooses the holdout")
@@ -76,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     start = command("start-model", _start_model, "history_path", "model_dir")
     start.add_argument("--penalty", type=float, default=DEFAULT_PENALTY, help="shrinks the effects")
     command("refresh-model", _refresh_model, "events_path", "model_dir")
+    command("promote", _promote, "history_path", "events_path", "model_dir")
     follow = command("follow-files", _follow_files, "landing_dir", "output_dir")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
@@ -105,6 +110,13 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Analysis(spark, *paths, seed=args.seed, rule=args.rule).run().orderBy("step")
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare the models on any Parquet table, given its user, item and score columns."""
+    mapping = ColumnMapping(args.user, args.item, args.score, args.time, *args.range)
+    ratings = mapping.ratings(spark.read.parquet(args.table_path))
+    return training.compare_models(ratings, args.output_dir).orderBy("step")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load text files into one typed table of ratings with titles and genres."""
     return ingest.load_rated(spark, args.ratings_path, args.movies_path, args.output_dir)
@@ -156,6 +168,13 @@ def _refresh_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return upkeep.refresh_model(events, args.model_dir).effects()
 
 
+def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retune on the history and the events, and replace the saved model if that is better."""
+    history = read_parquet(spark, args.history_path, "ratings").where(has_valid_rating())
+    events = read_parquet(spark, args.events_path, "rating_feed")
+    return promotion.retrain_and_promote(history, events, args.model_dir)
+
+
 def _follow_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load each rating text file that lands in a folder, exactly once."""
     lines = text.stream_lines(spark, args.landing_dir)

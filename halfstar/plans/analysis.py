@@ -5,6 +5,7 @@ Each stage reads what earlier stages stored and commits to a folder of its own::
     loaded       ratings, movies, the quarantined lines and the run's settings
     split        validation and dev, and the prepared train and test sets
     report       the exploratory tables for dev
+    training     a preview of the prepared dev set, and the histograms of train
     tuning       the scores of all penalties and the choice under each rule
     model        the final model
     leaderboard  the five models by RMSE
@@ -49,6 +50,7 @@ class Analysis:
             "loaded": self._load,
             "split": self._split,
             "report": self._report,
+            "training": self._report_training,
             "tuning": self._tune,
             "model": self._fit,
             "leaderboard": self._compare,
@@ -98,6 +100,10 @@ class Analysis:
         ratings, movies = map(self.stage("loaded").read, ("ratings", "movies"))
         report.write_report(self._dev(), movies, ratings.count(), store.path)
 
+    def _report_training(self, store: Store) -> None:
+        movies = self.stage("loaded").read("movies")
+        report.write_training_report(self._dev(), self._dev("train"), movies, store.path)
+
     def _tune(self, store: Store) -> None:
         with store.commit() as commit:
             scores = commit.write("scores", training.tuning_scores(self._dev("train"), self.seed))

@@ -3,9 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.titles import release_year
+from halfstar.functions.times import rated_at
+from halfstar.functions.titles import bare_title, release_year
 from halfstar.operators import distributions, profile, rankings
-from halfstar.operators.totals import movie_stats, ratings_where, totals
+from halfstar.operators.cleaning import PREPARED_COLUMNS
+from halfstar.operators.joins import stack
+from halfstar.operators.totals import (
+    avg_rating,
+    if_large_enough,
+    movie_stats,
+    overall_mean,
+    ratings_where,
+    totals,
+    user_means,
+)
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.store import Store
@@ -43,6 +54,32 @@ def write_report(dev: DataFrame, movies: DataFrame, n_total: int, output_dir: st
         return dict(zip(tables, stored))["headline"]
 
 
+def write_training_report(
+    dev: DataFrame, train: DataFrame, movies: DataFrame, output_dir: str
+) -> DataFrame:
+    """Write the ``prepared_preview`` of ``dev``, and write and return ``histograms`` of ``train``.
+
+    They show the spread that a movie effect and a user effect can explain.
+    """
+    spark = dev.sparkSession
+    with scratch_scope(spark):
+        by_movie = materialize(totals(train, "movie_id"))
+        users = if_large_enough(user_means(train), distributions.MIN_USERS_TO_PLOT)
+        effect = avg_rating() - overall_mean(by_movie)
+        charts = {
+            "movie_effect": distributions.histogram(by_movie, effect),
+            "user_mean": distributions.histogram(users, F.col("avg_rating")),
+        }
+        named = (bins.select(F.lit(chart).alias("chart"), "*") for chart, bins in charts.items())
+        prepared = profile.preview(dev, movies).withColumns(
+            {"rated_at": rated_at(), "year": release_year(), "title": bare_title()}
+        )
+        return Store(spark, output_dir).publish(
+            prepared_preview=prepared.select("position", *PREPARED_COLUMNS),
+            histograms=stack(*named),
+        )["histograms"]
+
+
 def _headline(stats: DataFrame, users: DataFrame, n_total: int, n_cols: int) -> DataFrame:
     return stats.agg(
         F.lit(n_total).cast("bigint").alias("n_total"),

@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import density, distributions, trends
 from halfstar.operators.totals import avg_rating, counts_by_id, overall_mean, totals
+from halfstar.plans import report
 from halfstar.queries import inputs, sql
 from halfstar.queries.overview import USER_MEANS_IF_ENOUGH_SQL, filter_table_size
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_valid_ratings
 
 
-def _histogram_sql(points: str, edge: str = "{}") -> str:
+def _histogram_sql(points: str, edge: str = "{}", tables: str = sql.VALID) -> str:
     lower, upper = (edge.format(f"coalesce((k {side} 0.5) * w, low)") for side in "-+")
     return f"""
-WITH {sql.VALID}, points(x) AS ({points}),
+WITH {tables}, points(x) AS ({points}),
 axis AS (SELECT min(x) AS low, nullif(max(x) - min(x), 0) / 39 AS w FROM points),
 placed AS (SELECT coalesce(ceil(x / w - 0.5 - 1e-8), 0)::BIGINT AS k FROM points, axis),
 bins AS (SELECT min(k) AS first_k, unnest(generate_series(min(k), max(k))) AS k FROM placed)
@@ -91,6 +92,29 @@ def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_MEAN_HISTOGRAM_SQL = _histogram_sql(f"SELECT avg_rating FROM ({USER_MEANS_IF_ENOUGH_SQL})")
 
 
+def training_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a preview of the prepared development set and two histograms of the training set.
+
+    They motivate the models without a look at test rows. Per ``chart``, ``movie_effect`` or
+    ``user_mean``, each ``bin`` holds the ``n`` movies or users above ``lower`` and up to ``upper``.
+    """
+    subsets, movies = inputs.three_ways(spark, data_dir), inputs.movies(spark, data_dir)
+    folder = output_dir or scratch_path(spark)
+    return report.write_training_report(subsets.dev, subsets.train, movies, folder)
+
+
+_TRAINING_POINTS = {
+    "movie_effect": "SELECT avg(rating) - (SELECT avg(rating) FROM train)"
+    " FROM train GROUP BY movie_id",
+    "user_mean": "SELECT avg(rating) FROM train GROUP BY user_id QUALIFY count(*) OVER () >= 100",
+}
+TRAINING_HISTOGRAMS_SQL = " UNION ALL ".join(
+    f"SELECT '{chart}' AS chart, *"
+    f" FROM ({_histogram_sql(points, tables=f'{sql.VALID}, {sql.THREE_WAYS}')})"
+    for chart, points in _TRAINING_POINTS.items()
+)
+
+
 def movie_counts_with_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release year and number of ratings of each rated movie from after 1970.
 

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models import tuning
+from halfstar.models.effects import EffectsModel
 from halfstar.operators import holdouts
-from halfstar.plans import training
+from halfstar.plans import promotion, training
 from halfstar.queries import inputs, sql
+from halfstar.sources.mapping import ColumnMapping
 from halfstar.sources.scratch import scratch_path
+from halfstar.sources.tables import on_all_cores, read_table, read_valid_ratings
+
+SUPPLIED_QUANTITIES = ColumnMapping("l_suppkey", "l_partkey", "l_quantity", low=1, high=50)
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +119,70 @@ def model_leaderboard(
 MODEL_LEADERBOARD_SQL = f"WITH {sql.VALID}, {sql.LEADERBOARD}"
 
 
+def analyze_mapped_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "lineitem",
+    mapping: ColumnMapping = SUPPLIED_QUANTITIES,
+) -> DataFrame:
+    """The leaderboard for any table of users, items and scores; by default, supplied quantities.
+
+    The models need no movies, only two ids and a number. Per ``step``: the ``model``, its penalty
+    ``lam``, the scored rows ``n`` and their ``rmse`` in the units of the score.
+    """
+    ratings = mapping.ratings(spark.read.parquet(f"{data_dir}/{table}.parquet"))
+    return training.compare_models(on_all_cores(ratings), output_dir or scratch_path(spark))
+
+
+QUANTITY_LEADERBOARD_SQL = f"""
+WITH valid AS (
+    SELECT l_suppkey AS user_id, l_partkey AS movie_id, l_quantity::DOUBLE AS rating,
+           NULL::BIGINT AS ts_epoch
+    FROM lineitem
+    WHERE l_suppkey IS NOT NULL AND l_partkey IS NOT NULL AND l_quantity BETWEEN 1 AND 50),
+{sql.LEADERBOARD}
+"""
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve a model of the history, then replace it if one retuned with the feed is better.
+
+    The newest fifth of the feed decides. Per ``model``: its ``lam`` and ``n_train``, the test rows
+    ``n``, the ``n_cold`` with an id that it has not seen, its ``rmse`` and if it is ``served``.
+    """
+    history, model_dir = read_valid_ratings(spark, data_dir), output_dir or scratch_path(spark)
+    EffectsModel.fit(history).save(model_dir)
+    events = read_table(spark, data_dir, "rating_feed")
+    return promotion.retrain_and_promote(on_all_cores(history), events, model_dir)
+
+
+_TEST_FIGURES = f"""
+count(*) AS n, count(*) FILTER (b_i IS NULL OR b_u IS NULL) AS n_cold,
+{sql.rmse("mu + coalesce(b_i, 0) + coalesce(b_u, 0)")} AS rmse
+"""
+PROMOTION_SQL = f"""
+WITH {sql.EVENTS}, history AS (FROM ratings WHERE {sql.IS_VALID}),
+aged AS (
+    SELECT *, row_number() OVER (ORDER BY received_at DESC, event_id DESC)
+              <= ceil(count(*) OVER () / 5) AS is_newest
+    FROM events),
+newest AS (FROM aged WHERE is_newest),
+valid AS (FROM history UNION ALL SELECT {sql.COLUMNS} FROM aged WHERE NOT is_newest),
+{sql.TUNED}, {sql.fit("history", 5, "newest", "serving")}, {sql.fit("valid", sql.CHOSEN, "newest")},
+compared AS (
+    SELECT 'current' AS model, 5::DOUBLE AS lam, (SELECT count(*) FROM history) AS n_train,
+           {_TEST_FIGURES} FROM serving
+    UNION ALL
+    SELECT 'candidate', {sql.CHOSEN}, (SELECT count(*) FROM valid), {_TEST_FIGURES} FROM fit)
+SELECT *, model = CASE WHEN count(rmse) OVER () < 2 THEN 'current'
+                       ELSE first(model) OVER (ORDER BY round(rmse, 9), model DESC) END AS served
+FROM compared
+"""
+
+
 def train_final_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,17 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from halfstar.sources.tables import SCHEMAS
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 

@@ -14,6 +14,8 @@ from halfstar.sources.tables import RATING_SCHEMA, SCHEMAS
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 NEW_YEAR_EPOCH = int(NEW_YEAR.timestamp())
 
+ALL_SCHEMAS = SCHEMAS | {"lineitem": "l_partkey bigint, l_suppkey int, l_quantity double"}
+
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -68,7 +70,7 @@ def add_file(data_dir: Path, name: str, rows: list[tuple]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"part-{number}.parquet")
+    pq.write_table(arrow_table(rows, ALL_SCHEMAS[name]), folder / f"part-{number}.parquet")
 
 
 def write_lines(path: Path, lines: list[str]) -> str:
@@ -133,8 +135,15 @@ def odd_tables() -> dict[str, list[tuple]]:
 
     probes = [row[:2] for row in ratings[::7] if row[:2] != (0, 100)] + [(1, 1), (900, 900)] * 2
     lines = ["", "4::No Year", "5::A::B (1991)::Horror", " 007 ::Padded::", "x::Bad Id::Drama"]
+    campaign = [(user, 101, 0.0, 1_550_000_000 + turn) for turn, user in enumerate(users[4:29])]
+    supplies = [
+        (sometimes([None], i), sometimes([None], i * j % 17), sometimes([None, 0, 51], i + j))
+        for i in range(1, 26)
+        for j in range(26)
+    ]
     return {
-        "ratings": ratings,
+        "lineitem": supplies + [(1, 1, math.nan)],
+        "ratings": ratings + campaign,
         "movies": movies,
         "movie_lines": [("movies.txt", line) for line in lines],
         "rating_feed": feed,

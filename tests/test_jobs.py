@@ -10,7 +10,7 @@ import pytest
 from halfstar import cli
 from halfstar.functions.ratings import has_valid_rating
 from halfstar.models.effects import EffectsModel
-from halfstar.plans import ingest, upkeep
+from halfstar.plans import ingest, promotion, upkeep
 from halfstar.plans.analysis import Analysis
 from halfstar.queries import overview, selection, splits
 from halfstar.sources.store import Commit, Store
@@ -106,6 +106,9 @@ def test_a_stopped_analysis_resumes_at_the_unfinished_stage(
     assert "regularization (dev/validation)" in capsys.readouterr().out
     add_file(tmp_path, "ratings", GOOD_RATINGS)
     assert_same_rows(analysis.run(), run_sql(selection.MODEL_LEADERBOARD_SQL, str(tmp_path)))
+    histograms = analysis.stage("training").read("histograms")
+    assert_same_rows(histograms, run_sql(STATEMENTS["training_report"], str(tmp_path)))
+    assert analysis.stage("training").read("prepared_preview").where("year > 0").count() == 6
     assert analysis.stage("tuning").read("scores").count() == 125
     model = EffectsModel.load(spark, analysis.stage("model").path)
     expected = run_sql(selection.FINAL_MODEL_SQL, str(tmp_path))
@@ -135,9 +138,9 @@ def test_merging_in_batches_twice_or_after_a_stop_gives_the_same_table(
     upkeep.store_current_ratings(history, store.path)
     before = rows_of(upkeep.merge_feed(first, store.path))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_at(patch, "current")
+        stop_at(patch, "current_changes")
         upkeep.merge_feed(second, store.path)
-    assert rows_of(store.read("current")) == before
+    assert rows_of(upkeep.CURRENT.read(store)) == before
 
     upkeep.merge_feed(second, store.path)
     assert rows_of(upkeep.merge_feed(second, store.path).drop("ts_epoch")) == [
@@ -149,6 +152,25 @@ def test_merging_in_batches_twice_or_after_a_stop_gives_the_same_table(
     assert rows_of(store.read(upkeep.REJECTED_EVENTS), "event_id") == [(7,)]
 
 
+def test_a_better_candidate_is_served_only_once_its_run_has_finished(spark, tmp_path, monkeypatch):
+    history, folder = ratings_frame(spark, GOOD_RATINGS), str(tmp_path)
+    flop = [event(user, user, 99, 0.5, second=user) for user in range(50)]
+    events = frame(spark, flop, SCHEMAS["rating_feed"])
+    EffectsModel.fit(history).save(folder)
+    monkeypatch.setattr(promotion, "split_and_tune", lambda ratings: (None, 2.0))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at(patch, "users")
+        promotion.retrain_and_promote(history, events, folder)
+    assert EffectsModel.load(spark, folder).lam == 5
+
+    compared = promotion.retrain_and_promote(history, events, folder)
+    assert rows_of(compared.drop("rmse")) == [
+        ("candidate", 2, len(GOOD_RATINGS) + 40, 10, 0, True),
+        ("current", 5, len(GOOD_RATINGS), 10, 10, False),
+    ]
+    assert EffectsModel.load(spark, folder).lam == 2
+
+
 def test_a_release_applied_twice_changes_nothing_more(spark, tmp_path):
     stored = [(1, "Same", None), (2, "Old", "Drama"), (3, "Gone", "Drama")]
     release = write_lines(tmp_path / "release.txt", ["1::Same", "2::New::Drama", "4::Fresh::", "x"])

@@ -28,6 +28,10 @@ def test_on_odd_tables(spark, odd_dir, name):
     check(spark, name, odd_dir)
 
 
+def test_the_planted_campaign_is_an_unusual_week(odd_dir):
+    assert 101 in run_sql(STATEMENTS["unusual_movie_weeks"], odd_dir)["movie_id"].to_pylist()
+
+
 @pytest.mark.parametrize(
     "name",
     [
