@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import Lookup
 from halfstar.sources.scratch import materialize, materialize_last
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Spark would otherwise keep the shuffle files of a write until it next collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap and again in Python, and tasks work on slices of it anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder and return a scan of them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows)
 
 
@@ -25,22 +30,23 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
 
 def store_lookup(rows: DataFrame, *keys: str) -> Lookup:
     """Store and measure a table with unique keys, for joins that bear skew."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return Lookup.build(rows, *keys)
 
 
 def store_last(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``steps`` returns, and remove all that it stored on the way."""
-    with _freeing_shuffles(spark):
+    with _step_settings(spark):
         return materialize_last(spark, steps)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark would otherwise keep the shuffle files of a write until it next collects garbage."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
     try:
+        for key, value in _STEP_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
