@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -120,18 +121,20 @@ class RepeatedJoins(AbstractContextManager):
     def __init__(self, rows: DataFrame):
         self.rows = rows
         self._partitioned: dict[tuple[str, ...], tuple[_Salting, DataFrame]] = {}
+        self._partitioning = Lock()
 
     def attach(self, lookup: Lookup, how: str = "left") -> DataFrame:
         """The same rows as ``attach(rows, lookup, how=how)`` gives."""
         if lookup.is_small:
             return attach(self.rows, lookup, how=how)
-        if lookup.keys not in self._partitioned:
-            salting = _Salting(self.rows, lookup)
-            n_tasks = shuffle_partitions(self.rows.sparkSession)
-            rows = salting.salted(self.rows).repartition(n_tasks, *salting.join_keys)
-            self._partitioned[lookup.keys] = salting, rows.persist()
-            # Spark relies on the partitioning of a cache only once that is filled.
-            rows.count()
+        with self._partitioning:
+            if lookup.keys not in self._partitioned:
+                salting = _Salting(self.rows, lookup)
+                n_tasks = shuffle_partitions(self.rows.sparkSession)
+                rows = salting.salted(self.rows).repartition(n_tasks, *salting.join_keys)
+                self._partitioned[lookup.keys] = salting, rows.persist()
+                # Spark relies on the partitioning of a cache only once that is filled.
+                rows.count()
         salting, rows = self._partitioned[lookup.keys]
         return _own_columns_first(self.rows, salting.join(rows, lookup, how))
 
