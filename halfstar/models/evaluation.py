@@ -164,9 +164,9 @@ def leaderboard(subsets: Subsets, lam: float) -> DataFrame:
     """The models of ``LEADERBOARD`` by ``step``, with their ``lam``, scored rows and ``rmse``."""
     off = math.inf
     on_test, on_validation = side_by_side(
-        subsets.validation.sparkSession,
+        subsets.dev.sparkSession,
         lambda: score_penalties(subsets.development, [(off, off), (0, off), (0, 0), (lam, lam)]),
-        lambda: score_penalties(Splits.of(Holdout(subsets.dev, subsets.validation)), [(lam, lam)]),
+        lambda: score_penalties(subsets.final, [(lam, lam)]),
     )
     step = F.col("step")
     return stack(

@@ -71,7 +71,11 @@ class Subsets(NamedTuple):
     """The sets of the analysis: validation rows, and development rows that are split again."""
 
     development: Splits
-    validation: DataFrame
+    final: Splits  # all ratings, with the validation rows held out
+
+    @property
+    def validation(self) -> DataFrame:
+        return self.final.holdout().test
 
     @property
     def dev(self) -> DataFrame:
@@ -131,8 +135,8 @@ def tuning_splits(train: DataFrame, seed: int = SEED) -> Splits:
 
 def split_three_ways(ratings: DataFrame, seed: int = SEED) -> Subsets:
     """Hold out the validation set, and then the test set from what remains."""
-    dev, validation = validation_split(ratings, seed).holdout()
-    return Subsets(development_split(dev, seed), validation)
+    final = validation_split(ratings, seed)
+    return Subsets(development_split(final.holdout().train, seed), final)
 
 
 def labelled(**subsets: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ class Analysis:
 
     def _compare(self, store: Store) -> None:
         train, test, validation = map(self.stage("split").read, ("train", "test", "validation"))
-        subsets = holdouts.Subsets(holdouts.Splits.of(holdouts.Holdout(train, test)), validation)
+        levels = holdouts.Holdout(train, test), holdouts.Holdout(self._dev(), validation)
+        subsets = holdouts.Subsets(*map(holdouts.Splits.of, levels))
         store.publish(leaderboard=evaluation.leaderboard(subsets, self._penalty()))
 
     def _dev(self, subset: str | None = None) -> DataFrame:
