@@ -1,6 +1,7 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,13 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"Cannot create {self.path}")
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small new file and return its full address."""
+        path = self._files.makeQualified(self._path.suffix(f"/{name}"))
+        with closing(self._files.create(path, False)) as file:
+            file.write(content)
+        return path.toUri().toString()
+
 
 class TemporaryFolder(Folder):
     """A folder made just now, under a random name. No other kind of folder can be removed."""
