@@ -1,15 +1,16 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of a bounded number of bytes."""
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -17,6 +18,8 @@ from pyspark.sql.types import DataType
 
 import halfstar
 from halfstar.llm.kernels.arrays import offsets_of, runs, slices_by_weight, sums_of
+from halfstar.sources.folders import Folder
+from halfstar.sources.scratch import scratch_path
 
 # Working arrays take some dozens of times the bytes of their batch.
 BATCH_BYTES = 1 << 20
@@ -72,13 +75,14 @@ def map_groups(
             yield from function(batch[borders[part.start] : borders[part.stop]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        unfinished = []
+        unfinished, open_key = [], None
         for batch in batches:
-            starts, _ = runs(batch[key].to_numpy())
-            if len(starts) > 1:
-                yield from whole_groups(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
-                unfinished = []
-            unfinished.append(batch[starts[-1] :])
+            keys = batch[key].to_numpy()
+            last_start = np.searchsorted(keys, keys[-1])
+            if keys[-1] != open_key:
+                yield from whole_groups(pa.concat_batches([*unfinished, batch[:last_start]]))
+                unfinished, open_key = [], keys[-1]
+            unfinished.append(batch[last_start:])
         if unfinished:
             yield from whole_groups(pa.concat_batches(unfinished))
 
@@ -108,12 +112,13 @@ def supply_library(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(halfstar.__file__).parent
     if context in _supplied or not package.is_dir():
         return
-    # Spark serves the archive from its own staging folder, which it clears when it stops.
-    archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), "halfstar-tasks.zip")
+    archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
         for source in package.rglob("*.py"):
             files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    context.addPyFile(str(archive))
+    # Executors that join later need the archive too, so it lies outside any scratch scope.
+    folder = Folder(spark, Context().run(scratch_path, spark))
+    context.addPyFile(folder.add_file("halfstar-tasks.zip", archive.getvalue()))
     _supplied.add(context)
 
 
