@@ -1,10 +1,14 @@
 """Which embeddings can be compared at all."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def is_usable(embedding: str) -> Column:
     """Whether a vector is not null, not zero, and free of null and non-finite components."""
-    finite = F.forall(embedding, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
+    # Spark ranks NaN above infinity, and a search that finds nothing gives null if it met a null.
+    largest = F.greatest(F.array_max(embedding), -F.array_min(embedding))
+    is_complete = F.array_contains(embedding, math.nan).isNotNull()
+    return F.coalesce((largest > 0) & (largest < math.inf) & is_complete, F.lit(False))
