@@ -17,7 +17,8 @@ CONTAINERS = frozenset(
     "address article aside blockquote center details dialog div dl fieldset figure footer form "
     "header hgroup main menu nav ol section table td th tr ul".split()
 )
-PARAGRAPHS = frozenset("caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = _HEADINGS | frozenset("caption dd dt figcaption legend li p pre summary".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _NEVER_CONTENT = frozenset(
@@ -33,6 +34,9 @@ _FURNITURE_WORDS = frozenset(
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# After one of these words, as in "has-sidebar", a name tells of something beside the element.
+_QUALIFIED = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
+
 # Containers nested deeper than this give their text to the last one that is not.
 MAX_DEPTH = 100
 
@@ -149,7 +153,7 @@ class _Builder:
             outer.in_link or tag == "a",
         )
         if tag not in CONTAINERS:
-            element.is_hidden |= is_suspect and tag != "h1"
+            element.is_hidden |= is_suspect and tag not in _HEADINGS
             if is_block:
                 element.run_tag = "h1" if tag == "h1" else "p"
                 element.run_label = element.run_tag + names
@@ -201,7 +205,8 @@ class _Builder:
 def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """The words that name an element, if they mark it as furniture, and if it is hidden."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    words = _LETTERS.findall(" ".join(values.get(name, "") for name in ("id", "class", "role")))
+    names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
+    words = _LETTERS.findall(_QUALIFIED.sub("", names))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return "".join(f".{word}" for word in words), not _FURNITURE_WORDS.isdisjoint(words), is_hidden
 

@@ -71,8 +71,9 @@ def test_copies_and_versions_of_one_article_are_not_template():
         ("<div>" * 5000 + "deep", "deep"),
         ("<nav>only a menu</nav><article></article>", ""),
         ("plain  text", "plain text"),
+        ("<div class='post with-comments'><h2 class=section-header>a</h2><p>b</div>", "a\nb"),
     ],
-    ids=["references", "unclosed", "hidden", "list", "deep", "empty", "no markup"],
+    ids=["references", "unclosed", "hidden", "list", "deep", "empty", "no markup", "names"],
 )
 def test_broken_and_unusual_markup(html, text):
     assert extract_main_texts([html]) == [text]
