@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import outer_sum, weighted_sum
-from halfstar.llm.common.steps import store
+from halfstar.llm.common.steps import store_lookup
 from halfstar.llm.common.tasks import column_function
 from halfstar.llm.kernels.arrays import list_array
 from halfstar.llm.kernels.text_statistics import NAMES, text_statistics
+from halfstar.operators.joins import attach
 from halfstar.sources.scratch import release
 
 THRESHOLD = 0.7
@@ -69,21 +70,26 @@ class QualityModel:
         label counts once. A repeated document counts as often as it occurs.
         """
         usable = labels.where(F.col("quality").isin(0, 1))
-        agreed = store(
+        agreed = store_lookup(
             usable.groupBy("doc_id")
             .agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
-            .where(F.col("label") == F.col("highest"))
+            .where(F.col("label") == F.col("highest")),
+            "doc_id",
         )
         measure = column_function(documents.sparkSession, _statistics_lists, "array<double>")
-        # Measuring first means that a few numbers are shuffled in place of each text.
-        examples = documents.select("doc_id", measure("text").alias("x")).join(agreed, "doc_id")
+        texts, statistics = documents.select("doc_id", "text"), measure("text").alias("x")
+        if agreed.is_small:
+            examples = attach(texts, agreed, how="inner").select("label", statistics)
+        else:
+            # Measuring first means that a few numbers are shuffled in place of each text.
+            examples = texts.select("doc_id", statistics).join(agreed.rows, "doc_id")
         moments = examples.groupBy("label").agg(
             F.count("*").alias("n"),
             weighted_sum("x", "1", len(NAMES)).alias("sums"),
             outer_sum("x", len(NAMES)).alias("products"),
         )
         classes = _shrunk_classes(moments.collect(), pooling, sphering)
-        release(agreed)
+        release(agreed.rows)
         return cls(classes)
 
     def probabilities(self, statistics: np.ndarray) -> np.ndarray:
