@@ -9,4 +9,4 @@
 ``queries``    ready-made analyses of a folder of Parquet tables
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
