@@ -103,8 +103,9 @@ def train_test_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     Models are compared on the test set, so that the validation set stays unseen. Columns:
     ``user_id``, ``movie_id``, ``rating``, ``ts_epoch`` and ``subset``.
     """
-    dev, validation = inputs.three_ways(spark, data_dir)
-    return joins.stack(dev.labelled("train", "test"), holdouts.labelled(validation=validation))
+    subsets = inputs.three_ways(spark, data_dir)
+    validation = holdouts.labelled(validation=subsets.validation)
+    return joins.stack(subsets.development.labelled("train", "test"), validation)
 
 
 TRAIN_TEST_HOLDOUT_SQL = f"""

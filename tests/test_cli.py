@@ -38,6 +38,13 @@ def test_a_model_is_started_refreshed_and_used(spark, odd_dir, tmp_path):
     assert Store(spark, output_dir).read("predictions").where("pred_fallback > 0").count() == 300
 
 
+def test_a_table_mapped_onto_itself_gives_the_usual_leaderboard(spark, odd_dir, tmp_path):
+    columns = ["user_id", "movie_id", "rating", "--time", "ts_epoch", "--range", "0", "5"]
+    cli.main(["compare", f"{odd_dir}/ratings.parquet", str(tmp_path), *columns])
+    leaderboard = Store(spark, str(tmp_path)).read("leaderboard")
+    assert_same_rows(leaderboard, run_sql(STATEMENTS["model_leaderboard"], odd_dir))
+
+
 def test_a_query_describes_itself(capsys):
     cli.main(["describe", "select_lambda"])
     assert "best_split" in capsys.readouterr().out

@@ -73,10 +73,10 @@ def test_whole_rows_match_on_nulls_too(spark):
 def test_positions_are_the_same_when_ranked_in_ranges(spark, monkeypatch, configure):
     rows = spark.range(3000, numPartitions=5).withColumn("score", F.col("id") * 7919 % 101)
     order = [F.desc("score"), "id"]
-    in_one_task = rows_of(ordering.top_rows(rows, order, 2000))
+    in_one_task = ordering.top_rows(rows, order, 2000).toArrow()
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert rows_of(ordering.top_rows(rows, order, 2000)) == in_one_task
+    assert_same_rows(ordering.top_rows(rows, order, 2000), in_one_task)
 
 
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark):

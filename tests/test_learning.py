@@ -96,8 +96,8 @@ def test_splits_that_are_fitted_together_do_not_mix(odd_ratings):
 
 @pytest.mark.parametrize("block", [2048, 3])
 def test_personal_lists_equal_scoring_every_pair(odd_model, odd_ratings, monkeypatch, block):
-    monkeypatch.setattr(personal, "BLOCK_MOVIES", block * 2)
-    monkeypatch.setattr(personal, "USERS_PER_TASK", block * 20)
+    monkeypatch.setattr(personal, "BLOCK_MOVIES", block)
+    monkeypatch.setattr(personal, "USERS_PER_TASK", 60)
     rated = set(rows_of(odd_ratings, "user_id", "movie_id"))
     candidates = odd_model.effects.movies.rows.where("n >= 5").collect()
     expected = []
