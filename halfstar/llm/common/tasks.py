@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of a bounded number of bytes."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextvars import Context
@@ -118,7 +119,7 @@ def supply_library(spark: SparkSession) -> None:
             files.writestr(str(source.relative_to(package.parent)), source.read_bytes())
     # Executors that join later need the archive too, so it lies outside any scratch scope.
     folder = Folder(spark, Context().run(scratch_path, spark))
-    context.addPyFile(folder.add_file("halfstar-tasks.zip", archive.getvalue()))
+    context.addPyFile(folder.add_file(f"halfstar-{uuid.uuid4().hex}.zip", archive.getvalue()))
     _supplied.add(context)
 
 
