@@ -7,6 +7,7 @@ blocks to every shard, and the shards' answers are merged.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from halfstar.llm.kernels.arrays import (
 )
 from halfstar.llm.kernels.small_world import WAVE, Graph
 from halfstar.operators.ordering import top_rows_per_group
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import release
 
 K = 20
@@ -68,7 +70,7 @@ class NeighborIndex:
             if batches := list(batches):
                 yield _index_shard(pa.concat_batches(batches), degree, beam)
 
-        vectors, dealt, _ = _deal(embeddings, shard_rows)
+        vectors, dealt = _deal(embeddings, shard_rows)
         shards = store(map_partitions(dealt, index, INDEX_SCHEMA))
         release(vectors)
         return cls(shards)
@@ -94,33 +96,45 @@ class NeighborIndex:
                 yield {"block": rows["part"][:1], "query_ids": [ids], "queries": [vectors]}
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                for row in range(len(batch)):
-                    yield from _search_shard(batch.slice(row, 1), k, max(beam, k + 1))
-
-        n_shards = (self.shards.agg(F.max("shard")).first()[0] or 0) + 1
-        _, dealt, n_blocks = _deal(queries, block_rows)
-        blocks = map_partitions(dealt, pack, _BLOCK_SCHEMA)
-        visit = (F.col("shard").cast("bigint") * n_blocks + F.col("block")).alias("visit")
-        shards = _for_each(self.shards, "block", n_blocks).select("*", visit)
-        blocks = _for_each(blocks, "shard", n_shards).select("query_ids", "queries", visit)
-        # A visit is little data and much work, so Spark must not size these tasks by their bytes.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(n_shards * n_blocks, 16 * cores)
-        visits = shards.repartition(n_tasks, "visit").join(blocks.hint("merge"), "visit")
+            rows = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+            for _, visit in groupby(rows, key=lambda row: row["visit"][0].as_py()):
+                # A shard or a block to which no row was dealt leaves its partner alone.
+                for shard, block in pairwise(visit):
+                    yield from _search_shard(shard, block, k, max(beam, k + 1))
+
+        vectors, dealt = _deal(queries, block_rows)
+        blocks = store(map_partitions(dealt, pack, _BLOCK_SCHEMA))
+        release(vectors)
+        visits = _visits(self.shards, blocks)
         found = map_partitions(visits, answer, "query_id bigint, vec_id bigint, score double")
         nearest = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return nearest.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _deal(embeddings: DataFrame, rows_per_part: int) -> tuple[DataFrame, DataFrame, int]:
-    """The stored usable vectors, the same with a task per ``part``, and the number of parts."""
+def _deal(embeddings: DataFrame, rows_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The stored usable vectors, and the same with each ``part`` in a task of its own."""
     usable = embeddings.where(F.isnotnull("vec_id") & is_usable("embedding"))
     vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
     vectors = store(usable.groupBy(vec_id).agg(F.min("embedding").alias("embedding")))
     n_parts = max(1, -(-vectors.count() // rows_per_part))
     dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int"))
-    return vectors, dealt.repartitionById(n_parts, "part"), n_parts
+    return vectors, dealt.repartitionById(n_parts, "part")
+
+
+def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each ``visit`` of a block of queries to a shard, the shard's row and then the block's."""
+    n_shards = (shards.agg(F.max("shard")).first()[0] or 0) + 1
+    n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    both = _for_each(shards, "block", n_blocks).unionByName(
+        _for_each(blocks, "shard", n_shards), allowMissingColumns=True
+    )
+    # A visit is little data and much work, so visits are dealt out in turn and not by their bytes.
+    n_tasks = min(n_shards * n_blocks, 16 * shuffle_partitions(shards.sparkSession))
+    return (
+        both.withColumn("visit", F.col("shard").cast("bigint") * n_blocks + F.col("block"))
+        .repartitionById(n_tasks, (F.col("visit") % n_tasks).cast("int"))
+        .sortWithinPartitions("visit", F.isnull("links"))
+    )
 
 
 def _for_each(rows: DataFrame, name: str, count: int) -> DataFrame:
@@ -153,14 +167,17 @@ def _index_shard(rows: pa.RecordBatch, degree: int, beam: int) -> Columns:
     }
 
 
-def _search_shard(visit: pa.RecordBatch, k: int, beam: int) -> Iterator[Columns]:
+def _search_shard(
+    shard: pa.RecordBatch, block: pa.RecordBatch, k: int, beam: int
+) -> Iterator[Columns]:
     """The graph is walked in single precision; what it finds is scored on the original vectors."""
-    names = ("ids", "n_ids", "vectors", "links", "query_ids", "queries")
-    ids, n_ids, vectors, links, query_ids, queries = (visit[n].flatten().to_numpy() for n in names)
-    width, id_starts = visit["width"][0].as_py(), offsets_of(n_ids)
+    names = ("ids", "n_ids", "vectors", "links")
+    ids, n_ids, vectors, links = (shard[name].flatten().to_numpy() for name in names)
+    query_ids, queries = (block[name].flatten().to_numpy() for name in ("query_ids", "queries"))
+    width, id_starts = shard["width"][0].as_py(), offsets_of(n_ids)
     vectors, queries = vectors.reshape(-1, width), queries.reshape(len(query_ids), -1)[:, :width]
     queries = np.pad(queries, [(0, 0), (0, width - queries.shape[1])])
-    graph = Graph(_navigable(vectors, None), links, visit["degree"][0].as_py())
+    graph = Graph(_navigable(vectors, None), links, shard["degree"][0].as_py())
     for start in range(0, len(queries), WAVE):
         wave = queries[start : start + WAVE]
         nodes = graph.search(_navigable(wave, 1), beam)
