@@ -34,12 +34,15 @@ from halfstar.llm.kernels.suffix_trees import (
 )
 from halfstar.llm.kernels.words import Words
 from halfstar.operators.joins import Lookup, attach, stack
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import release
 
 WINDOW = 20
 
-# The suffixes of one subtree have at most so many words in all.
+# The suffixes of one subtree have at most so many words in all. Nor do they exceed a task's fair
+# share, unless they are too few to be worth another pass.
 GROUP_WORDS = 2_000_000
+SMALL_GROUP_WORDS = 100_000
 
 # Every window under an anchor more frequent than this is indexed as a suffix of its own. Hence at
 # most so many suffixes agree beyond their first window, which bounds the longest prefixes' groups.
@@ -155,11 +158,13 @@ def _spans(suffixes: DataFrame, window: int) -> DataFrame:
 
     spans = [suffixes.where(F.isnull("head")).select(*POSITION, "end")]
     pending, groups, depth = suffixes.where(F.isnotnull("head")), [], 0
+    fair_share = suffixes.count() * window // shuffle_partitions(suffixes.sparkSession)
+    limit = min(GROUP_WORDS, max(fair_share, SMALL_GROUP_WORDS))
     while pending is not None and depth < window:
         depth = min(max(1, 2 * depth), window)
         prefixed = pending.withColumn("prefix", F.substring_index("head", " ", depth))
         n_words = F.sum(F.col("end") - F.col("start")).alias("n_words")
-        too_large = prefixed.groupBy("prefix").agg(n_words).where(F.col("n_words") > GROUP_WORDS)
+        too_large = prefixed.groupBy("prefix").agg(n_words).where(F.col("n_words") > limit)
         too_large = store_lookup(too_large.select("prefix"), "prefix")
         groups.append(attach(prefixed, too_large, how="anti"))
         pending = store(attach(prefixed, too_large, how="semi")) if too_large.n_rows else None
