@@ -33,9 +33,6 @@ RECALL = 0.998
 LEAF_ROWS = 400
 BLOCK_ROWS = 768
 
-# So many trees are shuffled at a time, which bounds the disk that the search needs.
-TREES_AT_ONCE = 3
-
 # Sums of unit vectors are taken in whole multiples of this, so that their order does not matter.
 _CENTRE_GRAIN = 2.0**-20
 
@@ -120,13 +117,13 @@ def _links(nodes: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     crowded = store_lookup(members.groupBy("leaf").agg(n_blocks).where("n_blocks > 1"), "leaf")
     compare = partial(_compare, width=width, threshold=threshold)
 
-    def search(first_tree: int) -> DataFrame:
-        tree = F.shiftright("leaf", TREE_SHIFT)
-        chosen = members.where(tree.between(first_tree, first_tree + TREES_AT_ONCE - 1))
+    def search(tree: int) -> DataFrame:
+        chosen = members.where(F.shiftright("leaf", TREE_SHIFT) == tree)
         schema = "node bigint, n_links bigint, other bigint"
         return store(map_groups(_tiles(chosen, crowded), "tile", compare, schema))
 
-    return stack(*map(search, range(0, forest.n_trees, TREES_AT_ONCE)))
+    # One tree at a time, so that the disk holds only one tree's shuffle.
+    return stack(*map(search, range(forest.n_trees)))
 
 
 def _tiles(members: DataFrame, crowded: Lookup) -> DataFrame:
