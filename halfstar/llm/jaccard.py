@@ -124,6 +124,7 @@ class _Join:
         found = map_groups(tiles, "tile", report, "node bigint, other bigint, jaccard double")
         pairs = found.where("node != other").distinct()
         names = contested.keyed_by("node").select("first_id")
+        # Each turn replaces one end by its id and swaps the ends.
         for _ in range(2):
             named = attach(store(pairs), names)
             pairs = named.selectExpr("other AS node", "first_id AS other", "jaccard")
