@@ -41,6 +41,7 @@ def map_partitions(
         for columns in function(batch for batch in batches if len(batch)):
             arrays = [_as_arrow(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -103,6 +104,7 @@ def column_function(
     def run(*columns: pa.Array) -> pa.Array:
         parts = slices_by_weight(_row_bytes(columns), batch_bytes)
         results = [_as_arrow(function(*(c[part] for c in columns)), kind) for part in parts]
+        _return_free_memory()
         return pa.concat_arrays(results or [pa.array([], kind)])
 
     return F.arrow_udf(run, result_type)
@@ -123,6 +125,12 @@ def supply_library(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise hold on to the most that any has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_arrow(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.Array):
         return values.cast(kind)
