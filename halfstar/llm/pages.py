@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.spreading import scan_turn
 from halfstar.llm.common.steps import store_lookup
 from halfstar.llm.common.tasks import Columns, map_groups
 from halfstar.llm.kernels.wrappers import extract_main_texts
@@ -27,22 +28,29 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """Per row: ``page_id``, ``url``, the article's ``text`` with a line per block, and ``n_chars``.
 
     The whole ``html`` is read, however long or broken. If it is null or holds no article, the text
-    is empty. A page that is alone on its host, or whose ``url`` is null or names none, is judged by
-    its own markup. Repeated rows, with or without ``page_id``, get the same text, and copies never
-    make an article look like template. Of two equally likely parts of a page, the first wins. An
-    empty table gives an empty result, and other columns are ignored.
+    is empty. A page is judged by its own markup if it is alone on its host, if its ``url`` is null
+    or names none, or if its row repeats more often than a cohort has pages. Repeated rows, with or
+    without ``page_id``, get the same text, and copies never make an article look like template. Of
+    two equally likely parts of a page, the first wins. An empty table gives an empty result, and
+    other columns are ignored.
     """
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         "url",
         F.coalesce("html", F.lit("")).alias("html"),
         _host().alias("host"),
+        F.xxhash64("page_id", "url").alias("address"),
+        scan_turn(2**31 - 1).alias("stretch"),
     )
     by_size = F.sum(F.octet_length("html")) / COHORT_BYTES
     n_cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, by_size)).alias("n_cohorts")
     large_hosts = store_lookup(rows.groupBy("host").agg(n_cohorts).where("n_cohorts > 1"), "host")
-    turn = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_cohorts"))
-    dealt = attach(rows, large_hosts).withColumn("cohort", F.xxhash64("host", turn))
+    floods = rows.groupBy("address").count().where(F.col("count") > cohort_pages)
+    marked = attach(rows, large_hosts, store_lookup(floods, "address"))
+    is_flood, turn = F.isnotnull("count"), F.pmod(F.xxhash64("address", "html"), F.col("n_cohorts"))
+    cohort = F.when(is_flood, F.xxhash64("address", "stretch")).otherwise(F.xxhash64("host", turn))
+    host = F.when(is_flood, "").otherwise(F.col("host"))
+    dealt = marked.select(cohort.alias("cohort"), host.alias("host"), "page_id", "url", "html")
     texts = map_groups(dealt, "cohort", _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm.common.tasks import map_groups
 from halfstar.llm.kernels.wrappers import extract_main_texts
 from halfstar.llm.pages import extract_main_text
 from tests.comparison import rows_of
@@ -99,6 +100,16 @@ def test_hosts_are_aligned_apart_and_a_hot_one_in_cohorts(spark, no_broadcasts):
     assert rows_of(extract_main_text(table(spark, rows, SCHEMA), cohort_pages=20)) == expected
 
 
+def test_a_row_repeated_very_often_does_not_swell_a_cohort(spark, monkeypatch):
+    def measured(rows, key, *arguments):
+        assert max(size for _, size in rows_of(rows.groupBy(key).count())) <= 256
+        return map_groups(rows, key, *arguments)
+
+    monkeypatch.setattr("halfstar.llm.pages.map_groups", measured)
+    found = extract_main_text(table(spark, [(1, "http://a.example/", "<p>same")] * 2000, SCHEMA))
+    assert rows_of(found, "text") == [("same",)] * 2000
+
+
 def test_odd_rows(spark):
     url, long = "http://a.example/", [prose(number, 100) for number in range(3000)]
     rows = [(None, None, "<p>😀"), (1, url, None), (2, url, "<p>same"), (2, url, "<p>same")]
