@@ -58,7 +58,7 @@ def relaxed_solution(
     This is the revised simplex method, with new patterns generated as it needs them.
     """
     basis, amounts = _greedy_basis(sizes, demands, capacity)
-    inverse = np.linalg.inv(basis.T)
+    inverse = _inverted(basis.T)
     bound = float(sizes @ demands) / capacity
     for _ in range(MAX_PRICINGS):
         if amounts.sum() - bound <= max(RELATIVE_GAP * bound, 0.25):
@@ -94,6 +94,18 @@ def _greedy_basis(
     return basis, amounts
 
 
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. NumPy's threaded inverse can hang in a process that has forked."""
+    both = np.hstack([matrix, np.eye(len(matrix))])
+    for step in range(len(matrix)):
+        largest = step + np.abs(both[step:, step]).argmax()
+        both[[step, largest]] = both[[largest, step]]
+        row = both[step] / both[step, step]
+        both -= np.outer(both[:, step], row)
+        both[step] = row
+    return both[:, len(matrix) :].copy()
+
+
 def _pivot(basis: np.ndarray, inverse: np.ndarray, amounts: np.ndarray, column: np.ndarray) -> None:
     """Bring a pattern into the basis, in place of the first one that it makes unnecessary."""
     direction = inverse @ column
