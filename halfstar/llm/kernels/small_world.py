@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from halfstar.llm.kernels.arrays import offsets_of, ranges, runs
+from halfstar.llm.kernels.arrays import offsets_of, owners_of, ranges, runs
 
 # So many nodes are inserted, or queries searched, together.
 WAVE = 256
@@ -18,6 +18,12 @@ WAVE = 256
 _EXPANSIONS = 4
 _ENTRY_POINTS = 16
 
+# Vectors are gathered and multiplied so many components at a time, to stay in the CPU's cache.
+_CACHED_VALUES = 1 << 16
+
+# An unused place in a beam: it sorts last, holds the node -1 and is not open.
+_VACANT = np.int64(2**31 - 1) << 32
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -52,43 +58,42 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """The ``beam`` nearest nodes found for each query, padded with -1 if there are fewer."""
-        return self._descend(self.layers(), queries, beam)[0]
+        return self._descend(self.layers(), queries, beam)
 
-    def _descend(
-        self, layers: list[np.ndarray], queries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _descend(self, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> np.ndarray:
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in layers[:-1]:
-            entries, _ = self._search_layer(layer, queries, entries, min(_ENTRY_POINTS, beam))
+            entries = self._search_layer(layer, queries, entries, min(_ENTRY_POINTS, beam))
         return self._search_layer(layers[-1], queries, entries, beam)
 
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> np.ndarray:
         """Best-first search, until every node in each query's beam has been expanded."""
-        shape = (len(queries), beam)
-        nodes, scores = np.full(shape, -1, np.int32), np.full(shape, -np.inf, np.float32)
-        is_open = np.zeros(shape, bool)
-        # The extra column is where -1 points, so that unused places count as seen.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = True
+        beams, stride = np.full((len(queries), beam), _VACANT), len(layer) + 1
+        # Each query has an extra flag where -1 points, so that unused places count as seen.
+        seen = np.zeros(len(queries) * stride, bool)
+        seen[::stride] = True
         active, reached = np.arange(len(queries)), [entries]
         while len(active):
-            fresh = []
+            first_flags, is_fresh = active[:, None] * stride + 1, []
             for found in reached:
-                fresh.append(np.where(seen[active[:, None], found], -1, found))
-                seen[active[:, None], found] = True
-            fresh = np.hstack(fresh)
-            merged = np.hstack([scores[active], self._scores(queries[active], fresh)])
-            best = np.arange(len(active))[:, None], np.argsort(-merged, axis=1)[:, :beam]
-            scores[active], nodes[active] = merged[best], np.hstack([nodes[active], fresh])[best]
-            is_open[active] = np.hstack([is_open[active], fresh >= 0])[best]
-            active, reached = active[is_open[active].any(axis=1)], []
+                flags = first_flags + found
+                is_fresh.append(~seen[flags])
+                seen[flags] = True
+            is_fresh = np.hstack(is_fresh)
+            rows, nodes = owners_of(is_fresh.sum(axis=1)), np.extract(is_fresh, np.hstack(reached))
+            offers = _as_candidates(nodes, self._products(queries[active], rows, nodes))
+            beams[active] = merged = _merged(beams[active], rows, offers)
+            is_open = (merged & 1).astype(bool)
+            goes_on = is_open.any(axis=1)
+            active, is_open, reached = active[goes_on], is_open[goes_on], []
             for _ in range(_EXPANSIONS):
-                nearest = active, is_open[active].argmax(axis=1)
-                reached.append(layer[nodes[nearest]])
-                is_open[nearest] = False
-        return nodes, scores
+                nearest = is_open.argmax(axis=1)
+                is_open[np.arange(len(active)), nearest] = False
+                beams[active, nearest] &= ~1
+                reached.append(layer[_nodes_of(beams[active, nearest])])
+        return _nodes_of(beams)
 
     def _insert(self, layers: list[np.ndarray], wave: np.ndarray, beam: int) -> None:
         """Link new nodes of the last layer to old ones and to each other, and link those back."""
@@ -97,8 +102,9 @@ class Graph:
         np.fill_diagonal(nodes, -1)
         np.fill_diagonal(scores, -np.inf)
         if wave[0] > 0:
-            older, older_scores = self._descend(layers, vectors, beam)
-            nodes, scores = np.hstack([older, nodes]), np.hstack([older_scores, scores])
+            older = self._descend(layers, vectors, beam)
+            nodes = np.hstack([older, nodes])
+            scores = np.hstack([self._scores(vectors, older), scores])
         chosen = self._diverse(nodes, scores, beam, self.degree)
         links[wave, : chosen.shape[1]] = chosen
 
@@ -136,10 +142,37 @@ class Graph:
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         rows, columns = np.nonzero(nodes >= 0)
         scores = np.full(nodes.shape, -np.inf, np.float32)
-        pairs = queries.take(rows, axis=0), self.vectors.take(nodes[rows, columns], axis=0)
-        scores[rows, columns] = np.einsum("ij,ij->i", *pairs)
+        scores[rows, columns] = self._products(queries, rows, nodes[rows, columns])
         return scores
 
+    def _products(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        products, step = np.empty(len(nodes), np.float32), _CACHED_VALUES // queries.shape[1] + 1
+        for start in range(0, len(nodes), step):
+            part = slice(start, start + step)
+            pairs = queries.take(rows[part], axis=0), self.vectors.take(nodes[part], axis=0)
+            products[part] = np.einsum("ij,ij->i", *pairs)
+        return products
+
+
+def _as_candidates(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Whole numbers that sort nearest first: the score, the node, and a last bit set while open."""
+    bits = (-scores).view(np.int32)
+    ordered = bits ^ (bits >> 31 & 0x7FFFFFFF)
+    return ordered.astype(np.int64) << 32 | (nodes + 1) << 1 | 1
+
+
+def _nodes_of(candidates: np.ndarray) -> np.ndarray:
+    return (candidates.astype(np.int32) >> 1) - 1
+
+
+def _merged(beams: np.ndarray, rows: np.ndarray, offers: np.ndarray) -> np.ndarray:
+    """The best of each beam and of the candidates offered to its row. Rows come in order."""
+    better = np.flatnonzero(offers < beams[:, -1][rows])
+    counts = np.bincount(rows[better], minlength=len(beams))
+    added = np.full((len(beams), counts.max()), _VACANT)
+    added[rows[better], ranges(0, counts)] = offers[better]
+    return np.sort(np.hstack([beams, added]))[:, : beams.shape[1]]
+
 
 def _layer_shapes(n_nodes: int, degree: int) -> list[tuple[int, int]]:
     shapes = [(n_nodes, 2 * degree + 1)]
