@@ -14,10 +14,16 @@ from halfstar.llm.kernels.arrays import offsets_of, owners_of, ranges, runs
 # So many nodes are inserted, or queries searched, together.
 WAVE = 256
 
-# Each step of a search expands so many nodes, and so many are handed down to the next layer.
+# Each step of a search expands at least so many nodes, and one in so many of a wide beam.
 _EXPANSIONS = 4
+_STEPS_PER_BEAM = 32
+
+# So many nodes are handed down to the next layer.
 _ENTRY_POINTS = 16
 
+# Single precision cannot rank scores that differ by less than this share.
+_TIE = 1e-6
+
 # Vectors are gathered and multiplied so many components at a time, to stay in the CPU's cache.
 _CACHED_VALUES = 1 << 16
 
@@ -60,6 +66,33 @@ class Graph:
         """The ``beam`` nearest nodes found for each query, padded with -1 if there are fewer."""
         return self._descend(self.layers(), queries, beam)
 
+    def search_with_recall(
+        self, queries: np.ndarray, beam: int, recall: float, rank_weights: np.ndarray
+    ) -> np.ndarray:
+        """Like ``search``, but with the beam widened until enough of the truly nearest are found.
+
+        The nearest nodes count by ``rank_weights``. A beam as wide as the graph finds them all.
+        """
+        weights, nodes = rank_weights[: len(self.vectors)], self.search(queries, beam)
+        exact = [np.sort(self.vectors @ query)[::-1][: len(weights)].copy() for query in queries]
+        while beam < len(self.vectors):
+            if np.average(self._found_by_rank(queries, nodes, exact), weights=weights) >= recall:
+                break
+            beam += beam // 2 + 1
+            nodes = self.search(queries, beam)
+        return nodes
+
+    def _found_by_rank(
+        self, queries: np.ndarray, nodes: np.ndarray, exact: list[np.ndarray]
+    ) -> np.ndarray:
+        """For each rank, the share of the queries that found a node with its exact score."""
+        found = self._scores(queries, nodes[:, : len(exact[0])])
+        hits = [
+            np.abs(wanted[:, None] - scores).min(axis=1) <= _TIE * np.abs(wanted).max()
+            for wanted, scores in zip(exact, found)
+        ]
+        return np.mean(hits, axis=0)
+
     def _descend(self, layers: list[np.ndarray], queries: np.ndarray, beam: int) -> np.ndarray:
         entries = np.zeros((len(queries), 1), np.int32)
         for layer in layers[:-1]:
@@ -88,7 +121,7 @@ class Graph:
             is_open = (merged & 1).astype(bool)
             goes_on = is_open.any(axis=1)
             active, is_open, reached = active[goes_on], is_open[goes_on], []
-            for _ in range(_EXPANSIONS):
+            for _ in range(max(_EXPANSIONS, beam // _STEPS_PER_BEAM)):
                 nearest = is_open.argmax(axis=1)
                 is_open[np.arange(len(active)), nearest] = False
                 beams[active, nearest] &= ~1

@@ -3,8 +3,12 @@
 Vectors are dealt into shards by a hash of their id, so neither a dense region nor a group of
 copies can swell one. The index is a table with one row of flat arrays per shard. Queries go in
 blocks to every shard, and the shards' answers are merged.
+
+How wide a search must be depends on the vectors and on the size of a shard. So every visit of a
+block measures its recall on its first queries, and widens the beam until that is high enough.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -31,12 +35,21 @@ from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import release
 
 K = 20
-SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 8192
+RECALL = 0.96
 DEGREE = 16
 BUILD_BEAM = 64
 SEARCH_BEAM = 128
 
+# A shard or a block of queries has at least so many rows, as long as they fit so many bytes.
+PART_ROWS = 8192
+PART_BYTES = 64 << 20
+
+# Beyond so many parts, their size grows as fast as their number.
+_FEW_PARTS = 32
+
+# What a row takes beside its vector: its id and its links.
+_ROW_BYTES = 160
+
 # Copies of a vector are one node; ``ids`` lists each node's ``n_ids`` ids in ascending order.
 INDEX_SCHEMA = """shard int, width int, degree int, ids array<bigint>, n_ids array<int>,
     vectors array<double>, links array<int>"""
@@ -53,7 +66,7 @@ class NeighborIndex:
     def build(
         cls,
         embeddings: DataFrame,
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: int | None = None,
         degree: int = DEGREE,
         beam: int = BUILD_BEAM,
     ) -> "NeighborIndex":
@@ -62,6 +75,8 @@ class NeighborIndex:
         A row takes no part if its id is null, or its vector is null, zero or holds null or
         non-finite components. An id that repeats counts once, with the least of its vectors.
         Shorter vectors count as padded with zeros. Other columns are ignored.
+
+        Without ``shard_rows``, shards grow with the table as ``rows_per_part`` says.
         """
         if degree < 2:
             raise ValueError("A graph needs a degree of at least 2")
@@ -80,18 +95,23 @@ class NeighborIndex:
         queries: DataFrame,
         k: int = K,
         beam: int = SEARCH_BEAM,
-        block_rows: int = QUERY_BLOCK_ROWS,
+        block_rows: int | None = None,
+        recall: float = RECALL,
     ) -> DataFrame:
         """For each query, the ``k`` nearest found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Queries are rows as for ``build``, and never find their own id. The score is the inner
         product of the original vectors in double precision, and ties go to the smaller id. With
         fewer than ``k`` candidates all are returned, so an empty index gives an empty result.
+
+        ``beam`` is the least width of a search. It is widened until a random ``WAVE`` of each block
+        finds the share ``recall`` of its true neighbours, as brute force within the shard shows.
         """
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if batches := list(batches):
                 rows = pa.concat_batches(batches)
+                rows = rows.take(np.argsort(scramble(rows["vec_id"].to_numpy())))
                 ids, vectors = rows["vec_id"].to_numpy(), _vectors_of(rows).ravel()
                 yield {"block": rows["part"][:1], "query_ids": [ids], "queries": [vectors]}
 
@@ -100,31 +120,54 @@ class NeighborIndex:
             for _, visit in groupby(rows, key=lambda row: row["visit"][0].as_py()):
                 # A shard or a block to which no row was dealt leaves its partner alone.
                 for shard, block in pairwise(visit):
-                    yield from _search_shard(shard, block, k, max(beam, k + 1))
+                    yield from _search_shard(shard, block, k, max(beam, k + 1), recall, chances)
 
         vectors, dealt = _deal(queries, block_rows)
         blocks = store(map_partitions(dealt, pack, _BLOCK_SCHEMA))
         release(vectors)
-        visits = _visits(self.shards, blocks)
+        n_shards = _n_parts(self.shards, "shard")
+        chances = _chances_by_rank(k + 1, n_shards)
+        visits = _visits(self.shards, n_shards, blocks, _n_parts(blocks, "block"))
         found = map_partitions(visits, answer, "query_id bigint, vec_id bigint, score double")
         nearest = top_rows_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return nearest.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _deal(embeddings: DataFrame, rows_per_part: int) -> tuple[DataFrame, DataFrame]:
+def rows_per_part(n_rows: int, width: int) -> int:
+    """The rows of a shard or a block of queries, for a table of so many vectors of this width.
+
+    Every block visits every shard. If both grow with the square root of the table, the number of
+    visits only grows in proportion to it, until a part reaches ``PART_BYTES``.
+    """
+    wanted = max(PART_ROWS, math.isqrt(n_rows * PART_ROWS // _FEW_PARTS))
+    return min(wanted, max(1, PART_BYTES // (8 * width + _ROW_BYTES)))
+
+
+def _deal(embeddings: DataFrame, part_rows: int | None) -> tuple[DataFrame, DataFrame]:
     """The stored usable vectors, and the same with each ``part`` in a task of its own."""
     usable = embeddings.where(F.isnotnull("vec_id") & is_usable("embedding"))
     vec_id = F.col("vec_id").cast("bigint").alias("vec_id")
     vectors = store(usable.groupBy(vec_id).agg(F.min("embedding").alias("embedding")))
-    n_parts = max(1, -(-vectors.count() // rows_per_part))
+    n_rows, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    n_parts = max(1, -(-n_rows // (part_rows or rows_per_part(n_rows, width or 0))))
     dealt = vectors.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(n_parts)).cast("int"))
     return vectors, dealt.repartitionById(n_parts, "part")
 
 
-def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
+def _n_parts(parts: DataFrame, name: str) -> int:
+    return (parts.agg(F.max(name)).first()[0] or 0) + 1
+
+
+def _chances_by_rank(k: int, n_shards: int) -> np.ndarray:
+    """How likely a shard's first, second, ... node is to be among the ``k`` nearest of all."""
+    of_exactly = np.ones(1)
+    for _ in range(k):
+        of_exactly = np.convolve(of_exactly, [1 - 1 / n_shards, 1 / n_shards])
+    return np.cumsum(of_exactly[::-1])[::-1][1:]
+
+
+def _visits(shards: DataFrame, n_shards: int, blocks: DataFrame, n_blocks: int) -> DataFrame:
     """For each ``visit`` of a block of queries to a shard, the shard's row and then the block's."""
-    n_shards = (shards.agg(F.max("shard")).first()[0] or 0) + 1
-    n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
     both = _for_each(shards, "block", n_blocks).unionByName(
         _for_each(blocks, "shard", n_shards), allowMissingColumns=True
     )
@@ -168,7 +211,12 @@ def _index_shard(rows: pa.RecordBatch, degree: int, beam: int) -> Columns:
 
 
 def _search_shard(
-    shard: pa.RecordBatch, block: pa.RecordBatch, k: int, beam: int
+    shard: pa.RecordBatch,
+    block: pa.RecordBatch,
+    k: int,
+    beam: int,
+    recall: float,
+    chances: np.ndarray,
 ) -> Iterator[Columns]:
     """The graph is walked in single precision; what it finds is scored on the original vectors."""
     names = ("ids", "n_ids", "vectors", "links")
@@ -178,9 +226,10 @@ def _search_shard(
     vectors, queries = vectors.reshape(-1, width), queries.reshape(len(query_ids), -1)[:, :width]
     queries = np.pad(queries, [(0, 0), (0, width - queries.shape[1])])
     graph = Graph(_navigable(vectors, None), links, shard["degree"][0].as_py())
+    first = graph.search_with_recall(_navigable(queries[:WAVE], 1), beam, recall, chances)
     for start in range(0, len(queries), WAVE):
         wave = queries[start : start + WAVE]
-        nodes = graph.search(_navigable(wave, 1), beam)
+        nodes = graph.search(_navigable(wave, 1), first.shape[1]) if start else first
         scores = np.column_stack([(wave * vectors[column]).sum(axis=1) for column in nodes.T])
         rows, scores, nodes = np.nonzero(nodes >= 0)[0], scores[nodes >= 0], nodes[nodes >= 0]
         n_copies = np.minimum(n_ids[nodes], k + 1)

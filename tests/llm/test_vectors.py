@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from halfstar.llm import forest
+from halfstar.llm import forest, neighbors
 from halfstar.llm.kernels.projection_trees import Forest
+from halfstar.llm.kernels.small_world import Graph
 from halfstar.llm.neighbors import NeighborIndex
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -46,6 +47,37 @@ def test_recall_over_shards_with_uneven_norms_and_a_hot_vector(spark, tmp_path):
     assert len(best & {(query, other) for query, _, other, _ in found}) >= 0.97 * len(best)
 
 
+def test_a_beam_too_narrow_for_the_vectors_is_widened(spark, configure):
+    vectors = np.random.default_rng(3).normal(size=(4000, 128))
+    rows = embeddings(spark, vectors)
+    index, queries = NeighborIndex.build(rows, shard_rows=1000), rows.where("vec_id % 8 = 0")
+    best = {(q, other) for q in range(0, 4000, 8) for other in brute_force.nearest(vectors, q, 20)}
+
+    def found(recall):
+        return set(rows_of(index.search(queries, beam=21, recall=recall), "query_id", "vec_id"))
+
+    narrow, widened = found(0), found(0.96)
+    assert len(narrow & best) < 0.9 * len(best) and len(widened & best) >= 0.95 * len(best)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    assert found(0.96) == widened
+
+
+def test_ties_do_not_widen_the_beam_and_full_recall_is_reachable():
+    vectors = np.random.default_rng(4).normal(size=(600, 48)).astype(np.float32)
+    vectors[:, 0] = 1
+    graph, equally_near = Graph.build(vectors, 4, 16), np.eye(1, 48, dtype=np.float32)
+    assert graph.search_with_recall(equally_near, 8, 1, np.ones(5)).shape == (1, 8)
+    nodes = graph.search_with_recall(vectors[:50], 8, 1, np.ones(5))
+    np.testing.assert_array_equal(nodes[:, :5], np.argsort(-vectors[:50] @ vectors.T)[:, :5])
+
+
+def test_shards_grow_with_the_table_up_to_a_size_in_bytes():
+    assert neighbors.rows_per_part(1000, 64) == neighbors.PART_ROWS
+    assert neighbors.rows_per_part(4_000_000, 64) == 2 * neighbors.rows_per_part(1_000_000, 64)
+    for width in (2, 64, 4096):
+        assert neighbors.rows_per_part(10**12, width) * width * 8 <= neighbors.PART_BYTES
+
+
 def test_searching_odd_rows(spark):
     rows = [(1, [1, 0]), (1, [1, 0]), (2, [2, 5]), (3, [2]), (4, [2]), (-5, [-1e300, 0])]
     rows = with_clashing_columns(table(spark, [*rows, (None, [9, 9]), *UNUSABLE], SCHEMA))
