@@ -41,6 +41,9 @@ THRESHOLD = 0.8
 BLOCK_BYTES = 1 << 20
 SMALLEST_WEIGHT = 2 << 10
 
+# A near copy finds its group among a few dozen texts, so a first try cuts each block into lots.
+LOTS_PER_BLOCK = 16
+
 _KEY_ONLY = np.dtype([("key", "<u8")])
 
 
@@ -240,14 +243,14 @@ class _Join:
     def _verify(self, cells: DataFrame, texts: DataFrame) -> Lookup:
         """The components of all links within cells.
 
-        A large cell is first dealt twice into random blocks, which takes linear work and unites
+        A large cell is first dealt twice into small random lots, which takes linear work and unites
         most of a group of near copies. Then only texts outside its largest component meet all.
         """
         members, large = _with_texts(cells, texts)
-        dealt = attach(members, large).fillna({"n_blocks": 1})
-        two_blocks = F.array_distinct(F.array(_block("n_blocks", 0), _block("n_blocks", 1)))
-        blocks = _in_tiles(dealt, two_blocks, F.array(F.lit(0)))
-        labels = label_components(store(self._links(blocks)))
+        dealt = attach(members, large).fillna({"n_lots": 1})
+        two_lots = F.array_distinct(F.array(_block("n_lots", 0), _block("n_lots", 1)))
+        lots = _in_tiles(dealt, two_lots, F.array(F.lit(0)))
+        labels = label_components(store(self._links(lots)))
         if not large.n_rows:
             return labels
 
@@ -256,7 +259,8 @@ class _Join:
         sizes = crowded.groupBy("cell", "label").count()
         cores = sizes.groupBy("cell").agg(F.max_by("label", "count").alias("label"))
         strays = attach(crowded, store_lookup(cores, "cell", "label"), how="anti")
-        stray_blocks = store_lookup(_blocks(strays, "n_stray_blocks"), "cell")
+        stray_blocks = strays.groupBy("cell").agg(_n_parts(BLOCK_BYTES).alias("n_stray_blocks"))
+        stray_blocks = store_lookup(stray_blocks, "cell")
         strays, others = (attach(side, stray_blocks, how="inner") for side in (strays, crowded))
         tiles = _all_tiles(strays, "n_stray_blocks", others, "n_blocks")
         known = labels.rows.select("node", F.col("label").alias("other"))
@@ -289,15 +293,19 @@ class _Join:
 
 
 def _with_texts(cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, Lookup]:
-    """All cells' members with their texts, and the ``n_blocks`` of cells that need several."""
+    """All cells' members with their texts, and the ``n_blocks`` and ``n_lots`` of large cells."""
     weight = F.greatest(F.octet_length("text"), F.lit(SMALLEST_WEIGHT)).alias("weight")
     members = store(cells.join(texts, "node").select("*", weight))
-    return members, store_lookup(_blocks(members, "n_blocks").where("n_blocks > 1"), "cell")
+    sizes = members.groupBy("cell").agg(
+        _n_parts(BLOCK_BYTES).alias("n_blocks"),
+        _n_parts(BLOCK_BYTES / LOTS_PER_BLOCK).alias("n_lots"),
+    )
+    return members, store_lookup(sizes.where("n_blocks > 1"), "cell")
 
 
-def _blocks(members: DataFrame, name: str) -> DataFrame:
-    needed = F.least(F.ceil(F.sum("weight") / BLOCK_BYTES), F.ceil(F.count("*") / 2))
-    return members.groupBy("cell").agg(needed.cast("int").alias(name))
+def _n_parts(part_bytes: float) -> Column:
+    """Into how many parts of about this size, and of two texts or more, a group is cut."""
+    return F.least(F.ceil(F.sum("weight") / part_bytes), F.ceil(F.count("*") / 2)).cast("int")
 
 
 def _block(n_blocks: str, deal: int) -> Column:
