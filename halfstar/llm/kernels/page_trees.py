@@ -35,7 +35,10 @@ _FURNITURE_WORDS = frozenset(
 )
 
 # After one of these words, as in "has-sidebar", a name tells of something beside the element.
-_QUALIFIED = re.compile(r"\b(?:has|no|with|without)[-_][\w-]+")
+_QUALIFIED = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
+
+# A name with letters after a digit, like "3ad7" but not a size like "300x250", was made by a tool.
+_GENERATED = re.compile(r"\d(?!x\d)[a-z]")
 
 # Containers nested deeper than this give their text to the last one that is not.
 MAX_DEPTH = 100
@@ -49,6 +52,7 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LETTERS = re.compile("[a-z]+")
+_LETTERS_AND_DIGITS = re.compile("[a-z0-9]+")
 
 
 @dataclass(eq=False, slots=True)
@@ -153,7 +157,9 @@ class _Builder:
             outer.in_link or tag == "a",
         )
         if tag not in CONTAINERS:
-            element.is_hidden |= is_suspect and tag not in _HEADINGS
+            # In a listing, names such as "comment" only choose a colour.
+            in_listing = not is_block and (self._open["pre"] or self._open["code"])
+            element.is_hidden |= is_suspect and tag not in _HEADINGS and not in_listing
             if is_block:
                 element.run_tag = "h1" if tag == "h1" else "p"
                 element.run_label = element.run_tag + names
@@ -206,9 +212,11 @@ def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     """The words that name an element, if they mark it as furniture, and if it is hidden."""
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     names = " ".join(values.get(name, "") for name in ("id", "class", "role"))
-    words = _LETTERS.findall(_QUALIFIED.sub("", names))
+    parts = _LETTERS_AND_DIGITS.findall(_QUALIFIED.sub("", names))
+    label = "".join(f".{word}" for word in _LETTERS.findall(" ".join(parts)))
+    words = _LETTERS.findall(" ".join(part for part in parts if not _GENERATED.search(part)))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return "".join(f".{word}" for word in words), not _FURNITURE_WORDS.isdisjoint(words), is_hidden
+    return label, not _FURNITURE_WORDS.isdisjoint(words), is_hidden
 
 
 def _drop_suspects(container: Node, page_chars: int) -> None:
