@@ -84,7 +84,7 @@ def test_broken_and_unusual_markup(html, text):
     ("html", "text"),
     [
         ("<p id=3ad7>a<p class=css-ad9x>b<p class=ad2>buy<p id=ad300x250>buy", "a\nb"),
-        ("<pre>x = 1 <i class=comment># one</i></pre><p>a<i class=comment>b</i>", "x = 1 # one\na"),
+        ("<pre>x <i class=comment># one</i></pre><p>a<i class=comment>b</i>", "x # one\na"),
         ("<div class='post tag-social category-cookies'><p>a recipe</div>", "a recipe"),
     ],
     ids=["generated names", "comments in code", "topics"],

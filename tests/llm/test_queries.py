@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm import queries
+from halfstar.sources.store import Store
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.llm import brute_force
 from tests.llm.test_packing import sequences_of
@@ -95,6 +96,20 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, monkeypatch):
     assert packed == Counter(one for row in inputs[4] for one in [*library_encoder()(row.text), 1])
 
 
+def test_the_script_stores_sequences_that_hold_the_pieces(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    monkeypatch.setattr(corpus_pipeline, "start_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", small_dir, str(tmp_path)])
+    corpus_pipeline.main()
+    output, found = Store(spark, str(tmp_path)), {}
+    sequences = dict(output.read("sequences").select("sequence_id", "ids").collect())
+    for piece in output.read("pieces").orderBy("start").collect():
+        ids = np.frombuffer(sequences[piece.sequence_id], "<u2")[piece.offset :][: piece.length]
+        found.setdefault(piece.doc_id, []).extend(ids.tolist())
+    texts = columns_of(small_dir, "documents", "doc_id", "text")
+    assert found == {doc_id: [*library_encoder()(text), 1] for doc_id, text in texts}
+
+
 @pytest.mark.parametrize(
     "query",
     [
