@@ -9,20 +9,24 @@ A log has the columns ``conv_id``, ``turn``, ``message_id``, ``seq``, ``kind``,
 ``regenerate``  discards the text and starts anew; further deltas may follow
 ``delete``      withdraws the message, unless a later event replaces its text
 
-Everything here is built from Spark's own functions, and the log is shuffled once.
+Everything here is built from Spark's own functions. An ordinary conversation is shuffled once. A
+long one is folded message by message and then cut into parts by size, whatever its turn numbers.
 """
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.common.steps import store_lookup
-from halfstar.operators.joins import attach
+from halfstar.llm.common.steps import store, store_lookup
+from halfstar.operators.joins import attach, stack
+from halfstar.operators.ordering import weight_before
 
-# A longer conversation is folded and rendered in parts, each in any task.
+# A conversation with more turns or more text is rendered in parts, each in any task.
 TURNS_PER_PART = 256
+PART_BYTES = 8 << 20
 
 DELTA, DELETE = "delta", "delete"
 RESETS = ("message", "edit", "regenerate", DELETE)
@@ -43,9 +47,10 @@ _MARKS = (START, *chain(*TURN_MARKS.values()), ROLE_MARK, TEXT_MARK, END_MARK)
 # In a text, the first character of a mark is escaped, and so is an ampersand that looks like this.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
-_PART_WITHOUT_TURN = 2**62
-_PART = ("conv_id", "part", "is_whole")
-_MESSAGE = (*_PART, "turn", "message_id")
+# About what an event takes beside its text.
+_EVENT_BYTES = 64
+
+_MESSAGE = ("conv_id", "turn", "message_id")
 
 
 def turns_as_events(turns: DataFrame) -> DataFrame:
@@ -68,40 +73,7 @@ def fold_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Da
     A null ``seq`` comes first; on a tie, deltas come last, then kind and text decide. The role is
     the first that an event names. A null role or text is empty. Other columns are ignored.
     """
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_PART_WITHOUT_TURN))
-    log = events.where(F.col("kind").isin(DELTA, *RESETS)).select(
-        # Inside a struct, a null id joins like any other.
-        F.struct("conv_id").alias("conversation"),
-        "conv_id",
-        part.alias("part"),
-        "turn",
-        "message_id",
-        "seq",
-        "kind",
-        "role",
-        "text",
-    )
-    extents = log.groupBy("conversation").agg(F.expr("min(part) low"), F.expr("max(part) high"))
-    unusual = store_lookup(extents.where("low != 0 OR high != 0"), "conversation")
-    log = attach(log, unusual).withColumns(
-        {"part": F.expr("part - coalesce(low, 0)"), "is_whole": F.expr("low <=> high")}
-    )
-
-    event = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", "text", "role")
-    histories = (
-        log.drop("conversation", "low", "high")
-        .repartition(*_PART)
-        .groupBy(*_MESSAGE)
-        .agg(F.sort_array(F.collect_set(event)).alias("events"))
-    )
-    n_events, since_reset = F.size("events"), F.array_position(F.reverse("events.appends"), False)
-    n_current = F.when(since_reset > 0, since_reset).otherwise(n_events).cast("int")
-    current = histories.withColumn("current", F.slice("events", -n_current, n_current))
-    return current.where(F.col("current")[0]["kind"] != DELETE).select(
-        *_MESSAGE,
-        F.coalesce(F.get(F.array_compact("events.role"), 0), F.lit("")).alias("role"),
-        F.array_join("current.text", "").alias("text"),
-    )
+    return stack(*(messages for messages, _ in _folded(events, turns_per_part)))
 
 
 def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -115,29 +87,7 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     and an empty one still makes a turn. A null ``conv_id`` names a conversation like any other,
     and an empty log gives an empty result.
     """
-    role, text = F.col("role"), F.col("text")
-    opening, closing = F.concat(F.lit(ROLE_MARK), escape(role), F.lit(TEXT_MARK)), F.lit(END_MARK)
-    for name, (before, after) in TURN_MARKS.items():
-        opening = F.when(role == name, before).otherwise(opening)
-        closing = F.when(role == name, after).otherwise(closing)
-    turns = fold_messages(events, turns_per_part).withColumns(
-        {"opening": opening, "body": escape(text), "closing": closing}
-    )
-
-    order = Window.partitionBy(*_PART).orderBy(F.asc_nulls_last("turn"), role, text)
-    rendered = F.concat("opening", "body", "closing")
-    end = F.sum(F.length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    lead = F.when(F.col("part") == 0, START).otherwise("")
-    placed = turns.withColumn("end", end + F.length(lead))
-    span = F.struct(
-        (F.col("end") - F.length("closing") - F.length("body")).alias("start"),
-        F.length("body").cast("bigint").alias("length"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("end", rendered.alias("text"))))
-    return placed.groupBy(*_PART).agg(
-        F.concat(lead, F.array_join(in_order["text"], "")).alias("formatted"),
-        F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),
-    )
+    return stack(*(_render(messages, keys) for messages, keys in _folded(events, turns_per_part)))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -179,5 +129,80 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _folded(events: DataFrame, turns_per_part: int) -> Iterator[tuple[DataFrame, list[str]]]:
+    """The messages of ordinary conversations, then of any long ones, with the keys of a part."""
+    log = events.where(F.col("kind").isin(DELTA, *RESETS)).select(
+        _conversation(), *_MESSAGE, "seq", "kind", "role", "text"
+    )
+    sizes = log.groupBy("conversation").agg(
+        F.count_if(F.col("kind") != DELTA).alias("n_starts"),
+        F.sum(F.zeroifnull(F.octet_length("text")) + _EVENT_BYTES).alias("n_bytes"),
+    )
+    is_long = (F.col("n_starts") > turns_per_part) | (F.col("n_bytes") > PART_BYTES)
+    long = store_lookup(sizes.where(is_long).select("conversation"), "conversation")
+
+    ordinary = _fold(attach(log, long, how="anti").repartition("conv_id"))
+    yield ordinary.selectExpr("*", "0L AS part", "true AS is_whole"), ["conv_id"]
+    if long.n_rows:
+        yield _in_parts(_fold(attach(log, long, how="semi")), turns_per_part), ["conv_id", "part"]
+
+
+def _fold(log: DataFrame) -> DataFrame:
+    event = F.struct("seq", (F.col("kind") == DELTA).alias("appends"), "kind", "text", "role")
+    histories = log.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("events"))
+    n_events, since_reset = F.size("events"), F.array_position(F.reverse("events.appends"), False)
+    n_current = F.when(since_reset > 0, since_reset).otherwise(n_events).cast("int")
+    current = histories.withColumn("current", F.slice("events", -n_current, n_current))
+    return current.where(F.col("current")[0]["kind"] != DELETE).select(
+        *_MESSAGE,
+        F.coalesce(F.get(F.array_compact("events.role"), 0), F.lit("")).alias("role"),
+        F.array_join("current.text", "").alias("text"),
+    )
+
+
+def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Cut by the running size of the messages. A least size also bounds the turns of a part."""
+    least = max(PART_BYTES // turns_per_part, 1)
+    size = F.greatest(F.octet_length("text"), F.lit(least))
+    stored = store(messages.select(_conversation(), "*"))
+    placed = weight_before(stored, [*_turn_order(), "message_id"], size, keys=["conversation"])
+    part = f"before div {least * turns_per_part} AS part"
+    return placed.selectExpr(*messages.columns, part, "false AS is_whole")
+
+
+def _render(messages: DataFrame, keys: list[str]) -> DataFrame:
+    role = F.col("role")
+    opening, closing = F.concat(F.lit(ROLE_MARK), escape(role), F.lit(TEXT_MARK)), F.lit(END_MARK)
+    for name, (before, after) in TURN_MARKS.items():
+        opening = F.when(role == name, before).otherwise(opening)
+        closing = F.when(role == name, after).otherwise(closing)
+    body = escape(F.col("text"))
+    turns = messages.withColumns({"opening": opening, "body": body, "closing": closing})
+
+    order = Window.partitionBy(*keys).orderBy(*_turn_order())
+    rendered = F.concat("opening", "body", "closing")
+    end = F.sum(F.length(rendered)).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    lead = F.when(F.col("part") == 0, START).otherwise("")
+    placed = turns.withColumn("end", end + F.length(lead))
+    span = F.struct(
+        (F.col("end") - F.length("closing") - F.length("body")).alias("start"),
+        F.length("body").cast("bigint").alias("length"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("end", rendered.alias("text"))))
+    return placed.groupBy("conv_id", "part", "is_whole").agg(
+        F.concat(lead, F.array_join(in_order["text"], "")).alias("formatted"),
+        F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),
+    )
+
+
+def _conversation() -> Column:
+    """Inside a struct, a null id joins like any other."""
+    return F.struct("conv_id").alias("conversation")
+
+
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
 def _any_of(strings: list[str]) -> str:
     return "|".join(map(re.escape, strings))

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import chat
@@ -46,8 +47,7 @@ def test_odd_rows_and_the_template(spark):
     formatted = chat.format_conversations(events)
     reply, tool = "[REPLY]😀&lt;/s></s>", "[ROLE]tool[TEXT]4[/ROLE]"
     assert rows_of(formatted.drop("part")) == [
-        (None, False, "<s>[ROLE][TEXT][/ROLE]", []),
-        (None, False, "[INST]last[/INST]", []),
+        (None, True, "<s>[ROLE][TEXT][/ROLE][INST]last[/INST]", []),
         (1, True, f"<s>[INST]&#91;INST] & [x][/INST]{reply}{reply}{tool}", [(39, 8), (58, 8)]),
     ]
     plan = plan_of(formatted)
@@ -74,5 +74,33 @@ def test_any_text_can_be_read_back_also_from_a_conversation_in_parts(spark):
     assert "".join(row[2] for row in read) == "".join(t for role, t in turns if role == "assistant")
 
 
+@pytest.mark.parametrize("number", [7, None])
+def test_rows_that_share_one_turn_number_are_cut_into_parts_too(spark, number):
+    rows = [(number, number, "user", "same")] * 100 + [(number, number, "user", "first")]
+    parts = chat.format_conversations(chat.turns_as_events(table(spark, rows, TURNS)), 40)
+    same = "[INST]same[/INST]"
+    assert rows_of(parts, "part", "formatted") == [
+        (0, "<s>[INST]first[/INST]" + same * 39),
+        (1, same * 40),
+        (2, same * 21),
+    ]
+    assert not re.search("Python|Pandas|Arrow", plan_of(parts))
+
+
+def test_a_few_large_turns_are_cut_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_BYTES", 1024)
+    rows = [(1, turn, "user", str(turn) * 512) for turn in range(5)]
+    messages = chat.fold_messages(chat.turns_as_events(table(spark, rows, TURNS)))
+    assert rows_of(messages, "turn", "part") == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 2)]
+
+
+def test_far_apart_turn_numbers_leave_a_conversation_whole_with_its_start_mark(spark):
+    log = [(1, turn, 0, 0, "message", "user", str(turn)) for turn in (0, 1000, 2000)]
+    log.append((1, 0, 0, 1, "delete", None, None))
+    assert rows_of(chat.format_conversations(table(spark, log, EVENTS))) == [
+        (1, 0, True, "<s>[INST]1000[/INST][INST]2000[/INST]", [])
+    ]
+
+
 def test_an_empty_log(spark):
     assert chat.format_conversations(table(spark, [], EVENTS)).collect() == []
