@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.spreading import scan_turn
 from halfstar.llm.common.steps import store_lookup
 from halfstar.llm.common.tasks import Columns, map_groups
 from halfstar.llm.kernels.wrappers import extract_main_texts
@@ -28,45 +27,42 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Dat
     """Per row: ``page_id``, ``url``, the article's ``text`` with a line per block, and ``n_chars``.
 
     The whole ``html`` is read, however long or broken. If it is null or holds no article, the text
-    is empty. A page is judged by its own markup if it is alone on its host, if its ``url`` is null
-    or names none, or if its row repeats more often than a cohort has pages. Repeated rows, with or
-    without ``page_id``, get the same text, and copies never make an article look like template. Of
-    two equally likely parts of a page, the first wins. An empty table gives an empty result, and
-    other columns are ignored.
+    is empty. A page is judged by its own markup if it is alone on its host, or if its ``url`` is
+    null or names none. Copies of a page on a host count once and get the same text, however many
+    they are. Of two equally likely parts of a page, the first wins. An empty table gives an empty
+    result, and other columns are ignored.
     """
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         "url",
         F.coalesce("html", F.lit("")).alias("html"),
         _host().alias("host"),
-        F.xxhash64("page_id", "url").alias("address"),
-        scan_turn(2**31 - 1).alias("stretch"),
-    )
-    by_size = F.sum(F.octet_length("html")) / COHORT_BYTES
+    ).withColumn("page", _digest(F.concat_ws("/", "host", "html")))
+    sizes = rows.select("page", "host", F.octet_length("html").alias("n_bytes")).distinct()
+    by_size = F.sum("n_bytes") / COHORT_BYTES
     n_cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, by_size)).alias("n_cohorts")
-    large_hosts = store_lookup(rows.groupBy("host").agg(n_cohorts).where("n_cohorts > 1"), "host")
-    floods = rows.groupBy("address").count().where(F.col("count") > cohort_pages)
-    marked = attach(rows, large_hosts, store_lookup(floods, "address"))
-    is_flood, turn = F.isnotnull("count"), F.pmod(F.xxhash64("address", "html"), F.col("n_cohorts"))
-    cohort = F.when(is_flood, F.xxhash64("address", "stretch")).otherwise(F.xxhash64("host", turn))
-    host = F.when(is_flood, "").otherwise(F.col("host"))
-    dealt = marked.select(cohort.alias("cohort"), host.alias("host"), "page_id", "url", "html")
-    texts = map_groups(dealt, "cohort", _extract, "page_id bigint, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    large_hosts = store_lookup(sizes.groupBy("host").agg(n_cohorts).where("n_cohorts > 1"), "host")
+    cohort = F.xxhash64("host", F.pmod(F.xxhash64("page"), F.col("n_cohorts"))).alias("cohort")
+    dealt = attach(rows, large_hosts).select(cohort, "host", "page", "html").distinct()
+    texts = store_lookup(map_groups(dealt, "cohort", _extract, "page binary, text string"), "page")
+    found = attach(rows.select("page_id", "url", "page"), texts).drop("page")
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def _extract(batch: pa.RecordBatch) -> Iterator[Columns]:
     # Alignment depends on the order of the pages, so that is fixed.
     batch = batch.sort_by([(name, "ascending") for name in ("cohort", "html")])
     pages, texts = zip(*(batch[name].to_pylist() for name in ("cohort", "host", "html"))), []
     for (_, host), cohort in groupby(pages, key=lambda page: page[:2]):
         sources = [html for _, _, html in cohort]
-        distinct, found = list(dict.fromkeys(sources)), {}
-        for related in [distinct] if host else [[html] for html in distinct]:
-            found.update(zip(related, extract_main_texts(related)))
-        texts += [found[html] for html in sources]
-    yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+        for related in [sources] if host else [[html] for html in sources]:
+            texts += extract_main_texts(related)
+    yield {"page": batch["page"], "text": texts}

@@ -130,3 +130,12 @@ def test_odd_rows(spark):
     texts = ["😀", "", "same", "same", "", "\n".join(long)]
     found = extract_main_text(with_clashing_columns(table(spark, rows, SCHEMA)))
     assert rows_of(found) == [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+
+
+def test_a_row_repeated_very_often_is_still_aligned_with_its_host(spark, no_broadcasts):
+    pages = [page_and_text("meaningless names", number) for number in range(6)]
+    numbers = sorted([*range(6), *[1] * 1999])
+    rows = [(number, f"http://a.example/{number}", pages[number][0]) for number in numbers]
+    found = rows_of(extract_main_text(table(spark, rows, SCHEMA)), "page_id", "text")
+    assert [number for number, _ in found] == numbers
+    assert sum(text == pages[number][1] for number, text in found) == len(rows)
