@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from halfstar.llm.kernels.page_trees import Node, parse_page
+from halfstar.llm.kernels.tree_matching import match_trees
 
 # A block is constant if this share of the pages that fill its slot have it there, and at least
 # two. Three are needed to take it from the edge of a run whose other blocks vary.
@@ -21,9 +22,6 @@ MINOR_SHARE = 1 / 3
 # A container of which more than this share is link text is a menu.
 MENU_SHARE = 0.7
 
-# Longer lists of children are matched in one pass, as the table would have too many cells.
-MAX_TABLE_CELLS = 40_000
-
 # Containers that are part of the text around them rather than of the layout.
 _TEXT_PARTS = frozenset(["blockquote", "dl", "figure", "ol", "ul"])
 
@@ -39,9 +37,6 @@ class Slot:
     blocks: Counter = field(default_factory=Counter)
 
 
-Matching = list[tuple[Slot, Node]]
-
-
 def extract_main_texts(pages: list[str]) -> list[str]:
     """The main text of each of some pages of one host, with a line for each block."""
     trees, wrapper, slots = [parse_page(html) for html in pages], Slot("body"), {}
@@ -67,35 +62,6 @@ def extract_main_texts(pages: list[str]) -> list[str]:
     return [main_text(tree) for tree in trees]
 
 
-def match_trees(slot: Slot, node: Node) -> Matching:
-    """The largest matching of equal labels that keeps parents and the order of siblings."""
-    if slot.label != node.label:
-        return []
-    if len(slot.children) * len(node.children) > MAX_TABLE_CELLS:
-        return [(slot, node), *_match_in_one_pass(slot.children, node.children)]
-    below = [[match_trees(ours, theirs) for theirs in node.children] for ours in slot.children]
-    best = [[0] * (len(node.children) + 1)]
-    for matchings in below:
-        row = [0]
-        for column, matching in enumerate(matchings):
-            row.append(max(row[column], best[-1][column + 1], best[-1][column] + len(matching)))
-        best.append(row)
-    pairs, i, j = [(slot, node)], len(slot.children), len(node.children)
-    while best[i][j]:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += below[i][j]
-    return pairs
-
-
-def _match_in_one_pass(slots: list[Slot], nodes: list[Node]) -> Matching:
-    return [pair for slot, node in zip(slots, nodes) for pair in match_trees(slot, node)]
-
-
 def _absorb(wrapper: Slot, tree: Node) -> dict[Node, Slot]:
     """The slot of every node of a page. A new slot goes behind that of its left sibling."""
     slots = {node: slot for slot, node in match_trees(wrapper, tree)}

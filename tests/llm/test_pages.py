@@ -139,3 +139,14 @@ def test_a_row_repeated_very_often_is_still_aligned_with_its_host(spark, no_broa
     found = rows_of(extract_main_text(table(spark, rows, SCHEMA)), "page_id", "text")
     assert [number for number, _ in found] == numbers
     assert sum(text == pages[number][1] for number, text in found) == len(rows)
+
+
+@pytest.mark.parametrize("lengths", [(100, 110), (250, 260), (3100, 3000)])
+def test_a_notice_behind_articles_of_unequal_length_is_template(lengths):
+    articles = [[prose(f"{n} {place}", 5) for place in range(n + 1)] for n in lengths]
+    pages = [
+        f"<h1>{title}</h1>{''.join(f'<div class=para>{text}</div>' for text in body)}"
+        f"<div class=r>{TERMS}</div>"
+        for title, *body in articles
+    ]
+    assert [text.split("\n") for text in extract_main_texts(pages)] == articles
