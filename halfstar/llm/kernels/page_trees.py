@@ -40,7 +40,7 @@ _QUALIFIED = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
 # A name with letters after a digit, like "3ad7" but not a size like "300x250", was made by a tool.
 _GENERATED = re.compile(r"\d(?!x\d)[a-z]")
 
-# Containers nested deeper than this give their text to the last one that is not.
+# Once furniture is gone, containers deeper than this give their text to the last one that is not.
 MAX_DEPTH = 100
 
 _MARKUP = re.compile(
@@ -105,7 +105,8 @@ def parse_page(html: str) -> Node:
             position = _RAW_ENDS[tag].search(html, position).end()
     builder.add_text(html[position:].removesuffix("<"))
     builder.end_block()
-    _drop_suspects(builder.root, builder.root.n_chars())
+    _drop_suspects(builder.root)
+    _flatten(builder.root, MAX_DEPTH)
     return builder.root
 
 
@@ -115,7 +116,6 @@ class _Element:
 
     tag: str
     container: Node
-    depth: int
     run_tag: str = "text"
     run_label: str = "text"
     is_hidden: bool = False
@@ -125,7 +125,7 @@ class _Element:
 class _Builder:
     def __init__(self):
         self.root = Node("body", "body")
-        self._stack, self._open = [_Element("", self.root, 0)], Counter()
+        self._stack, self._open = [_Element("", self.root)], Counter()
         self._parts, self._link_chars = [], 0
 
     def add_text(self, text: str) -> None:
@@ -150,7 +150,6 @@ class _Builder:
         element = _Element(
             tag,
             outer.container,
-            outer.depth,
             outer.run_tag,
             outer.run_label,
             outer.is_hidden or is_hidden or tag in _NEVER_CONTENT,
@@ -163,10 +162,10 @@ class _Builder:
             if is_block:
                 element.run_tag = "h1" if tag == "h1" else "p"
                 element.run_label = element.run_tag + names
-        elif not element.is_hidden and outer.depth < MAX_DEPTH:
+        elif not element.is_hidden:
             is_suspect |= tag in ("form", "header")
             element.container = Node(tag, tag + names, outer.container, is_suspect)
-            element.depth, element.run_tag, element.run_label = outer.depth + 1, "text", "text"
+            element.run_tag, element.run_label = "text", "text"
             outer.container.children.append(element.container)
         self._stack.append(element)
         self._open[tag] += 1
@@ -219,21 +218,47 @@ def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
     return label, not _FURNITURE_WORDS.isdisjoint(words), is_hidden
 
 
-def _drop_suspects(container: Node, page_chars: int) -> None:
+def _drop_suspects(root: Node) -> None:
     """Remove what is marked as furniture, but for wrappers of the whole page and for headlines."""
-    kept = []
-    for child in container.children:
-        if not child.is_suspect or _wraps_the_article(child, page_chars):
-            _drop_suspects(child, page_chars)
-            kept.append(child)
-        elif "header" in child.label and {"article", "main"} & {n.tag for n in container.lineage()}:
-            for headline in (node for node in child.walk() if node.tag == "h1"):
-                headline.parent = container
-                kept.append(headline)
-    container.children = kept
-
-
-def _wraps_the_article(container: Node, page_chars: int) -> bool:
-    tags = {node.tag for node in container.walk()}
-    holds_most = container.tag != "header" and 2 * container.n_chars() > page_chars
-    return "main" in tags or ("h1" in tags and (holds_most or "article" in tags))
+    wrappers, pending = _article_wrappers(root), [(root, False)]
+    while pending:
+        (container, in_article), kept = pending.pop(), []
+        for child in container.children:
+            if not child.is_suspect or child in wrappers:
+                pending.append((child, in_article or child.tag in ("article", "main")))
+                kept.append(child)
+            elif "header" in child.label and in_article:
+                for headline in (node for node in child.walk() if node.tag == "h1"):
+                    headline.parent = container
+                    kept.append(headline)
+        container.children = kept
+
+
+def _article_wrappers(root: Node) -> set[Node]:
+    """The containers that hold the article, whatever they are named."""
+    page_chars, below, found = root.n_chars(), {}, set()
+    for node in reversed(list(root.walk())):
+        tags, n_chars = {node.tag}, sum(map(len, node.blocks))
+        for child_tags, child_chars in map(below.pop, node.children):
+            tags |= child_tags
+            n_chars += child_chars
+        below[node] = tags, n_chars
+        holds_most = node.tag != "header" and 2 * n_chars > page_chars
+        if "main" in tags or ("h1" in tags and (holds_most or "article" in tags)):
+            found.add(node)
+    return found
+
+
+def _flatten(root: Node, depth: int) -> None:
+    """Give the containers at this depth all runs below them, joining neighbours of one label."""
+    level = [root]
+    while level and depth:
+        level, depth = [child for node in level for child in node.children], depth - 1
+    for container in level:
+        runs = [node for child in container.children for node in child.walk() if node.blocks]
+        container.children = kept = []
+        for run in runs:
+            if not kept or kept[-1].label != run.label:
+                kept.append(Node(run.tag, run.label, container))
+            kept[-1].blocks += run.blocks
+            kept[-1].link_chars += run.link_chars

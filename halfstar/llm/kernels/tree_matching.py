@@ -4,7 +4,7 @@ Subtrees of the same shape are compared once. The table for two lists of childre
 whole: some of its rows are kept, and those between them are worked out again on the way back.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate
 from math import isqrt
@@ -16,7 +16,7 @@ _REMEMBERED_PAIRS = 1 << 16
 
 
 class Tree(Protocol):
-    label: str
+    label: Hashable
     children: Sequence["Tree"]
 
 

@@ -6,11 +6,13 @@ slot from page to page is template. The part of the tree where most text varies
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cache
+from typing import NamedTuple
 
 from halfstar.llm.kernels.page_trees import Node, parse_page
-from halfstar.llm.kernels.tree_matching import match_trees
+from halfstar.llm.kernels.tree_matching import Tree, match_trees
 
 # A block is constant if this share of the pages that fill its slot have it there, and at least
 # two. Three are needed to take it from the edge of a run whose other blocks vary.
@@ -30,43 +32,96 @@ _TEXT_PARTS = frozenset(["blockquote", "dl", "figure", "ol", "ul"])
 class Slot:
     """A place in the layout of a host, and the text that different articles had there."""
 
-    label: str
+    label: Hashable
     children: list["Slot"] = field(default_factory=list)
     n_pages: int = 0
     n_chars: int = 0
     blocks: Counter = field(default_factory=Counter)
 
 
+class Run(NamedTuple):
+    """What judging a run needs besides its slot. Places count a page's nodes in page order."""
+
+    place: int
+    holder: int
+    blocks: list[Hashable]
+    lengths: list[int]
+    link_chars: int
+    is_declared: bool
+
+    def varying(self, counts: Counter, n_pages: int, n_chars: int) -> slice:
+        """The blocks that are not template, given what the articles of the host had in its slot."""
+
+        def is_constant(block: Hashable, at_least: int) -> bool:
+            return counts[block] >= max(at_least, CONSTANT_SHARE * n_pages)
+
+        whole = slice(0, len(self.blocks))
+        if all(is_constant(block, 2) for block in self.blocks):
+            return whole if self.is_declared else slice(0, 0)
+        places = [place for place, block in enumerate(self.blocks) if not is_constant(block, 3)]
+        inner = slice(places[0], places[-1] + 1)
+        # If much of a run is constant, its pages are versions of one article.
+        n_trimmed = sum(self.lengths) - sum(self.lengths[inner])
+        return inner if n_trimmed <= MINOR_SHARE * n_chars / max(n_pages, 1) else whole
+
+    def mass(self, varying: slice) -> int:
+        """How much the varying blocks speak for the run's holder as the place of the article."""
+        return max(sum(self.lengths[varying]) - self.link_chars, 0)
+
+
 def extract_main_texts(pages: list[str]) -> list[str]:
     """The main text of each of some pages of one host, with a line for each block."""
     trees, wrapper, slots = [parse_page(html) for html in pages], Slot("body"), {}
     for tree in trees:
-        slots.update(_absorb(wrapper, tree))
+        slots.update(absorb(wrapper, tree))
     for node in (node for tree in _one_per_article(trees) for node in tree.walk()):
         slots[node].n_pages += 1
         slots[node].blocks.update(set(node.blocks))
         slots[node].n_chars += sum(map(len, node.blocks))
 
-    varying = {node: _varying_blocks(node, slot) for node, slot in slots.items() if node.blocks}
-    mass, n_filled = Counter(), Counter(slots.values())
-    for run, blocks in varying.items():
-        holder = slots[_holder(run)]
-        mass[holder] += max(sum(map(len, blocks)) - run.link_chars, 0) / n_filled[holder]
-
-    def main_text(tree: Node) -> str:
-        core = max(_landmark(tree).walk(), key=lambda node: mass[slots[node]])
-        if not mass[slots[core]]:
-            return ""
-        return "\n".join(block for run in _content_runs(tree, core) for block in varying[run])
-
-    return [main_text(tree) for tree in trees]
-
-
-def _absorb(wrapper: Slot, tree: Node) -> dict[Node, Slot]:
-    """The slot of every node of a page. A new slot goes behind that of its left sibling."""
+    varying, totals, n_filled = {}, Counter(), Counter(slots.values())
+    for tree in trees:
+        nodes = list(tree.walk())
+        for run in runs_of(tree):
+            slot = slots[node := nodes[run.place]]
+            varying[node] = run.varying(slot.blocks, slot.n_pages, slot.n_chars)
+            totals[slots[nodes[run.holder]]] += run.mass(varying[node])
+    mass = {node: totals[slot] / n_filled[slot] for node, slot in slots.items()}
+    return [main_text(tree, varying, mass) for tree in trees]
+
+
+def main_text(tree: Node, varying: Mapping[Node, slice], mass: Mapping[Node, float]) -> str:
+    """A page's article, given each run's varying blocks and the mean mass of each node's slot."""
+    core = max(_landmark(tree).walk(), key=lambda node: mass.get(node, 0))
+    runs = _content_runs(tree, core) if mass.get(core) else []
+    return "\n".join(block for run in runs for block in run.blocks[varying[run]])
+
+
+def runs_of(tree: Node) -> Iterator[Run]:
+    """A page's runs. The headline of an ``article`` element or half of its text is declared."""
+    places, n_chars = {node: place for place, node in enumerate(tree.walk())}, cache(Node.n_chars)
+    for node in (node for node in places if node.blocks):
+        article, lengths = _article_around(node), list(map(len, node.blocks))
+        is_declared = bool(article) and (node.tag == "h1" or 2 * sum(lengths) >= n_chars(article))
+        holder = places[_holder(node)]
+        yield Run(places[node], holder, node.blocks, lengths, node.link_chars, is_declared)
+
+
+def sign_and_blocks(tree: Node) -> tuple[str, list[str]]:
+    """What all copies of a page's article have in common, and its blocks outside menus."""
+    runs = [node for node in tree.walk() if node.blocks and not _is_menu(node)]
+    blocks = [block for run in runs for block in run.blocks]
+    headlines = (block for run in runs if run.tag == "h1" for block in run.blocks)
+    return "\n".join([max(blocks, key=len, default=""), *headlines]), blocks
+
+
+def absorb(wrapper: Slot, tree: Tree) -> dict[Tree, Slot]:
+    """The slot of every node of a tree. A new slot goes behind that of its left sibling."""
     slots = {node: slot for slot, node in match_trees(wrapper, tree)}
-    for node in tree.walk():
-        added, previous = {}, None
+    pending = [tree]
+    while pending:
+        node, added, previous = pending.pop(), {}, None
+        pending += node.children
         for child in node.children:
             if child in slots:
                 previous = slots[child]
@@ -86,36 +141,12 @@ def _one_per_article(trees: list[Node]) -> Iterator[Node]:
     """
     signs, seen = set(), set()
     for tree in trees:
-        runs = [node for node in tree.walk() if node.blocks and not _is_menu(node)]
-        blocks = [block for run in runs for block in run.blocks]
-        headlines = (block for run in runs if run.tag == "h1" for block in run.blocks)
-        sign = (max(blocks, key=len, default=""), *headlines)
+        sign, blocks = sign_and_blocks(tree)
         n_new = sum(len(block) for block in blocks if block not in seen)
         if sign not in signs or n_new > MINOR_SHARE * sum(map(len, blocks)):
-            signs.add(sign)
-            seen.update(blocks)
             yield tree
-
-
-def _varying_blocks(run: Node, slot: Slot) -> list[str]:
-    """The blocks of a run that are not template."""
-
-    def is_constant(block: str, at_least: int) -> bool:
-        return slot.blocks[block] >= max(at_least, CONSTANT_SHARE * slot.n_pages)
-
-    if all(is_constant(block, 2) for block in run.blocks):
-        return run.blocks if _is_declared_content(run) else []
-    places = [place for place, block in enumerate(run.blocks) if not is_constant(block, 3)]
-    inner = run.blocks[places[0] : places[-1] + 1]
-    # If much of a run is constant, its pages are versions of one article.
-    n_trimmed = run.n_chars() - sum(map(len, inner))
-    return inner if n_trimmed <= MINOR_SHARE * slot.n_chars / max(slot.n_pages, 1) else run.blocks
-
-
-def _is_declared_content(run: Node) -> bool:
-    """Whether a run is the headline of an ``article`` element, or at least half of its text."""
-    article = _article_around(run)
-    return bool(article) and (run.tag == "h1" or 2 * run.n_chars() >= article.n_chars())
+        signs.add(sign)
+        seen.update(blocks)
 
 
 def _article_around(node: Node) -> Node | None:

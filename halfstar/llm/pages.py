@@ -1,52 +1,78 @@
 """Extracting the main text of web pages by wrapper induction.
 
 Pages of a host share a template, which shows when their trees are aligned (``kernels.wrappers``).
-A few dozen pages are enough for that. So each host's pages are dealt into cohorts of bounded size,
-and each cohort induces its own wrapper: every page takes part, and no host is too large.
+Each distinct page is reduced to an outline: its layout, and hashes and lengths of its text. The
+layouts of a host are merged into one wrapper, a cohort at a time, and what fills each of its slots
+is counted over the whole host. Then the pages are read again for the blocks that were chosen.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.common.steps import store_lookup
-from halfstar.llm.common.tasks import Columns, map_groups
-from halfstar.llm.kernels.wrappers import extract_main_texts
-from halfstar.operators.joins import attach
+from halfstar.llm.common.steps import store, store_last, store_lookup
+from halfstar.llm.common.tasks import Columns, map_batches, map_groups
+from halfstar.llm.kernels.layouts import branches_of, find_slots, fingerprint, merge_layouts
+from halfstar.llm.kernels.page_trees import parse_page
+from halfstar.llm.kernels.wrappers import (
+    CONSTANT_SHARE,
+    MINOR_SHARE,
+    Run,
+    main_text,
+    runs_of,
+    sign_and_blocks,
+)
+from halfstar.operators.joins import Lookup, attach, stack
 
 COHORT_PAGES = 64
 COHORT_BYTES = 8 << 20
 
+# About what a node takes in memory while it is aligned.
+_NODE_BYTES = 256
+
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:\s]+)"
 
+_BRANCHES = "array<struct<path bigint, depth int, places array<int>>>"
+_OUTLINE = f"""page binary, host string, branches {_BRANCHES}, sign bigint, n_chars bigint,
+    texts array<struct<block bigint, weight bigint>>,
+    runs array<struct<place int, holder int, blocks array<bigint>, lengths array<int>,
+        link_chars bigint, is_declared boolean>>"""
+
 
 def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Per row: ``page_id``, ``url``, the article's ``text`` with a line per block, and ``n_chars``.
 
     The whole ``html`` is read, however long or broken. If it is null or holds no article, the text
-    is empty. A page is judged by its own markup if it is alone on its host, or if its ``url`` is
-    null or names none. Copies of a page on a host count once and get the same text, however many
-    they are. Of two equally likely parts of a page, the first wins. An empty table gives an empty
-    result, and other columns are ignored.
+    is empty. What is template is judged on all pages of a host; ``cohort_pages`` is only how many
+    layouts are merged at a time. A page is judged by its own markup if it is alone on its host, or
+    if its ``url`` is null or names none. Copies of a page on a host count once and get the same
+    text, however many they are. Of two equally likely parts of a page, the first wins. An empty
+    table gives an empty result, and other columns are ignored.
     """
+    html = F.coalesce("html", F.lit(""))
+    # No host has a slash in its name, so a page without a host is alone on this one.
+    host = F.coalesce(F.nullif(_host(), F.lit("")), F.concat(F.lit("/"), F.sha2(html, 256)))
     rows = pages.select(
-        F.col("page_id").cast("bigint"),
-        "url",
-        F.coalesce("html", F.lit("")).alias("html"),
-        _host().alias("host"),
-    ).withColumn("page", _digest(F.concat_ws("/", "host", "html")))
-    sizes = rows.select("page", "host", F.octet_length("html").alias("n_bytes")).distinct()
-    by_size = F.sum("n_bytes") / COHORT_BYTES
-    n_cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, by_size)).alias("n_cohorts")
-    large_hosts = store_lookup(sizes.groupBy("host").agg(n_cohorts).where("n_cohorts > 1"), "host")
-    cohort = F.xxhash64("host", F.pmod(F.xxhash64("page"), F.col("n_cohorts"))).alias("cohort")
-    dealt = attach(rows, large_hosts).select(cohort, "host", "page", "html").distinct()
-    texts = store_lookup(map_groups(dealt, "cohort", _extract, "page binary, text string"), "page")
-    found = attach(rows.select("page_id", "url", "page"), texts).drop("page")
-    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+        F.col("page_id").cast("bigint"), "url", html.alias("html"), host.alias("host")
+    ).withColumn("page", _digest(F.col("html")))
+
+    def steps() -> DataFrame:
+        found = map_batches(rows.select("page", "host", "html"), _outline, _OUTLINE)
+        layout = _digest(F.to_json("branches"))
+        outlines = store(found.dropDuplicates(["page"]).withColumn("layout", layout))
+        slotted = attach(outlines.select("page", "layout", "runs"), _slots(outlines, cohort_pages))
+        return _choices(store(slotted.join(_originals(outlines), "page", "left").drop("layout")))
+
+    choices = Lookup.of_stored(store_last(pages.sparkSession, steps), "page")
+    chosen = attach(rows.drop("host"), choices)
+    texts = map_batches(chosen, _extract, "page_id bigint, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def _host() -> Column:
@@ -54,15 +80,153 @@ def _host() -> Column:
 
 
 def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(F.concat_ws("/", "host", text), 256), 1, 32))
+
+
+def _slots(outlines: DataFrame, cohort_pages: int) -> Lookup:
+    """Per ``layout``, the ``slots`` of its nodes, which hold for the whole host."""
+    layouts = outlines.select("host", "layout", "branches").dropDuplicates(["layout"])
+    branches = store(layouts.select("host", "layout", F.inline("branches")))
+    own = F.collect_list(F.struct("path", "depth", "places")).alias("branches")
+    # A path of one layout alone matches nothing, and would only swell the wrapper.
+    shared = branches.groupBy("path", "depth").count().where("count > 1 OR depth = 0")
+    pruned = attach(branches, store_lookup(shared.select("path"), "path"), how="semi")
+    wrappers = _wrappers(store(pruned.groupBy("host", "layout").agg(own)), cohort_pages)
+    offers = wrappers.select(F.inline("branches")).select("path", F.struct("*").alias("offer"))
+    offered = attach(branches, store_lookup(offers, "path")).groupBy("host", "layout")
+    pairs = offered.agg(own, F.collect_list("offer").alias("wrapper"))
+    return store_lookup(map_batches(pairs, _match, "layout binary, slots array<bigint>"), "layout")
+
+
+def _wrappers(layouts: DataFrame, cohort_pages: int) -> DataFrame:
+    """One wrapper per host: cohorts of stored layouts are merged, then cohorts of the results."""
+    n_nodes = F.sum(F.size(F.flatten("branches.places")))
+    wanted = F.greatest(F.count("*") / cohort_pages, n_nodes * _NODE_BYTES / COHORT_BYTES)
+    n_cohorts = F.ceil(F.least(wanted, F.count("*") / 2)).alias("n_cohorts")
+    large = store_lookup(layouts.groupBy("host").agg(n_cohorts).where("n_cohorts > 1"), "host")
+    cohort = F.xxhash64("host", F.pmod(F.xxhash64("layout"), F.col("n_cohorts")))
+    dealt = attach(layouts.select("host", "layout", "branches"), large).withColumn("cohort", cohort)
+    schema = f"host string, layout binary, branches {_BRANCHES}, n_cohorts bigint"
+    merged = store(map_groups(dealt, "cohort", _merge, schema))
+    if not large.n_rows:
+        return merged
+    parts = merged.where("n_cohorts IS NOT NULL")
+    return stack(merged.where("n_cohorts IS NULL"), _wrappers(parts, cohort_pages))
+
+
+def _originals(outlines: DataFrame) -> DataFrame:
+    """The pages that are no near copies of earlier ones, in the order of their digests."""
+    by_sign = outlines.groupBy("sign").agg(F.min("page").alias("page"))
+    texts = outlines.select("page", "n_chars", F.inline("texts"))
+    firsts = texts.groupBy("block").agg(F.min(F.struct("page", "n_chars", "weight")).alias("first"))
+    new = firsts.select("first.*").groupBy("page", "n_chars").agg(F.sum("weight").alias("n_new"))
+    by_text = new.where(F.col("n_new") > MINOR_SHARE * F.col("n_chars"))
+    found = stack(by_sign.select("page"), by_text.select("page"))
+    return found.distinct().withColumn("is_original", F.lit(True))
+
+
+def _templates(runs: DataFrame) -> Lookup:
+    """Per ``slot`` that has constant blocks, their counts and its ``n_pages`` and ``n_chars``."""
+    n_chars = F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    sizes = runs.groupBy("slot").agg(F.count("*").alias("n_pages"), F.sum(n_chars).alias("n_chars"))
+    blocks = runs.select("slot", F.explode(F.array_distinct("blocks")).alias("block"))
+    repeated = blocks.groupBy("slot", "block").count().where("count > 1")
+    constant = (
+        attach(repeated, store_lookup(sizes.where("n_pages > 1"), "slot"))
+        .where(F.col("count") >= CONSTANT_SHARE * F.col("n_pages"))
+        .groupBy("slot", "n_pages", "n_chars")
+        .agg(F.collect_list(F.array("block", "count")).alias("counts"))
+    )
+    return store_lookup(constant, "slot")
+
+
+def _choices(outlines: DataFrame) -> DataFrame:
+    """Per ``page``, the ``spans`` of its runs that vary and the ``masses`` of its containers."""
+    slots = F.col("slots")
+    runs = (
+        outlines.select("page", "is_original", "slots", F.inline("runs"))
+        .withColumns({"slot": F.get(slots, "place"), "holder_slot": F.get(slots, "holder")})
+        .drop("slots")
+    )
+    compared = attach(runs, _templates(runs.where("is_original")))
+    schema = "page binary, place int, start int, stop int, slot bigint, mass bigint"
+    spans = store(map_batches(compared, _judge, schema))
+    nodes = outlines.select("page", F.posexplode(slots).alias("place", "slot"))
+    parts = spans.select("slot", "mass").unionByName(nodes, allowMissingColumns=True)
+    means = parts.groupBy("slot").agg((F.sum("mass") / F.count("place")).alias("mass"))
+    masses = attach(nodes, store_lookup(means.where("mass > 0"), "slot"), how="inner")
+    is_span = F.isnull("mass")
+    return (
+        spans.drop("mass")
+        .unionByName(masses, allowMissingColumns=True)
+        .groupBy("page")
+        .agg(
+            F.collect_list(F.when(is_span, F.struct("place", "start", "stop"))).alias("spans"),
+            F.collect_list(F.when(~is_span, F.struct("place", "mass"))).alias("masses"),
+        )
+    )
+
+
+def _outline(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def outline(page: bytes, host: str, html: str) -> dict:
+        tree, hashed = parse_page(html), cache(lambda text: fingerprint(host, text))
+        sign, blocks = sign_and_blocks(tree)
+        return {
+            "page": page,
+            "host": host,
+            "branches": branches_of(host, tree),
+            "sign": hashed(sign),
+            "n_chars": sum(map(len, blocks)),
+            "texts": [(hashed(block), n * len(block)) for block, n in Counter(blocks).items()],
+            "runs": [run._replace(blocks=list(map(hashed, run.blocks))) for run in runs_of(tree)],
+        }
+
+    distinct = {row["page"]: row for row in batch.to_pylist()}
+    yield _columns([outline(**row) for row in distinct.values()])
+
+
+def _merge(batch: pa.RecordBatch) -> Iterator[Columns]:
+    # Alignment depends on the order of the layouts, so that is fixed.
+    rows, wrappers = sorted(batch.to_pylist(), key=itemgetter("cohort", "host", "layout")), []
+    for _, (first, *others) in groupby(rows, key=itemgetter("cohort", "host")):
+        branches = merge_layouts(row["branches"] for row in (first, *others))
+        wrappers.append(first | {"branches": branches})
+    if wrappers:
+        yield _columns(wrappers)
+
+
+def _match(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def slots(host: str, layout: bytes, branches: list, wrapper: list) -> list[int]:
+        return [
+            fingerprint(host, f"{layout.hex()} {place}" if slot is None else str(slot))
+            for place, slot in enumerate(find_slots(wrapper, branches))
+        ]
+
+    yield {"layout": batch["layout"], "slots": [slots(**row) for row in batch.to_pylist()]}
+
+
+def _judge(batch: pa.RecordBatch) -> Iterator[Columns]:
+    def judge(row: dict) -> dict:
+        run, counts = Run(*(row[name] for name in Run._fields)), Counter(dict(row["counts"] or ()))
+        span = run.varying(counts, row["n_pages"] or 0, row["n_chars"] or 0)
+        return {"start": span.start, "stop": span.stop, "mass": run.mass(span)}
+
+    keys = {"page": batch["page"], "place": batch["place"], "slot": batch["holder_slot"]}
+    yield keys | _columns([judge(row) for row in batch.to_pylist()])
 
 
 def _extract(batch: pa.RecordBatch) -> Iterator[Columns]:
-    # Alignment depends on the order of the pages, so that is fixed.
-    batch = batch.sort_by([(name, "ascending") for name in ("cohort", "html")])
-    pages, texts = zip(*(batch[name].to_pylist() for name in ("cohort", "host", "html"))), []
-    for (_, host), cohort in groupby(pages, key=lambda page: page[:2]):
-        sources = [html for _, _, html in cohort]
-        for related in [sources] if host else [[html] for html in sources]:
-            texts += extract_main_texts(related)
-    yield {"page": batch["page"], "text": texts}
+    def text(row: dict) -> str:
+        nodes = list(parse_page(row["html"]).walk())
+        varying = {nodes[s["place"]]: slice(s["start"], s["stop"]) for s in row["spans"] or ()}
+        mass = {nodes[m["place"]]: m["mass"] for m in row["masses"] or ()}
+        return main_text(nodes[0], varying, mass)
+
+    rows = batch.select(["page", "html", "spans", "masses"]).to_pylist()
+    found = {page: text(row) for page, row in {row["page"]: row for row in rows}.items()}
+    texts = [found[row["page"]] for row in rows]
+    yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+
+
+def _columns(rows: list[dict]) -> Columns:
+    return {name: [row[name] for row in rows] for name in rows[0]}

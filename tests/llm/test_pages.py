@@ -150,3 +150,28 @@ def test_a_notice_behind_articles_of_unequal_length_is_template(lengths):
         for title, *body in articles
     ]
     assert [text.split("\n") for text in extract_main_texts(pages)] == articles
+
+
+def n_right(spark, pages, **options):
+    """How many of some pages of one host give the text that they come with."""
+    rows = [(number, f"http://a.example/{number}", html) for number, (html, _) in enumerate(pages)]
+    found = rows_of(extract_main_text(table(spark, rows, SCHEMA), **options), "page_id", "text")
+    assert len(found) == len(pages)
+    return sum(text == pages[number][1] for number, text in found)
+
+
+@pytest.mark.parametrize("cohort_pages", [8, 64])
+def test_a_rare_layout_of_a_large_host_has_its_template_found(spark, cohort_pages):
+    pages = []
+    for number in range(400):
+        html, text = page_and_text("semantic" if number > 3 else "meaningless names", number)
+        # An empty box of its own makes each page's tree differ from all others.
+        name = "".join("jkqvwxyzgh"[int(digit)] for digit in str(number))
+        pages.append((f"<div id=box{name}></div>{html}", text))
+    assert n_right(spark, pages, cohort_pages=cohort_pages) == 400
+
+
+def test_near_copies_all_over_a_host_are_not_template(spark):
+    body = [prose(number, 40) for number in range(3)]
+    html = [f"<div>{number}</div><div><p>{'<p>'.join(body)}</div>" for number in range(300)]
+    assert n_right(spark, [(page, "\n".join(body)) for page in html]) == 300
