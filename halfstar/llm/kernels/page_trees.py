@@ -6,7 +6,7 @@ Elements that the markup itself declares to be no content are left out.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -40,9 +40,6 @@ _QUALIFIED = re.compile(r"\b(?:category|has|no|tag|with|without)[-_][\w-]+")
 # A name with letters after a digit, like "3ad7" but not a size like "300x250", was made by a tool.
 _GENERATED = re.compile(r"\d(?!x\d)[a-z]")
 
-# Once furniture is gone, containers deeper than this give their text to the last one that is not.
-MAX_DEPTH = 100
-
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
     r"|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)",
@@ -57,7 +54,10 @@ _LETTERS_AND_DIGITS = re.compile("[a-z0-9]+")
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A container with ``children``, or a run with ``blocks``. Only equal labels are aligned."""
+    """A container with ``children``, or a run with ``blocks``. Only equal labels are aligned.
+
+    ``n_chars``, ``link_chars`` and ``tags`` cover the node and all below it.
+    """
 
     tag: str
     label: str
@@ -65,7 +65,9 @@ class Node:
     is_suspect: bool = False
     children: list["Node"] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
+    n_chars: int = 0
     link_chars: int = 0
+    tags: set[str] = field(default_factory=set)
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it, in page order."""
@@ -81,10 +83,6 @@ class Node:
             yield node
             node = node.parent
 
-    def n_chars(self) -> int:
-        """The length of all text at and below this node."""
-        return sum(len(block) for node in self.walk() for block in node.blocks)
-
 
 def parse_page(html: str) -> Node:
     """The tree of a page, with character references decoded and white space made single spaces."""
@@ -105,8 +103,9 @@ def parse_page(html: str) -> Node:
             position = _RAW_ENDS[tag].search(html, position).end()
     builder.add_text(html[position:].removesuffix("<"))
     builder.end_block()
+    _add_up(builder.root)
     _drop_suspects(builder.root)
-    _flatten(builder.root, MAX_DEPTH)
+    _add_up(builder.root)
     return builder.root
 
 
@@ -125,7 +124,9 @@ class _Element:
 class _Builder:
     def __init__(self):
         self.root = Node("body", "body")
-        self._stack, self._open = [_Element("", self.root)], Counter()
+        self._stack = [_Element("", self.root)]
+        # The places in the stack of the open elements of each tag, and of the open blocks.
+        self._open, self._blocks = defaultdict(list), [0]
         self._parts, self._link_chars = [], 0
 
     def add_text(self, text: str) -> None:
@@ -167,8 +168,10 @@ class _Builder:
             element.container = Node(tag, tag + names, outer.container, is_suspect)
             element.run_tag, element.run_label = "text", "text"
             outer.container.children.append(element.container)
+        self._open[tag].append(len(self._stack))
+        if is_block:
+            self._blocks.append(len(self._stack))
         self._stack.append(element)
-        self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         """End the innermost such element. An inline end tag ends nothing but its own element."""
@@ -177,7 +180,8 @@ class _Builder:
         elif tag not in _NEVER_CONTENT and self._innermost(tag).tag != tag:
             return
         while self._open[tag]:
-            self._open[closed := self._stack.pop().tag] -= 1
+            if self._open[closed := self._stack.pop().tag].pop() == self._blocks[-1]:
+                self._blocks.pop()
             if closed == tag:
                 break
 
@@ -199,11 +203,8 @@ class _Builder:
             self.close(tag)
 
     def _innermost(self, tag: str) -> _Element:
-        """The nearest open element that has this tag or is a block, unless it lies too deep."""
-        for element in self._stack[:-MAX_DEPTH:-1]:
-            if element.tag == tag or element.tag in CONTAINERS or element.tag in PARAGRAPHS:
-                return element
-        return self._stack[0]
+        """The nearest open element that has this tag or is a block."""
+        return self._stack[max(self._blocks[-1:] + self._open[tag][-1:])]
 
 
 @lru_cache(maxsize=1024)
@@ -220,11 +221,11 @@ def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
 
 def _drop_suspects(root: Node) -> None:
     """Remove what is marked as furniture, but for wrappers of the whole page and for headlines."""
-    wrappers, pending = _article_wrappers(root), [(root, False)]
+    pending = [(root, False)]
     while pending:
         (container, in_article), kept = pending.pop(), []
         for child in container.children:
-            if not child.is_suspect or child in wrappers:
+            if not child.is_suspect or _wraps_the_article(child, root.n_chars):
                 pending.append((child, in_article or child.tag in ("article", "main")))
                 kept.append(child)
             elif "header" in child.label and in_article:
@@ -234,31 +235,19 @@ def _drop_suspects(root: Node) -> None:
         container.children = kept
 
 
-def _article_wrappers(root: Node) -> set[Node]:
-    """The containers that hold the article, whatever they are named."""
-    page_chars, below, found = root.n_chars(), {}, set()
+def _wraps_the_article(container: Node, page_chars: int) -> bool:
+    tags = container.tags
+    holds_most = container.tag != "header" and 2 * container.n_chars > page_chars
+    return "main" in tags or ("h1" in tags and (holds_most or "article" in tags))
+
+
+def _add_up(root: Node) -> None:
+    """Work out what lies below each node in one pass, so that depth costs no more than width."""
     for node in reversed(list(root.walk())):
-        tags, n_chars = {node.tag}, sum(map(len, node.blocks))
-        for child_tags, child_chars in map(below.pop, node.children):
-            tags |= child_tags
-            n_chars += child_chars
-        below[node] = tags, n_chars
-        holds_most = node.tag != "header" and 2 * n_chars > page_chars
-        if "main" in tags or ("h1" in tags and (holds_most or "article" in tags)):
-            found.add(node)
-    return found
-
-
-def _flatten(root: Node, depth: int) -> None:
-    """Give the containers at this depth all runs below them, joining neighbours of one label."""
-    level = [root]
-    while level and depth:
-        level, depth = [child for node in level for child in node.children], depth - 1
-    for container in level:
-        runs = [node for child in container.children for node in child.walk() if node.blocks]
-        container.children = kept = []
-        for run in runs:
-            if not kept or kept[-1].label != run.label:
-                kept.append(Node(run.tag, run.label, container))
-            kept[-1].blocks += run.blocks
-            kept[-1].link_chars += run.link_chars
+        node.tags, node.n_chars = {node.tag}, sum(map(len, node.blocks))
+        if not node.blocks:
+            node.link_chars = 0
+        for child in node.children:
+            node.tags |= child.tags
+            node.n_chars += child.n_chars
+            node.link_chars += child.link_chars

@@ -1,4 +1,4 @@
-"""Simple tree matching (Yang, 1991), exact for any number of children.
+"""Simple tree matching (Yang, 1991), exact for any number of children and any depth.
 
 Subtrees of the same shape are compared once. The table for two lists of children is never held
 whole: some of its rows are kept, and those between them are worked out again on the way back.
@@ -14,6 +14,9 @@ import numpy as np
 
 _REMEMBERED_PAIRS = 1 << 16
 
+# Pairs of taller subtrees are aligned from the bottom up, since Python's call stack is short.
+_RECURSIVE_HEIGHT = 32
+
 
 class Tree(Protocol):
     label: Hashable
@@ -36,22 +39,49 @@ class _Shapes:
 
     def __init__(self, *trees: Tree):
         self.of, self._numbers = {}, {}
-        self._labels, self._children, self._sizes = [], [], []
-        self.align = lru_cache(_REMEMBERED_PAIRS)(self._align)
-        for tree in trees:
-            self._add(tree)
-
-    def _add(self, tree: Tree) -> int:
-        children = tuple(self._add(child) for child in tree.children)
+        self._labels, self._children, self._sizes, self._heights = [], [], [], []
+        self._align_short, self._tall = lru_cache(_REMEMBERED_PAIRS)(self._align), {}
+        nodes = list(trees)
+        for node in nodes:
+            nodes += node.children
+        for node in reversed(nodes):
+            self._add(node)
+
+    def align(self, one: int, other: int) -> tuple[int, list[tuple[int, int]]]:
+        """For two shapes of one label, the size of their matching and which children it pairs."""
+        if min(self._heights[one], self._heights[other]) <= _RECURSIVE_HEIGHT:
+            return self._align_short(one, other)
+        pending = [(one, other)]
+        while pending:
+            if (pair := pending.pop()) in self._tall:
+                continue
+            if missing := self._missing_below(*pair):
+                pending += [pair, *missing]
+            else:
+                self._tall[pair] = self._align(*pair)
+        return self._tall[one, other]
+
+    def _add(self, tree: Tree) -> None:
+        children = tuple(self.of[child] for child in tree.children)
         self.of[tree] = shape = self._numbers.setdefault((tree.label, children), len(self._sizes))
         if shape == len(self._sizes):
             self._labels.append(tree.label)
             self._children.append(children)
             self._sizes.append(1 + sum(self._sizes[child] for child in children))
-        return shape
+            self._heights.append(1 + max((self._heights[child] for child in children), default=0))
+
+    def _missing_below(self, one: int, other: int) -> list[tuple[int, int]]:
+        """The pairs of tall children that must be aligned before two shapes can be."""
+        if one == other:
+            return []
+        ours, theirs = (
+            {child for child in self._children[shape] if self._heights[child] > _RECURSIVE_HEIGHT}
+            for shape in (one, other)
+        )
+        pairs = ((i, j) for i in ours for j in theirs if self._labels[i] == self._labels[j])
+        return [pair for pair in pairs if pair not in self._tall]
 
     def _align(self, one: int, other: int) -> tuple[int, list[tuple[int, int]]]:
-        """For two shapes of one label, the size of their matching and which children it pairs."""
         ours, theirs, n_equal = self._children[one], self._children[other], 0
         # No partner gives a child more than its equal does.
         while n_equal < min(len(ours), len(theirs)) and ours[n_equal] == theirs[n_equal]:

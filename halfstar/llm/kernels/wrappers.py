@@ -8,7 +8,6 @@ slot from page to page is template. The part of the tree where most text varies
 from collections import Counter
 from collections.abc import Hashable, Iterator, Mapping
 from dataclasses import dataclass, field
-from functools import cache
 from typing import NamedTuple
 
 from halfstar.llm.kernels.page_trees import Node, parse_page
@@ -99,12 +98,16 @@ def main_text(tree: Node, varying: Mapping[Node, slice], mass: Mapping[Node, flo
 
 def runs_of(tree: Node) -> Iterator[Run]:
     """A page's runs. The headline of an ``article`` element or half of its text is declared."""
-    places, n_chars = {node: place for place, node in enumerate(tree.walk())}, cache(Node.n_chars)
-    for node in (node for node in places if node.blocks):
-        article, lengths = _article_around(node), list(map(len, node.blocks))
-        is_declared = bool(article) and (node.tag == "h1" or 2 * sum(lengths) >= n_chars(article))
-        holder = places[_holder(node)]
-        yield Run(places[node], holder, node.blocks, lengths, node.link_chars, is_declared)
+    around = {None: (None, 0)}
+    for place, node in enumerate(tree.walk()):
+        article, holder = around[node.parent]
+        if node.blocks:
+            is_declared = article and (node.tag == "h1" or 2 * node.n_chars >= article.n_chars)
+            lengths = list(map(len, node.blocks))
+            yield Run(place, holder, node.blocks, lengths, node.link_chars, bool(is_declared))
+        else:
+            article = node if node.tag == "article" else article
+            around[node] = article, holder if node.tag in _TEXT_PARTS else place
 
 
 def sign_and_blocks(tree: Node) -> tuple[str, list[str]]:
@@ -153,22 +156,18 @@ def _article_around(node: Node) -> Node | None:
     return next((outer for outer in node.lineage() if outer.tag == "article"), None)
 
 
-def _holder(run: Node) -> Node:
-    return next(node for node in run.parent.lineage() if node.tag not in _TEXT_PARTS)
-
-
 def _landmark(tree: Node) -> Node:
     """The element that the page itself declares to hold its article, or else the whole page."""
     mains = [node for node in tree.walk() if node.tag == "main"]
     scope = mains[0] if len(mains) == 1 else tree
     articles = [node for node in scope.walk() if node.tag == "article"]
-    titled = [article for article in articles if any(n.tag == "h1" for n in article.walk())]
+    titled = [article for article in articles if "h1" in article.tags]
     return (titled or articles)[0] if len(titled or articles) == 1 else scope
 
 
 def _content_runs(tree: Node, core: Node) -> list[Node]:
     """The runs of the article around the container with the most varying text, in page order."""
-    article = _article_around(core)
+    article, core = _article_around(core), _chain_start(core)
     regions = [article or core]
     if not article and core.parent:
         regions = [node for node in core.parent.children if node is core or _continues(core, node)]
@@ -188,10 +187,27 @@ def _content_runs(tree: Node, core: Node) -> list[Node]:
 
 def _continues(core: Node, sibling: Node) -> bool:
     """Whether a sibling is a further section or paragraph of the same kind."""
-    kinds = [{child.label for child in node.children if child.blocks} for node in (core, sibling)]
     is_named = core.label != core.tag or core.tag == "section"
-    return sibling.label == core.label and (is_named or kinds[0] == kinds[1])
+    return sibling.label == core.label and (is_named or _run_labels(core) == _run_labels(sibling))
+
+
+def _chain_start(core: Node) -> Node:
+    """Unclosed paragraphs nest. If the core is one of three or more, this is the first of them."""
+    first = next(node for node in core.lineage() if not _ends_its_like(node))
+    return first if first is core or _ends_its_like(first.children[-1].children[-1]) else core
+
+
+def _ends_its_like(node: Node) -> bool:
+    """Whether a container is the last child of one with the same label and kinds of runs."""
+    parent, kinds = node.parent, _run_labels(node)
+    if not parent or not kinds or node is not parent.children[-1]:
+        return False
+    return node.label == parent.label and kinds == _run_labels(parent)
+
+
+def _run_labels(container: Node) -> set[str]:
+    return {child.label for child in container.children if child.blocks}
 
 
 def _is_menu(container: Node) -> bool:
-    return sum(node.link_chars for node in container.walk()) > MENU_SHARE * container.n_chars()
+    return container.link_chars > MENU_SHARE * container.n_chars

@@ -175,3 +175,31 @@ def test_near_copies_all_over_a_host_are_not_template(spark):
     body = [prose(number, 40) for number in range(3)]
     html = [f"<div>{number}</div><div><p>{'<p>'.join(body)}</div>" for number in range(300)]
     assert n_right(spark, [(page, "\n".join(body)) for page in html]) == 300
+
+
+@pytest.mark.parametrize("depth", [5, 150, 5000])
+def test_furniture_goes_at_any_depth(depth):
+    furniture = "<form>a</form><header>b</header><div class=comments>c</div><div class=ad>d</div>"
+    assert extract_main_texts([f"{'<div>' * depth}<p>one</p>{furniture}<p>two"]) == ["one\ntwo"]
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_templates_are_aligned_at_any_depth(layout):
+    pages, texts = zip(*(page_and_text(layout, number) for number in range(6)))
+    assert extract_main_texts(["<div>" * 3000 + page for page in pages]) == list(texts)
+
+
+def test_deep_pages_are_aligned_over_their_host(spark):
+    pages = [page_and_text("meaningless names", number) for number in range(6)]
+    deep = [("<div>" * 1500 + html + "<ul>" * n, text) for n, (html, text) in enumerate(pages)]
+    assert n_right(spark, deep) == 6
+
+
+@pytest.mark.parametrize("n_blocks", [20, 2000])
+def test_paragraphs_in_unclosed_containers_all_stay(n_blocks):
+    blocks = [prose(number, 9 if number == n_blocks - 2 else 5) for number in range(n_blocks)]
+    assert extract_main_texts(["<div>" + "<div>".join(blocks)]) == ["\n".join(blocks)]
+
+
+def test_an_end_tag_is_found_behind_many_unclosed_inline_elements():
+    assert extract_main_texts([f"<p>a<span hidden>{'<b>' * 150}x</span>b"]) == ["ab"]
