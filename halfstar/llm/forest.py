@@ -49,7 +49,8 @@ def near_duplicate_vectors(
     """Per row: ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if their cosine, in double precision, reaches the threshold; a tie with it links.
-    ``recall`` is the chance of finding a pair right at the threshold, at any size of the table.
+    ``recall`` is the least chance of finding a pair right at the threshold, at any size of the
+    table and also inside a large group of near copies. ``n_links`` counts the pairs found.
     ``component_id`` is the smallest id that links reach, and the rows with that id are kept.
 
     A vector that is null, zero or holds null or non-finite components links with nothing. Shorter

@@ -1,8 +1,8 @@
 """Random-projection trees with spill, and the comparison of the vectors in one of their leaves.
 
-Every node splits by a random plane of its own through the centre of the data. A vector close to
-the plane spills to both sides. A plane is derived from the number of its node, so trees take no
-memory and every task routes vectors alike.
+Every node splits by a random plane of its own through one centre, which lies between the origin
+and the mean of the data. A vector close to the plane spills to both sides. A plane is derived from
+the number of its node, so trees take no memory and every task routes vectors alike.
 """
 
 from dataclasses import dataclass
@@ -38,7 +38,7 @@ class Forest:
     def design(
         cls,
         n_vectors: int,
-        centre: np.ndarray,
+        mean: np.ndarray,
         threshold: float,
         recall: float,
         leaf_rows: int,
@@ -47,10 +47,16 @@ class Forest:
         """Deep enough for leaves of ``leaf_rows``, and with enough trees to reach ``recall``.
 
         That recall is for a pair exactly at the threshold; nearer pairs are found more surely.
+        Pairs near the centre are parted most often, and a large group draws the mean towards
+        itself. So the centre stops short of the mean, where no unit vector can be nearer to it than
+        the distance that the trees are counted for.
         """
         kept_per_side = NormalDist().cdf(SPILL)
         depth = ceil(log(max(n_vectors / leaf_rows, 1)) / -log(kept_per_side))
-        parting = _parting_chance(threshold, spread=1 - centre @ centre)
+        spread = max(1 - mean @ mean, 0)
+        # Its length is 1 - sqrt(spread).
+        centre = mean * np.linalg.norm(mean) / (1 + sqrt(spread))
+        parting = _parting_chance(threshold, spread)
         if parting > _WORST_USEFUL_SPLIT:
             depth = 0
         missed = 1 - (1 - parting) ** depth
@@ -112,7 +118,7 @@ def share_a_leaf(n_rows: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarra
 
 
 def _parting_chance(threshold: float, spread: float) -> float:
-    """How likely one split parts a pair at the threshold, given the variance around the centre."""
+    """How likely one split parts a pair at the threshold, at this squared centred length."""
     if spread <= 1 - threshold:
         return 1.0
     correlation, normal, step = 1 - (1 - threshold) / spread, NormalDist(), 0.005

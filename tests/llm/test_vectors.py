@@ -119,6 +119,23 @@ def test_pairs_at_the_threshold_share_a_leaf_at_any_size(n_vectors, offset):
     assert np.mean([len(np.intersect1d(*pair)) > 0 for pair in zip(ours, theirs[1:])]) < 0.4
 
 
+@pytest.mark.parametrize("n_vectors", [40_000, 10**6, 10**7])
+@pytest.mark.parametrize("share", [1 / 3, 2 / 3])
+def test_pairs_inside_a_large_group_share_a_leaf_as_surely_as_others(n_vectors, share):
+    draw = np.random.default_rng(5)
+    group = turned(np.ones((1500, 64)), math.sqrt(0.9), draw)
+    trees = Forest.design(n_vectors, share * group.mean(axis=0), 0.9, 0.998, leaf_rows=400, seed=1)
+    units = turned(np.ones((1, 64)), 1, draw)
+    aside = draw.normal(size=group.shape)
+    for axis in (units, turned(group - math.sqrt(0.9) * units, 1, draw)):
+        aside -= (aside * axis).sum(axis=1, keepdims=True) * axis
+    partners = math.sqrt(0.9) * units + math.sqrt(0.1) * turned(aside, 1, draw)
+    np.testing.assert_allclose((group * partners).sum(axis=1), 0.9)
+    routed = (trees.leaves(side) for side in (group, partners))
+    ours, theirs = (np.split(leaves, np.cumsum(counts)[:-1]) for leaves, counts in routed)
+    assert np.mean([len(np.intersect1d(*pair)) > 0 for pair in zip(ours, theirs)]) >= 0.995
+
+
 def test_deduplicating_odd_rows(spark):
     rows = [(1, [3, 1]), (2, [3, 0, 1]), (3, [0, 1e-300]), (4, [0, 1e300]), (4, [0, 1e300])]
     rows = with_clashing_columns(table(spark, [*rows, (None, [0, 2]), *UNUSABLE], SCHEMA))
