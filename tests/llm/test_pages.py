@@ -171,6 +171,11 @@ def test_a_rare_layout_of_a_large_host_has_its_template_found(spark, cohort_page
     assert n_right(spark, pages, cohort_pages=cohort_pages) == 400
 
 
+def test_many_copies_of_one_page_leave_the_others_of_its_host_aligned(spark):
+    pages = [page_and_text("meaningless names", number) for number in range(40)]
+    assert n_right(spark, pages + [("<p>same", "same")] * 10_000) == 10_040
+
+
 def test_near_copies_all_over_a_host_are_not_template(spark):
     body = [prose(number, 40) for number in range(3)]
     html = [f"<div>{number}</div><div><p>{'<p>'.join(body)}</div>" for number in range(300)]
