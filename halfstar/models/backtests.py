@@ -1,17 +1,24 @@
 """Predicting ratings from earlier ones only. Ratings without a usable time are left out."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import RATING_COLUMNS
+from halfstar.functions.ratings import PAIR, RATING_COLUMNS
 from halfstar.functions.times import has_usable_time, rated_on
 from halfstar.models.effects import DEFAULT_PENALTY, shrunken_effect
+from halfstar.operators.gathering import UserGroups
 from halfstar.operators.history import with_earlier_totals
 from halfstar.operators.joins import Lookup, attach
-from halfstar.operators.totals import combine_totals, totals
-from halfstar.session import side_by_side
+from halfstar.operators.totals import combine_totals, count_ratings, totals
 from halfstar.sources.scratch import materialize
 
+_ERROR_SUMS = "year int, n bigint, n_cold bigint, gap_squares double, squares double"
+
 
 def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     """Score each UTC year but the first with an effects model of all earlier years.
@@ -20,12 +27,91 @@ def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> Data
     a rating is repeated for those years alone and not for every later one.
     """
     rows = ratings.where(has_usable_time()).withColumn("rated_in", F.year(rated_on()))
-    active_years = rows.groupBy("user_id").agg(F.collect_set("rated_in").alias("years"))
-    (means, movies), users = side_by_side(
-        ratings.sparkSession,
-        lambda: _movie_fits(rows, lam),
-        lambda: Lookup.build(active_years, "user_id"),
+    rows = rows.select(*PAIR, "rating", "rated_in")
+    by_movie = materialize(totals(rows, "movie_id", "rated_in"), compact=True)
+    means = _yearly_means(by_movie)
+    sums = UserGroups(rows, count_ratings(by_movie)).map(
+        [Lookup.of_stored(by_movie, "movie_id")],
+        _group_scorer({fit.year: fit.mu for fit in means.rows.collect()}, lam),
+        _ERROR_SUMS,
+        lambda hot: _errors_by_user(hot, means, _movie_fits(by_movie, means, lam), lam),
+    )
+    return attach(sums, means).groupBy("year", "n_train").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(n_cold) AS n_cold"),
+        F.expr("sqrt(sum(gap_squares) / sum(n)) AS rmse_mean"),
+        F.expr("sqrt(abs(sum(squares)) / sum(n)) AS rmse"),
+    )
+
+
+def replay(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
+    """Predict each rating from the mean and its movie's effect over strictly earlier seconds."""
+    mu, n = F.col("mu_before"), F.col("n_before")
+    pred = F.when(n > 0, (F.col("total_before") + lam * mu) / (n + lam)).otherwise(mu)
+    return (
+        with_earlier_totals(ratings.where(has_usable_time()), "movie_id")
+        .withColumn("mu_before", F.try_divide("total_all", "n_all"))
+        .select(*RATING_COLUMNS, mu, n, pred.alias("pred"))
     )
+
+
+def _group_scorer(means: dict[int, float], lam: float) -> Callable[..., pa.Table]:
+    """The error sums of a group of whole users; it is self-contained, so it ships with tasks."""
+    counts = {"year": pa.int32(), "n": pa.int64(), "n_cold": pa.int64()}
+    schema = pa.schema(counts | {"gap_squares": pa.float64(), "squares": pa.float64()})
+
+    def by_year(years):
+        order = np.argsort(years, kind="stable")
+        distinct, firsts = np.unique(years[order], return_index=True)
+        return dict(zip(distinct.tolist(), np.split(order, firsts[1:])))
+
+    def spans(starts, ends):
+        """All positions in the spans, and the span that each belongs to."""
+        lengths = ends - starts
+        owner = np.repeat(np.arange(len(starts)), lengths)
+        return np.arange(len(owner)) + (ends - lengths.cumsum())[owner], owner
+
+    def score(rows: pa.Table, movies: pa.Table) -> pa.Table:
+        ids = movies["movie_id"].unique()
+        user = pc.index_in(rows["user_id"], rows["user_id"].unique()).to_numpy()
+        order = np.lexsort((rows["rated_in"].to_numpy(), user))
+        user, years = user[order], rows["rated_in"].to_numpy()[order]
+        rating = rows["rating"].to_numpy()[order]
+        movie = pc.index_in(rows["movie_id"], ids).fill_null(len(ids)).to_numpy()[order]
+        borders = np.flatnonzero(np.r_[True, (np.diff(user) != 0) | (np.diff(years) != 0), True])
+        firsts = np.searchsorted(user, user[borders[:-1]])
+        visits, additions = by_year(years[borders[:-1]]), by_year(movies["rated_in"].to_numpy())
+        added = pc.index_in(movies["movie_id"], ids).to_numpy()
+        added_n, added_total = (movies[name].fill_null(0).to_numpy() for name in ("n", "total"))
+        (n, total), scores = np.zeros((2, len(ids) + 1)), []
+
+        def errors(at, mu):
+            support = n[movie[at]]
+            return rating[at] - mu - (total[movie[at]] - support * mu) / (support.clip(1) + lam)
+
+        for year in sorted(visits.keys() | additions.keys()):
+            if year in visits and year in means:
+                own, mu = visits[year], means[year]
+                earlier, owner = spans(firsts[own], borders[own])
+                n_earlier = borders[own] - firsts[own]
+                b_u = np.bincount(owner, errors(earlier, mu), len(own)) / (n_earlier.clip(1) + lam)
+                tested, owner = spans(borders[own], borders[own + 1])
+                n_cold = np.count_nonzero((n_earlier[owner] == 0) | (n[movie[tested]] == 0))
+                misses = rating[tested] - mu, errors(tested, mu) - b_u[owner]
+                scores.append((year, len(tested), n_cold, *(np.square(x).sum() for x in misses)))
+            if year in additions:
+                own = additions[year]
+                n[added[own]] += added_n[own]
+                total[added[own]] += added_total[own]
+        return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in scores], schema)
+
+    return score
+
+
+def _errors_by_user(rows: DataFrame, means: Lookup, movies: Lookup, lam: float) -> DataFrame:
+    """The same sums for each user and year, to which any number of tasks can contribute."""
+    active_years = rows.groupBy("user_id").agg(F.collect_set("rated_in").alias("years"))
+    users = Lookup.build(active_years, "user_id")
     repeated = (
         attach(rows, users)
         .select("user_id", "movie_id", "rating", "rated_in", F.explode("years").alias("year"))
@@ -38,7 +124,7 @@ def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> Data
     by_user = (
         attach(repeated, means, movies)
         .where("mu IS NOT NULL")
-        .groupBy("year", "n_train", "user_id")
+        .groupBy("year", "user_id")
         .agg(
             F.count_if(~tested).alias("n_earlier"),
             (F.sum(F.when(~tested, error)) / (F.count_if(~tested) + lam)).alias("b_u"),
@@ -50,35 +136,28 @@ def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> Data
         )
         .fillna({"b_u": 0.0})
     )
-    return by_user.groupBy("year", "n_train").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(IF(n_earlier = 0, n, n_new_movie)) AS n_cold"),
-        F.expr("sqrt(sum(gap_squares) / sum(n)) AS rmse_mean"),
-        F.expr("sqrt(abs(sum(squares - b_u * (2 * excess - n * b_u))) / sum(n)) AS rmse"),
+    return by_user.selectExpr(
+        "year",
+        "n",
+        "IF(n_earlier = 0, n, n_new_movie) AS n_cold",
+        "gap_squares",
+        "squares - b_u * (2 * excess - n * b_u) AS squares",
     )
 
 
-def replay(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
-    """Predict each rating from the mean and its movie's effect over strictly earlier seconds."""
-    mu, n = F.col("mu_before"), F.col("n_before")
-    pred = F.when(n > 0, (F.col("total_before") + lam * mu) / (n + lam)).otherwise(mu)
-    return (
-        with_earlier_totals(ratings.where(has_usable_time()), "movie_id")
-        .withColumn("mu_before", F.try_divide("total_all", "n_all"))
-        .select(*RATING_COLUMNS, mu, n, pred.alias("pred"))
-    )
-
-
-def _movie_fits(rows: DataFrame, lam: float) -> tuple[Lookup, Lookup]:
-    """For each ``year`` to score, ``n_train`` and ``mu``, and the ``b_i`` of all earlier movies."""
-    by_movie = materialize(totals(rows, "movie_id", "rated_in"))
+def _yearly_means(by_movie: DataFrame) -> Lookup:
+    """For each ``year`` to score, ``n_train`` and ``mu``."""
     earlier = Window.orderBy("rated_in").rowsBetween(Window.unboundedPreceding, -1)
     by_year = combine_totals(by_movie, "rated_in").select(
         F.col("rated_in").alias("year"),
         F.sum("n").over(earlier).alias("n_train"),
         (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("mu"),
     )
-    means = Lookup.build(by_year.dropna(), "year")
+    return Lookup.build(by_year.dropna(), "year")
+
+
+def _movie_fits(by_movie: DataFrame, means: Lookup, lam: float) -> Lookup:
+    """For each ``year`` to score, the ``b_i`` of all earlier movies."""
     years = F.lit([fit.year for fit in means.rows.collect()]).cast("array<int>")
 
     # A movie's totals so far serve every later year up to the next one in which it is rated.
@@ -91,4 +170,4 @@ def _movie_fits(rows: DataFrame, lam: float) -> tuple[Lookup, Lookup]:
     )
     b_i = shrunken_effect(F.col("mu"), lam).alias("b_i")
     movies = attach(history, means).select("movie_id", "year", b_i)
-    return means, Lookup.build(movies, "movie_id", "year")
+    return Lookup.build(movies, "movie_id", "year")

@@ -9,9 +9,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import root_mean_squared_error
+from halfstar.functions.ratings import PAIR, root_mean_squared_error
 from halfstar.models.effects import DEFAULT_PENALTY, as_totals, fit_movies
 from halfstar.models.tuning import score_penalties
+from halfstar.operators.gathering import attach_by_user
 from halfstar.operators.holdouts import Holdout, Splits, Subsets
 from halfstar.operators.joins import Lookup, attach, stack
 from halfstar.operators.sampling import SEED
@@ -70,14 +71,13 @@ def predict_with_each_model(holdout: Holdout, lam: float = DEFAULT_PENALTY) -> D
     ``n_movie`` and ``n_user`` are the training rows behind the effects.
     """
     mu, movies = fit_movies(as_totals(holdout.train), 0)
-    mean, n = F.lit(mu).cast("double"), F.col("n")
-    movies = movies.select(
-        n.alias("n_movie"),
-        (mean + F.col("b_i")).alias("movie"),
-        (mean + F.col("b_i") * n / (n + lam)).alias("shrunken_movie"),
-    )
+    mean, n = F.lit(mu).cast("double"), F.col("n_movie")
+    # Predictions are worked out after the join, which keeps the table of movies narrow.
+    movies = movies.select(F.col("n").alias("n_movie"), "b_i")
+    by_movie = {"movie": mean + F.col("b_i"), "shrunken_movie": mean + F.col("b_i") * n / (n + lam)}
     users = (
-        attach(holdout.train, movies)
+        attach_by_user(holdout.train.select(*PAIR, "rating"), movies)
+        .withColumns(by_movie)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_user"),
@@ -85,7 +85,8 @@ def predict_with_each_model(holdout: Holdout, lam: float = DEFAULT_PENALTY) -> D
             (F.expr("sum(rating - shrunken_movie)") / (F.count("*") + lam)).alias("shrunken_b_u"),
         )
     )
-    return attach(holdout.test, movies, Lookup.build(users, "user_id")).select(
+    joined = attach(holdout.test, movies, Lookup.build(users, "user_id"))
+    return joined.withColumns(by_movie).select(
         *holdout.test.columns,
         "n_movie",
         "n_user",

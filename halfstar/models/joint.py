@@ -8,13 +8,16 @@ conjugate gradients, because simply alternating crawls where a few ids mostly ra
 import logging
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
-from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel, fit_users
-from halfstar.operators.joins import RepeatedJoins
-from halfstar.operators.totals import totals
+from halfstar.models.effects import DEFAULT_PENALTY, EffectsModel, as_totals, fit_users
+from halfstar.operators.gathering import UserGroups
+from halfstar.operators.joins import Lookup, attach
 from halfstar.sources.scratch import materialize, release
 
 log = logging.getLogger(__name__)
@@ -40,12 +43,17 @@ def fit_jointly(
     """
     if not lam > 0:
         raise ValueError("The joint fit is unique only with a positive penalty")
-    with RepeatedJoins(materialize(totals(ratings, *PAIR))) as pairs:
-        return _iterate(pairs, lam, tolerance, max_iterations)
+    start = EffectsModel.fit(ratings, lam)
+    with UserGroups(ratings.select(*PAIR)) as pairs:
+        movies, *progress = _iterate(pairs, start, tolerance, max_iterations)
+    users = start.users.with_rows(materialize(fit_users(as_totals(ratings), start.mu, movies, lam)))
+    return JointFit(EffectsModel(start.mu, lam, movies, users), *progress)
 
 
-def _iterate(pairs: RepeatedJoins, lam: float, tolerance: float, max_iterations: int) -> JointFit:
-    start = EffectsModel.fit_totals(pairs.rows, lam)
+def _iterate(
+    pairs: UserGroups, start: EffectsModel, tolerance: float, max_iterations: int
+) -> tuple[Lookup, int, float, float]:
+    lam = start.lam
     state = _initial_state(pairs, start)
     energy, error_bound = _progress(state, lam)
     iterations, last_change, stored = 0, 0.0, state
@@ -70,43 +78,61 @@ def _iterate(pairs: RepeatedJoins, lam: float, tolerance: float, max_iterations:
         log.info("After step %d the effects are at most %.2g stars off", iterations, error_bound)
 
     movies = start.movies.with_rows(state.select("movie_id", "n", "b_i"))
-    users = start.users.with_rows(materialize(fit_users(pairs.rows, start.mu, movies, lam)))
-    model = EffectsModel(start.mu, lam, movies, users)
-    return JointFit(model, iterations, last_change, error_bound)
+    return movies, iterations, last_change, error_bound
 
 
-def _initial_state(pairs: RepeatedJoins, start: EffectsModel) -> DataFrame:
+def _initial_state(pairs: UserGroups, start: EffectsModel) -> DataFrame:
     """Per movie: its effect, its equation's ``diagonal`` and ``gap``, and the first ``move``."""
-    lam, n = start.lam, F.col("n")
-    users = start.users.select("b_u", (n + lam).alias("user_weight"))
+    users = start.users.select("b_u", (F.col("n") + start.lam).alias("user_weight"))
+
     # The one-pass movie effects balance their equations except for the user effects.
+    def of_group(rows: pa.Table, own: pa.Table) -> pa.Table:
+        counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
+        own = own.take(pc.index_in(counted["user_id"], own["user_id"]))
+        n, b_u = counted["count_all"].to_numpy(), own["b_u"].to_numpy()
+        terms = {"gap": -n * b_u, "diagonal": n * (1 - n / own["user_weight"].to_numpy())}
+        movie = counted["movie_id"].combine_chunks().dictionary_encode("encode")
+        sums = {name: np.bincount(movie.indices, term) for name, term in terms.items()}
+        return pa.table({"movie_id": movie.dictionary, **sums})
+
+    def of_hot_users(rows: DataFrame) -> DataFrame:
+        return attach(rows.groupBy(*PAIR).agg(F.count("*").alias("n")), users).selectExpr(
+            "movie_id", "-n * b_u AS gap", "n * (1 - n / user_weight) AS diagonal"
+        )
+
     equations = (
-        pairs.attach(users)
+        pairs.map([users], of_group, pairs.by_movie("gap double, diagonal double"), of_hot_users)
         .groupBy("movie_id")
-        .agg(
-            F.expr("-sum(n * b_u)").alias("gap"),
-            (F.expr("sum(n * (1 - n / user_weight))") + lam).alias("diagonal"),
-        )
+        .agg(F.sum("gap").alias("gap"), (F.sum("diagonal") + start.lam).alias("diagonal"))
     )
     state = materialize(start.movies.rows.join(equations, "movie_id"))
     return state.withColumn("move", F.expr("gap / diagonal"))
 
 
-def _with_response(pairs: RepeatedJoins, state: DataFrame, start: EffectsModel) -> DataFrame:
+def _with_response(pairs: UserGroups, state: DataFrame, start: EffectsModel) -> DataFrame:
     """Add how much each equation's gap closes if movies take their move and users follow."""
-    moves = start.movies.with_rows(state.select("movie_id", "move"))
-    followed = (F.expr("sum(n * move)") / (F.sum("n") + start.lam)).alias("user_move")
-    users = materialize(pairs.attach(moves).groupBy("user_id").agg(followed))
+    moves, lam = start.movies.with_rows(state.select("movie_id", "move")), start.lam
+
+    def of_group(rows: pa.Table, own: pa.Table) -> pa.Table:
+        user = pc.index_in(rows["user_id"], rows["user_id"].unique()).to_numpy()
+        movie = pc.index_in(rows["movie_id"], own["movie_id"]).fill_null(len(own)).to_numpy()
+        user_move = np.bincount(user, np.r_[own["move"], 0][movie]) / (np.bincount(user) + lam)
+        absorbed = np.bincount(movie, user_move[user], len(own))[: len(own)]
+        return pa.table({"movie_id": own["movie_id"], "absorbed": absorbed})
+
+    def of_hot_users(rows: DataFrame) -> DataFrame:
+        followed = (F.sum("move") / (F.count("*") + lam)).alias("absorbed")
+        users = Lookup.build(attach(rows, moves).groupBy("user_id").agg(followed), "user_id")
+        return attach(rows, users).drop("user_id")
+
     absorbed = (
-        pairs.attach(start.users.with_rows(users))
+        pairs.map([moves], of_group, pairs.by_movie("absorbed double"), of_hot_users)
         .groupBy("movie_id")
-        .agg(F.expr("sum(n * user_move) AS absorbed"))
+        .agg(F.sum("absorbed").alias("absorbed"))
     )
     response = (F.col("n") + start.lam) * F.col("move") - F.col("absorbed")
     responses = state.join(absorbed, "movie_id").withColumn("response", response)
-    stored = materialize(responses.drop("absorbed"))
-    release(users)
-    return stored
+    return materialize(responses.drop("absorbed"))
 
 
 def _progress(state: DataFrame, lam: float) -> tuple[float, float]:

@@ -6,19 +6,22 @@ penalty. The second groups by user. With ``e = rating - mu - b_i``, a user's eff
 
     sum((e - b_u)^2) = sum(e^2) - 2 * b_u * sum(e) + n_test * b_u^2
 
-So user effects are never stored or joined back, and a further candidate adds columns, not passes.
+So user effects are never stored or joined back, and a further candidate adds sums, not passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from halfstar.operators.gathering import UserGroups
 from halfstar.operators.holdouts import Splits
-from halfstar.operators.joins import Lookup, attach, hot_keys, stack
+from halfstar.operators.joins import Lookup, attach
 from halfstar.operators.sampling import in_sample
-from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize
 
 # The candidate penalties: 2 to 8 in steps of 0.25, and a coarser set for the two-way grid.
@@ -29,8 +32,11 @@ RULES = ("best_split", "mean")
 
 MAX_SHUFFLED_SUMS = 16
 
+Means = list[float | None]
+Penalties = Sequence[tuple[float, float]]
 
-def score_penalties(splits: Splits, penalties: Sequence[tuple[float, float]]) -> DataFrame:
+
+def score_penalties(splits: Splits, penalties: Penalties) -> DataFrame:
     """Fit and test every pair of movie and user penalty on every split.
 
     Returns the split ``rep`` and the pair's number ``candidate``, both from 1, ``lam_movie``,
@@ -39,16 +45,8 @@ def score_penalties(splits: Splits, penalties: Sequence[tuple[float, float]]) ->
     """
     if not penalties or not all(lam >= 0 for pair in penalties for lam in pair):
         raise ValueError("Give at least one pair of penalties, none of them negative")
-    movie_penalties = sorted({lam_movie for lam_movie, _ in penalties})
-    by_user = _error_sums_by_user(splits, movie_penalties)
-
-    def squared_error(lam_movie: float, lam_user: float) -> str:
-        i = movie_penalties.index(lam_movie)
-        b_u = f"(train_{i} / (greatest(n_train, 1) + {_double(lam_user)}))"
-        return f"sum(square_{i} - {b_u} * (2 * test_{i} - n * {b_u}))"
-
-    errors = ", ".join(squared_error(*pair) for pair in penalties)
-    by_split = by_user.groupBy("split").agg(
+    errors = ", ".join(f"sum(errors[{i}])" for i in range(len(penalties)))
+    by_split = _squared_errors(splits, penalties).groupBy("split").agg(
         F.sum("n").cast("bigint").alias("n"), F.expr(f"array({errors})").alias("errors")
     )
     pairs = ", ".join(f"({i}, {_double(a)}, {_double(b)})" for i, (a, b) in enumerate(penalties, 1))
@@ -115,10 +113,25 @@ def chosen_penalty(choice: DataFrame, rule: str = "best_split") -> float:
     return choice.where(F.col("rule") == rule).first().lam
 
 
-def _error_sums_by_user(splits: Splits, movie_penalties: Sequence[float]) -> DataFrame:
-    """Per split and user: row counts and, for each movie penalty, three sums of ``e``."""
+def _squared_errors(splits: Splits, penalties: Penalties) -> DataFrame:
+    """Per ``split`` and set of users: the test rows ``n`` and each candidate's ``errors``."""
     rows = splits.rows.select("user_id", "movie_id", "rating", "held_out")
-    means, movies, n_train = _training_totals(rows, splits.n_splits)
+    means, movies, n_rows = _training_totals(rows, splits.n_splits)
+
+    def where_they_lie(part: DataFrame) -> DataFrame:
+        return _errors_by_user(attach(part, movies), means, penalties)
+
+    n_sums = (2 + 3 * len(dict(penalties))) * splits.n_splits
+    if n_sums <= MAX_SHUFFLED_SUMS and movies.is_small:
+        return where_they_lie(rows)
+    # Many sums are far wider than the ratings, which are therefore brought together by user first.
+    scorer, schema = _group_scorer(means, penalties), "split int, n double, errors array<double>"
+    return UserGroups(rows, n_rows).map([movies], scorer, schema, where_they_lie)
+
+
+def _errors_by_user(joined: DataFrame, means: Means, penalties: Penalties) -> DataFrame:
+    """The errors of each user, from sums that any number of tasks can contribute to."""
+    movie_penalties = sorted(dict(penalties))
     sums = ["sum(1 - tested) AS n_train", "sum(tested) AS n"]
     for i in range(len(movie_penalties)):
         sums += [
@@ -127,62 +140,86 @@ def _error_sums_by_user(splits: Splits, movie_penalties: Sequence[float]) -> Dat
             f"sum(tested * e_{i} * e_{i}) AS square_{i}",
         ]
 
-    def aggregate(joined: DataFrame) -> DataFrame:
-        per_split = joined.select("*", F.posexplode(means).alias("split", "mu")).selectExpr(
-            "split",
-            "user_id",
-            "double(bit_get(held_out, split)) AS tested",
-            "rating - mu AS gap",
-            "totals[split] - counts[split] * mu AS excess",
-            "greatest(counts[split], 1) AS support",
-        )
-        errors = (
-            f"gap - excess / (support + {_double(lam)}) AS e_{i}"
-            for i, lam in enumerate(movie_penalties)
-        )
-        grouped = per_split.selectExpr("*", *errors).groupBy("split", "user_id")
-        return grouped.agg(*map(F.expr, sums))
-
-    n_sums = len(sums) * splits.n_splits
-    if n_sums <= MAX_SHUFFLED_SUMS:
-        return aggregate(attach(rows, movies))
-    # So many sums are far wider than the ratings, which are therefore brought together by user
-    # first. Hot users are the exception: their rows are summed where they lie.
-    n_tasks = tasks_for(rows.sparkSession, n_train * n_sums * 8)
-    hot = hot_keys(splits.ratings, ["user_id"])
-    if hot is None:
-        return aggregate(_gathered_by_user(rows, movies, n_tasks))
-    usual, busy = (rows.join(F.broadcast(hot), "user_id", how) for how in ("anti", "semi"))
-    return stack(
-        aggregate(_gathered_by_user(usual, movies, n_tasks)), aggregate(attach(busy, movies))
-    )
-
-
-def _gathered_by_user(rows: DataFrame, movies: Lookup, n_tasks: int) -> DataFrame:
-    """The rows with their movie's totals, which are kept out of the shuffle where possible."""
-    if movies.is_small:
-        return attach(rows.repartition(n_tasks, "user_id"), movies)
-    return attach(rows, movies).repartition(n_tasks, "user_id")
-
+    def of_split(name: str) -> str:
+        return f"array({', '.join(f'{name}_{i}' for i in range(len(means)))})[split]"
 
-def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Column, Lookup, int]:
-    """The training means and each movie's totals as arrays by split, and one split's rows."""
-    trains = [~in_sample("held_out", index) for index in range(n_splits)]
-    counts = (F.count_if(train) for train in trains)
-    totals = (F.sum(F.when(train, F.col("rating")).otherwise(0)) for train in trains)
-    by_movie = rows.groupBy("movie_id").agg(
-        F.array(*counts).alias("counts"), F.array(*totals).alias("totals")
+    def squared_error(lam_movie: float, lam_user: float) -> str:
+        i = movie_penalties.index(lam_movie)
+        b_u = f"(train_{i} / (greatest(n_train, 1) + {_double(lam_user)}))"
+        return f"square_{i} - {b_u} * (2 * test_{i} - n * {b_u})"
+
+    each_mean = F.posexplode(F.lit(means).cast("array<double>")).alias("split", "mu")
+    per_split = joined.select("*", each_mean).selectExpr(
+        "split",
+        "user_id",
+        "double(bit_get(held_out, split)) AS tested",
+        "rating - mu AS gap",
+        f"{of_split('total')} - {of_split('count')} * mu AS excess",
+        f"greatest({of_split('count')}, 1) AS support",
+    )
+    errors = (
+        f"gap - excess / (support + {_double(lam)}) AS e_{i}"
+        for i, lam in enumerate(movie_penalties)
     )
+    by_user = per_split.selectExpr("*", *errors).groupBy("split", "user_id").agg(*map(F.expr, sums))
+    squares = ", ".join(squared_error(*pair) for pair in penalties)
+    return by_user.selectExpr("split", "n", f"array({squares}) AS errors")
+
+
+def _group_scorer(means: Means, penalties: Penalties) -> Callable[..., pa.Table]:
+    """The same errors for a group of whole users; it is self-contained, so it ships with tasks."""
+    schema = pa.schema({"split": pa.int32(), "n": pa.float64(), "errors": pa.list_(pa.float64())})
+
+    def squared_errors(user, movie, gap, tested, excess, support):
+        # Only the users with test rows need an effect.
+        is_scored = np.bincount(user, tested) > 0
+        train, size = ~tested & is_scored[user], len(is_scored)
+        n_train = np.maximum(np.bincount(user[train], minlength=size), 1)
+        train, test = (np.flatnonzero(part & ~np.isnan(gap)) for part in (train, tested))
+        train_user, train_movie, train_gap = user[train], movie[train], gap[train]
+        user, movie, gap, fitted = user[test], movie[test], gap[test], None
+        for lam_movie, lam_user in penalties:
+            if lam_movie != fitted:
+                b_i, fitted = excess / (support + lam_movie), lam_movie
+                sums = np.bincount(train_user, train_gap - b_i[train_movie], size)
+            yield np.square(gap - b_i[movie] - (sums / (n_train + lam_user))[user]).sum()
+
+    def score(rows: pa.Table, movies: pa.Table) -> pa.Table:
+        user = pc.index_in(rows["user_id"], rows["user_id"].unique()).to_numpy().astype(np.intp)
+        movie = pc.index_in(rows["movie_id"], movies["movie_id"])
+        rating = np.where(movie.is_valid(), rows["rating"].cast(pa.float64()), np.nan)
+        # A row without a movie has no error; it points to a spare entry after the totals.
+        movie = movie.fill_null(-1).to_numpy().astype(np.intp)
+        held_out, scores = rows["held_out"].to_numpy(), []
+        for split, mu in enumerate(means):
+            tested, errors = (held_out >> split) & 1 == 1, None
+            if mu is not None:
+                count, total = (np.r_[movies[f"{x}_{split}"], 0.0] for x in ("count", "total"))
+                totals = total - count * mu, np.maximum(count, 1)
+                errors = list(squared_errors(user, movie, rating - mu, tested, *totals))
+            scores.append({"split": split, "n": float(tested.sum()), "errors": errors})
+        return pa.Table.from_pylist(scores, schema)
+
+    return score
+
+
+def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Means, Lookup, int]:
+    """Each split's training mean, each movie's count and total by split, and the number of rows."""
+    totals = []
+    for i in range(n_splits):
+        train = ~in_sample("held_out", i)
+        total = F.sum(F.when(train, F.col("rating")).otherwise(0)).cast("double")
+        totals += [F.count_if(train).alias(f"count_{i}"), total.alias(f"total_{i}")]
+    by_movie = rows.groupBy("movie_id").agg(F.count("*").alias("n"), *totals)
     figures = (
         "count(*) AS n_movies",
-        "coalesce(sum(counts[0]), 0) AS n_train",
-        *(f"try_divide(sum(totals[{i}]), sum(counts[{i}])) AS mean_{i}" for i in range(n_splits)),
+        "coalesce(sum(n), 0) AS n_rows",
+        *(f"try_divide(sum(total_{i}), sum(count_{i})) AS mean_{i}" for i in range(n_splits)),
     )
     measured = Observation()
-    by_movie = materialize(by_movie.observe(measured, *map(F.expr, figures)))
-    n_movies, n_train, *means = measured.get.values()
-    movies = Lookup(by_movie, ("movie_id",), n_movies).with_arrays(n_splits, n_splits)
-    return F.lit(means).cast("array<double>"), movies, n_train
+    by_movie = materialize(by_movie.observe(measured, *map(F.expr, figures)).drop("n"))
+    n_movies, n_rows, *means = measured.get.values()
+    return means, Lookup(by_movie, ("movie_id",), n_movies), n_rows
 
 
 def _double(value: float) -> str:
