@@ -163,3 +163,13 @@ def test_requests_of_one_pair_each_get_their_first_answer(spark):
     found = matching.first_answers(asked, frame(spark, events, SCHEMAS["rating_feed"]), 90)
     expected = [(request[0], *first_answer(*request)) for request in requests]
     assert rows_of(found, "request_id", "event_id", "rating") == expected
+
+
+def test_broadcast_columns_are_not_carried_through_a_shuffle(spark, names, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
+    halves = Lookup.build(spark.range(3).selectExpr("id AS digit", "id / 2 AS half"), "digit")
+    rows = spark.range(5).selectExpr("id * 1000 AS key", "id AS digit")
+    joined = attach(rows, halves, names)
+    assert plan_of(joined).index("BroadcastHashJoin") < plan_of(joined).index("ShuffledHashJoin")
+    plain = rows.join(halves.rows, "digit", "left").join(names.rows, "key", "left")
+    assert_same_rows(joined, plain.select("key", "digit", "half", "name"))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 from halfstar.models import neighbors
 from halfstar.operators import overlaps
@@ -52,3 +53,13 @@ def test_overlaps_are_the_same_in_several_waves(spark, monkeypatch):
     monkeypatch.setattr(overlaps, "_wave", wave := Mock(wraps=overlaps._wave))
     assert_same_rows(overlaps.shared_user_sums(entries, 6), at_once)
     assert (wave.call_count, at_once.count()) == (3, 40 * 39 / 2)
+
+
+def test_entries_are_off_the_disk_before_neighbors_are_looked_up(spark):
+    entries = materialize(frame(spark, ALL_RATED, ENTRIES))
+    files = [Path(urlparse(file).path) for file in entries.inputFiles()]
+    links = frame(spark, [(0, 1, 0.5)], "movie_id bigint, neighbor bigint, s double")
+    targets = frame(spark, [(2, 0)], "user_id bigint, movie_id bigint")
+    (wave,) = neighbors._rated_neighbors(targets, entries, Lookup.build(links, "movie_id"))
+    assert files and not any(file.exists() for file in files)
+    assert rows_of(wave, "user_id", "neighbor", "value") == [(2, 1, 1)]
