@@ -8,7 +8,7 @@ from halfstar.models import neighbors
 from halfstar.operators import overlaps
 from halfstar.operators.joins import Lookup, stack
 from halfstar.sources.scratch import discarding_shuffles, materialize
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.data import frame
 
 ENTRIES = "user_id bigint, movie_id bigint, value double"
@@ -63,3 +63,15 @@ def test_entries_are_off_the_disk_before_neighbors_are_looked_up(spark):
     (wave,) = neighbors._rated_neighbors(targets, entries, Lookup.build(links, "movie_id"))
     assert files and not any(file.exists() for file in files)
     assert rows_of(wave, "user_id", "neighbor", "value") == [(2, 1, 1)]
+
+
+def test_the_lists_of_users_are_collected_after_their_shuffle(spark, monkeypatch):
+    def recording(rows, **options):
+        plans.append(plan_of(rows))
+        return materialize(rows, **options)
+
+    plans = []
+    monkeypatch.setattr(overlaps, "materialize", recording)
+    assert overlaps.shared_user_sums(frame(spark, ALL_RATED, ENTRIES), 6).count() == 40 * 39 / 2
+    (plan,) = (plan for plan in plans if "collect_list" in plan)
+    assert plan.rindex("collect_list") < plan.index("Exchange hashpartitioning(user_id")
