@@ -1,10 +1,12 @@
 """Work on groups of whole users gives the results of plain joins, however the users are cut."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import components, joint
+from halfstar.models import components, extensions, joint
 from halfstar.operators import gathering
 from halfstar.operators.joins import Lookup, attach
 from halfstar.queries import accuracy, predictions, selection
@@ -75,3 +77,9 @@ def test_tastes_do_not_depend_on_groups(spark, odd_dir, several_groups):
 
 def test_errors_by_support_do_not_depend_on_groups(spark, odd_dir, several_groups):
     assert_matches_sql(spark, accuracy.rmse_by_support, odd_dir)
+
+
+def test_added_effects_gather_the_ratings_only_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(extensions, "attach_by_user", join := Mock(wraps=gathering.attach_by_user))
+    assert_matches_sql(spark, accuracy.extended_model_comparison, odd_dir)
+    assert join.call_count == 1
