@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models import components, extensions, joint
-from halfstar.operators import gathering
+from halfstar.models.effects import EffectsModel
+from halfstar.operators import cleaning, gathering
+from halfstar.operators.holdouts import Holdout
 from halfstar.operators.joins import Lookup, attach
 from halfstar.queries import accuracy, predictions, selection
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
@@ -83,3 +85,17 @@ def test_added_effects_gather_the_ratings_only_once(spark, odd_dir, monkeypatch)
     monkeypatch.setattr(extensions, "attach_by_user", join := Mock(wraps=gathering.attach_by_user))
     assert_matches_sql(spark, accuracy.extended_model_comparison, odd_dir)
     assert join.call_count == 1
+
+
+def test_ordinary_users_tastes_are_applied_where_they_arise(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(gathering, "hot_keys", lambda *_: None)
+    monkeypatch.setattr(extensions, "genre_tastes", shuffled := Mock(wraps=extensions.genre_tastes))
+    assert_matches_sql(spark, predictions.genre_taste_predictions, odd_dir)
+    assert not shuffled.called
+
+
+def test_tastes_without_any_training_row_predict_nothing(spark):
+    train, test = ratings_frame(spark, []), ratings_frame(spark, [(1, 2, 3.0)])
+    catalog = cleaning.genre_lists(frame(spark, [], "movie_id bigint, genres string"))
+    found = extensions.predict_with_tastes(EffectsModel.fit(train), Holdout(train, test), catalog)
+    assert rows_of(found) == [(1, 2, 3, None, None)]
