@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.gathering import UserGroups
 from halfstar.operators.holdouts import Splits
-from halfstar.operators.joins import Lookup, attach
+from halfstar.operators.joins import Lookup, attach, hot_keys, stack
 from halfstar.operators.sampling import in_sample
+from halfstar.session import tasks_for
 from halfstar.sources.scratch import materialize
 
 # The candidate penalties: 2 to 8 in steps of 0.25, and a coarser set for the two-way grid.
@@ -121,12 +122,21 @@ def _squared_errors(splits: Splits, penalties: Penalties) -> DataFrame:
     def where_they_lie(part: DataFrame) -> DataFrame:
         return _errors_by_user(attach(part, movies), means, penalties)
 
+    if not movies.is_small:
+        # A shuffled join would carry a movie's totals along with each of its ratings.
+        scorer = _group_scorer(means, penalties)
+        schema = "split int, n double, errors array<double>"
+        return UserGroups(rows, n_rows).map([movies], scorer, schema, where_they_lie)
     n_sums = (2 + 3 * len(dict(penalties))) * splits.n_splits
-    if n_sums <= MAX_SHUFFLED_SUMS and movies.is_small:
+    if n_sums <= MAX_SHUFFLED_SUMS:
         return where_they_lie(rows)
-    # Many sums are far wider than the ratings, which are therefore brought together by user first.
-    scorer, schema = _group_scorer(means, penalties), "split int, n double, errors array<double>"
-    return UserGroups(rows, n_rows).map([movies], scorer, schema, where_they_lie)
+    # So many sums are far wider than the ratings, which are therefore brought together by user
+    # first. Hot users are the exception: their rows are summed where they lie.
+    n_tasks = tasks_for(rows.sparkSession, n_rows * n_sums * 8)
+    if (hot := hot_keys(splits.ratings, ["user_id"])) is None:
+        return where_they_lie(rows.repartition(n_tasks, "user_id"))
+    usual, busy = (rows.join(F.broadcast(hot), "user_id", how) for how in ("anti", "semi"))
+    return stack(where_they_lie(usual.repartition(n_tasks, "user_id")), where_they_lie(busy))
 
 
 def _errors_by_user(joined: DataFrame, means: Means, penalties: Penalties) -> DataFrame:
