@@ -31,7 +31,7 @@ def score_year_by_year(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> Data
     by_movie = materialize(totals(rows, "movie_id", "rated_in"), compact=True)
     means = _yearly_means(by_movie)
     sums = UserGroups(rows, count_ratings(by_movie)).map(
-        [Lookup.of_stored(by_movie, "movie_id")],
+        [_histories(by_movie)],
         _group_scorer({fit.year: fit.mu for fit in means.rows.collect()}, lam),
         _ERROR_SUMS,
         lambda hot: _errors_by_user(hot, means, _movie_fits(by_movie, means, lam), lam),
@@ -55,6 +55,14 @@ def replay(ratings: DataFrame, lam: float = DEFAULT_PENALTY) -> DataFrame:
     )
 
 
+def _histories(by_movie: DataFrame) -> Lookup:
+    """A movie's yearly totals as one ``history``, whose copies are far smaller than the rows'."""
+    history = F.sort_array(F.collect_list(F.struct("rated_in", "n", "total"))).alias("history")
+    # Lists do not shrink by being begun before the shuffle.
+    rows = by_movie.repartition("movie_id").groupBy("movie_id").agg(history)
+    return Lookup.build(rows, "movie_id")
+
+
 def _group_scorer(means: dict[int, float], lam: float) -> Callable[..., pa.Table]:
     """The error sums of a group of whole users; it is self-contained, so it ships with tasks."""
     counts = {"year": pa.int32(), "n": pa.int64(), "n_cold": pa.int64()}
@@ -72,7 +80,8 @@ def _group_scorer(means: dict[int, float], lam: float) -> Callable[..., pa.Table
         return np.arange(len(owner)) + (ends - lengths.cumsum())[owner], owner
 
     def score(rows: pa.Table, movies: pa.Table) -> pa.Table:
-        ids = movies["movie_id"].unique()
+        ids, history = (movies[name].combine_chunks() for name in ("movie_id", "history"))
+        yearly = pa.RecordBatch.from_struct_array(history.flatten())
         user = pc.index_in(rows["user_id"], rows["user_id"].unique()).to_numpy()
         order = np.lexsort((rows["rated_in"].to_numpy(), user))
         user, years = user[order], rows["rated_in"].to_numpy()[order]
@@ -80,9 +89,9 @@ def _group_scorer(means: dict[int, float], lam: float) -> Callable[..., pa.Table
         movie = pc.index_in(rows["movie_id"], ids).fill_null(len(ids)).to_numpy()[order]
         borders = np.flatnonzero(np.r_[True, (np.diff(user) != 0) | (np.diff(years) != 0), True])
         firsts = np.searchsorted(user, user[borders[:-1]])
-        visits, additions = by_year(years[borders[:-1]]), by_year(movies["rated_in"].to_numpy())
-        added = pc.index_in(movies["movie_id"], ids).to_numpy()
-        added_n, added_total = (movies[name].fill_null(0).to_numpy() for name in ("n", "total"))
+        visits, additions = by_year(years[borders[:-1]]), by_year(yearly["rated_in"].to_numpy())
+        added = history.value_parent_indices().to_numpy()
+        added_n, added_total = (yearly[name].fill_null(0).to_numpy() for name in ("n", "total"))
         (n, total), scores = np.zeros((2, len(ids) + 1)), []
 
         def errors(at, mu):

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from halfstar.models import components, effects
+from halfstar.models import backtests, components, effects
 from halfstar.operators import gathering, holdouts
 from tests.comparison import assert_same_rows, plan_of
 from tests.data import frame, ratings_frame
@@ -85,3 +85,7 @@ def test_residuals_of_repeated_and_unseen_pairs_are_gathered(
     unseen = ratings_frame(spark, [(-1, 1, 3.0), (1, None, 2.0), (None, 1, 4.0), (-2, 2, None)])
     model = effects.EffectsModel.fit(ratings.where("movie_id > 0"))
     assert_sent_once_per_task(lambda: model.pair_residuals(ratings.unionByName(unseen)))
+
+
+def test_yearly_totals_travel_as_one_row_per_movie(ratings, assert_sent_once_per_task):
+    assert_sent_once_per_task(lambda: backtests.score_year_by_year(ratings))
