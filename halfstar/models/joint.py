@@ -100,12 +100,9 @@ def _initial_state(pairs: UserGroups, start: EffectsModel) -> DataFrame:
             "movie_id", "-n * b_u AS gap", "n * (1 - n / user_weight) AS diagonal"
         )
 
-    equations = (
-        pairs.map([users], of_group, pairs.by_movie("gap double, diagonal double"), of_hot_users)
-        .groupBy("movie_id")
-        .agg(F.sum("gap").alias("gap"), (F.sum("diagonal") + start.lam).alias("diagonal"))
-    )
-    state = materialize(start.movies.rows.join(equations, "movie_id"))
+    columns = "gap double, diagonal double"
+    sums = pairs.add_up([start.movies], [users], of_group, columns, of_hot_users)
+    state = materialize(sums.withColumn("diagonal", F.col("diagonal") + start.lam), compact=True)
     return state.withColumn("move", F.expr("gap / diagonal"))
 
 
@@ -123,16 +120,12 @@ def _with_response(pairs: UserGroups, state: DataFrame, start: EffectsModel) ->
     def of_hot_users(rows: DataFrame) -> DataFrame:
         followed = (F.sum("move") / (F.count("*") + lam)).alias("absorbed")
         users = Lookup.build(attach(rows, moves).groupBy("user_id").agg(followed), "user_id")
-        return attach(rows, users).drop("user_id")
+        return attach(rows, users).groupBy("movie_id").agg(F.sum("absorbed").alias("absorbed"))
 
-    absorbed = (
-        pairs.map([moves], of_group, pairs.by_movie("absorbed double"), of_hot_users)
-        .groupBy("movie_id")
-        .agg(F.sum("absorbed").alias("absorbed"))
-    )
+    movies = start.movies.with_rows(state)
+    sums = pairs.add_up([movies], [moves], of_group, "absorbed double", of_hot_users)
     response = (F.col("n") + start.lam) * F.col("move") - F.col("absorbed")
-    responses = state.join(absorbed, "movie_id").withColumn("response", response)
-    return materialize(responses.drop("absorbed"))
+    return materialize(sums.withColumn("response", response).drop("absorbed"), compact=True)
 
 
 def _progress(state: DataFrame, lam: float) -> tuple[float, float]:

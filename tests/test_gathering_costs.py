@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from halfstar.models import backtests, components, effects, tuning
+from halfstar.models import backtests, components, effects, joint, tuning
 from halfstar.operators import gathering, holdouts
 from tests.comparison import assert_same_rows, plan_of
 from tests.data import frame, ratings_frame
@@ -91,6 +91,10 @@ def test_yearly_totals_travel_as_one_row_per_movie(ratings, assert_sent_once_per
     assert_sent_once_per_task(lambda: backtests.score_year_by_year(ratings))
 
 
+def test_the_joint_fit_sends_each_move_once_per_task(ratings, assert_sent_once_per_task):
+    assert_sent_once_per_task(lambda: joint.fit_jointly(ratings).model.effects())
+
+
 def test_cross_validation_sends_totals_once_per_task(ratings, assert_sent_once_per_task):
     folds = holdouts.folds(ratings)
     assert_sent_once_per_task(lambda: tuning.sweep(folds))
