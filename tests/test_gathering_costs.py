@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from halfstar.models import backtests, components, effects, joint, tuning
+from halfstar.models import backtests, components, effects, evaluation, joint, tuning
 from halfstar.operators import gathering, holdouts
 from tests.comparison import assert_same_rows, plan_of
 from tests.data import frame, ratings_frame
@@ -98,3 +98,8 @@ def test_the_joint_fit_sends_each_move_once_per_task(ratings, assert_sent_once_p
 def test_cross_validation_sends_totals_once_per_task(ratings, assert_sent_once_per_task):
     folds = holdouts.folds(ratings)
     assert_sent_once_per_task(lambda: tuning.sweep(folds))
+
+
+def test_compared_models_send_effects_once_per_task(ratings, assert_sent_once_per_task):
+    holdout = holdouts.folds(ratings).holdout()
+    assert_sent_once_per_task(lambda: evaluation.predict_with_each_model(holdout))
