@@ -103,3 +103,8 @@ def test_cross_validation_sends_totals_once_per_task(ratings, assert_sent_once_p
 def test_compared_models_send_effects_once_per_task(ratings, assert_sent_once_per_task):
     holdout = holdouts.folds(ratings).holdout()
     assert_sent_once_per_task(lambda: evaluation.predict_with_each_model(holdout))
+
+
+def test_the_two_way_grid_sends_totals_once_per_task(ratings, assert_sent_once_per_task):
+    split = holdouts.Splits.of(holdouts.folds(ratings).holdout())
+    assert_sent_once_per_task(lambda: tuning.two_way_grid(split))
