@@ -95,6 +95,11 @@ def test_the_joint_fit_sends_each_move_once_per_task(ratings, assert_sent_once_p
     assert_sent_once_per_task(lambda: joint.fit_jointly(ratings).model.effects())
 
 
+def test_the_leaderboard_sends_totals_once_per_task(ratings, assert_sent_once_per_task):
+    subsets = holdouts.split_three_ways(ratings)
+    assert_sent_once_per_task(lambda: evaluation.leaderboard(subsets, 3.0))
+
+
 def test_cross_validation_sends_totals_once_per_task(ratings, assert_sent_once_per_task):
     folds = holdouts.folds(ratings)
     assert_sent_once_per_task(lambda: tuning.sweep(folds))
