@@ -105,6 +105,13 @@ def test_cross_validation_sends_totals_once_per_task(ratings, assert_sent_once_p
     assert_sent_once_per_task(lambda: tuning.sweep(folds))
 
 
+def test_a_fit_does_not_scatter_the_ratings_by_movie(ratings, assert_sent_once_per_task):
+    totals = effects.as_totals(ratings)
+    mu, movies = effects.fit_movies(totals, 3.0)
+    assert_sent_once_per_task(lambda: effects.fit_users(totals, mu, movies, 3.0))
+    assert "FlatMapGroupsInArrow" in plan_of(effects.fit_users(totals, mu, movies, 3.0))
+
+
 def test_compared_models_send_effects_once_per_task(ratings, assert_sent_once_per_task):
     holdout = holdouts.folds(ratings).holdout()
     assert_sent_once_per_task(lambda: evaluation.predict_with_each_model(holdout))
