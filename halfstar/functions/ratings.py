@@ -1,6 +1,6 @@
 """Expressions over the columns of a rating."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR = ("user_id", "movie_id")
@@ -13,6 +13,20 @@ MAX_RATING = 5.0
 HALF_STARS = tuple(step / 2 for step in range(int(2 * MIN_RATING), int(2 * MAX_RATING) + 1))
 
 
+def without_times(ratings: DataFrame) -> DataFrame:
+    """The ratings for a job that splits them and never asks when they were given.
+
+    Times are much of what a split stores. They only order rows that are otherwise identical, so
+    every set gets the same users, movies and ratings without them.
+    """
+    return ratings.select(*PAIR, "rating")
+
+
+def rating_columns(rows: DataFrame) -> tuple[str, ...]:
+    """The columns of a rating in these rows, which need not have a time."""
+    return RATING_COLUMNS if "ts_epoch" in map(str.lower, rows.columns) else (*PAIR, "rating")
+
+
 def has_valid_rating() -> Column:
     """Whether ``rating`` is on the scale. Never null; Spark orders NaN above every number."""
     rating = F.col("rating")

@@ -9,7 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR, RATING_COLUMNS, both_sides, leading_digits, pair_digest
+from halfstar.functions.ratings import (
+    PAIR,
+    RATING_COLUMNS,
+    both_sides,
+    leading_digits,
+    pair_digest,
+    rating_columns,
+)
 from halfstar.functions.times import has_usable_time
 from halfstar.operators.joins import Lookup, attach, stack, with_match_hint
 from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample, sample_bit
@@ -110,7 +117,7 @@ def repair(rows: DataFrame, n_splits: int = 1) -> Splits:
         hinted, doubtful = with_match_hint(rows, *measured), F.expr("may_match AND drawn != 0")
         settled = materialize(checked(hinted.where(doubtful).drop("may_match")), compact=True)
         repaired = stack(hinted.where(~doubtful).drop("may_match"), settled)
-    ratings = rows.select(*RATING_COLUMNS)
+    ratings = rows.select(*rating_columns(rows))
     return Splits(ratings, repaired.withColumnRenamed("drawn", "held_out"), n_splits)
 
 

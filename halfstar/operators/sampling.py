@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import HALF_STARS, RATING_COLUMNS, leading_digits, pair_digest
+from halfstar.functions.ratings import HALF_STARS, leading_digits, pair_digest, rating_columns
 from halfstar.operators.joins import stack
 from halfstar.operators.ordering import weight_before
 from halfstar.operators.quantiles import QUARTILES, counts_and_quantiles, quantiles_of_counts
@@ -64,7 +64,7 @@ def sample_bit(index: Column) -> Column:
 def draw_stratified(
     ratings: DataFrame, share: float, tag: str, n_samples: int = 1, seed: int = SEED
 ) -> DataFrame:
-    """The four rating columns with each row's ``stratum`` and the bit mask ``drawn``.
+    """The rating columns, of which time is optional, with ``stratum`` and the bit mask ``drawn``.
 
     Strata are the right-closed intervals between the distinct quartiles of the rating, and each
     sample takes ``ceil(rows * share)`` rows of every stratum, ordered by digest and then by their
@@ -80,7 +80,7 @@ def draw_stratified(
         for sample in range(n_samples)
     }
     rough = {name: _rough(name, share) for name in places}
-    placed = ratings.select(*RATING_COLUMNS).withColumns(places).withColumns(rough)
+    placed = ratings.select(*rating_columns(ratings)).withColumns(places).withColumns(rough)
     stored, n_rows, breaks = _store_with_breaks(placed)
     rows = stored.withColumn("stratum", _stratum(breaks))
 
@@ -95,7 +95,7 @@ def draw_stratified(
         tied = reduce(or_, (cut.holds_row() for cut in divided))
         digest = pair_digest(seed, tag, F.col("sample") + 1)
         rows = stack(rows.where(~tied), _break_ties(rows.where(tied), divided, digest))
-    return rows.select(*RATING_COLUMNS, "stratum", "drawn")
+    return rows.select(*rating_columns(rows), "stratum", "drawn")
 
 
 def _rough(place: str, share: float) -> Column:
@@ -191,7 +191,7 @@ def _break_ties(tied: DataFrame, cuts: list[_Cut], digest: Column) -> DataFrame:
     per_cut = F.inline(F.array_compact(F.array(*claims))).alias("sample", "wanted")
     ranked = weight_before(
         numbered.select("*", per_cut).withColumn("digest", digest),
-        order=["digest", *RATING_COLUMNS, "serial"],
+        order=["digest", *rating_columns(tied), "serial"],
         weight=F.lit(1),
         keys=["sample", "stratum"],
         largest_group=max(cut.n for cut in cuts),

@@ -7,7 +7,7 @@ training set alone, and the validation set serves only to score the final model.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import PAIR
+from halfstar.functions.ratings import PAIR, without_times
 from halfstar.models import evaluation, tuning
 from halfstar.models.effects import EffectsModel
 from halfstar.operators import holdouts
@@ -32,7 +32,7 @@ def compare_models(
     ratings: DataFrame, output_dir: str, seed: int = SEED, rule: str = "best_split"
 ) -> DataFrame:
     """Write and return the ``leaderboard``."""
-    leaderboard = evaluation.leaderboard(*split_and_tune(ratings, seed, rule))
+    leaderboard = evaluation.leaderboard(*split_and_tune(without_times(ratings), seed, rule))
     return Store(ratings.sparkSession, output_dir).publish(leaderboard=leaderboard)["leaderboard"]
 
 
