@@ -15,14 +15,14 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from halfstar.operators.gathering import UserGroups
+from halfstar.operators.gathering import NEEDED_BY, UserGroups, has_plain_ids, task_masks
 from halfstar.operators.holdouts import Splits
 from halfstar.operators.joins import Lookup, attach, hot_keys, stack
 from halfstar.operators.sampling import in_sample
-from halfstar.session import tasks_for
+from halfstar.session import BYTES_PER_TASK, tasks_for
 from halfstar.sources.scratch import materialize
 
 # The candidate penalties: 2 to 8 in steps of 0.25, and a coarser set for the two-way grid.
@@ -117,22 +117,26 @@ def chosen_penalty(choice: DataFrame, rule: str = "best_split") -> float:
 def _squared_errors(splits: Splits, penalties: Penalties) -> DataFrame:
     """Per ``split`` and set of users: the test rows ``n`` and each candidate's ``errors``."""
     rows = splits.rows.select("user_id", "movie_id", "rating", "held_out")
-    means, movies, n_rows = _training_totals(rows, splits.n_splits)
+    n_rows = splits.ratings.count()
+    means, addressed = _training_totals(rows, splits.n_splits, *task_masks(rows, n_rows))
+    movies = addressed.with_rows(addressed.rows.drop(NEEDED_BY))
 
     def where_they_lie(part: DataFrame) -> DataFrame:
         return _errors_by_user(attach(part, movies), means, penalties)
 
-    if not movies.is_small:
-        # A shuffled join would carry a movie's totals along with each of its ratings.
+    n_sums = (2 + 3 * len(dict(penalties))) * splits.n_splits
+    is_wide, n_bytes = n_sums > MAX_SHUFFLED_SUMS, n_rows * n_sums * 8
+    # A shuffled join would carry a movie's totals along with each of its ratings, and the wide sums
+    # of many users would spill. A group needs neither: it holds one sum per user at a time.
+    if not movies.is_small or (is_wide and n_bytes > BYTES_PER_TASK and has_plain_ids(rows)):
         scorer = _group_scorer(means, penalties)
         schema = "split int, n double, errors array<double>"
-        return UserGroups(rows, n_rows).map([movies], scorer, schema, where_they_lie)
-    n_sums = (2 + 3 * len(dict(penalties))) * splits.n_splits
-    if n_sums <= MAX_SHUFFLED_SUMS:
+        return UserGroups(rows, n_rows).map([addressed], scorer, schema, where_they_lie)
+    if not is_wide:
         return where_they_lie(rows)
     # So many sums are far wider than the ratings, which are therefore brought together by user
     # first. Hot users are the exception: their rows are summed where they lie.
-    n_tasks = tasks_for(rows.sparkSession, n_rows * n_sums * 8)
+    n_tasks = tasks_for(rows.sparkSession, n_bytes)
     if (hot := hot_keys(splits.ratings, ["user_id"])) is None:
         return where_they_lie(rows.repartition(n_tasks, "user_id"))
     usual, busy = (rows.join(F.broadcast(hot), "user_id", how) for how in ("anti", "semi"))
@@ -213,23 +217,22 @@ def _group_scorer(means: Means, penalties: Penalties) -> Callable[..., pa.Table]
     return score
 
 
-def _training_totals(rows: DataFrame, n_splits: int) -> tuple[Means, Lookup, int]:
-    """Each split's training mean, each movie's count and total by split, and the number of rows."""
+def _training_totals(rows: DataFrame, n_splits: int, *extra: Column) -> tuple[Means, Lookup]:
+    """Each split's training mean, and each movie's count and total by split and ``extra``."""
     totals = []
     for i in range(n_splits):
         train = ~in_sample("held_out", i)
         total = F.sum(F.when(train, F.col("rating")).otherwise(0)).cast("double")
         totals += [F.count_if(train).alias(f"count_{i}"), total.alias(f"total_{i}")]
-    by_movie = rows.groupBy("movie_id").agg(F.count("*").alias("n"), *totals)
+    by_movie = rows.groupBy("movie_id").agg(*totals, *extra)
     figures = (
         "count(*) AS n_movies",
-        "coalesce(sum(n), 0) AS n_rows",
         *(f"try_divide(sum(total_{i}), sum(count_{i})) AS mean_{i}" for i in range(n_splits)),
     )
     measured = Observation()
-    by_movie = materialize(by_movie.observe(measured, *map(F.expr, figures)).drop("n"))
-    n_movies, n_rows, *means = measured.get.values()
-    return means, Lookup(by_movie, ("movie_id",), n_movies), n_rows
+    by_movie = materialize(by_movie.observe(measured, *map(F.expr, figures)))
+    n_movies, *means = measured.get.values()
+    return means, Lookup(by_movie, ("movie_id",), n_movies)
 
 
 def _double(value: float) -> str:

@@ -15,7 +15,7 @@ from contextlib import AbstractContextManager
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -29,6 +29,7 @@ MAX_GROUP_VALUES = 6_000_000
 GROUPS_PER_TASK = 8
 ROWS_PACKED_AT_ONCE = 500_000
 BYTES_AT_ONCE = 64 << 20
+NEEDED_BY = "needed_by_tasks"
 
 
 class UserGroups(AbstractContextManager):
@@ -127,19 +128,26 @@ class UserGroups(AbstractContextManager):
         """A user's rows in their ``group``, a movie's in the first of each task that needs it."""
         if "user_id" in lookup.keys:
             return _with_group(lookup.rows, "user_id", self._n_groups)
-        masks = self._tasks_of_movies() if self._masks is None else self._masks
+        if NEEDED_BY in lookup.rows.columns:
+            masked = lookup.rows.withColumns({"first_task": F.lit(0), "tasks": F.col(NEEDED_BY)})
+        else:
+            masks = self._tasks_of_movies() if self._masks is None else self._masks
+            masked = masks.join(lookup.rows, "movie_id")
         return (
-            masks.join(lookup.rows, "movie_id")
-            .withColumn("bit", F.expr(f"explode(sequence(0, {min(self.n_tasks, 64) - 1}))"))
+            masked.withColumn("bit", F.expr(f"explode(sequence(0, {min(self.n_tasks, 64) - 1}))"))
             .where("bit_get(tasks, bit) = 1")
-            .selectExpr(*lookup.rows.columns, "first_task + bit AS group")
+            .selectExpr(*lookup.rows.drop(NEEDED_BY).columns, "first_task + bit AS group")
         )
 
 
+def has_plain_ids(rows: DataFrame) -> bool:
+    """Whether the ids are whole numbers, as groups need."""
+    return all(isinstance(rows.schema[key].dataType, IntegralType) for key in PAIR)
+
+
 def worth_gathering(rows: DataFrame, *lookups: Lookup) -> bool:
     """Whether joins would shuffle the rows, and their ids are whole numbers, as groups need."""
-    has_plain_ids = all(isinstance(rows.schema[key].dataType, IntegralType) for key in PAIR)
-    return has_plain_ids and not all(lookup.is_small for lookup in lookups)
+    return has_plain_ids(rows) and not all(lookup.is_small for lookup in lookups)
 
 
 def attach_by_user(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -177,6 +185,18 @@ def count_tasks(rows: DataFrame, n_groups: int) -> int:
     return min(n_groups, cores * math.ceil(n_groups / GROUPS_PER_TASK / cores))
 
 
+def task_masks(rows: DataFrame, n_rows: int) -> list[Column]:
+    """Aggregate by movie: which tasks of ``UserGroups(rows, n_rows)`` need it, as ``NEEDED_BY``.
+
+    A lookup with this column is sent without a further pass over the rows and without a join.
+    The list is empty if the tasks are too many for the bits of one number.
+    """
+    n_groups = count_groups(rows, n_rows)
+    n_tasks = count_tasks(rows, n_groups)
+    mask = F.expr(f"bit_or(shiftleft(1L, {_group('user_id', n_groups)} % {n_tasks}))")
+    return [mask.alias(NEEDED_BY)] if n_tasks <= 64 else []
+
+
 def apply_to_groups(
     tables: list[DataFrame],
     n_groups: int,
@@ -190,9 +210,12 @@ def apply_to_groups(
     return _in_tasks(tables, n_groups, _opener(tables, function), schema)
 
 
+def _group(key: str, n_groups: int) -> str:
+    return f"int(pmod(xxhash64(try_cast({key} AS bigint)), {n_groups}))"
+
+
 def _with_group(rows: DataFrame, key: str, n_groups: int) -> DataFrame:
-    group = f"int(pmod(xxhash64(try_cast({key} AS bigint)), {n_groups}))"
-    return rows.withColumn("group", F.expr(group))
+    return rows.withColumn("group", F.expr(_group(key, n_groups)))
 
 
 def _in_tasks(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.ratings import without_times
 from halfstar.models import tuning
 from halfstar.models.effects import EffectsModel
 from halfstar.operators import holdouts
@@ -67,7 +68,7 @@ def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike repeated holdouts, this tests every rating, those of rare users and movies too. Per
     ``lam``: ``mean_rmse`` and ``sd_rmse`` over ``n_folds`` folds.
     """
-    folds = holdouts.folds(inputs.ratings_to_split(spark, data_dir))
+    folds = holdouts.folds(without_times(inputs.ratings_to_split(spark, data_dir)))
     return tuning.average_scores(tuning.sweep(folds))
 
 

@@ -3,10 +3,13 @@
 import pytest
 
 from halfstar.functions.ratings import PAIR
-from halfstar.operators import holdouts
+from halfstar.models import evaluation, tuning
+from halfstar.models.effects import EffectsModel
+from halfstar.operators import gathering, holdouts
+from halfstar.operators.joins import Lookup
 from halfstar.queries import selection
 from halfstar.sources import scratch
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 
 def many_ratings(spark, n):
@@ -45,3 +48,30 @@ def test_holdouts_are_the_same_without_times(spark):
 
 def test_the_leaderboard_stores_no_times(assert_stores_no_times):
     assert_stores_no_times(selection.model_leaderboard, selection.MODEL_LEADERBOARD_SQL)
+
+
+def test_a_large_sweep_of_few_movies_is_scored_in_packed_groups(spark):
+    folds = holdouts.folds(many_ratings(spark, 100_000))
+    scores = tuning.sweep(folds)
+    assert "FlatMapGroupsInArrow" in plan_of(scores)
+    assert not any(f"hashpartitioning({key}" in plan_of(scores) for key in PAIR)
+    train, test = folds.holdout(3)
+    separate = evaluation.score(EffectsModel.fit(train, 6.75).predict(test), ["pred_fallback"])
+    swept = scores.where("rep = 4 AND lam = 6.75")
+    assert_same_rows(swept.select("n", "rmse"), separate.select("n", "rmse"))
+
+
+def test_cross_validation_stores_no_times(assert_stores_no_times):
+    assert_stores_no_times(selection.kfold_cross_validation, selection.CROSS_VALIDATION_SQL)
+
+
+@pytest.mark.parametrize(("n_tasks", "n_masks"), [(64, 1), (65, 0)])
+def test_totals_with_task_masks_reach_the_same_tasks(spark, monkeypatch, n_tasks, n_masks):
+    monkeypatch.setattr(gathering, "count_groups", lambda *_: 150)
+    monkeypatch.setattr(gathering, "count_tasks", lambda *_: n_tasks)
+    ratings = many_ratings(spark, 15_000)
+    groups, masks = gathering.UserGroups(ratings), gathering.task_masks(ratings, 15_000)
+    totals = ratings.groupBy("movie_id").agg(F.count("*").alias("n"), *masks)
+    movies = Lookup.build(totals, "movie_id")
+    assert len(masks) == n_masks
+    assert_same_rows(groups._copies(movies), groups._copies(movies.select("n")))
