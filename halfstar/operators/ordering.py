@@ -14,6 +14,9 @@ ROWS_PER_TASK = 100_000
 # Spark finds the first k rows by having one task sift through the first k of every partition.
 MAX_SIFTED_ROWS = 10_000_000
 
+# A share of all rows that is well above the rank error of Spark's approximate percentiles.
+BORDER_MARGIN = 0.002
+
 Order = Sequence[Column | str]
 
 
@@ -26,6 +29,30 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return numbered.select((F.col("before") + 1).cast("int").alias("position"), *rows.columns)
 
 
+def split_off_largest(
+    rows: DataFrame, size: Column, order: Order, k: int, n_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Exactly the ``k`` largest of so many stored rows, and the others; ``order`` breaks ties.
+
+    ``size`` is a number that is never null. A sketch finds two sizes between which the border must
+    lie, and only the rows between them are shuffled and ranked.
+    """
+    if not n_rows:
+        return rows, rows
+    size = size.cast("double")
+    shares = [min(max(1 - k / n_rows + side * BORDER_MARGIN, 0.0), 1.0) for side in (-1, 1)]
+    low, high = rows.agg(F.percentile_approx(size, shares)).first()[0]
+    is_close = size.between(low, high)
+    n_above, n_close = rows.agg(F.count_if(size > high), F.count_if(is_close)).first()
+    close = rows.where(is_close)
+    ranked = weight_before(close, [size.desc(), *order], F.lit(1), largest_group=n_close)
+    ranked, is_taken = materialize(ranked), F.col("before") < k - n_above
+    return (
+        rows.where(size > high).unionByName(ranked.where(is_taken).drop("before")),
+        rows.where(size < low).unionByName(ranked.where(~is_taken).drop("before")),
+    )
+
+
 def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with their ``position`` from 1.
 

@@ -6,11 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.ratings import RATING_COLUMNS, has_valid_rating, root_mean_squared_error
+from halfstar.functions.ratings import has_valid_rating, root_mean_squared_error, without_times
 from halfstar.models.effects import EffectsModel
 from halfstar.operators.holdouts import Holdout
-from halfstar.operators.joins import Lookup, stack
-from halfstar.operators.ordering import weight_before
+from halfstar.operators.joins import stack
+from halfstar.operators.ordering import split_off_largest
 from halfstar.plans.training import split_and_tune
 from halfstar.session import map_concurrently
 from halfstar.sources.scratch import materialize, scratch_scope
@@ -34,7 +34,7 @@ def retrain_and_promote(history: DataFrame, events: DataFrame, model_dir: str) -
     with scratch_scope(spark):
         current = EffectsModel.load(spark, model_dir)
         older, newest = _hold_out_newest(events)
-        train = stack(history.select(*RATING_COLUMNS), older)
+        train = stack(without_times(history), older)
         candidate = EffectsModel.fit(train, split_and_tune(train)[1])
         old, new = map_concurrently(spark, lambda model: _test(model, newest), (current, candidate))
         wins = None not in (old[-1], new[-1]) and round(new[-1], 9) < round(old[-1], 9)
@@ -45,12 +45,13 @@ def retrain_and_promote(history: DataFrame, events: DataFrame, model_dir: str) -
 
 
 def _hold_out_newest(events: DataFrame) -> Holdout:
-    valid = Lookup.build(events.where(has_valid_rating()).distinct(), "event_id")
-    newest_first = [F.desc("received_at"), F.desc("event_id")]
-    ranked = weight_before(valid.rows, newest_first, F.lit(1), largest_group=valid.n_rows)
-    is_newest = F.col("before") < math.ceil(valid.n_rows * NEWEST_SHARE)
-    marked = materialize(ranked.select(*RATING_COLUMNS, is_newest.alias("newest")))
-    return Holdout(*(marked.where(part).drop("newest") for part in ("NOT newest", "newest")))
+    distinct = events.where(has_valid_rating()).distinct()
+    valid = materialize(distinct.drop("ts_epoch"), compact=True)
+    arrival = F.coalesce(F.col("received_at").cast("double"), F.lit(-math.inf))
+    newest_first, n_events = [F.desc("received_at"), F.desc("event_id")], valid.count()
+    n_newest = math.ceil(n_events * NEWEST_SHARE)
+    newest, older = split_off_largest(valid, arrival, newest_first, n_newest, n_events)
+    return Holdout(without_times(older), without_times(newest))
 
 
 def _test(model: EffectsModel, ratings: DataFrame) -> tuple:

@@ -1,12 +1,16 @@
 """Tuning and training store and shuffle only what their results depend on."""
 
+from unittest.mock import Mock
+
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models import evaluation, tuning
 from halfstar.models.effects import EffectsModel
-from halfstar.operators import gathering, holdouts
+from halfstar.operators import gathering, holdouts, ordering
 from halfstar.operators.joins import Lookup
+from halfstar.plans import promotion
 from halfstar.queries import selection
 from halfstar.sources import scratch
 from tests.comparison import assert_same_rows, plan_of, run_sql
@@ -75,3 +79,34 @@ def test_totals_with_task_masks_reach_the_same_tasks(spark, monkeypatch, n_tasks
     movies = Lookup.build(totals, "movie_id")
     assert len(masks) == n_masks
     assert_same_rows(groups._copies(movies), groups._copies(movies.select("n")))
+
+
+@pytest.mark.parametrize(
+    ("n_events", "second", "most_ranked"),
+    [
+        (5001, "pmod(hash(id), 2000)", 50),
+        (5001, "7", 5001),
+        (5001, "IF(id % 10 = 0, id, NULL)", 4500),
+        (1, "7", 1),
+        (0, "7", 0),
+    ],
+    ids=["spread", "one instant", "mostly without a time", "one event", "no events"],
+)
+def test_only_events_near_the_border_are_ranked(spark, monkeypatch, n_events, second, most_ranked):
+    events = spark.range(n_events, numPartitions=2).selectExpr(
+        "id AS event_id",
+        "id AS user_id",
+        "id % 9 AS movie_id",
+        "3D AS rating",
+        "0L AS ts_epoch",
+        f"timestamp_seconds({second}) AS received_at",
+    )
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(ordering, "weight_before", rank := Mock(wraps=ordering.weight_before))
+    older, newest = promotion._hold_out_newest(events.union(events.where("event_id % 7 = 0")))
+
+    by_age = events.orderBy(F.desc("received_at"), F.desc("event_id"))
+    expected, n_newest = by_age.select(*PAIR, "rating").toArrow(), (n_events + 4) // 5
+    assert_same_rows(newest, expected[:n_newest])
+    assert_same_rows(older, expected[n_newest:])
+    assert sum(call.args[0].count() for call in rank.call_args_list) <= most_ranked
