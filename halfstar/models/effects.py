@@ -80,14 +80,20 @@ class EffectsModel:
     def side(self, side: str) -> Lookup:
         return {"movie": self.movies, "user": self.users}[side]
 
-    def predict(self, rows: DataFrame, *extra: Lookup) -> DataFrame:
+    def predict(self, rows: DataFrame, *extra: Lookup, by_user: bool = False) -> DataFrame:
         """Add the effects, two predictions and any ``extra`` lookups to user-movie rows.
 
         ``b_i``, ``b_u`` and ``pred`` are null where they need an id that the model has not seen;
-        ``pred_fallback`` takes such an effect as 0.
+        ``pred_fallback`` takes such an effect as 0. ``by_user`` is for many narrow rows: they meet
+        all effects that cannot be broadcast in one packed shuffle.
         """
         b_i, b_u, zero = F.col("b_i"), F.col("b_u"), F.lit(0.0)
-        joined = attach(rows, *extra, self.movies.select("b_i"), self.users.select("b_u"))
+        effects = self.movies.select("b_i"), self.users.select("b_u")
+        if by_user and worth_gathering(rows, *effects):
+            rows = attach(rows, *extra)
+            joined = attach_by_user(rows, *effects).select(*rows.columns, b_i, b_u)
+        else:
+            joined = attach(rows, *extra, *effects)
         return joined.withColumns(
             {
                 "pred": self.mean + b_i + b_u,

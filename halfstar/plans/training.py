@@ -50,7 +50,7 @@ def score_validation_set(
 ) -> dict[str, DataFrame]:
     """Write and return the final model's ``predictions`` and its one-row ``score``."""
     subsets, lam = split_and_tune(ratings, seed, rule)
-    predicted = EffectsModel.fit(subsets.dev, lam).predict(subsets.validation)
+    predicted = EffectsModel.fit(subsets.dev, lam).predict(subsets.validation, by_user=True)
     with Store(ratings.sparkSession, output_dir).commit() as commit:
         predictions = commit.write("predictions", predicted.select(*PAIR, "rating", "pred"))
         score = evaluation.score(predictions).select(F.lit(lam).alias("lam"), "n", "rmse")

@@ -110,3 +110,15 @@ def test_only_events_near_the_border_are_ranked(spark, monkeypatch, n_events, se
     assert_same_rows(newest, expected[:n_newest])
     assert_same_rows(older, expected[n_newest:])
     assert sum(call.args[0].count() for call in rank.call_args_list) <= most_ranked
+
+
+@pytest.mark.parametrize("threshold", ["2k", "-1"], ids=["many users", "many users and movies"])
+def test_many_rows_meet_their_effects_in_one_packed_shuffle(spark, configure, threshold):
+    ratings = many_ratings(spark, 6000)
+    model = EffectsModel.fit(ratings.where("user_id > 0 AND movie_id > 0"))
+    expected = model.predict(ratings).toArrow()
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    predicted = model.predict(ratings, by_user=True)
+    assert plan_of(predicted).count("FlatMapGroupsInArrow") == 1
+    assert "hashpartitioning(user_id" not in plan_of(predicted)
+    assert_same_rows(predicted, expected)
