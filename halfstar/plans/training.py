@@ -49,7 +49,7 @@ def score_validation_set(
     ratings: DataFrame, output_dir: str, seed: int = SEED, rule: str = "best_split"
 ) -> dict[str, DataFrame]:
     """Write and return the final model's ``predictions`` and its one-row ``score``."""
-    subsets, lam = split_and_tune(ratings, seed, rule)
+    subsets, lam = split_and_tune(without_times(ratings), seed, rule)
     predicted = EffectsModel.fit(subsets.dev, lam).predict(subsets.validation, by_user=True)
     with Store(ratings.sparkSession, output_dir).commit() as commit:
         predictions = commit.write("predictions", predicted.select(*PAIR, "rating", "pred"))

@@ -122,3 +122,7 @@ def test_many_rows_meet_their_effects_in_one_packed_shuffle(spark, configure, th
     assert plan_of(predicted).count("FlatMapGroupsInArrow") == 1
     assert "hashpartitioning(user_id" not in plan_of(predicted)
     assert_same_rows(predicted, expected)
+
+
+def test_the_final_score_stores_no_times(assert_stores_no_times):
+    assert_stores_no_times(selection.final_validation_rmse, selection.FINAL_VALIDATION_RMSE_SQL)
