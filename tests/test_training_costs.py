@@ -126,3 +126,7 @@ def test_many_rows_meet_their_effects_in_one_packed_shuffle(spark, configure, th
 
 def test_the_final_score_stores_no_times(assert_stores_no_times):
     assert_stores_no_times(selection.final_validation_rmse, selection.FINAL_VALIDATION_RMSE_SQL)
+
+
+def test_training_the_final_model_stores_no_times(assert_stores_no_times):
+    assert_stores_no_times(selection.train_final_model, selection.FINAL_MODEL_SQL)
