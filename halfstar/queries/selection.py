@@ -22,7 +22,8 @@ def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     Test and validation rows play no part, so their scores stay honest. Per holdout ``rep`` and
     penalty ``lam``: the scored rows ``n`` and their ``rmse``.
     """
-    return training.tuning_scores(inputs.three_ways(spark, data_dir).train)
+    ratings = without_times(inputs.ratings_to_split(spark, data_dir))
+    return training.tuning_scores(holdouts.split_three_ways(ratings).train)
 
 
 PENALTY_SCORES_SQL = f"WITH {sql.VALID}, {sql.TUNED} SELECT rep, lam, n, rmse FROM scores"

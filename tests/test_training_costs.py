@@ -130,3 +130,7 @@ def test_the_final_score_stores_no_times(assert_stores_no_times):
 
 def test_training_the_final_model_stores_no_times(assert_stores_no_times):
     assert_stores_no_times(selection.train_final_model, selection.FINAL_MODEL_SQL)
+
+
+def test_choosing_the_penalty_stores_no_times(assert_stores_no_times):
+    assert_stores_no_times(selection.select_lambda, selection.PENALTY_CHOICES_SQL)
