@@ -99,14 +99,14 @@ def draw_stratified(
 
 
 def _rough(place: str, share: float) -> Column:
-    """The place if a quota may run out near it, and otherwise a number beyond all places.
+    """The place if a quota may run out near it, and otherwise -1 if early or null if late.
 
     The size of the table is not known yet, but it is at least the row's number within its task.
     """
     end, number = 16**PLACE_DIGITS, F.monotonically_increasing_id() % 2**33 + 1
     gap = F.col(place) / end - float(share)
     is_near = F.abs(gap) <= F.greatest(REACH / F.sqrt(number), F.lit(MIN_REACH))
-    return F.when(is_near, F.col(place)).when(gap < 0, -1).otherwise(end)
+    return F.when(is_near, F.col(place)).when(gap < 0, -1)
 
 
 def _store_with_breaks(rows: DataFrame) -> tuple[DataFrame, int, list[float | None]]:
@@ -202,7 +202,8 @@ def _break_ties(tied: DataFrame, cuts: list[_Cut], digest: Column) -> DataFrame:
 
 
 def _place(sample: int) -> Column:
-    return F.col(f"place_{sample}")
+    """A row's place in a sample. Most are late, and stored as null, which takes a single bit."""
+    return F.coalesce(f"place_{sample}", F.lit(16**PLACE_DIGITS))
 
 
 def _pick(numbers: list[int], position: Column) -> Column:

@@ -98,8 +98,9 @@ def _table_folder(spark: SparkSession) -> TemporaryFolder:
 
 def _write(rows: DataFrame, folder: TemporaryFolder, **options: str | int) -> DataFrame:
     # Numbers here are mostly ids, hashes and sums, and trying a dictionary on them slows the write.
-    texts = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind == "string"}
-    rows.write.option(_DICTIONARY, False).options(**texts, **options).parquet(folder.path, "append")
+    repetitive = (name for name, kind in rows.dtypes if kind == "string" or name == "rating")
+    coded = {f"{_DICTIONARY}#{name}": True for name in repetitive}
+    rows.write.option(_DICTIONARY, False).options(**coded, **options).parquet(folder.path, "append")
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
     _table_folders[table] = folder
     return table

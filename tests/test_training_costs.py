@@ -1,14 +1,16 @@
 """Tuning and training store and shuffle only what their results depend on."""
 
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import PAIR
 from halfstar.models import evaluation, tuning
 from halfstar.models.effects import EffectsModel
-from halfstar.operators import gathering, holdouts, ordering
+from halfstar.operators import gathering, holdouts, ordering, sampling
 from halfstar.operators.joins import Lookup
 from halfstar.plans import promotion
 from halfstar.queries import selection
@@ -134,3 +136,12 @@ def test_training_the_final_model_stores_no_times(assert_stores_no_times):
 
 def test_choosing_the_penalty_stores_no_times(assert_stores_no_times):
     assert_stores_no_times(selection.select_lambda, selection.PENALTY_CHOICES_SQL)
+
+
+def test_tuning_samples_store_ratings_as_codes_and_nothing_for_late_places(spark):
+    drawn = sampling.draw_stratified(many_ratings(spark, 100_000), 0.2, "tune")
+    files = (pq.read_metadata(urlparse(file).path) for file in drawn.inputFiles())
+    stored = max(files, key=lambda file: file.num_rows).row_group(0).to_dict()
+    columns = {column["path_in_schema"]: column for column in stored["columns"]}
+    assert columns["rating"]["has_dictionary_page"]
+    assert columns["place_0"]["statistics"]["null_count"] > stored["num_rows"] / 2
