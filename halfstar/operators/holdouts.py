@@ -6,7 +6,7 @@ repaired: a drawn row goes back to training if its user or its movie occurs in d
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import (
@@ -18,6 +18,7 @@ from halfstar.functions.ratings import (
     rating_columns,
 )
 from halfstar.functions.times import has_usable_time
+from halfstar.operators.gathering import attach_by_user, has_plain_ids, worth_gathering
 from halfstar.operators.joins import Lookup, attach, stack, with_match_hint
 from halfstar.operators.sampling import MAX_SAMPLES, SEED, draw_stratified, in_sample, sample_bit
 from halfstar.sources.scratch import materialize
@@ -102,19 +103,19 @@ def repair(rows: DataFrame, n_splits: int = 1) -> Splits:
 
     Ids are checked once, against the rows that were not drawn; a returned row makes none known.
     """
-    movies, users = _unknown_ids(rows)
+    movies, users = _unknown_ids(rows, n_splits)
+    join = attach_by_user if worth_gathering(rows, movies, users) else attach
     kept = F.expr("drawn & ~(coalesce(unknown_movie, 0) | coalesce(unknown_user, 0))")
 
     def checked(part: DataFrame) -> DataFrame:
-        return attach(part, movies, users).withColumn("drawn", kept).select(*rows.columns)
+        return join(part, movies, users).withColumn("drawn", kept).select(*rows.columns)
 
     # Probing two small tables on every read is cheaper than writing the rows again. A shuffle is
     # not, so then only the drawn rows that may have an unknown id are joined, and just once.
     if movies.is_small and users.is_small:
         repaired = checked(rows)
     else:
-        measured = (Lookup.of_stored(ids.rows, *ids.keys) for ids in (movies, users))
-        hinted, doubtful = with_match_hint(rows, *measured), F.expr("may_match AND drawn != 0")
+        hinted, doubtful = with_match_hint(rows, movies, users), F.expr("may_match AND drawn != 0")
         settled = materialize(checked(hinted.where(doubtful).drop("may_match")), compact=True)
         repaired = stack(hinted.where(~doubtful).drop("may_match"), settled)
     ratings = rows.select(*rating_columns(rows))
@@ -196,10 +197,43 @@ def folds(ratings: DataFrame, k: int = TUNING_SPLITS, seed: int = SEED) -> Split
     return Splits(rows.drop("held_out"), rows, k)
 
 
-def _unknown_ids(rows: DataFrame) -> list[Lookup]:
-    """The movies and the users of which some sample drew every row, with those samples' mask."""
-    sides = ("movie", "user")
-    masks = rows.select(both_sides(), "drawn").groupBy("side", "id")
-    always_drawn = masks.agg(F.bit_and("drawn").alias("mask")).where("mask != 0")
-    unknown = Lookup.build(always_drawn, "side", "id")
-    return [unknown.side(side).select(F.expr(f"mask AS unknown_{side}")) for side in sides]
+def _unknown_ids(rows: DataFrame, n_splits: int) -> list[Lookup]:
+    """The movies and the users of which some sample drew every row, with those samples' mask.
+
+    Each side has its own size, so that a few movies are broadcast however many the users are.
+    """
+    sides, ids = ("movie", "user"), rows.select(both_sides(), "drawn")
+    if has_plain_ids(rows):
+        masks = _common_masks(ids, n_splits)
+    else:
+        masks = ids.groupBy("side", "id").agg(F.bit_and("drawn").alias("mask"))
+    counted, counters = Observation(), (F.count_if(F.col("side") == x).alias(x) for x in sides)
+    unknown = materialize(masks.where("mask != 0").observe(counted, *counters), compact=True)
+    return [
+        Lookup(unknown, ("side", "id"), counted.get[side])
+        .side(side)
+        .select(F.expr(f"mask AS unknown_{side}"))
+        for side in sides
+    ]
+
+
+def _common_masks(ids: DataFrame, n_splits: int) -> DataFrame:
+    """Per ``side`` and whole number ``id``, the ``mask`` of the samples that drew all its rows.
+
+    Neighbouring ids share a 64-bit word, so a task holds and sends a row per word, which is at
+    most one per id. An id has a bit for each sample that spared a row, and one for being seen.
+    """
+    width, samples = n_splits + 1, f"{(1 << n_splits) - 1}L"
+    n_slots = 1 << ((64 // width).bit_length() - 1)
+    slot, own = f"int(id & {n_slots - 1})", f"(~drawn & {samples}) | shiftleft(1L, {n_splits})"
+    words = ids.groupBy("side", F.expr(f"id - {slot} AS first_id"))
+    return (
+        words.agg(F.expr(f"bit_or(shiftleft({own}, {slot} * {width})) AS word"))
+        .withColumn("slot", F.expr(f"explode(sequence(0, {n_slots - 1}))"))
+        .where(f"bit_get(word, slot * {width} + {n_splits}) = 1")
+        .selectExpr(
+            "side",
+            f"cast(first_id + slot AS {dict(ids.dtypes)['id']}) AS id",
+            f"~shiftright(word, slot * {width}) & {samples} AS mask",
+        )
+    )
